@@ -10,8 +10,12 @@ _DECIMAL_NUMBER = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def finite(number: Column) -> Column:
-    """``number``, or null if it is NaN or infinite."""
-    return F.when(F.abs(number) < float("inf"), number)
+    """``number`` as a double, or null if it is NaN or infinite.
+
+    The remainder by infinity is the number itself if that is finite, and NaN otherwise. Unlike a
+    condition it names ``number`` once, so nested formulas do not double in size at each level.
+    """
+    return F.nanvl(number % float("inf"), F.lit(None).cast("double"))
 
 
 def parse_number(text: Column) -> Column:

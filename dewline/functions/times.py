@@ -61,16 +61,16 @@ def plain_from_epoch(seconds: Column | str) -> Column:
     return F.timestamp_add("SECOND", seconds, _plain_epoch())
 
 
+def epoch_seconds(plain_time: Column | str) -> Column:
+    """Whole seconds from the epoch to a plain UTC time."""
+    return F.unix_timestamp(plain_time)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from one plain time to another."""
     return (end - start).cast("bigint")
 
 
-def epoch_seconds(plain_time: Column) -> Column:
-    """Whole seconds from the epoch to a plain UTC time."""
-    return seconds_between(_plain_epoch(), plain_time)
-
-
 def shifted(time: Column | str, by: timedelta) -> Column:
     """The instant that lies ``by`` after ``time``, regardless of any clock change between them."""
     return F.timestamp_micros(F.unix_micros(time) + by // timedelta(microseconds=1))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dewline.errors import NoDataError
 
 # Training passes over its rows once per tree level, so tasks should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 5_000
+MIN_ROWS_PER_TASK = 40_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 _VECTOR = "feature_vector"

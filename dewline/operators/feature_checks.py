@@ -28,6 +28,7 @@ def stage_counts(mart: DataFrame, responses: DataFrame, matrix: DataFrame) -> Da
     final = matrix.groupBy("site_id").agg(F.count("*").alias("feature_rows"))
     return (
         indoor.unionByName(outdoor, allowMissingColumns=True)
+        .unionByName(responses.select("site_id"), allowMissingColumns=True)
         .unionByName(final, allowMissingColumns=True)
         .groupBy("site_id")
         .agg(*(F.coalesce(F.sum(stage), F.lit(0)).alias(stage) for stage in STAGES))

@@ -96,7 +96,7 @@ def starting_at(responses: DataFrame, epoch: Column, slots: int | None = None) -
 
 def value_at(variable: str, position: Column) -> Column:
     """A variable's element at ``position`` as a double; null if absent or not finite."""
-    return finite(F.get(VARIABLES[variable], position).cast("double"))
+    return finite(F.get(VARIABLES[variable], position))
 
 
 def decode(responses: DataFrame, *keep: str) -> DataFrame:
@@ -138,7 +138,7 @@ def with_arrays(
     offset = F.col("epoch") - F.col("start_epoch")
     position = F.when(offset % BUCKET_SECONDS == 0, (offset / BUCKET_SECONDS).cast("int"))
     return (
-        rows.withColumn("epoch", epoch_seconds(F.col(at)))
+        rows.withColumn("epoch", epoch_seconds(at))
         .withColumn("epoch_day", F.floor(F.col("epoch") / DAY_SECONDS))
         .join(days, ["site_id", "epoch_day"], how)
         .select(*rows.columns, *VARIABLES.values(), position.alias("position"))

@@ -10,29 +10,29 @@ from pyspark.sql import DataFrame
 from dewline.sources.dataset import SCHEMAS
 
 
-def _as_frame(table: pa.Table) -> pd.DataFrame:
+def _without_zones(table: pa.Table) -> pa.Table:
     """Instants lose their zone, so that they compare equal to plain UTC times."""
     plain = [
         field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
         for field in table.schema
     ]
-    return table.cast(pa.schema(plain)).to_pandas()
+    return table.cast(pa.schema(plain))
 
 
 def frame(rows: DataFrame) -> pd.DataFrame:
     """A Spark result in pandas, with all times in UTC."""
-    return _as_frame(rows.toArrow())
+    return _without_zones(rows.toArrow()).to_pandas()
 
 
 def sql_frame(folder: str, sql: str) -> pd.DataFrame:
     """The result of DuckDB SQL over the input tables in ``folder``."""
-    with duckdb.connect() as connection:
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in SCHEMAS:
             path = Path(folder, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(table)
-        return _as_frame(connection.sql(sql).to_arrow_table())
+        return _without_zones(connection.sql(sql).to_arrow_table()).to_pandas()
 
 
 def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
@@ -45,3 +45,10 @@ def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
     """Equal columns, types and rows in any order, with floats equal to about nine places."""
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-9, atol=2e-9)
+
+
+def values(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows as sorted tuples with plain UTC times and ``None`` for null."""
+    table = _without_zones(rows.select(*columns or rows.columns).toArrow())
+    found = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(found, key=lambda row: [(cell is None, cell) for cell in row])
