@@ -54,10 +54,12 @@ def cluster(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
 
 
 def _k_means(profiles: DataFrame, clusters: int) -> list[Centre]:
-    if profiles.isEmpty():
-        return []
-    vectors = profiles.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=clusters, seed=SEED, maxIter=MAX_STEPS, tol=SETTLED).fit(vectors)
+    # MLlib fails if it finds fewer starting points than clusters, and few profiles need no search.
+    some = profiles.select("profile").distinct().take(clusters + 1)
+    if len(some) <= clusters:
+        return [row.profile for row in some]
+    k_means = KMeans(k=clusters, initSteps=clusters, maxIter=MAX_STEPS, tol=SETTLED, seed=SEED)
+    model = k_means.fit(profiles.select(array_to_vector("profile").alias("features")))
     return [centre.tolist() for centre in model.clusterCenters()]
 
 

@@ -34,7 +34,8 @@ def arrow_table(schema: str, rows) -> pa.Table:
 
 def table(schema: str, rows) -> DataFrame:
     """A DataFrame with the given columns, or with those of the input table of that name."""
-    return SparkSession.active().createDataFrame(arrow_table(SCHEMAS.get(schema, schema), rows))
+    columns = SCHEMAS.get(schema, schema)
+    return SparkSession.active().createDataFrame(arrow_table(columns, rows), columns)
 
 
 def add_file(folder, name: str, rows: pa.Table) -> None:
