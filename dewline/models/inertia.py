@@ -36,7 +36,8 @@ def thermal_lag(
     temps = with_plain_time(of_sensor(values, rooms, "temp_sensor"))
     indoor, outdoor = F.col("avg_value"), F.col("outdoor_temp")
     pairs = (
-        weather.with_arrays(temps, responses, "ts", "inner", earlier_slots=steps)
+        temps.join(weather.per_room(rooms, weather.current(responses)).hint("merge"), "room_id")
+        .withColumn("position", weather.position_of("ts"))
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .withColumn("outdoor_temp", weather.value_at("outdoor_temp", F.expr("position - lag")))
         .where(outdoor.isNotNull())

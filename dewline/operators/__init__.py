@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames. They read no files and write none."""
+"""Transformations from DataFrames to DataFrames. They know nothing of where data is stored."""

@@ -12,19 +12,18 @@ STAGES = ("mart_rows", "indoor_rows", "weather_rows", "joined_rows", "feature_ro
 
 def stage_counts(mart: DataFrame, responses: DataFrame, matrix: DataFrame) -> DataFrame:
     """Each site's number of rows after every stage from the mart to the training ``matrix``."""
+    current = weather.current(responses)
     buckets = with_plain_time(mart.groupBy("site_id", "bucket_15min").count())
     indoor = (
-        weather.with_arrays(buckets, responses, "ts", "left")
+        buckets.join(current, "site_id", "left")
         .groupBy("site_id")
         .agg(
             F.sum("count").alias("mart_rows"),
             F.count("*").alias("indoor_rows"),
-            F.count_if(weather.has_slot()).alias("joined_rows"),
+            F.count_if(weather.covers("ts")).alias("joined_rows"),
         )
     )
-    outdoor = weather.current(responses).select(
-        "site_id", weather.expected_slots().alias("weather_rows")
-    )
+    outdoor = current.select("site_id", weather.expected_slots().alias("weather_rows"))
     final = matrix.groupBy("site_id").agg(F.count("*").alias("feature_rows"))
     return (
         indoor.unionByName(outdoor, allowMissingColumns=True)

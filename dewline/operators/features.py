@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from dewline.functions.moisture import absolute_humidity
 from dewline.functions.times import BUCKETS_PER_HOUR, to_plain
 from dewline.operators import roles, series, weather
+from dewline.session import materialize
 
 # Lags and targets count rows, so they span more than an hour where a whole site was silent.
 LAG_ROWS = BUCKETS_PER_HOUR
@@ -55,9 +56,10 @@ def derive(joined: DataFrame, key: str, horizon_rows: int = HORIZON_ROWS) -> Dat
 
 def site_measures(mart: DataFrame, responses: DataFrame) -> DataFrame:
     """Each site's main sensors and weather, unfilled, in the buckets that both sides cover."""
-    chosen = roles.climate_sensors(mart)
+    chosen = materialize(roles.climate_sensors(mart))
     indoor = roles.site_series(mart, chosen, roles.CLIMATE_ROLES)
-    return weather.with_weather(indoor, responses).join(chosen, "site_id")
+    named = indoor.join(chosen, "site_id")
+    return weather.with_weather(named, weather.current(responses), "site_id")
 
 
 def site_rows(mart: DataFrame, responses: DataFrame, horizon_rows: int = HORIZON_ROWS) -> DataFrame:
@@ -71,7 +73,7 @@ def dense_site_rows(mart: DataFrame, responses: DataFrame) -> DataFrame:
     Lags and targets then lie exactly one hour away. The grid comes from the weather, so a bucket
     from a wrong clock cannot stretch it over years.
     """
-    chosen = roles.climate_sensors(mart)
+    chosen = materialize(roles.climate_sensors(mart))
     spans = mart.groupBy("site_id").agg(
         F.unix_seconds(F.min("bucket_15min")).alias("first_epoch"),
         to_plain(F.max("bucket_15min")).alias("last_ts"),
@@ -87,7 +89,9 @@ def dense_site_rows(mart: DataFrame, responses: DataFrame) -> DataFrame:
 def room_rows(mart: DataFrame, rooms: DataFrame, responses: DataFrame) -> DataFrame:
     """Features of each room that names both of its sensors."""
     configured = rooms.dropna(subset=list(roles.CLIMATE_ROLES.values()))
-    return derive(weather.with_weather(roles.room_series(mart, configured), responses), "room_id")
+    indoor = roles.room_series(mart, configured)
+    outdoor = weather.per_room(configured, weather.current(responses))
+    return derive(weather.with_weather(indoor, outdoor, "room_id"), "room_id")
 
 
 def training_matrix(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ same envelope under its own id, with the real ``sensor_id`` and ``metrics`` insi
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dewline.functions.times import HOUR, parse_iso, period_start, shifted
@@ -19,16 +19,6 @@ DELAY_QUANTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 # Quantile sketches are off by at most one part in this many of the rows.
 DELAY_ACCURACY = 5000
 
-_OBJECT = "map<string,variant>"
-_JSON_TYPE_BY_FIRST_CHARACTER = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
-
 
 def normalise(messages: DataFrame) -> DataFrame:
     """Add the raw table's columns to each message, with ``time_stated`` and a reject ``reason``.
@@ -45,13 +35,14 @@ def normalise(messages: DataFrame) -> DataFrame:
         }
     )
     stated, metric = F.col("stated_time"), F.col("metric")
+    has_zero_fraction = metric.contains(".0") & metric.rlike(r"\.0(?!\d)")
     canonical = F.coalesce(canonical_field("metrics.metrics"), canonical_field("metrics"))
     event_time = F.when(stated.isNull(), F.col("received_at")).otherwise(parse_iso(stated))
     resolved = fields.withColumns(
         {
             "time_stated": stated.isNotNull(),
             "event_time": event_time,
-            "metric": F.when(metric.rlike(r"\.0(?!\d)"), canonical).otherwise(metric),
+            "metric": F.when(has_zero_fraction, canonical).otherwise(metric),
         }
     )
     reason = (
@@ -143,61 +134,3 @@ def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
         )
         .drop("run")
     )
-
-
-def field_profile(messages: DataFrame) -> DataFrame:
-    """Every field path and JSON type in the payloads: how common it is and when it first came.
-
-    Objects are followed to any depth; arrays are not entered.
-    """
-    opening_braces = F.regexp_count("payload", F.lit(r"\{"))
-    fields = _fields_at_any_depth(field("", _OBJECT), max_depth=opening_braces)
-    return (
-        with_document(messages, "payload")
-        .select("site_id", "received_at", F.inline(fields))
-        .groupBy("field_path", "json_type")
-        .agg(
-            F.count("*").alias("messages"),
-            F.count_distinct("site_id").alias("sites"),
-            F.min("received_at").alias("first_received"),
-        )
-    )
-
-
-def _members(json_object: Column, prefix: Column) -> Column:
-    """An object's members as an array of path, type and, for objects, their own members."""
-
-    def describe(entry: Column) -> Column:
-        kinds = F.create_map(
-            *(F.lit(part) for pair in _JSON_TYPE_BY_FIRST_CHARACTER.items() for part in pair)
-        )
-        kind = F.try_element_at(kinds, F.substring(F.to_json(entry["value"]), 1, 1))
-        return F.struct(
-            F.concat(prefix, entry["key"]).alias("field_path"),
-            F.coalesce(kind, F.lit("number")).alias("json_type"),
-            F.try_variant_get(entry["value"], "$", _OBJECT).alias("inner"),
-        )
-
-    return F.transform(F.map_entries(json_object), describe)
-
-
-def _fields_at_any_depth(json_object: Column, max_depth: Column) -> Column:
-    """The distinct paths and types in an object, found level by level."""
-
-    def descend(walk: Column, _: Column) -> Column:
-        objects = F.filter(walk["level"], lambda member: member["inner"].isNotNull())
-        below = F.transform(
-            objects,
-            lambda member: _members(member["inner"], F.concat(member["field_path"], F.lit("."))),
-        )
-        return F.struct(
-            F.concat(walk["seen"], walk["level"]).alias("seen"), F.flatten(below).alias("level")
-        )
-
-    member_list = f"array<struct<field_path:string,json_type:string,inner:{_OBJECT}>>"
-    start = F.struct(
-        F.array().cast(member_list).alias("seen"),
-        _members(json_object, F.lit("")).cast(member_list).alias("level"),
-    )
-    walk = F.aggregate(F.array_repeat(F.lit(0), max_depth), start, descend)
-    return F.array_distinct(F.transform(walk["seen"], lambda member: member.dropFields("inner")))

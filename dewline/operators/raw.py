@@ -42,10 +42,10 @@ def compact(raw: DataFrame) -> DataFrame:
     moment = F.struct("site_id", "event_time", "sensor_id")
     distinct = raw.groupBy(*RAW_COLUMNS).agg(F.count("*").alias("copies"))
     keyed = distinct.withColumn("moment", moment)
-    disputed = keyed.groupBy("moment").count().where(F.col("count") > 1)
-    return keyed.join(disputed, "moment", "left").select(
-        *distinct.columns, F.col("count").isNotNull().alias("conflicting")
-    )
+    # Going by copies keeps both sides of the join alike, so that they share one scan and shuffle.
+    has_rivals = F.sum("copies") > F.max("copies")
+    disputed = keyed.groupBy("moment").agg(has_rivals.alias("conflicting")).where("conflicting")
+    return keyed.join(disputed, "moment", "left").drop("moment").fillna({"conflicting": False})
 
 
 def catalog(raw: DataFrame) -> DataFrame:

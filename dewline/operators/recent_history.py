@@ -8,6 +8,7 @@ from dewline.operators import roles, series
 from dewline.operators.mart import measured, site_buckets
 from dewline.operators.raw import SENSOR
 from dewline.operators.skew import salted_join
+from dewline.session import materialize
 
 
 def aligned(recent: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def extents(recent: DataFrame) -> DataFrame:
 
 def lagged_targets(recent: DataFrame) -> DataFrame:
     """Each site's forecast target, filled over the site's timeline, beside its previous value."""
-    targets = roles.forecast_targets(recent)
+    targets = materialize(roles.forecast_targets(recent))
     rows = roles.site_series(recent, targets, {"target_temp": "room_sensor"})
     rows = series.fill_gaps(rows.join(targets, "site_id"), "site_id", ["target_temp"])
     window = series.in_time_order("site_id")

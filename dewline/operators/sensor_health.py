@@ -15,6 +15,8 @@ STUCK_BUCKETS = 24
 # How far a value may lie from the median of its neighbourhood, in °C and in %.
 TEMPERATURE_SPIKE = 5
 HUMIDITY_SPIKE = 25
+# The mart has ten decimal places. Rounding a difference to these takes away the binary noise.
+MART_PLACES = 10
 # 2^14 registers give distinct counts with a standard error of 0.8 %.
 SKETCH_BITS = 14
 
@@ -28,9 +30,7 @@ def _bucket_number(bucket: Column | str) -> Column:
 
 
 def _climate_values(mart: DataFrame) -> DataFrame:
-    """Temperature and humidity values in the mart's own number type, to compare them exactly."""
-    is_climate = mentions(TEMPERATURE_WORD) | mentions(HUMIDITY_WORD)
-    return mart.select(*MART_KEY, "avg_value").where(F.col("avg_value").isNotNull() & is_climate)
+    return measured(mart).where(mentions(TEMPERATURE_WORD) | mentions(HUMIDITY_WORD))
 
 
 def gaps(mart: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
@@ -102,7 +102,7 @@ def stuck_runs(mart: DataFrame, min_buckets: int = STUCK_BUCKETS) -> DataFrame:
             F.min("bucket_15min").alias("first_bucket"),
             F.max("bucket_15min").alias("last_bucket"),
             F.count("*").alias("buckets"),
-            F.first(F.col("avg_value").cast("double")).alias("stuck_value"),
+            F.first("avg_value").alias("stuck_value"),
         )
         .where(F.col("buckets") >= min_buckets)
         .drop("run")
@@ -117,26 +117,20 @@ def spikes(mart: DataFrame) -> DataFrame:
     }
     median = F.sort_array(F.array("avg_value", *neighbours))[2]
     limit = F.when(mentions(TEMPERATURE_WORD), TEMPERATURE_SPIKE).otherwise(HUMIDITY_SPIKE)
+    distance = F.abs(F.col("avg_value") - F.col("local_median"))
+    spread = F.greatest("avg_value", *neighbours) - F.least("avg_value", *neighbours)
+    # The cheap test on the spread spares nearly all rows the sorting and the rounding.
     return (
         _climate_values(mart)
         .withColumns(neighbours)
         .dropna(subset=list(neighbours))
         .withColumn("local_median", median)
-        .where(_differ_by_more_than(F.col("avg_value"), F.col("local_median"), limit))
-        .select(*MART_KEY, F.col("avg_value").cast("double"), F.col("local_median").cast("double"))
+        .where(spread > min(TEMPERATURE_SPIKE, HUMIDITY_SPIKE))
+        .where(F.round(distance, MART_PLACES) > limit)
+        .drop(*neighbours)
     )
 
 
-def _differ_by_more_than(left: Column, right: Column, limit: Column) -> Column:
-    """An exact test on ten decimal places.
-
-    Spark drops the last place from the difference of two 38-digit decimals, so it is taken on 37
-    digits wherever the values fit.
-    """
-    exact = left.try_cast("decimal(37,10)") - right.try_cast("decimal(37,10)")
-    return F.coalesce(F.abs(exact) > limit, F.abs(left - right) > limit)
-
-
 def active_sensors(mart: DataFrame, window_days: int = LOOKBACK.days) -> DataFrame:
     """Estimates of the distinct sensors with a value per day, and in the window ending on it.
 

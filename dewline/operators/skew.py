@@ -1,11 +1,11 @@
-"""Per-site joins, numberings and ranks that stay parallel when one site holds most of the rows."""
+"""Per-site joins and numberings that stay parallel when one site holds most of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-SALTS = 4096
+SALTS = 512
 
 
 def salted_join(many: DataFrame, per_site: DataFrame, spread_by: str) -> DataFrame:
@@ -18,12 +18,9 @@ def salted_join(many: DataFrame, per_site: DataFrame, spread_by: str) -> DataFra
     return salted.join(copies.hint("merge"), ["site_id", "salt"]).drop("salt")
 
 
-def _rows_ahead(rows: DataFrame, key: Sequence[str], step: str, order: Column) -> DataFrame:
-    """For each value of the column ``step``, how many rows of its ``key`` come before it."""
-    histogram = rows.groupBy(*key, step).count()
-    so_far = Window.partitionBy(*key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    ahead = F.sum("count").over(so_far) - F.col("count")
-    return histogram.select(*key, step, ahead.alias("rows_ahead"))
+def rows_ahead(window: WindowSpec) -> Column:
+    """Over a histogram with the column ``count``, how many rows the earlier entries stand for."""
+    return F.sum("count").over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col("count")
 
 
 def with_row_numbers(rows: DataFrame, key: str, block: Column, order: Sequence[str]) -> DataFrame:
@@ -33,17 +30,9 @@ def with_row_numbers(rows: DataFrame, key: str, block: Column, order: Sequence[s
     offset by the sizes of the blocks before it.
     """
     blocks = rows.withColumn("block", block)
+    ahead = rows_ahead(Window.partitionBy(key).orderBy("block"))
+    offsets = blocks.groupBy(key, "block").count().select(key, "block", ahead.alias("offset"))
     within_block = F.row_number().over(Window.partitionBy(key, "block").orderBy(*order))
-    offsets = _rows_ahead(blocks, [key], "block", F.asc("block"))
-    return blocks.join(offsets, [key, "block"]).select(
-        *rows.columns, (F.col("rows_ahead") + within_block).alias("row_no")
+    return blocks.join(offsets.hint("merge"), [key, "block"]).select(
+        *rows.columns, (F.col("offset") + within_block).alias("row_no")
     )
-
-
-def ranks_by_count(rows: DataFrame, key: Sequence[str], score: str, name: str) -> DataFrame:
-    """A lookup from ``key`` and ``score`` to the rank ``name``, highest first, ties sharing one.
-
-    Only the distinct scores are sorted, so it suits counts that have few possible values.
-    """
-    ahead = _rows_ahead(rows, key, score, F.desc(score))
-    return ahead.select(*key, score, (F.col("rows_ahead") + 1).alias(name))

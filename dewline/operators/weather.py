@@ -23,6 +23,7 @@ from dewline.functions.times import (
     plain_from_epoch,
 )
 from dewline.operators.series import latest
+from dewline.operators.skew import salted_join
 
 # Our column for each variable, and the weather service's name for it.
 VARIABLES = {
@@ -94,6 +95,14 @@ def starting_at(responses: DataFrame, epoch: Column, slots: int | None = None) -
     )
 
 
+def in_days(responses: DataFrame) -> DataFrame:
+    """Cut well-formed responses at every UTC midnight."""
+    first_day = F.floor(F.col("start_epoch") / DAY_SECONDS)
+    last_day = F.floor((F.col("end_epoch") - 1) / DAY_SECONDS)
+    days = responses.withColumn("day", F.explode(F.sequence(first_day, last_day)))
+    return starting_at(days, F.col("day") * DAY_SECONDS, BUCKETS_PER_DAY).drop("day")
+
+
 def value_at(variable: str, position: Column) -> Column:
     """A variable's element at ``position`` as a double; null if absent or not finite."""
     return finite(F.get(VARIABLES[variable], position))
@@ -101,12 +110,12 @@ def value_at(variable: str, position: Column) -> Column:
 
 def decode(responses: DataFrame, *keep: str) -> DataFrame:
     """One row per slot of well-formed responses, with the columns ``keep`` of its response."""
-    slots = responses.select("*", F.posexplode(VARIABLES["outdoor_temp"]).alias("position", "_"))
-    position = F.col("position")
+    zipped = F.arrays_zip(*VARIABLES.values())
+    slots = responses.select("*", F.posexplode(zipped).alias("position", "slot"))
     return slots.select(
         "site_id",
-        plain_from_epoch(F.col("start_epoch") + position * BUCKET_SECONDS).alias("ts"),
-        *(value_at(variable, position).alias(variable) for variable in VARIABLES),
+        plain_from_epoch(F.col("start_epoch") + F.col("position") * BUCKET_SECONDS).alias("ts"),
+        *(finite(F.col("slot")[array]).alias(variable) for variable, array in VARIABLES.items()),
         *keep,
     )
 
@@ -116,52 +125,39 @@ def series(responses: DataFrame) -> DataFrame:
     return decode(current(responses))
 
 
-def with_arrays(
-    rows: DataFrame, responses: DataFrame, at: str, how: str, earlier_slots: int = 0
-) -> DataFrame:
-    """Give each row the arrays of its site's current weather and its ``position`` in them.
+def per_room(rooms: DataFrame, site_weather: DataFrame) -> DataFrame:
+    """A copy of its site's response for each room.
 
-    Responses are cut into days and joined on site and day. That shuffles one short row per 96
-    slots and spreads a site with many rooms over many tasks. Each day also brings the
-    ``earlier_slots`` before it. ``position`` is null if the time ``at`` is between two slots, and
-    may lie outside the arrays.
+    Room series are partitioned by room anyway. Bringing the weather to them saves shuffling their
+    rows again, and keeps a site with many rooms from meeting in one task.
     """
-    reach = earlier_slots * BUCKET_SECONDS
-    first_day = F.floor(F.col("start_epoch") / DAY_SECONDS)
-    last_day = F.floor((F.col("end_epoch") - 1 + reach) / DAY_SECONDS)
-    days = starting_at(
-        current(responses).withColumn("epoch_day", F.explode(F.sequence(first_day, last_day))),
-        F.col("epoch_day") * DAY_SECONDS - reach,
-        BUCKETS_PER_DAY + earlier_slots,
-    ).select("site_id", "epoch_day", "start_epoch", *VARIABLES.values())
-
-    offset = F.col("epoch") - F.col("start_epoch")
-    position = F.when(offset % BUCKET_SECONDS == 0, (offset / BUCKET_SECONDS).cast("int"))
-    return (
-        rows.withColumn("epoch", epoch_seconds(at))
-        .withColumn("epoch_day", F.floor(F.col("epoch") / DAY_SECONDS))
-        .join(days, ["site_id", "epoch_day"], how)
-        .select(*rows.columns, *VARIABLES.values(), position.alias("position"))
-    )
+    arrays = site_weather.select("site_id", "start_epoch", *VARIABLES.values())
+    return salted_join(rooms.select("room_id", "site_id"), arrays, "room_id").drop("site_id")
+
+
+def position_of(plain_time: str) -> Column:
+    """Where a time falls in a response's arrays, maybe outside them; null between two slots."""
+    offset = epoch_seconds(plain_time) - F.col("start_epoch")
+    return F.when(offset % BUCKET_SECONDS == 0, (offset / BUCKET_SECONDS).cast("int"))
 
 
-def has_slot() -> Column:
-    """Whether the weather covers a row of :func:`with_arrays`, even if only with null values."""
-    return F.col("position").between(0, F.size(VARIABLES["outdoor_temp"]) - 1)
+def covers(plain_time: str) -> Column:
+    """Whether a response has a slot at exactly this time, even if only with null values."""
+    return position_of(plain_time).between(0, F.size(VARIABLES["outdoor_temp"]) - 1)
 
 
 def with_weather(
-    rows: DataFrame, responses: DataFrame, at: str = "ts", how: str = "inner"
+    rows: DataFrame, responses: DataFrame, key: str, at: str = "ts", how: str = "inner"
 ) -> DataFrame:
-    """Add the site's current weather at exactly the time in the column ``at``.
+    """Add the weather at exactly the time ``at``, from the one response of each ``key``.
 
-    This equals an ``inner`` or ``left`` join with :func:`series`, without decoding the series.
+    This equals an ``inner`` or ``left`` join with the decoded series, but reads values straight
+    from the arrays, on the partitioning that the windows over ``key`` need anyway.
     """
-    located = with_arrays(rows, responses, at, how)
-    if how == "inner":
-        located = located.where(has_slot())
+    joined = rows.join(responses.select(key, "start_epoch", *VARIABLES.values()), key, how)
+    covered = joined.where(covers(at)) if how == "inner" else joined
     values = [value_at(variable, F.col("position")).alias(variable) for variable in VARIABLES]
-    return located.select(*rows.columns, *values)
+    return covered.withColumn("position", position_of(at)).select(*rows.columns, *values)
 
 
 def has_coordinates() -> Column:

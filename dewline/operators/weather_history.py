@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from dewline.functions.times import HOUR, HOUR_SECONDS, seconds_between, to_plain
 from dewline.operators.mart import site_buckets, with_plain_time
 from dewline.operators.series import latest
-from dewline.operators.weather import FRESHNESS, VARIABLES, decode, starting_at, well_formed
+from dewline.operators.weather import (
+    FRESHNESS,
+    VARIABLES,
+    decode,
+    in_days,
+    starting_at,
+    well_formed,
+)
 
 SLOT = ("site_id", "ts")
 
@@ -28,9 +35,18 @@ def newest_per_slot(slots: DataFrame) -> DataFrame:
     return latest(slots, SLOT, FRESHNESS)
 
 
-def history(responses: DataFrame) -> DataFrame:
-    """Every slot that a well-formed response covers, with the newest word on it."""
-    return newest_per_slot(decode(well_formed(responses), *FRESHNESS))
+def _newest_days(responses: DataFrame) -> DataFrame:
+    days = in_days(well_formed(responses))
+    return latest(days, ["site_id", "start_epoch", "end_epoch"], FRESHNESS)
+
+
+def contending_slots(responses: DataFrame) -> DataFrame:
+    """The slots of well-formed responses, less most of those that a newer response supersedes.
+
+    Hourly fetches repeat the same ninety days. Of the responses that cover the same part of a
+    day only the newest is decoded, which leaves little for :func:`newest_per_slot` to decide.
+    """
+    return decode(_newest_days(responses), *FRESHNESS)
 
 
 def as_known(mart: DataFrame, responses: DataFrame, ahead: timedelta = HOUR) -> DataFrame:
@@ -49,13 +65,14 @@ def as_known(mart: DataFrame, responses: DataFrame, ahead: timedelta = HOUR) ->
 
 def forecast_errors(responses: DataFrame) -> DataFrame:
     """How far forecasts were from the values reported afterwards, by variable and lead time."""
-    usable = well_formed(responses)
-    forecasts = decode(starting_at(usable, _fetched_epoch()), "fetched_at").where(is_forecast())
-
-    # Slots before a site's first fetch were never forecast, so they need not be decoded.
-    first_fetch = usable.groupBy("site_id").agg(F.min(_fetched_epoch()).alias("first_fetch"))
-    since_first_fetch = starting_at(usable.join(first_fetch, "site_id"), F.col("first_fetch"))
-    truths = newest_per_slot(decode(since_first_fetch, *FRESHNESS).where(~is_forecast()))
+    ahead = starting_at(well_formed(responses), _fetched_epoch())
+    forecasts = decode(ahead, "fetched_at").where(is_forecast())
+
+    # Days before a site's first fetch were never forecast, so they need not be decoded.
+    first_fetch = responses.groupBy("site_id").agg(F.min(_fetched_epoch()).alias("first_fetch"))
+    days = _newest_days(responses).join(first_fetch, "site_id")
+    reported = decode(days.where(F.col("end_epoch") > F.col("first_fetch")), *FRESHNESS)
+    truths = newest_per_slot(reported.where(~is_forecast()))
 
     lead = seconds_between(to_plain("forecast.fetched_at"), F.col("ts"))
     errors = [

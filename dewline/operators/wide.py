@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import to_plain
 from dewline.operators.mart import MART_KEY, decimals_to_double
 from dewline.operators.raw import SENSOR
+from dewline.operators.skew import salted_join
 
 SHEET_WIDTH = 200
 
@@ -56,7 +57,7 @@ def sheet_columns(mart: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
     sensors = mart.select(*SENSOR).distinct()
     sheets = sensors.groupBy("site_id").agg(F.ceil(F.count("*") / width).alias("sheets"))
     sheet = F.pmod(F.xxhash64("clean_sensor_name"), "sheets").cast("int")
-    return sensors.join(sheets, "site_id").select(*SENSOR, sheet.alias("sheet"))
+    return salted_join(sensors, sheets, "clean_sensor_name").select(*SENSOR, sheet.alias("sheet"))
 
 
 def sheet_headers(columns: DataFrame) -> DataFrame:
@@ -73,15 +74,22 @@ def sheet_rows(mart: DataFrame, headers: DataFrame) -> DataFrame:
         F.size("sensors").alias("width"),
         F.posexplode("sensors").alias("position", "clean_sensor_name"),
     )
-    cells = F.map_from_entries(F.collect_list(F.struct("position", "avg_value")))
-    positions = F.sequence(F.lit(0), F.col("width") - 1)
-    readings = F.transform(positions, lambda position: F.try_element_at("cells", position))
+    cells = F.col("cells")
+
+    def blanks(after: Column, before: Column) -> Column:
+        return F.array_repeat(F.lit(None).cast("double"), before - F.coalesce(after + 1, F.lit(0)))
+
+    def padded(cell: Column, index: Column) -> Column:
+        gap = blanks(F.get(cells, index - 1)["position"], cell["position"])
+        return F.concat(gap, F.array(cell["avg_value"]))
+
+    trailing = blanks(F.element_at(cells, -1)["position"], F.col("width"))
+    readings = F.concat(F.flatten(F.transform(cells, padded)), trailing).alias("readings")
     return (
         decimals_to_double(mart.select(*MART_KEY, "avg_value"))
         .join(columns, list(SENSOR))
-        .groupBy("site_id", "sheet", "width", "bucket_15min")
-        .agg(cells.alias("cells"))
-        .select(
-            "site_id", "sheet", to_plain("bucket_15min").alias("ts"), readings.alias("readings")
-        )
+        .repartition("site_id", "sheet")
+        .groupBy("site_id", "sheet", "bucket_15min", "width")
+        .agg(F.sort_array(F.collect_list(F.struct("position", "avg_value"))).alias("cells"))
+        .select("site_id", "sheet", to_plain("bucket_15min").alias("ts"), readings)
     )

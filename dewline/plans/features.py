@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from dewline.functions.times import instant
 from dewline.operators import features
 from dewline.operators.raw import SENSOR
+from dewline.operators.skew import salted_join
+from dewline.session import materialize
 from dewline.sources.store import Store
 from dewline.sources.tables import FEATURES, MART, RAW
 from dewline.streaming.ingest import start_ingest
@@ -59,5 +61,5 @@ def update(store: Store, mart: DataFrame, responses: DataFrame, since: datetime)
 def _of_active_sites(mart: DataFrame, since: datetime) -> DataFrame:
     """All rows of the sites with a bucket from ``since`` on, matched by sensor to avoid skew."""
     active = mart.where(F.col("bucket_15min") >= instant(since)).select("site_id").distinct()
-    sensors = mart.select(*SENSOR).distinct().join(active, "site_id")
-    return mart.join(sensors, list(SENSOR), "left_semi")
+    sensors = salted_join(mart.select(*SENSOR).distinct(), active, "clean_sensor_name")
+    return mart.join(materialize(sensors), list(SENSOR), "left_semi")

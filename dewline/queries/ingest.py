@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.operators import messages, raw
+from dewline.operators import messages, payload_fields, raw
 from dewline.plans import ingest
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
@@ -39,7 +39,7 @@ def sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types that payloads carry, to notice a new kind of envelope."""
-    return messages.field_profile(Dataset(spark, folder).messages)
+    return payload_fields.profile(Dataset(spark, folder).messages)
 
 
 def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -54,9 +54,23 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them in the shared folder, safe from the loss of executors."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once, into a table in the shared folder that outlives any executor.
+
+    Spark then also knows their true size, and broadcasts them in a join only if they are small.
+    """
+    folder = scratch_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def spread(source: DataFrame) -> DataFrame:
+    """Deal a scan or a stream batch out to all cores if it has far fewer partitions than that.
+
+    A few well-compressed files or topic partitions can hold a great deal of JSON to parse. Large
+    inputs have enough partitions and are left as they are.
+    """
+    cores = source.sparkSession.sparkContext.defaultParallelism
+    return source.repartition(cores) if 2 * source.rdd.getNumPartitions() < cores else source
 
 
 @contextmanager

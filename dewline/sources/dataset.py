@@ -4,6 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dewline.session import spread
+from dewline.sources.files import Files
+
 SCHEMAS = {
     "raw_sensor_events": "message_id bigint, site_id bigint, received_at timestamp, payload string",
     "sensor_data": "site_id bigint, event_time timestamp, sensor_id string, metric string",
@@ -36,12 +39,17 @@ class Dataset:
     spark: SparkSession
     folder: str
 
+    def _path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now."""
-        return self.spark.read.schema(SCHEMAS[table]).parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
     def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream that also picks up the files added to it later."""
+        if not Files(self.spark, self.folder).exists(self._path(table)):
+            raise FileNotFoundError(f"There is no table {table} in {self.folder}.")
         reader = self.spark.readStream.schema(SCHEMAS[table])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -51,12 +59,12 @@ class Dataset:
     @property
     def messages(self) -> DataFrame:
         """Messages of the sensor topic, with their JSON payloads."""
-        return self.read("raw_sensor_events")
+        return spread(self.read("raw_sensor_events"))
 
     @property
     def raw(self) -> DataFrame:
         """The append-only raw table of landed messages."""
-        return self.read("sensor_data")
+        return spread(self.read("sensor_data"))
 
     @property
     def mart(self) -> DataFrame:

@@ -31,4 +31,5 @@ def start_site_sessions(
     def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return messages.merge_spans(stored.unionByName(arrived))
 
-    return maintain(store, SITE_SESSIONS, topic, messages.activity_spans, join_up, every)
+    arrivals = topic.select("site_id", "received_at")
+    return maintain(store, SITE_SESSIONS, arrivals, messages.activity_spans, join_up, every)

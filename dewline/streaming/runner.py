@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from dewline.session import spread
 from dewline.sources.store import Combine, Store
 from dewline.sources.tables import Table
 
@@ -38,7 +39,7 @@ def for_each_batch(
 
     def identified(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{number}")
+        handle(spread(batch), f"{stream_id}-{number}")
 
     return start(store, name, stream.writeStream.foreachBatch(identified), every)
 

@@ -17,4 +17,5 @@ def start_weather_history(
     def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return weather_history.newest_per_slot(stored.unionByName(arrived))
 
-    return maintain(store, WEATHER_HISTORY, responses, weather_history.history, keep_newest, every)
+    slots = weather_history.contending_slots
+    return maintain(store, WEATHER_HISTORY, responses, slots, keep_newest, every)

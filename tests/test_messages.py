@@ -5,7 +5,7 @@ from datetime import datetime
 
 import pytest
 
-from dewline.operators import messages
+from dewline.operators import messages, payload_fields
 from dewline.sources import topic
 from tests.build import NOW, table
 from tests.compare import values
@@ -72,7 +72,7 @@ def test_a_payload_is_parsed_once(data):
 
 def test_fields_are_profiled_at_any_depth():
     payload = '{"k":' * 40 + "[{}]" + "}" * 40
-    found = values(messages.field_profile(as_topic([payload])), "field_path", "json_type")
+    found = values(payload_fields.profile(as_topic([payload])), "field_path", "json_type")
     assert len(found) == 40
     assert found[-1] == (".".join("k" * 40), "array")
 

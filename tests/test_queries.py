@@ -16,15 +16,13 @@ STATEMENTS = {
 }
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|SinglePartition"
-# The overall rank sorts a histogram of bucket counts, not the rooms.
-ALLOWED = {"mold_risk_ranking": {"SinglePartition"}}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_matches_its_statement(spark, folder, name):
     result = QUERIES[name](spark, folder)
     plan = result._jdf.queryExecution().executedPlan().toString()
-    assert set(re.findall(UNSCALABLE, plan)) <= ALLOWED.get(name, set())
+    assert not re.findall(UNSCALABLE, plan)
 
     expected = sql_frame(folder, STATEMENTS[name])
     assert not expected.empty
