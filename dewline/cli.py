@@ -38,11 +38,11 @@ def _list(options: Options) -> None:
 def _query(options: Options) -> DataFrame:
     """Run a ready-made query."""
     query = all_queries()[options.name]
-    if options.as_of is None:
-        return query(build_session(), options.data)
-    if "as_of" not in inspect.signature(query).parameters:
-        sys.exit(f"The query {options.name} does not depend on --as-of.")
-    return query(build_session(), options.data, as_of=options.as_of)
+    given = {"as_of": options.as_of, "store": options.store and _store(options)}
+    arguments = {name: value for name, value in given.items() if value}
+    for unused in arguments.keys() - inspect.signature(query).parameters.keys():
+        sys.exit(f"The query {options.name} takes no {unused}.")
+    return query(build_session(), options.data, **arguments)
 
 
 def _forecast(options: Options) -> DataFrame:
@@ -109,7 +109,8 @@ def _parser() -> argparse.ArgumentParser:
     add("list", _list)
     query = add("query", _query, "--data", "--output")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    query.add_argument("--as-of", **{**shared["--as-of"], "required": False})
+    for flag in ("--as-of", "--store"):
+        query.add_argument(flag, **{**shared[flag], "required": False})
     forecast = add("forecast", _forecast, "--data", "--store", "--as-of", "--output")
     forecast.add_argument("--score-from", choices=["lag", "latest"], default="lag")
     add("train", _train, "--data", "--store", "--as-of")

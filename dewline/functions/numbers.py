@@ -23,14 +23,20 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
+def _above(left: Column, right: Column, on_a_close_call: Column) -> Column:
+    """Rounding a double goes through a decimal and is slow, so it decides only close calls."""
+    is_close = F.abs(left - right) < 2 * 10.0**-COMPARED_PLACES
+    return F.when(is_close, on_a_close_call).otherwise(left > right)
+
+
 def exceeds(left: Column, right: Column) -> Column:
-    """Whether ``left`` is above ``right`` once both are rounded to six places.
+    """Whether ``left`` is above ``right`` once both are rounded to six places."""
+    return _above(left, right, F.round(left, COMPARED_PLACES) > F.round(right, COMPARED_PLACES))
 
-    Rounding a double goes through a decimal and is slow, so it is done only for close calls.
-    """
-    close_call = F.abs(left - right) < 2 * 10.0**-COMPARED_PLACES
-    rounded = F.round(left, COMPARED_PLACES) > F.round(right, COMPARED_PLACES)
-    return F.when(close_call, rounded).otherwise(left > right)
+
+def exceeds_setting(value: Column, setting: Column) -> Column:
+    """Whether ``value``, rounded to six places, is above a ``setting`` taken as it is."""
+    return _above(value, setting, F.round(value, COMPARED_PLACES) > setting)
 
 
 def reaches(left: Column, right: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from dewline.models.one_hour import TEMP_LABEL, Holdout
 from dewline.operators.features import FEATURES
+from dewline.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +21,7 @@ MIN_ROWS = 96
 # Residuals beyond this many °C count linearly, so faulty readings cannot dominate a fit.
 HUBER_DELTA = 0.5
 
+_LOGGED_SITES = 20
 _MAX_STEPS = 5000
 _TOLERANCE = 1e-10
 
@@ -100,14 +102,15 @@ def own_model_scores(holdout: Holdout, min_rows: int = MIN_ROWS) -> DataFrame:
     """The holdout error of a model trained on each site alone, beside two naive forecasts.
 
     The model is a robust linear fit of the hour's change. Features are held within their training
-    range, so that it does not extrapolate. Sites with too few rows are counted in the log.
+    range, so that it does not extrapolate. Sites with too few rows are reported in the log.
     """
     rows = holdout.train.unionByName(holdout.test)
     is_ready = (F.count_if("is_train") >= min_rows) & F.bool_or(~F.col("is_train"))
-    sites = rows.groupBy("site_id").agg(is_ready.alias("is_ready"))
-    skipped = sites.where(~F.col("is_ready")).count()
-    if skipped:
-        log.warning("%d sites have under %d training rows or no test row.", skipped, min_rows)
+    sites = materialize(rows.groupBy("site_id").agg(is_ready.alias("is_ready")))
+    skipped = sites.where(~F.col("is_ready"))
+    examples = [site.site_id for site in skipped.orderBy("site_id").take(_LOGGED_SITES)]
+    if examples:
+        log.warning("%d sites have too few rows, among them %s.", skipped.count(), examples)
 
     schema = (
         "site_id bigint, train_rows bigint, test_rows bigint, "

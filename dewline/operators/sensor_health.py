@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.names import HUMIDITY_WORD, TEMPERATURE_WORD, mentions
 from dewline.functions.times import BUCKET, BUCKET_SECONDS, BUCKETS_PER_DAY, HOUR, utc_date
-from dewline.operators.mart import LOOKBACK, MART_KEY, measured, site_buckets
+from dewline.operators.mart import LOOKBACK, measured, site_buckets
 from dewline.operators.raw import SENSOR
 from dewline.operators.series import with_run_numbers
 

@@ -57,7 +57,7 @@ def as_known(mart: DataFrame, responses: DataFrame, ahead: timedelta = HOUR) ->
     """
     forecasts = starting_at(well_formed(responses), _fetched_epoch() + ahead.total_seconds())
     known = decode(forecasts, *FRESHNESS).withColumn("ts", F.col("ts") - F.lit(ahead))
-    wanted = known.join(with_plain_time(site_buckets(mart)), list(SLOT))
+    wanted = known.hint("merge").join(with_plain_time(site_buckets(mart)), list(SLOT))
     return newest_per_slot(wanted).select(
         *SLOT, "response_id", *(F.col(name).alias(f"{name}_1h") for name in VARIABLES)
     )

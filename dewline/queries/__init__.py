@@ -1,7 +1,8 @@
 """Ready-made queries: functions of a session and a folder of input tables.
 
 Each binds operators or a job to the tables of a :class:`~dewline.sources.dataset.Dataset`. A query
-that writes does so in a fresh store under ``spark.checkpoint.dir`` and never changes its input.
+never changes its input. One that writes takes a ``store``, in which it resumes or repeats its
+earlier runs; without one it starts afresh under ``spark.checkpoint.dir``.
 
 A module's ``*_sql`` sibling states the same results independently, in plain DuckDB SQL that takes
 no care for scale. The tests compare the two.

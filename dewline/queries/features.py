@@ -37,10 +37,10 @@ def room_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_matrix_incremental(
-    spark: SparkSession, folder: str, since: datetime = PREVIOUS_RUN
+    spark: SparkSession, folder: str, since: datetime = PREVIOUS_RUN, store: Store | None = None
 ) -> DataFrame:
     """Store the matrix as of the previous run, then update it with the buckets since."""
-    data, store = Dataset(spark, folder), Store.scratch(spark)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
     earlier = data.mart.where(F.col("bucket_15min") < instant(since))
     feature_jobs.store_first_version(store, earlier, data.responses)
     feature_jobs.update(store, data.mart, data.responses, since)
@@ -48,9 +48,9 @@ def feature_matrix_incremental(
     return store.read(FEATURES).withColumn("is_new", is_new).drop("added_since")
 
 
-def events_to_features(spark: SparkSession, folder: str) -> DataFrame:
+def events_to_features(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Carry the waiting messages through the raw table and the mart to the training matrix."""
-    data, store = Dataset(spark, folder), Store.scratch(spark)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
     ingest.import_raw(store, data.raw)
     mart.import_history(store, data.mart)
     return feature_jobs.from_topic(store, data.stream("raw_sensor_events"), data.responses)

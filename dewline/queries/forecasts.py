@@ -33,9 +33,11 @@ def lag_one_training_set(spark: SparkSession, folder: str, as_of: datetime = AS_
     return recent_history.training_set(recent(Dataset(spark, folder).mart, as_of))
 
 
-def forecast_job(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def forecast_job(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, store: Store | None = None
+) -> DataFrame:
     """Run the scheduled forecast and add it to the forecast log."""
-    data, store = Dataset(spark, folder), Store.scratch(spark)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
     scheduled.import_log(store, data.forecast_log)
     return scheduled.run(store, data.mart, as_of)
 
@@ -52,9 +54,11 @@ def forecast_record(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -
     return forecast_log.records(latest, F.col("target_temp"), as_of)
 
 
-def forecast_sink(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def forecast_sink(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, store: Store | None = None
+) -> DataFrame:
     """Add a run of no-change forecasts to the log, and return the whole log."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     scheduled.import_log(store, Dataset(spark, folder).forecast_log)
     scheduled.append_run(store, forecast_record(spark, folder, as_of), as_of)
     return store.read(FORECAST_LOG)
@@ -71,9 +75,10 @@ def forecast_accuracy_trend(spark: SparkSession, folder: str) -> DataFrame:
     return forecast_log.accuracy_trend(forecast_vs_actual(spark, folder))
 
 
-def forecast_log_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_log_dedup(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Reduce the log to one forecast per site and scheduled run."""
-    return scheduled.reduce_log(Store.scratch(spark), Dataset(spark, folder).forecast_log)
+    store = store or Store.scratch(spark)
+    return scheduled.reduce_log(store, Dataset(spark, folder).forecast_log)
 
 
 def forecast_missed_runs(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:

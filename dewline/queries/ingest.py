@@ -7,19 +7,18 @@ from dewline.plans import ingest
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 
-_LOAD = "backlog"
 
-
-def ingest_rejects(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_rejects(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Quarantine the messages that cannot be landed, each with its reason."""
-    return ingest.quarantine(Store.scratch(spark), Dataset(spark, folder).messages, _LOAD)
+    store = store or Store.scratch(spark)
+    return ingest.quarantine(store, Dataset(spark, folder).messages)
 
 
-def sensor_data_sink(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_data_sink(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Append the waiting messages to the raw table and reconcile its rows per site and day."""
-    data, store = Dataset(spark, folder), Store.scratch(spark)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
     ingest.import_raw(store, data.raw)
-    return ingest.load_backlog(store, data.messages, _LOAD)
+    return ingest.load_backlog(store, data.messages)
 
 
 def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,9 +26,10 @@ def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     return raw.readings(Dataset(spark, folder).raw)
 
 
-def sensor_data_dedup(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_data_dedup(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Compact the raw table to distinct rows and mark those that contradict each other."""
-    return ingest.compact(Store.scratch(spark), Dataset(spark, folder).raw)
+    store = store or Store.scratch(spark)
+    return ingest.compact(store, Dataset(spark, folder).raw)
 
 
 def sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,5 +43,5 @@ def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """How late messages arrive in each hour, to judge how long a bucket keeps changing."""
+    """How late messages arrive in each hour, to tell how long a bucket keeps changing."""
     return messages.delay_quantiles(Dataset(spark, folder).messages)

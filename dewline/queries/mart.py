@@ -23,29 +23,34 @@ PIVOT_SENSORS = (
 )
 
 
-def mart_15min(spark: SparkSession, folder: str) -> DataFrame:
+def mart_15min(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Build the mart of 15-minute averages from the raw table."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     mart.rebuild(store, Dataset(spark, folder).raw)
     return store.read(MART).select(*MART_KEY, "avg_value", "reading_count")
 
 
-def mart_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+def mart_incremental_merge(
+    spark: SparkSession, folder: str, store: Store | None = None
+) -> DataFrame:
     """Upsert the buckets of the raw table into the mart's history."""
-    data, store = Dataset(spark, folder), Store.scratch(spark)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
     mart.import_history(store, data.mart)
     mart.upsert(store, data.raw)
     return store.read(MART).select(*MART_KEY, "avg_value", "origin")
 
 
-def mart_late_repair(spark: SparkSession, folder: str) -> DataFrame:
+def mart_late_repair(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Repair the buckets that closed before their late readings came, and show the change."""
-    return mart.build_and_repair(Store.scratch(spark), Dataset(spark, folder).messages)
+    store = store or Store.scratch(spark)
+    return mart.build_and_repair(store, Dataset(spark, folder).messages)
 
 
-def mart_scan(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def mart_scan(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, store: Store | None = None
+) -> DataFrame:
     """Store the mart by day and extract its last thirty days, numbered in time order."""
-    store = Store.scratch(spark)
+    store = store or Store.scratch(spark)
     mart.import_history(store, Dataset(spark, folder).mart)
     return ordered_extract(mart.read_recent(store, as_of))
 

@@ -1,4 +1,4 @@
-"""Queries that train, judge and apply models."""
+"""Queries that train, evaluate and apply models."""
 
 from collections.abc import Sequence
 from datetime import datetime
@@ -41,17 +41,21 @@ def humidity_forecast_1h(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def saved_model_forecast(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def saved_model_forecast(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, store: Store | None = None
+) -> DataFrame:
     """Save the one-hour model and forecast each site's coming hour with the stored copy."""
-    data, store = Dataset(spark, folder), Store.scratch(spark)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
     training.train_and_save(store, data.mart, data.responses, as_of)
     return training.forecast_with_saved(store, data.mart, data.responses)
 
 
-def ventilation_alert_job(spark: SparkSession, folder: str) -> DataFrame:
+def ventilation_alert_job(
+    spark: SparkSession, folder: str, store: Store | None = None
+) -> DataFrame:
     """Forecast every room an hour ahead and turn the forecast into alerts and advice."""
-    data = Dataset(spark, folder)
-    return alerts.run(Store.scratch(spark), data.mart, data.rooms, data.responses)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
+    return alerts.run(store, data.mart, data.rooms, data.responses)
 
 
 def unventilated_drift_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,7 +84,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def per_site_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit and judge a separate one-hour model for every site."""
+    """Fit and evaluate a separate one-hour model for every site."""
     return per_site.own_model_scores(Holdout.of(feature_matrix(spark, folder)))
 
 

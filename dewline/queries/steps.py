@@ -52,9 +52,10 @@ def _outdoor_air(spark: SparkSession, folder: str) -> DataFrame:
     return weather.series(Dataset(spark, folder).responses).drop("solar_radiation")
 
 
-def sensor_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+def sensor_event_stream(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Consume the topic into an archive of unchanged messages."""
-    store, topic = Store.scratch(spark), Dataset(spark, folder).stream("raw_sensor_events")
+    store = store or Store.scratch(spark)
+    topic = Dataset(spark, folder).stream("raw_sensor_events")
     start_archive(store, topic, UNTIL_CAUGHT_UP).awaitTermination()
     return store.read(MESSAGE_ARCHIVE)
 

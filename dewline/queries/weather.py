@@ -8,16 +8,17 @@ from dewline.operators import weather_history
 from dewline.operators.weather import series
 from dewline.plans import weather
 from dewline.queries import AS_OF
+from dewline.session import scratch_folder
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 from dewline.sources.weather_files import write_archive
 from dewline.sources.weather_service import SavedReplies
 
 
-def weather_source(spark: SparkSession, folder: str) -> DataFrame:
+def weather_source(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Fetch every location's weather with retries, from saved replies instead of the network."""
-    data = Dataset(spark, folder)
-    return weather.fetch_all(Store.scratch(spark), data.locations, SavedReplies(data.responses))
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
+    return weather.fetch_all(store, data.locations, SavedReplies(data.responses))
 
 
 def weather_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,18 +26,22 @@ def weather_series(spark: SparkSession, folder: str) -> DataFrame:
     return series(Dataset(spark, folder).responses)
 
 
-def weather_refresh(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
+def weather_refresh(
+    spark: SparkSession, folder: str, as_of: datetime = AS_OF, store: Store | None = None
+) -> DataFrame:
     """Decide for each location whether its saved weather is fresh, and queue the due requests."""
-    data = Dataset(spark, folder)
-    return weather.plan_refresh(Store.scratch(spark), data.locations, data.responses, as_of)
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
+    return weather.plan_refresh(store, data.locations, data.responses, as_of)
 
 
-def weather_response_import(spark: SparkSession, folder: str) -> DataFrame:
+def weather_response_import(
+    spark: SparkSession, folder: str, store: Store | None = None
+) -> DataFrame:
     """Move the saved responses into a store through a JSON archive, quarantining bad ones."""
-    store = Store.scratch(spark)
-    archive = f"{store.root}/weather_archive"
+    store = store or Store.scratch(spark)
+    archive = scratch_folder(spark)
     write_archive(Dataset(spark, folder).responses, archive)
-    return weather.import_archive(store, archive, "archive")
+    return weather.import_archive(store, archive)
 
 
 def weather_as_known(spark: SparkSession, folder: str) -> DataFrame:

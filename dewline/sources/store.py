@@ -87,15 +87,14 @@ class Store:
         """Whether a load with this id has been appended."""
         return self.files.exists(self._load_folder(table, load_id))
 
-    def _load_folder(self, table: Table, load_id: str) -> str:
-        return f"{self.path(table)}/load={quote(load_id, safe='')}"
-
     def create(self, table: Table, rows: DataFrame) -> bool:
         """Store ``rows`` as the table unless it exists, in which case false is returned."""
+        self._claim(table)
         return self.files.publish_once(self.path(table), _writer(table, rows).parquet)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows`` as the table's only contents."""
+        self._claim(table)
         _writer(table, rows).mode("overwrite").parquet(self.path(table))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -117,6 +116,7 @@ class Store:
         """
         if table.partitioning is None:
             raise ValueError(f"Table {table.name} has no partitions to merge into.")
+        self._claim(table)
         marker = f"_change_{quote(change_id or uuid.uuid4().hex, safe='')}"
 
         def write_first_version(folder: str) -> None:
@@ -154,10 +154,26 @@ class Store:
             self.finish_merge(table)
             yield
 
+    def _claim(self, table: Table) -> None:
+        """Make sure that only a folder which this store made to be rewritten is ever rewritten."""
+        claim = f"{self.root}/_rewritable/{table.name}"
+        if self.exists(table) and not self.files.exists(claim):
+            raise FileExistsError(f"{self.path(table)} is not a table that this store may rewrite.")
+        self.files.touch(claim)
+
+    def _load_folder(self, table: Table, load_id: str) -> str:
+        return f"{self.path(table)}/load={quote(load_id, safe='')}"
+
     def _lock(self, table: Table) -> threading.RLock:
         return self._locks.setdefault(table.name, threading.RLock())
 
 
+def fingerprint(rows: DataFrame, *key: str) -> str:
+    """A load id that is the same exactly when the same rows, known by ``key``, come again."""
+    size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*key)))).first()
+    return f"{size}-{digest}"
+
+
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` in the table's column order; an error unless names and types are the table's."""
     schema = StructType.fromDDL(table.schema)

@@ -102,6 +102,7 @@ FORECAST_RUNS = Table(
     "target_timestamp timestamp_ntz, room_sensor string, "
     "predicted_temp double, predicted_hum double, attempts bigint",
 )
+SKIPPED_SITES = Table("skipped_sites", "run_at timestamp_ntz, site_id bigint, status string")
 FORECAST_TARGETS = Table("forecast_targets", "site_id bigint, room_sensor string")
 LIVE_FORECASTS = Table(
     "live_forecasts",

@@ -2,7 +2,7 @@
 
 import random
 from datetime import UTC, datetime, timedelta
-from math import inf, nan
+from math import nan
 from zoneinfo import ZoneInfo
 
 import pytest

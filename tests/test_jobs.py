@@ -47,8 +47,10 @@ def sites(spark, tmp_path):
 def test_a_backlog_is_loaded_once(store):
     ingest.import_raw(store, table("sensor_data", [(1, NOW, "a", '{"value":1}')]))
     backlog = table("raw_sensor_events", [message(1, 1, "a", 1), message(2, 1, "a", 1)])
-    assert values(ingest.load_backlog(store, backlog, "b")) == [(1, NOW.date(), 1, 2, 3)]
-    assert values(ingest.load_backlog(store, backlog, "b")) == [(1, NOW.date(), 3, 0, 3)]
+    assert values(ingest.load_backlog(store, backlog)) == [(1, NOW.date(), 1, 2, 3)]
+    assert values(ingest.load_backlog(store, backlog)) == [(1, NOW.date(), 3, 0, 3)]
+    another = table("raw_sensor_events", [message(3, 1, "a", 1), message(4, 1, "a", 1)])
+    assert values(ingest.load_backlog(store, another)) == [(1, NOW.date(), 3, 2, 5)]
 
 
 def test_upserting_twice_changes_no_average(store):
@@ -94,7 +96,7 @@ def test_a_matrix_update_touches_only_what_is_new(store, sites):
     assert files_of(store, tables.FEATURES) == updated_files
 
 
-def test_a_scheduled_run_skips_unusable_sites_and_logs_once(store, sites, caplog):
+def test_a_scheduled_run_skips_unusable_sites_and_logs_once(store, sites):
     deliver(sites, "sensor_mart", sensor(8, "batterie", [1, 2]) + sensor(9, "temp", [None, None]))
     for _ in range(2):
         records = scheduled.run(store, sites.mart, NOW, settings=FEW_NEXT_STEP_TREES)
@@ -104,7 +106,8 @@ def test_a_scheduled_run_skips_unusable_sites_and_logs_once(store, sites, caplog
         (site, NOW, NOW, pytest.approx(17.2 + 2 * site)) for site in SITES
     ]
     assert records.where(F.abs(records.predicted_temp - records.input_temp) > 0.5).isEmpty()
-    assert "such as 8: no_temp_sensor" in caplog.text and "such as 9: no_values" in caplog.text
+    skipped = values(store.read(tables.SKIPPED_SITES))
+    assert skipped == [(NOW, 8, "no_temp_sensor"), (NOW, 9, "no_values")]
 
 
 def test_a_run_without_any_usable_site_forecasts_nothing(store):

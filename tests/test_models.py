@@ -139,7 +139,7 @@ def test_a_site_model_depends_on_its_site_alone(holdout, usable, caplog):
     sizes = usable.groupby("site_id").is_train.sum()
     assert dict(zip(scores.site_id, scores.train_rows)) == sizes[sizes >= 96].to_dict()
     assert (scores.mae < scores.baseline_mae).all()
-    assert "under 96 training rows" in caplog.text
+    assert "sites have too few rows, among them [1, 2" in caplog.text
 
     site = int(scores.site_id.min())
     is_site = F.col("site_id") == site

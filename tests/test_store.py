@@ -59,6 +59,15 @@ def test_replace_leaves_no_old_rows(store):
     assert values(store.read(COUNTS)) == [(TUESDAY, 2)]
 
 
+def test_foreign_and_append_only_folders_are_never_rewritten(store):
+    store.append_once(COUNTS, counts((MONDAY, 1)), "load")
+    with pytest.raises(FileExistsError):
+        store.replace(COUNTS, counts())
+    with pytest.raises(FileExistsError):
+        store.upsert(COUNTS, counts((MONDAY, 2)), ["time"])
+    assert values(store.read(COUNTS)) == [(MONDAY, 1)]
+
+
 def test_a_merge_leaves_other_days_alone(store):
     store.create(COUNTS, counts((MONDAY, 1), (TUESDAY, 2)))
     untouched = data_files(store, MONDAY)

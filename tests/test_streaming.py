@@ -8,7 +8,6 @@ import pytest
 
 from dewline.queries import ingest_sql, streams, streams_sql
 from dewline.sources.dataset import Dataset
-from dewline.sources.store import Store
 from dewline.sources.tables import MESSAGE_QUARANTINE
 from dewline.streaming.ingest import start_ingest
 from dewline.streaming.runner import UNTIL_CAUGHT_UP
@@ -42,17 +41,16 @@ def forget_last_commits(store):
 
 
 @pytest.mark.parametrize("name", SOURCES)
-def test_a_stream_resumes_and_replays(spark, folder, store, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(Store, "scratch", lambda session: store)
+def test_a_stream_resumes_and_replays(spark, folder, store, tmp_path, name):
     query, arriving = getattr(streams, name), str(tmp_path / "arriving")
     add_file(arriving, "rooms", pq.read_table(f"{folder}/rooms.parquet"))
     for part in random_parts(folder, SOURCES[name], 2):
         add_file(arriving, SOURCES[name], part)
-        query(spark, arriving)
+        query(spark, arriving, store=store)
     forget_last_commits(store)
 
     expected = sql_frame(folder, getattr(streams_sql, name.upper()))
-    assert_same_rows(frame(query(spark, arriving)), expected)
+    assert_same_rows(frame(query(spark, arriving, store=store)), expected)
 
 
 def test_ingest_quarantines_each_reject_once(spark, folder, store, tmp_path):

@@ -69,7 +69,7 @@ def test_an_archive_loses_nothing_and_bad_lines_are_quarantined(store, tmp_path)
     # A line that was cut off on purpose.
     (archive / "broken.json").write_text('{"response_id": 3, "temperature_2m": [1.0,\n')
 
-    weather.import_archive(store, str(archive), "load")
+    weather.import_archive(store, str(archive))
     stored = store.read(WEATHER_RESPONSES)
     assert values(series(stored)) == values(series(responses))
     assert values(stored, "fetched_at") == [(fetched_at,)]
