@@ -2,18 +2,22 @@
 
 import argparse
 import inspect
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from dewline.errors import NoDataError
-from dewline.plans import alerts, scheduled, service, training
+from dewline.plans import alerts, exchange, scheduled, service, training
 from dewline.queries.catalog import all_queries
 from dewline.session import build_session
 from dewline.sources import topic
+from dewline.sources.database import Database
+from dewline.sources.database_tables import ClimateTables
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 from dewline.sources.weather_service import HttpService, SavedReplies
@@ -29,6 +33,12 @@ def _store(options: Options) -> Store:
     return Store(build_session(), options.store)
 
 
+def _topic(options: Options) -> DataFrame:
+    if options.brokers:
+        return topic.subscribe(build_session(), options.brokers)
+    return _data(options).stream("raw_sensor_events")
+
+
 def _list(options: Options) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -68,20 +78,24 @@ def _alerts(options: Options) -> DataFrame:
     return alerts.run(_store(options), data.mart, data.rooms, data.responses)
 
 
+def _exchange(options: Options) -> DataFrame:
+    """Land waiting messages in a SQL database and run the scheduled forecast on its mart."""
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    database = Database(build_session(), options.jdbc_url, properties, text_type=options.text_type)
+    tables = ClimateTables(database, **options.layout)
+    return exchange.run(_store(options), _topic(options), tables, options.as_of)
+
+
 def _serve(options: Options) -> None:
     """Run ingest, mart refresh, weather refresh, retraining and alerts together."""
     data, store = _data(options), _store(options)
     service.import_history(store, data)
-    if options.brokers:
-        messages = topic.subscribe(data.spark, options.brokers)
-    else:
-        messages = data.stream("raw_sensor_events")
     if options.weather_url:
         weather = HttpService(options.weather_url)
     else:
         weather = SavedReplies(data.responses)
 
-    system = service.Service(store, messages, data.locations, data.rooms, weather)
+    system = service.Service(store, _topic(options), data.locations, data.rooms, weather)
     if options.once:
         system.catch_up()
     else:
@@ -96,6 +110,7 @@ def _parser() -> argparse.ArgumentParser:
         "--data": {"required": True, "help": "folder of input tables"},
         "--store": {"required": True, "help": "folder for written tables, models and checkpoints"},
         "--output": {"help": "new folder for the result as Parquet; without it a few rows show"},
+        "--brokers": {"help": "Kafka servers; without them the topic is read from --data"},
         "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "time of the run"},
     }
 
@@ -116,8 +131,15 @@ def _parser() -> argparse.ArgumentParser:
     add("train", _train, "--data", "--store", "--as-of")
     add("predict", _predict, "--data", "--store", "--output")
     add("alerts", _alerts, "--data", "--store", "--output")
-    serve = add("serve", _serve, "--data", "--store")
-    serve.add_argument("--brokers", help="Kafka servers; without them the topic is read from files")
+    sql = add("exchange", _exchange, "--store", "--as-of", "--output")
+    source = sql.add_mutually_exclusive_group(required=True)
+    for flag in ("--data", "--brokers"):
+        source.add_argument(flag, help=shared[flag]["help"])
+    sql.add_argument("--jdbc-url", required=True)
+    sql.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
+    sql.add_argument("--text-type", help="column type for strings, if the default is a CLOB")
+    sql.add_argument("--layout", type=json.loads, default={}, help="ClimateTables fields as JSON")
+    serve = add("serve", _serve, "--data", "--store", "--brokers")
     serve.add_argument("--weather-url", help="forecast API; without it saved replies are used")
     serve.add_argument("--refresh-seconds", type=float, default=60)
     serve.add_argument("--once", action="store_true", help="stop after catching up")

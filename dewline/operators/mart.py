@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from dewline.functions.times import (
     BUCKET,
+    BUCKET_SECONDS,
     DAY,
     HOUR,
     as_utc,
@@ -22,6 +23,7 @@ from dewline.operators.skew import with_row_numbers
 MART_KEY = ("site_id", "bucket_15min", "clean_sensor_name")
 LOOKBACK = timedelta(days=30)
 GRACE_PERIOD = HOUR
+MAX_CLOCK_LEAD = timedelta(minutes=5)
 
 
 def _with_bucket(readings: DataFrame) -> DataFrame:
@@ -93,14 +95,31 @@ def add_to_buckets(stored: DataFrame, additions: DataFrame) -> DataFrame:
     return _merged(stored, additions, accumulate=True)
 
 
-def averages_by_lateness(readings: DataFrame, grace: timedelta = GRACE_PERIOD) -> DataFrame:
-    """Bucket averages of timely and of late readings apart, told by ``is_late``.
+def _is_late(grace: timedelta) -> Column:
+    """Whether a reading was received more than ``grace`` after its bucket's end."""
+    return F.col("received_at") > shifted(period_start("event_time", BUCKET), BUCKET + grace)
+
 
-    A reading is late if it was received more than ``grace`` after its bucket's end.
+def closed_buckets(reading_stream: DataFrame, grace: timedelta = GRACE_PERIOD) -> DataFrame:
+    """A stream with each bucket's average of timely readings, once, after its grace period.
+
+    A reading from a clock that runs well ahead is not timely either. It would drag the watermark
+    forward and close every other sensor's buckets too early.
     """
-    closed_at = shifted(period_start("event_time", BUCKET), BUCKET + grace)
-    judged = readings.withColumn("is_late", F.col("received_at") > closed_at)
-    return bucket_averages(judged, "is_late")
+    is_early = F.col("event_time") > shifted("received_at", MAX_CLOCK_LEAD)
+    timely = reading_stream.where(~_is_late(grace) & ~is_early)
+    return (
+        timely.withWatermark("event_time", f"{(grace + MAX_CLOCK_LEAD).total_seconds()} seconds")
+        .groupBy(*SENSOR, F.window("event_time", f"{BUCKET_SECONDS} seconds"))
+        .agg(F.avg("reading").alias("avg_value"), F.count("*").alias("reading_count"))
+        .withColumn("bucket_15min", F.col("window.start"))
+        .select(*MART_KEY, "avg_value", "reading_count")
+    )
+
+
+def averages_by_lateness(readings: DataFrame, grace: timedelta = GRACE_PERIOD) -> DataFrame:
+    """Bucket averages of the readings within ``grace`` and of the others, told by ``is_late``."""
+    return bucket_averages(readings.withColumn("is_late", _is_late(grace)), "is_late")
 
 
 def late_corrections(by_lateness: DataFrame) -> DataFrame:

@@ -30,6 +30,11 @@ def with_settings(rows: DataFrame, rooms: DataFrame) -> DataFrame:
     return rows.join(with_defaults(rooms).select("room_id", *DEFAULT_SETTINGS), "room_id")
 
 
+def wall_temp(indoor_temp: Column) -> Column:
+    """The temperature of a room's coldest wall, from the air's and the room's ``wall_offset_c``."""
+    return indoor_temp - F.col("wall_offset_c")
+
+
 def of_sensor(rows: DataFrame, rooms: DataFrame, sensor: str) -> DataFrame:
     """Each row once for every room whose column ``sensor`` names it, with the room's settings."""
     named = with_defaults(rooms).withColumn("clean_sensor_name", F.col(sensor))

@@ -42,6 +42,12 @@ def humidity_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return dampness.episodes(data.mart, data.rooms)
 
 
+def wall_dampness_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each day a room's coldest wall was humid enough for mold, or wet."""
+    data = Dataset(spark, folder)
+    return dampness.wall_dampness(rooms.conditions(data.mart, data.rooms), data.rooms)
+
+
 def humidity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate percentiles of each site's humidity, as a basis for alert thresholds."""
     return dampness.humidity_quantiles(Dataset(spark, folder).mart)
@@ -70,6 +76,11 @@ def advice_notifications(spark: SparkSession, folder: str) -> DataFrame:
     return ventilation.notifications(ventilation_advice(spark, folder))
 
 
+def advice_follow_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether and how soon a room was aired after each notification, to see if advice is heeded."""
+    return ventilation.follow_up(advice_notifications(spark, folder), airing_events(spark, folder))
+
+
 def ventilation_windows(spark: SparkSession, folder: str, as_of: datetime = AS_OF) -> DataFrame:
     """The periods of the weather forecast in which airing would dry each room."""
     data = Dataset(spark, folder)

@@ -133,6 +133,28 @@ WHERE advice <> previous_advice
 {_PER_ROOM}
 """
 
+ADVICE_FOLLOW_UP = f"""
+SELECT told.room_id, told.site_id, told.ts AS advised_at, advice, count(aired.ts) AS airings,
+       date_diff('minute', told.ts, min(aired.ts)) AS minutes_to_airing
+FROM ({ADVICE_NOTIFICATIONS}) told
+LEFT JOIN ({AIRING_EVENTS}) aired ON aired.room_id = told.room_id
+ AND aired.ts > told.ts AND aired.ts <= coalesce(valid_until, 'infinity')
+GROUP BY told.room_id, told.site_id, told.ts, advice
+"""
+
+_SURFACE_HUMIDITY = finite(
+    f"100 * vapor_pressure / {saturation_pressure('(indoor_temp - wall_offset_c)')}"
+)
+
+WALL_DAMPNESS_DAILY = f"""
+SELECT room_id, site_id, ts::DATE AS bucket_date, count(*) AS buckets,
+       count(*) FILTER (surface >= 80) AS mold_buckets,
+       count(*) FILTER (surface >= 100) AS wet_buckets
+FROM (SELECT *, round({_SURFACE_HUMIDITY}, 6) AS surface FROM ({_STATES}))
+WHERE surface IS NOT NULL
+GROUP BY ALL
+"""
+
 VENTILATION_WINDOWS = f"""
 WITH states AS (
     SELECT * FROM ({_STATES}) WHERE ts <= {AS_OF}

@@ -19,6 +19,17 @@ MART_15MIN_STREAM = MART_15MIN
 
 STREAM_EVENTS_TO_MART = averages(LANDED_ROWS)
 
+_TIMELY_MESSAGES = f"""
+SELECT * FROM ({ACCEPTED_MESSAGES})
+WHERE received_at BETWEEN event_time - INTERVAL 5 MINUTE AND {BUCKET} + INTERVAL 75 MINUTE
+"""
+
+STREAM_CLOSED_BUCKETS = f"""
+SELECT * FROM ({averages(_TIMELY_MESSAGES)})
+WHERE bucket_15min + INTERVAL 80 MINUTE
+      <= (SELECT max(event_time) FROM ({readings(_TIMELY_MESSAGES)}))
+"""
+
 STREAM_LATEST_VALUES = f"""
 SELECT site_id, clean_sensor_name, max(event_time) AS last_seen,
        last(reading ORDER BY event_time, reading) AS last_reading, count(*) AS reading_count

@@ -90,12 +90,12 @@ class Store:
     def create(self, table: Table, rows: DataFrame) -> bool:
         """Store ``rows`` as the table unless it exists, in which case false is returned."""
         self._claim(table)
-        return self.files.publish_once(self.path(table), _writer(table, rows).parquet)
+        return self.files.publish_once(self.path(table), _writer(table, rows, whole=True).parquet)
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Store ``rows`` as the table's only contents."""
         self._claim(table)
-        _writer(table, rows).mode("overwrite").parquet(self.path(table))
+        _writer(table, rows, whole=True).mode("overwrite").parquet(self.path(table))
 
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with the same ``key``, and add the others."""
@@ -183,11 +183,17 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     return rows.select(schema.names)
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
+def _writer(table: Table, rows: DataFrame, whole: bool = False) -> DataFrameWriter:
+    """A writer for some rows of the table, or for the ``whole`` of it.
+
+    Rows that span many partitions are rebalanced, which gives a quiet day one file and splits a
+    busy day over many tasks. Others are written from where they are, without a shuffle.
+    """
     rows = _conformed(table, rows)
     layout = table.partitioning
     if layout is None:
         return rows.write
-    # Rebalancing gives a quiet day one file and still splits a busy day over many tasks.
-    divided = rows.withColumn(layout.column, layout.value()).hint("rebalance", layout.column)
+    divided = rows.withColumn(layout.column, layout.value())
+    if whole or table.scattered:
+        divided = divided.hint("rebalance", layout.column)
     return divided.write.partitionBy(layout.column)

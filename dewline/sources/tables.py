@@ -24,11 +24,16 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet table in a store."""
+    """A Parquet table in a store.
+
+    Most loads and merges fall into a few recent days. ``scattered`` marks a table in which even a
+    small one touches many partitions.
+    """
 
     name: str
     schema: str
     partitioning: Partitioning | None = None
+    scattered: bool = False
 
 
 def by_day(instant_column: str) -> Partitioning:
@@ -66,6 +71,12 @@ MART = Table(
     "reading_count bigint, value_sum double, origin string",
     by_day("bucket_15min"),
 )
+CLOSED_BUCKETS = Table(
+    "closed_buckets",
+    "site_id bigint, bucket_15min timestamp, clean_sensor_name string, avg_value double, "
+    "reading_count bigint",
+    by_day("bucket_15min"),
+)
 
 WEATHER_REQUESTS = Table("weather_requests", SCHEMAS["locations"])
 WEATHER_RESPONSES = Table("weather_responses", SCHEMAS["weather_responses"])
@@ -81,6 +92,7 @@ WEATHER_HISTORY = Table(
     "weather_history",
     f"{WEATHER.schema}, response_id bigint, fetched_at timestamp",
     by_plain_day("ts"),
+    scattered=True,
 )
 
 # added_since is the cut-off of the update that added a row; it is null in the first version.
@@ -123,6 +135,7 @@ LATEST_VALUES = Table(
     "site_id bigint, clean_sensor_name string, "
     "last_seen timestamp, last_reading double, reading_count bigint",
     by_shard("site_id", "clean_sensor_name"),
+    scattered=True,
 )
 HUMIDITY_ALERTS = Table(
     "humidity_alerts",
@@ -146,6 +159,7 @@ SITE_SESSIONS = Table(
     "site_sessions",
     "site_id bigint, session_start timestamp, session_end timestamp, messages bigint",
     by_shard("site_id"),
+    scattered=True,
 )
 INGEST_COUNTS = Table(
     "ingest_counts",

@@ -1,6 +1,7 @@
 """Room climate from live readings, without waiting for the mart."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators import dampness, pairs, raw
@@ -39,9 +40,20 @@ def start_reading_pairs(
 
     def pair_up(batch: DataFrame, batch_id: str) -> None:
         with cached(pairs.room_readings(batch, rooms)) as arrived:
-            earlier = store.read_partitions_of(ROOM_READINGS, pairs.partner_arrivals(arrived))
+            earlier = _possible_partners(store, arrived)
             # Pairs go first, so that a replay never finds its own readings among the earlier ones.
             store.append_once(READING_PAIRS, pairs.new_pairs(arrived, earlier), batch_id)
             store.append_once(ROOM_READINGS, arrived, batch_id)
 
     return for_each_batch(store, READING_PAIRS.name, topic, pair_up, every)
+
+
+def _possible_partners(store: Store, arrived: DataFrame) -> DataFrame:
+    """The stored readings that were received close enough to those of a batch."""
+    if not store.exists(ROOM_READINGS):
+        return store.read(ROOM_READINGS)
+    reach = pairs.partner_arrivals(arrived)
+    micros = F.unix_micros("received_at")
+    bounds = reach.agg(F.min(micros), F.max(micros)).first()
+    in_reach = F.col("received_at").between(*(F.timestamp_micros(F.lit(end)) for end in bounds))
+    return store.read_partitions_of(ROOM_READINGS, reach).where(in_reach)

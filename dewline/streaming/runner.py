@@ -16,7 +16,7 @@ EVERY_MINUTE: Interval = timedelta(seconds=60)
 UNTIL_CAUGHT_UP: Interval = None
 
 
-def start(store: Store, name: str, writer: DataStreamWriter, every: Interval) -> StreamingQuery:
+def _start(store: Store, name: str, writer: DataStreamWriter, every: Interval) -> StreamingQuery:
     """Start ``writer`` with the checkpoint ``name`` in the store."""
     if every is UNTIL_CAUGHT_UP:
         writer = writer.trigger(availableNow=True)
@@ -25,6 +25,14 @@ def start(store: Store, name: str, writer: DataStreamWriter, every: Interval) ->
     return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
 
 
+def append(store: Store, table: Table, stream: DataFrame, every: Interval) -> StreamingQuery:
+    """Append a stream to a partitioned table of its own, through Spark's file sink."""
+    layout = table.partitioning
+    writer = stream.withColumn(layout.column, layout.value()).writeStream.partitionBy(layout.column)
+    writer = writer.format("parquet").option("path", store.path(table))
+    return _start(store, table.name, writer, every)
+
+
 def for_each_batch(
     store: Store,
     name: str,
@@ -41,7 +49,7 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(spread(batch), f"{stream_id}-{number}")
 
-    return start(store, name, stream.writeStream.foreachBatch(identified), every)
+    return _start(store, name, stream.writeStream.foreachBatch(identified), every)
 
 
 def maintain(

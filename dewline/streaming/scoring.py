@@ -10,22 +10,18 @@ from dewline.models import next_step, registry
 from dewline.operators import raw
 from dewline.sources.store import Store
 from dewline.sources.tables import FORECAST_TARGETS, LIVE_FORECASTS
-from dewline.streaming.runner import EVERY_MINUTE, Interval, start
+from dewline.streaming.runner import EVERY_MINUTE, Interval, append
 
 
 def start_scoring(
     store: Store, raw_stream: DataFrame, every: Interval = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Score each reading of a site's target sensor with the saved next-step model.
-
-    The plan has no state, so Spark's own file sink appends each row exactly once.
-    """
+    """Score each reading of a site's target sensor with the saved next-step model."""
     model = registry.load_latest(store, registry.NEXT_STEP)
     readings = raw.readings(raw_stream).withColumnsRenamed(
         {"clean_sensor_name": "room_sensor", "reading": "input_temp"}
     )
     inputs = readings.join(store.read(FORECAST_TARGETS), ["site_id", "room_sensor"])
-    layout = LIVE_FORECASTS.partitioning
     forecasts = next_step.predict(model, inputs, "input_temp", "predicted_temp").select(
         "site_id",
         "room_sensor",
@@ -33,8 +29,5 @@ def start_scoring(
         shifted(period_start("event_time", BUCKET), BUCKET).alias("target_timestamp"),
         "input_temp",
         round_prediction(F.col("predicted_temp")).alias("predicted_temp"),
-        layout.value().alias(layout.column),
     )
-    writer = forecasts.writeStream.format("parquet").partitionBy(layout.column)
-    writer = writer.option("path", store.path(LIVE_FORECASTS))
-    return start(store, LIVE_FORECASTS.name, writer, every)
+    return append(store, LIVE_FORECASTS, forecasts, every)

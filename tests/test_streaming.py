@@ -63,3 +63,12 @@ def test_ingest_quarantines_each_reject_once(spark, folder, store, tmp_path):
 
     expected = sql_frame(folder, ingest_sql.INGEST_REJECTS)
     assert_same_rows(frame(store.read(MESSAGE_QUARANTINE)), expected)
+
+
+def test_buckets_close_alike_however_an_ordered_topic_is_batched(spark, folder, store, tmp_path):
+    ordered = pq.read_table(f"{folder}/raw_sensor_events.parquet").sort_by("received_at")
+    half = ordered.num_rows // 2
+    for part in (ordered[:half], ordered[half:]):
+        add_file(tmp_path, "raw_sensor_events", part)
+        closed = streams.stream_closed_buckets(spark, str(tmp_path), store)
+    assert_same_rows(frame(closed), sql_frame(folder, streams_sql.STREAM_CLOSED_BUCKETS))
