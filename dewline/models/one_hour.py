@@ -1,6 +1,7 @@
 """Models of temperature and absolute humidity an hour ahead, from the seven features."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,11 +84,8 @@ class ClimateModels:
     def fit(cls, rows: DataFrame, settings: Boosting = SETTINGS) -> "ClimateModels":
         """Train both models, side by side, on the usable feature rows."""
         training = climate_training_rows(rows)
-
-        def fit_label(label: str) -> Model:
-            return fit(training, label, settings)
-
-        return cls(*run_concurrently(rows.sparkSession, fit_label, [TEMP_LABEL, HUMIDITY_LABEL]))
+        fits = [partial(fit, training, label, settings) for label in (TEMP_LABEL, HUMIDITY_LABEL)]
+        return cls(*run_concurrently(rows.sparkSession, *fits))
 
     def predict(self, inputs: DataFrame) -> DataFrame:
         """Add ``predicted_temp`` and ``predicted_abs_humidity``."""

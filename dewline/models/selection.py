@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -70,7 +71,7 @@ def backtest(
         return origin.replace(tzinfo=None), train_rows, *scores.first()
 
     spark = matrix.sparkSession
-    folds = run_concurrently(spark, replay, [as_utc(origin) for origin in origins])
+    folds = run_concurrently(spark, *(partial(replay, as_utc(origin)) for origin in origins))
     return spark.createDataFrame([fold for fold in folds if fold], _BACKTEST_SCHEMA)
 
 
@@ -92,7 +93,8 @@ def search(
         errors = model.error_by_tree_count(validation.test)
         return [_Candidate(errors[trees - 1], trees, percent) for trees in tree_counts]
 
-    tried = [one for rate in run_concurrently(spark, try_rate, rate_percents) for one in rate]
+    per_rate = run_concurrently(spark, *(partial(try_rate, percent) for percent in rate_percents))
+    tried = [one for candidates in per_rate for one in candidates]
     sizes = validation.train.count(), validation.test.count()
     (baseline,) = validation.test.agg(_error_of(F.lit(validation.mean_label()))).first()
     report = [

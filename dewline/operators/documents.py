@@ -14,7 +14,7 @@ def with_document(rows: DataFrame, text: str) -> DataFrame:
     first element of an array, whose second element proves that nothing came after it.
     """
     wrapped = F.concat(F.lit("["), F.col(text), F.lit(f',"{_END_MARK}"]'))
-    opens_object = F.ltrim(text, F.lit(" \t\r\n")).startswith("{")
+    opens_object = F.btrim(text, F.lit(" \t\r\n")).startswith("{")
     parsed = F.when(opens_object, F.try_parse_json(wrapped))
     is_whole = F.try_variant_get("document", "$[1]", "string") == _END_MARK
     unchecked = rows.withColumn("document", parsed)

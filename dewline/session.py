@@ -2,17 +2,23 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-Item = TypeVar("Item")
+from dewline.sources.files import Files
+
+MAX_CONCURRENT_JOBS = 4
+
 Result = TypeVar("Result")
 
+_scratch_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(
     master: str | None = None, settings: dict[str, str] | None = None
@@ -50,7 +56,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/dewline-{uuid.uuid4().hex}"
+    return f"{_scratch_scope.get() or shared_folder(spark)}/dewline-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that a block makes when it ends, as long-running jobs must."""
+    shared = shared_folder(spark)
+    with Files(spark, shared).temporary_folder(f"{shared}/dewline-") as folder:
+        outer = _scratch_scope.set(folder)
+        try:
+            yield
+        finally:
+            _scratch_scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -83,10 +101,9 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def run_concurrently(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Submit ``job`` for a handful of items at once, so that their short stages overlap."""
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+def run_concurrently(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run a handful of ``jobs`` at once, so that their short stages overlap."""
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+        running = [pool.submit(copy_context().run, job) for job in inheriting]
         return [future.result() for future in running]

@@ -2,7 +2,8 @@
 
 import posixpath
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,7 +13,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
         self._staging = f"{root}/_staging"
 
     def exists(self, path: str) -> bool:
@@ -37,12 +38,18 @@ class Files:
         if self.exists(folder):
             return False
         # The underscore hides the staged files even if a rival run makes the target first.
-        staged = f"{self._staging}/_{uuid.uuid4().hex}"
-        try:
+        with self.temporary_folder(f"{self._staging}/_") as staged:
             write(staged)
             self._system.mkdirs(self._path(posixpath.dirname(folder)))
             if not self._system.rename(self._path(staged), self._path(folder)):
                 raise OSError(f"Could not move {staged} to {folder}.")
-        finally:
-            self._system.delete(self._path(staged), True)
         return True
+
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """A new, uniquely named path. What the block leaves there is removed afterwards."""
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)

@@ -66,8 +66,10 @@ class Store:
         layout = table.partitioning
         if layout is None or not self.exists(table):
             return self.read(table)
-        touched = [value for (value,) in rows.select(layout.value()).distinct().collect()]
-        return self.scan(table).where(F.col(layout.column).isin(touched)).drop(layout.column)
+        # As text, because a wrong clock can name a year that Python's dates do not have.
+        touched = rows.select(layout.value()).distinct().toDF("value").selectExpr("string(value)")
+        is_touched = F.col(layout.column).cast("string").isin([row[0] for row in touched.collect()])
+        return self.scan(table).where(is_touched).drop(layout.column)
 
     def stream(self, table: Table) -> DataFrame:
         """Follow a table that is appended to: its present rows first, then each new load."""

@@ -1,5 +1,6 @@
 """Streams end with the batch result, whatever the order of rows, the restarts and the replays."""
 
+import json
 import random
 from pathlib import Path
 
@@ -7,12 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from dewline.queries import ingest_sql, streams, streams_sql
-from dewline.sources.dataset import Dataset
+from dewline.sources.dataset import SCHEMAS, Dataset
 from dewline.sources.tables import MESSAGE_QUARANTINE
 from dewline.streaming.ingest import start_ingest
 from dewline.streaming.runner import UNTIL_CAUGHT_UP
-from tests.build import add_file
-from tests.compare import assert_same_rows, frame, sql_frame
+from tests.build import NOW, add_file, arrow_table
+from tests.compare import assert_same_rows, frame, sql_frame, values
 
 SOURCES = {
     "stream_dedup": "raw_sensor_events",
@@ -72,3 +73,18 @@ def test_buckets_close_alike_however_an_ordered_topic_is_batched(spark, folder,
         add_file(tmp_path, "raw_sensor_events", part)
         closed = streams.stream_closed_buckets(spark, str(tmp_path), store)
     assert_same_rows(frame(closed), sql_frame(folder, streams_sql.STREAM_CLOSED_BUCKETS))
+
+
+def test_an_absurd_clock_does_not_stop_a_stream(spark, store, tmp_path):
+    for number, stated in enumerate(["9999-12-31T23:00:00-05:00", "0000-01-01T00:00:00Z"] * 2):
+        body = {"timestamp_ingest": stated, "sensor_id": "a", "metrics": {"value": 1}}
+        rows = arrow_table(SCHEMAS["raw_sensor_events"], [(number, 1, NOW, json.dumps(body))])
+        add_file(tmp_path, "raw_sensor_events", rows)
+        if number % 2:
+            mart = streams.stream_events_to_mart(spark, str(tmp_path), store)
+    assert values(mart, "reading_count") == [(2,), (2,)]
+
+
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no table sensor_data"):
+        Dataset(spark, str(tmp_path)).stream("sensor_data")
