@@ -23,7 +23,7 @@ def aligned(recent: DataFrame) -> DataFrame:
     timelines = (
         site_buckets(recent)
         .groupBy("site_id")
-        .agg(F.collect_list("bucket_15min").alias("timeline"))
+        .agg(F.sort_array(F.collect_list("bucket_15min")).alias("timeline"))
     )
     cells = salted_join(sensors, timelines, "clean_sensor_name").select(
         *SENSOR, F.explode("timeline").alias("bucket_15min")

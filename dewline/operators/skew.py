@@ -33,6 +33,5 @@ def with_row_numbers(rows: DataFrame, key: str, block: Column, order: Sequence[s
     ahead = rows_ahead(Window.partitionBy(key).orderBy("block"))
     offsets = blocks.groupBy(key, "block").count().select(key, "block", ahead.alias("offset"))
     within_block = F.row_number().over(Window.partitionBy(key, "block").orderBy(*order))
-    return blocks.join(offsets.hint("merge"), [key, "block"]).select(
-        *rows.columns, (F.col("offset") + within_block).alias("row_no")
-    )
+    numbered = blocks.withColumn("place", within_block).join(offsets.hint("merge"), [key, "block"])
+    return numbered.select(*rows.columns, (F.col("offset") + F.col("place")).alias("row_no"))

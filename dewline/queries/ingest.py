@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dewline.operators import messages, payload_fields, raw
 from dewline.plans import ingest
+from dewline.session import spread
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 
@@ -23,7 +24,7 @@ def sensor_data_sink(spark: SparkSession, folder: str, store: Store | None = Non
 
 def sensor_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The raw rows that carry a number, typed and under clean sensor names."""
-    return raw.readings(Dataset(spark, folder).raw)
+    return raw.readings(spread(Dataset(spark, folder).raw))
 
 
 def sensor_data_dedup(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
@@ -34,14 +35,14 @@ def sensor_data_dedup(spark: SparkSession, folder: str, store: Store | None = No
 
 def sensor_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Every sensor with the spellings of its id and its number of usable rows."""
-    return raw.catalog(Dataset(spark, folder).raw)
+    return raw.catalog(spread(Dataset(spark, folder).raw))
 
 
 def payload_field_profile(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types that payloads carry, to notice a new kind of envelope."""
-    return payload_fields.profile(Dataset(spark, folder).messages)
+    return payload_fields.profile(spread(Dataset(spark, folder).messages))
 
 
 def ingest_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """How late messages arrive in each hour, to tell how long a bucket keeps changing."""
-    return messages.delay_quantiles(Dataset(spark, folder).messages)
+    return messages.delay_quantiles(spread(Dataset(spark, folder).messages))

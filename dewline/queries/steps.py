@@ -26,7 +26,7 @@ from dewline.queries import AS_OF
 from dewline.queries.features import feature_matrix
 from dewline.queries.forecasts import lag_one_training_set
 from dewline.queries.models import forecast_metrics
-from dewline.session import materialize
+from dewline.session import materialize, spread
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 from dewline.sources.tables import MESSAGE_ARCHIVE
@@ -35,7 +35,7 @@ from dewline.streaming.runner import UNTIL_CAUGHT_UP
 
 
 def _accepted_messages(spark: SparkSession, folder: str) -> DataFrame:
-    return messages.accepted(messages.normalise(Dataset(spark, folder).messages))
+    return messages.accepted(messages.normalise(spread(Dataset(spark, folder).messages)))
 
 
 def _site_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +78,7 @@ def metric_unwrap(spark: SparkSession, folder: str) -> DataFrame:
 
 def metric_value_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Each raw row with the number in its metric, null if there is none."""
-    return raw.with_reading(Dataset(spark, folder).raw)
+    return raw.with_reading(spread(Dataset(spark, folder).raw))
 
 
 def clean_sensor_name(spark: SparkSession, folder: str) -> DataFrame:

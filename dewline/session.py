@@ -32,6 +32,8 @@ def build_session(
             "spark.ui.enabled": "false",
             # Recording a Python call site for every column expression dominates planning time.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # A weather response is up to 100 kB, so the default of 4,096 rows could fill a heap.
+            "spark.sql.parquet.columnarReaderBatchSize": "512",
             **(settings or {}),
         }
     )
@@ -82,13 +84,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def spread(source: DataFrame) -> DataFrame:
-    """Deal a scan or a stream batch out to all cores if it has far fewer partitions than that.
+    """Deal a scan or a stream batch out evenly to all cores, unless it has many partitions.
 
-    A few well-compressed files or topic partitions can hold a great deal of JSON to parse. Large
-    inputs have enough partitions and are left as they are.
+    Spark divides input by its bytes, but a few well-compressed files can hold a great deal of
+    JSON to parse. Large inputs even out by themselves and are not shuffled.
     """
     cores = source.sparkSession.sparkContext.defaultParallelism
-    return source.repartition(cores) if 2 * source.rdd.getNumPartitions() < cores else source
+    return source.repartition(cores) if source.rdd.getNumPartitions() < 2 * cores else source
 
 
 @contextmanager

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators import messages
+from dewline.session import spread
 from dewline.sources.store import Store
 from dewline.sources.tables import INGEST_COUNTS, SITE_SESSIONS
 from dewline.streaming.runner import EVERY_MINUTE, Interval, maintain
@@ -16,11 +17,14 @@ def start_ingest_monitor(
     """Count messages, bytes, rejects, missing times and late arrivals per site and hour."""
     key = ["site_id", "hour_start"]
 
+    def counts(batch: DataFrame) -> DataFrame:
+        return messages.hourly_counts(spread(batch))
+
     def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
         return stored.unionByName(arrived).groupBy(key).agg(*sums)
 
-    return maintain(store, INGEST_COUNTS, topic, messages.hourly_counts, add_up, every)
+    return maintain(store, INGEST_COUNTS, topic, counts, add_up, every)
 
 
 def start_site_sessions(

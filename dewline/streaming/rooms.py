@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from dewline.operators import dampness, pairs, raw
-from dewline.session import cached
+from dewline.session import cached, spread
 from dewline.sources.store import Store
 from dewline.sources.tables import HUMIDITY_ALERTS, READING_PAIRS, ROOM_READINGS
 from dewline.streaming.runner import EVERY_MINUTE, Interval, for_each_batch, maintain
@@ -20,7 +20,7 @@ def start_humidity_alerts(
     """
 
     def windows(batch: DataFrame) -> DataFrame:
-        return dampness.hourly_windows(raw.readings(batch), rooms)
+        return dampness.hourly_windows(raw.readings(spread(batch)), rooms)
 
     combine = dampness.update_window_alerts
     return maintain(store, HUMIDITY_ALERTS, raw_stream, windows, combine, every)
@@ -39,7 +39,7 @@ def start_reading_pairs(
     """Pair each room's temperature and humidity messages, in whatever order they are read."""
 
     def pair_up(batch: DataFrame, batch_id: str) -> None:
-        with cached(pairs.room_readings(batch, rooms)) as arrived:
+        with cached(pairs.room_readings(spread(batch), rooms)) as arrived:
             earlier = _possible_partners(store, arrived)
             # Pairs go first, so that a replay never finds its own readings among the earlier ones.
             store.append_once(READING_PAIRS, pairs.new_pairs(arrived, earlier), batch_id)

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from dewline.session import scratch_scope, spread
+from dewline.session import scratch_scope
 from dewline.sources.store import Combine, Store
 from dewline.sources.tables import Table
 
@@ -48,7 +48,7 @@ def for_each_batch(
     def identified(batch: DataFrame, number: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(store.spark):
-            handle(spread(batch), f"{stream_id}-{number}")
+            handle(batch, f"{stream_id}-{number}")
 
     return _start(store, name, stream.writeStream.foreachBatch(identified), every)
 
