@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,6 @@ from dewline.session import materialize, run_concurrently
 RATE_PERCENTS = (5, 10)
 TREE_COUNTS = (10, 25, 50)
 
-_BACKTEST_SCHEMA = (
-    "origin timestamp_ntz, train_rows bigint, test_rows bigint, "
-    "mae double, baseline_mae double, persistence_mae double"
-)
 _SEARCH_SCHEMA = (
     "rate_percent int, trees int, fit_rows bigint, validation_rows bigint, "
     "mae double, baseline_mae double, is_best boolean"
@@ -56,23 +52,24 @@ def backtest(
     dated = series.with_leads(matrix, "site_id", {"known_at": "ts"}, HORIZON_ROWS)
     rows = materialize(with_all_features(dated).select("ts", "known_at", *FEATURES, TEMP_LABEL))
 
-    def replay(origin: datetime) -> tuple | None:
+    def replay(origin: datetime) -> DataFrame:
         in_test = (F.col("ts") >= plain(origin)) & (F.col("ts") < plain(origin + test_span))
         fold = Holdout(rows.where(F.col("known_at") < plain(origin)), rows.where(in_test))
         train_rows = fold.train.count()
         if train_rows == 0 or fold.test.isEmpty():
-            return None
-        scores = fold.score(fold.fit(settings)).agg(
-            F.count("*"),
-            _error_of(F.col("predicted_temp")),
-            _error_of(F.lit(fold.mean_label())),
-            _error_of(F.col("indoor_temp")),
+            scored = fold.test.limit(0).withColumn("predicted_temp", F.lit(None).cast("double"))
+        else:
+            scored = fold.score(fold.fit(settings))
+        return scored.groupBy(plain(origin).alias("origin")).agg(
+            F.lit(train_rows).cast("bigint").alias("train_rows"),
+            F.count("*").alias("test_rows"),
+            _error_of(F.col("predicted_temp")).alias("mae"),
+            _error_of(F.lit(fold.mean_label())).alias("baseline_mae"),
+            _error_of(F.col("indoor_temp")).alias("persistence_mae"),
         )
-        return origin.replace(tzinfo=None), train_rows, *scores.first()
 
-    spark = matrix.sparkSession
-    folds = run_concurrently(spark, *(partial(replay, as_utc(origin)) for origin in origins))
-    return spark.createDataFrame([fold for fold in folds if fold], _BACKTEST_SCHEMA)
+    folds = [partial(replay, as_utc(origin)) for origin in origins]
+    return reduce(DataFrame.unionByName, run_concurrently(matrix.sparkSession, *folds))
 
 
 def search(

@@ -54,9 +54,14 @@ def derive(joined: DataFrame, key: str, horizon_rows: int = HORIZON_ROWS) -> Dat
     return series.with_leads(rows, key, TARGETS, horizon_rows)
 
 
-def site_measures(mart: DataFrame, responses: DataFrame) -> DataFrame:
-    """Each site's main sensors and weather, unfilled, in the buckets that both sides cover."""
-    chosen = materialize(roles.climate_sensors(mart))
+def site_measures(
+    mart: DataFrame, responses: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Each site's main sensors and weather, unfilled, in the buckets that both sides cover.
+
+    The sensors are found from their names, unless ``chosen`` gives them; its columns are kept.
+    """
+    chosen = materialize(roles.climate_sensors(mart) if chosen is None else chosen)
     indoor = roles.site_series(mart, chosen, roles.CLIMATE_ROLES)
     named = indoor.join(chosen, "site_id")
     return weather.with_weather(named, weather.current(responses), "site_id")

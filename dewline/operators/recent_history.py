@@ -1,6 +1,6 @@
 """The inputs of the scheduled forecast. Every function takes the recent part of the mart."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import to_plain
@@ -15,41 +15,43 @@ def aligned(recent: DataFrame) -> DataFrame:
     """A filled value for every sensor in every bucket of its site's timeline.
 
     This is each site's wide frame in long form, so that sites need not agree on their columns.
-    Empty cells and measured values are sorted together per sensor, with a value just ahead of
-    its cell, which fills the cells in one shuffle and without a join.
+    Each value fills the stretch of the timeline up to the sensor's next value. The stretches are
+    unfolded last, so the many filled cells are never shuffled or sorted.
+
+    The arrays hold at most one entry per quarter hour of the extract, 2,880 for thirty days.
     """
-    sensors = recent.select(*SENSOR).distinct()
-    # A timeline has one entry per quarter hour of the extract, 2,880 for thirty days.
     timelines = (
         site_buckets(recent)
         .groupBy("site_id")
         .agg(F.sort_array(F.collect_list("bucket_15min")).alias("timeline"))
     )
-    cells = salted_join(sensors, timelines, "clean_sensor_name").select(
-        *SENSOR, F.explode("timeline").alias("bucket_15min")
+    places = timelines.select("site_id", F.posexplode("timeline").alias("place", "bucket_15min"))
+    value = F.col("avg_value").cast("double")
+    placed = F.when(value.isNotNull(), F.struct("place", value.alias("value")))
+    values = (
+        recent.join(places.hint("merge"), ["site_id", "bucket_15min"])
+        .repartition(*SENSOR)
+        .groupBy(*SENSOR)
+        .agg(F.sort_array(F.collect_list(placed)).alias("values"))
     )
+    sensors = salted_join(recent.select(*SENSOR).distinct(), timelines, "clean_sensor_name")
 
-    is_cell = F.col("avg_value").isNull()
-    ordered = Window.partitionBy(*SENSOR).orderBy("bucket_15min", F.asc_nulls_last("avg_value"))
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The first value also fills backward, and a sensor without values gets one stretch of nulls.
+    start = F.when(F.col("index") > 0, F.col("own.place")).otherwise(0)
+    end = F.coalesce(F.get("values", F.col("index") + 1)["place"], F.size("timeline"))
+    stretch = F.slice("timeline", start + 1, end - start)
     return (
-        measured(recent)
-        .unionByName(cells, allowMissingColumns=True)
-        .withColumns(
-            {
-                "filled_value": series.filled("avg_value", ordered),
-                "observed": F.lag("avg_value").over(ordered).isNotNull(),
-                "latest_bucket": F.max("bucket_15min").over(whole),
-            }
-        )
-        .where(is_cell)
+        sensors.join(values.hint("merge"), list(SENSOR))
+        .withColumn("latest_ts", to_plain(F.element_at("timeline", -1)))
+        .select("*", F.posexplode_outer("values").alias("index", "own"))
+        .select("*", F.posexplode(stretch).alias("step", "bucket_15min"))
         .select(
             "site_id",
             to_plain("bucket_15min").alias("ts"),
             "clean_sensor_name",
-            "filled_value",
-            "observed",
-            to_plain("latest_bucket").alias("latest_ts"),
+            F.col("own.value").alias("filled_value"),
+            F.col("own.place").eqNullSafe(start + F.col("step")).alias("observed"),
+            "latest_ts",
         )
     )
 

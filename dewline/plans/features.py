@@ -5,10 +5,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import instant
-from dewline.operators import features
-from dewline.operators.raw import SENSOR
-from dewline.operators.skew import salted_join
+from dewline.functions.times import as_utc
+from dewline.operators import feature_updates, features
 from dewline.session import materialize
 from dewline.sources.store import Store
 from dewline.sources.tables import FEATURES, MART, RAW
@@ -16,8 +14,6 @@ from dewline.streaming.ingest import start_ingest
 from dewline.streaming.mart import start_mart_refresh
 from dewline.streaming.runner import UNTIL_CAUGHT_UP
 
-_KEY = ["site_id", "ts"]
-
 
 def catch_up(store: Store, topic: DataFrame) -> None:
     """Land the topic's waiting messages, then fold every unread raw row into the mart."""
@@ -40,26 +36,10 @@ def store_first_version(store: Store, mart: DataFrame, responses: DataFrame) ->
 def update(store: Store, mart: DataFrame, responses: DataFrame, since: datetime) -> None:
     """Bring the stored matrix up to date with the mart's buckets from ``since`` on.
 
-    A new bucket can reach far back, by filling a sensor for the first time or by making a site
-    usable. Sites with new buckets are therefore recomputed whole, and other sites not at all.
-    Only the rows that differ are upserted, so most days stay untouched.
+    Only rows that differ are upserted, so most days stay untouched and a repeat changes nothing.
     """
     store.finish_merge(FEATURES)
-    fresh = features.site_matrix(_of_active_sites(mart, since), responses)
-    values = F.struct(*(name for name in fresh.columns if name not in _KEY))
-    stored = store.read(FEATURES).select(*_KEY, "added_since", values.alias("stored"))
-    added_since = F.when(F.col("stored").isNull(), instant(since)).otherwise(F.col("added_since"))
-    changes = (
-        fresh.join(stored, _KEY, "left")
-        .where(~values.eqNullSafe(F.col("stored")))
-        .withColumn("added_since", added_since)
-        .drop("stored")
-    )
-    store.upsert(FEATURES, changes, _KEY)
-
-
-def _of_active_sites(mart: DataFrame, since: datetime) -> DataFrame:
-    """All rows of the sites with a bucket from ``since`` on, matched by sensor to avoid skew."""
-    active = mart.where(F.col("bucket_15min") >= instant(since)).select("site_id").distinct()
-    sensors = salted_join(mart.select(*SENSOR).distinct(), active, "clean_sensor_name")
-    return mart.join(materialize(sensors), list(SENSOR), "left_semi")
+    last_days = store.read_since(FEATURES, as_utc(since) - feature_updates.OVERLAP)
+    fresh = materialize(feature_updates.affected_rows(last_days, mart, responses, since))
+    changes = feature_updates.differences(fresh, store.read_partitions_of(FEATURES, fresh), since)
+    store.upsert(FEATURES, changes, feature_updates.MATRIX_KEY)

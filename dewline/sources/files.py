@@ -29,6 +29,11 @@ class Files:
         """Create an empty marker file unless it exists."""
         self._system.createNewFile(self._path(path))
 
+    def rename(self, old: str, new: str) -> None:
+        """Give a file or folder another path, in one step."""
+        if not self._system.rename(self._path(old), self._path(new)):
+            raise OSError(f"Could not rename {old} to {new}.")
+
     def publish_once(self, folder: str, write: Callable[[str], None]) -> bool:
         """Make ``folder`` appear complete or not at all. Returns false if it was there already.
 
@@ -41,8 +46,7 @@ class Files:
         with self.temporary_folder(f"{self._staging}/_") as staged:
             write(staged)
             self._system.mkdirs(self._path(posixpath.dirname(folder)))
-            if not self._system.rename(self._path(staged), self._path(folder)):
-                raise OSError(f"Could not move {staged} to {folder}.")
+            self.rename(staged, folder)
         return True
 
     @contextmanager

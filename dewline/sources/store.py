@@ -8,6 +8,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.errors import SchemaMismatchError
+from dewline.functions.times import as_utc
 from dewline.session import cached, scratch_folder
 from dewline.sources.files import Files
 from dewline.sources.tables import Table
@@ -22,6 +24,8 @@ from dewline.sources.tables import Table
 # Takes the stored rows of some partitions and the changes to them; returns their new contents.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# Holds the rows of a table's latest merge, a marker with its change id, and a marker that is called
+# _pending until the rows have reached the table and _applied from then on.
 _LAST_MERGE = "_merges/last"
 
 
@@ -61,6 +65,11 @@ class Store:
         """The table as stored; empty if absent."""
         return self.scan(table).select(StructType.fromDDL(table.schema).names)
 
+    def read_since(self, table: Table, moment: datetime) -> DataFrame:
+        """Only the partitions of a table divided by day from that of ``moment`` on."""
+        day = table.partitioning.column
+        return self.scan(table).where(F.col(day) >= as_utc(moment).date()).drop(day)
+
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table into which ``rows`` would fall."""
         layout = table.partitioning
@@ -136,18 +145,18 @@ class Store:
                 merged = combine(self.read_partitions_of(table, changes), changes)
                 _conformed(table, merged).write.mode("overwrite").parquet(saved)
             self.files.touch(f"{saved}/{marker}")
-            self.files.touch(f"{saved}/_saved")
+            self.files.touch(f"{saved}/_pending")
             self.finish_merge(table)
 
     def finish_merge(self, table: Table) -> None:
         """Apply the latest merge if its rows were saved but have not all reached the table."""
         saved = f"{self.path(table)}/{_LAST_MERGE}"
         with self._lock(table):
-            if self.files.exists(f"{saved}/_saved") and not self.files.exists(f"{saved}/_applied"):
+            if self.files.exists(f"{saved}/_pending"):
                 writer = _writer(table, self.spark.read.schema(table.schema).parquet(saved))
                 writer.option("partitionOverwriteMode", "dynamic")
                 writer.mode("overwrite").parquet(self.path(table))
-                self.files.touch(f"{saved}/_applied")
+                self.files.rename(f"{saved}/_pending", f"{saved}/_applied")
 
     @contextmanager
     def frozen(self, table: Table) -> Iterator[None]:

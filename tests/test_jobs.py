@@ -1,5 +1,6 @@
 """Jobs do what they promise to their stored tables, and running one again changes nothing."""
 
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -96,6 +97,26 @@ def test_a_matrix_update_touches_only_what_is_new(store, sites):
     assert files_of(store, tables.FEATURES) == updated_files
 
 
+def test_an_updated_matrix_equals_a_rebuilt_one_however_patchy_the_sites(store):
+    draw, readings, replies = random.Random(4), [], []
+    for site in range(80):
+        for name in ("temperatur", "feuchtigkeit", "batterie"):
+            start, first_value = draw.choice([-300, -110, -52, -40]), draw.choice([-300, -50, -45])
+            numbers = draw.sample(range(start, 0), draw.choice([3, 12, 40]))
+            cells = {n: draw.randint(10, 90) if n >= first_value else None for n in numbers}
+            readings += sensor(site, name, cells)
+        temps = [draw.choice([None, 5.0, 9.0]) for _ in range(draw.choice([240, 300]))]
+        replies.append(response(site, site, temps, -300))
+    whole, responses = table("sensor_mart", readings), table("weather_responses", replies)
+
+    since = bucket(-48)
+    earlier = table("sensor_mart", [row for row in readings if row[1] < since])
+    feature_jobs.store_first_version(store, earlier, responses)
+    feature_jobs.update(store, whole, responses, since)
+    stored = store.read(tables.FEATURES).drop("added_since")
+    assert_same_rows(frame(stored), frame(features.site_matrix(whole, responses)))
+
+
 def test_a_scheduled_run_skips_unusable_sites_and_logs_once(store, sites):
     deliver(sites, "sensor_mart", sensor(8, "batterie", [1, 2]) + sensor(9, "temp", [None, None]))
     for _ in range(2):

@@ -82,7 +82,7 @@ def test_a_replayed_change_counts_once(store):
     assert values(store.read(COUNTS)) == [(MONDAY, 2)]
 
 
-@pytest.mark.parametrize("marker", ["_change_batch", "_saved", "_applied"])
+@pytest.mark.parametrize("marker", ["_change_batch", "_pending", "_applied"])
 def test_a_merge_can_stop_at_any_step(spark, store, monkeypatch, marker):
     store.create(COUNTS, counts((MONDAY, 1), (TUESDAY, 1)))
     changes = counts((TUESDAY, 10), (WEDNESDAY, 10))
