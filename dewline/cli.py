@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from dewline.errors import NoDataError
-from dewline.plans import alerts, exchange, scheduled, service, training
+from dewline.plans import alerts, exchange, scheduled, service, training, weather
 from dewline.queries.catalog import all_queries
 from dewline.session import build_session
 from dewline.sources import topic
@@ -78,6 +78,11 @@ def _alerts(options: Options) -> DataFrame:
     return alerts.run(_store(options), data.mart, data.rooms, data.responses)
 
 
+def _import_weather(options: Options) -> DataFrame:
+    """Load JSON files of weather responses into the store, quarantining bad ones."""
+    return weather.import_archive(_store(options), options.archive)
+
+
 def _exchange(options: Options) -> DataFrame:
     """Land waiting messages in a SQL database and run the scheduled forecast on its mart."""
     properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
@@ -91,11 +96,11 @@ def _serve(options: Options) -> None:
     data, store = _data(options), _store(options)
     service.import_history(store, data)
     if options.weather_url:
-        weather = HttpService(options.weather_url)
+        forecasts = HttpService(options.weather_url)
     else:
-        weather = SavedReplies(data.responses)
+        forecasts = SavedReplies(data.responses)
 
-    system = service.Service(store, _topic(options), data.locations, data.rooms, weather)
+    system = service.Service(store, _topic(options), data.locations, data.rooms, forecasts)
     if options.once:
         system.catch_up()
     else:
@@ -131,6 +136,8 @@ def _parser() -> argparse.ArgumentParser:
     add("train", _train, "--data", "--store", "--as-of")
     add("predict", _predict, "--data", "--store", "--output")
     add("alerts", _alerts, "--data", "--store", "--output")
+    archive = add("import-weather", _import_weather, "--store", "--output")
+    archive.add_argument("archive", help="folder of JSON files with one response per line")
     sql = add("exchange", _exchange, "--store", "--as-of", "--output")
     source = sql.add_mutually_exclusive_group(required=True)
     for flag in ("--data", "--brokers"):

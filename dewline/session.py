@@ -34,6 +34,8 @@ def build_session(
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # A weather response is up to 100 kB, so the default of 4,096 rows could fill a heap.
             "spark.sql.parquet.columnarReaderBatchSize": "512",
+            # Lets a small cached stream batch be held in a few partitions.
+            "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
             **(settings or {}),
         }
     )

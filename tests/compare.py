@@ -36,10 +36,11 @@ def sql_frame(folder: str, sql: str) -> pd.DataFrame:
 
 
 def _in_order(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sorted so that noise in the last digits of a float only ever breaks a tie."""
     floats = list(rows.select_dtypes("float"))
     exact = [name for name in rows if name not in floats]
-    order = rows.round(dict.fromkeys(floats, 6)).sort_values(exact + floats).index
-    return rows.loc[order].reset_index(drop=True)
+    keys = pd.concat([rows[exact], rows[floats].round(6), rows[floats]], axis=1, ignore_index=True)
+    return rows.loc[keys.sort_values(list(keys)).index].reset_index(drop=True)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame) -> None:
