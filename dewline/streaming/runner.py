@@ -1,5 +1,6 @@
 """Starting streams whose batches take effect exactly once."""
 
+import logging
 from collections.abc import Callable
 from datetime import timedelta
 
@@ -10,6 +11,8 @@ from dewline.session import scratch_scope
 from dewline.sources.store import Combine, Store
 from dewline.sources.tables import Table
 
+log = logging.getLogger(__name__)
+
 # How often a stream looks for new rows. With UNTIL_CAUGHT_UP it takes what is there and stops.
 Interval = timedelta | None
 EVERY_MINUTE: Interval = timedelta(seconds=60)
@@ -49,6 +52,7 @@ def for_each_batch(
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(store.spark):
             handle(batch, f"{stream_id}-{number}")
+        log.info("Stream %s has stored batch %d.", name, number)
 
     return _start(store, name, stream.writeStream.foreachBatch(identified), every)
 

@@ -18,7 +18,17 @@ from dewline.sources.weather_service import SavedReplies
 from dewline.streaming.runner import UNTIL_CAUGHT_UP
 from dewline.streaming.scoring import start_scoring
 from tests import climate
-from tests.build import NOW, add_file, arrow_table, bucket, message, raw_row, sensor, table
+from tests.build import (
+    NOW,
+    add_file,
+    arrow_table,
+    bucket,
+    message,
+    raw_row,
+    response,
+    sensor,
+    table,
+)
 from tests.climate import FEW_NEXT_STEP_TREES, FEW_ONE_HOUR_TREES, SITES
 from tests.compare import assert_same_rows, frame, values
 
