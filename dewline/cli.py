@@ -50,8 +50,8 @@ def _query(options: Options) -> DataFrame:
     query = all_queries()[options.name]
     given = {"as_of": options.as_of, "store": options.store and _store(options)}
     arguments = {name: value for name, value in given.items() if value}
-    for unused in arguments.keys() - inspect.signature(query).parameters.keys():
-        sys.exit(f"The query {options.name} takes no {unused}.")
+    if unused := arguments.keys() - inspect.signature(query).parameters.keys():
+        sys.exit(f"The query {options.name} takes no {' and no '.join(sorted(unused))}.")
     return query(build_session(), options.data, **arguments)
 
 

@@ -23,7 +23,12 @@ def versions(store: Store, name: str) -> list[str]:
     return store.files.names(_folder(store, name))
 
 
-def train_once(store: Store, name: str, as_of: datetime, train: Callable[[], Model]) -> bool:
+def has_version(store: Store, name: str, as_of: datetime) -> bool:
+    """Whether the version ``as_of`` of a model has been saved."""
+    return stamp(as_of) in versions(store, name)
+
+
+def save_once(store: Store, name: str, as_of: datetime, train: Callable[[], Model]) -> bool:
     """Save the result of ``train`` as the version ``as_of``, unless that version is there."""
     version = f"{_folder(store, name)}/{stamp(as_of)}"
     return store.files.publish_once(version, lambda folder: train().save(folder))

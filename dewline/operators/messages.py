@@ -120,17 +120,20 @@ def activity_spans(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFra
     )
 
 
-def merge_spans(spans: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
-    """Join each site's spans into sessions wherever they overlap or lie at most ``gap`` apart."""
-    ordered = Window.partitionBy("site_id").orderBy("session_start")
+def merge_spans(spans: DataFrame, *within: str, gap: timedelta = SESSION_GAP) -> DataFrame:
+    """Join each site's spans into sessions wherever they overlap or lie at most ``gap`` apart.
+
+    Spans that differ in one of the columns ``within`` are kept separate.
+    """
+    ordered = Window.partitionBy("site_id", *within).orderBy("session_start")
     reached = F.max("session_end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
         with_run_numbers(spans, ordered, F.col("session_start") <= shifted(reached, gap))
-        .groupBy("site_id", "run")
+        .groupBy("site_id", *within, "run")
         .agg(
             F.min("session_start").alias("session_start"),
             F.max("session_end").alias("session_end"),
             F.sum("messages").alias("messages"),
         )
-        .drop("run")
+        .drop(*within, "run")
     )

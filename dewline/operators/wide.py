@@ -74,6 +74,7 @@ def sheet_rows(mart: DataFrame, headers: DataFrame) -> DataFrame:
         F.size("sensors").alias("width"),
         F.posexplode("sensors").alias("position", "clean_sensor_name"),
     )
+    # Rows are sparse, so each is laid out by putting blanks before its cells and after the last.
     cells = F.col("cells")
 
     def blanks(after: Column, before: Column) -> Column:

@@ -46,7 +46,7 @@ def train_and_save(
         inputs = materialize(rows.select(*features.FEATURES, one_hour.TEMP_LABEL))
         return one_hour.fit(inputs, settings=settings)
 
-    registry.train_once(store, registry.SITE_TEMPERATURE, as_of, train)
+    registry.save_once(store, registry.SITE_TEMPERATURE, as_of, train)
 
 
 def forecast_with_saved(store: Store, mart: DataFrame, responses: DataFrame) -> DataFrame:

@@ -158,8 +158,7 @@ READING_PAIRS = Table(
 SITE_SESSIONS = Table(
     "site_sessions",
     "site_id bigint, session_start timestamp, session_end timestamp, messages bigint",
-    by_shard("site_id"),
-    scattered=True,
+    by_day("session_start"),
 )
 INGEST_COUNTS = Table(
     "ingest_counts",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from dewline.functions.times import utc_date
 from dewline.operators import messages
 from dewline.session import spread
 from dewline.sources.store import Store
@@ -30,10 +31,19 @@ def start_ingest_monitor(
 def start_site_sessions(
     store: Store, topic: DataFrame, every: Interval = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Track each site's online periods. A message that is read late can join two of them."""
+    """Track each site's online periods. A message that is read late can join two of them.
+
+    A session is stored as one row per UTC day, so that a batch rewrites only its own days.
+    """
 
     def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return messages.merge_spans(stored.unionByName(arrived))
+        spans = stored.unionByName(arrived).withColumn("day", utc_date("session_start"))
+        return messages.merge_spans(spans, "day")
 
     arrivals = topic.select("site_id", "received_at")
     return maintain(store, SITE_SESSIONS, arrivals, messages.activity_spans, join_up, every)
+
+
+def site_sessions(store: Store) -> DataFrame:
+    """The stored sessions, whole even where they run past midnight."""
+    return messages.merge_spans(store.read(SITE_SESSIONS))

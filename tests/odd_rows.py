@@ -43,6 +43,7 @@ MESSAGES = [
     message(-110, 3, "ping", 1),
     message(-111, 3, "ping", 1, NOW + 30 * MINUTE),
     message(-112, 3, "ping", 1, NOW + 60 * MINUTE + TICK),
+    *(message(-120 - step, 4, "midnight", 1, bucket(-21 + 2 * step)) for step in range(6)),
 ]
 
 RAW = [

@@ -1,5 +1,6 @@
 """Stored tables survive reruns, failed writes and merges that stop halfway."""
 
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -86,14 +87,14 @@ def test_a_replayed_change_counts_once(store):
 def test_a_merge_can_stop_at_any_step(spark, store, monkeypatch, marker):
     store.create(COUNTS, counts((MONDAY, 1), (TUESDAY, 1)))
     changes = counts((TUESDAY, 10), (WEDNESDAY, 10))
-    touch = store.files.touch
 
-    def stop_before_marker(path):
-        if path.endswith(marker):
+    def stop_before_marker(operation, *paths):
+        if paths[-1].endswith(marker):
             raise InterruptedError
-        touch(path)
+        operation(*paths)
 
-    monkeypatch.setattr(store.files, "touch", stop_before_marker)
+    monkeypatch.setattr(store.files, "touch", partial(stop_before_marker, store.files.touch))
+    monkeypatch.setattr(store.files, "rename", partial(stop_before_marker, store.files.rename))
     with pytest.raises(InterruptedError):
         store.merge(COUNTS, changes, add_up, "batch")
     if marker == "_applied":
