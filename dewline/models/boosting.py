@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dewline.errors import NoDataError
 
 # Training passes over its rows once per tree level, so tasks should be neither tiny nor huge.
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
 
 _VECTOR = "feature_vector"
@@ -104,8 +104,10 @@ def fit(
         learner.setWeightCol(copies)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
-    spread = rows.repartition(_task_count(size, rows.sparkSession.sparkContext.defaultParallelism))
-    return Model(PipelineModel([assembler, learner.fit(assembler.transform(spread))]))
+    tasks = _task_count(size, rows.sparkSession.sparkContext.defaultParallelism)
+    # Assembling before the shuffle keeps that work out of the many tasks that training sends.
+    vectors = assembler.transform(rows).repartition(tasks)
+    return Model(PipelineModel([assembler, learner.fit(vectors)]))
 
 
 def _task_count(rows: int, cores: int) -> int:

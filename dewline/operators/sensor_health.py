@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from dewline.functions.names import HUMIDITY_WORD, TEMPERATURE_WORD, mentions
 from dewline.functions.times import BUCKET, BUCKET_SECONDS, BUCKETS_PER_DAY, HOUR, utc_date
-from dewline.operators.mart import LOOKBACK, measured, site_buckets
+from dewline.operators.mart import LOOKBACK, MART_KEY, measured, site_buckets
 from dewline.operators.raw import SENSOR
 from dewline.operators.series import with_run_numbers
+from dewline.session import materialize
 
 STUCK_BUCKETS = 24
 # How far a value may lie from the median of its neighbourhood, in °C and in %.
@@ -131,6 +132,13 @@ def spikes(mart: DataFrame) -> DataFrame:
     )
 
 
+def without_spikes(mart: DataFrame) -> DataFrame:
+    """The mart with each of its :func:`spikes` turned into a null, so that fills bridge it."""
+    faulty = materialize(spikes(mart).select(*MART_KEY, F.lit(True).alias("is_spike")))
+    value = F.when(F.col("is_spike").isNull(), F.col("avg_value")).alias("avg_value")
+    return mart.join(faulty, list(MART_KEY), "left").select(*MART_KEY, value)
+
+
 def active_sensors(mart: DataFrame, window_days: int = LOOKBACK.days) -> DataFrame:
     """Estimates of the distinct sensors with a value per day, and in the window ending on it.
 

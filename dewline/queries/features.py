@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.schedule import TWICE_DAILY
 from dewline.functions.times import instant
-from dewline.operators import feature_checks, features, roles
+from dewline.operators import feature_checks, features, roles, sensor_health
 from dewline.plans import features as feature_jobs
 from dewline.plans import ingest, mart
 from dewline.queries import AS_OF
@@ -30,6 +30,12 @@ def feature_matrix_dense(spark: SparkSession, folder: str) -> DataFrame:
     return features.training_matrix(features.dense_site_rows(data.mart, data.responses))
 
 
+def feature_matrix_despiked(spark: SparkSession, folder: str) -> DataFrame:
+    """The training matrix with single faulty readings filled over, to keep them out of labels."""
+    data = Dataset(spark, folder)
+    return features.site_matrix(sensor_health.without_spikes(data.mart), data.responses)
+
+
 def room_feature_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """The training matrix of every configured room, from its own two sensors."""
     data = Dataset(spark, folder)

@@ -7,6 +7,7 @@ from dewline.queries.common_sql import (
     absolute_humidity,
     first_sensor,
 )
+from dewline.queries.health_sql import SENSOR_SPIKES
 from dewline.queries.ingest_sql import LANDED_ROWS, RAW_ROWS
 from dewline.queries.mart_sql import merged_mart
 from dewline.queries.weather_sql import WEATHER_SERIES
@@ -91,6 +92,15 @@ FEATURE_MATRIX = site_matrix(MART_ROWS)
 
 FEATURE_MATRIX_DENSE = site_matrix(MART_ROWS, dense=True)
 
+FEATURE_MATRIX_DESPIKED = site_matrix(
+    f"""
+    SELECT site_id, ts, clean_sensor_name, if(local_median IS NULL, avg_value, NULL) AS avg_value
+    FROM ({MART_ROWS})
+    LEFT JOIN (SELECT * EXCLUDE (avg_value), bucket_15min AS ts FROM ({SENSOR_SPIKES}))
+         USING (site_id, ts, clean_sensor_name)
+    """
+)
+
 _ROOM_MEASURES = f"""
 SELECT * FROM (
     SELECT room_id, site_id, ts,

@@ -16,7 +16,10 @@ from dewline.streaming.runner import EVERY_MINUTE, Interval, append
 def start_scoring(
     store: Store, raw_stream: DataFrame, every: Interval = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Score each reading of a site's target sensor with the saved next-step model."""
+    """Score each reading of a site's target sensor with the saved next-step model.
+
+    The model and the sensors are read at the start, so stop the stream before retraining.
+    """
     model = registry.load_latest(store, registry.NEXT_STEP)
     readings = raw.readings(raw_stream).withColumnsRenamed(
         {"clean_sensor_name": "room_sensor", "reading": "input_temp"}
