@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.times import to_plain
 from dewline.operators import roles, series
-from dewline.operators.mart import measured, site_buckets
+from dewline.operators.mart import site_buckets
 from dewline.operators.raw import SENSOR
 from dewline.operators.skew import salted_join
 from dewline.session import materialize
@@ -91,18 +91,15 @@ def training_set(recent: DataFrame) -> DataFrame:
 
 def readiness(recent: DataFrame) -> DataFrame:
     """Whether the scheduled forecast can run at each site: ``ok``, or the first obstacle."""
-    with_values = measured(recent).select(*SENSOR).distinct().toDF("site_id", "room_sensor")
-    targets = roles.forecast_targets(recent).join(
-        with_values.withColumn("has_values", F.lit(True)), ["site_id", "room_sensor"], "left"
-    )
+    targets = roles.forecast_target_values(recent)
     status = (
-        F.when(F.col("room_sensor").isNull(), "no_temp_sensor")
-        .when(F.col("has_values").isNull(), "no_values")
+        F.when(F.col("values").isNull(), "no_temp_sensor")
+        .when(F.col("values") == 0, "no_values")
         .when(F.col("recent_buckets") < 2, "too_short")
         .otherwise("ok")
     )
     sites = extents(recent)
-    return sites.join(targets, "site_id", "left").select(*sites.columns, status.alias("status"))
+    return sites.join(targets, "site_id").select(*sites.columns, status.alias("status"))
 
 
 def readiness_of_all_sites(locations: DataFrame, mart: DataFrame, recent: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from dewline.operators.raw import SENSOR
 CLIMATE_ROLES = {"indoor_temp": "temp_sensor", "indoor_hum": "hum_sensor"}
 
 
-def _earliest(word: str, first_bucket: str) -> Column:
+def _earliest(word: str, first_bucket: str, column: str = "clean_sensor_name") -> Column:
+    """Over a site's sensors, the ``column`` of the first one whose name holds ``word``."""
     is_candidate = mentions(word) & F.col(first_bucket).isNotNull()
-    arrival = F.struct(first_bucket, "clean_sensor_name")
-    return F.min(F.when(is_candidate, arrival))["clean_sensor_name"]
+    return F.min_by(column, F.when(is_candidate, F.struct(first_bucket, "clean_sensor_name")))
 
 
 def _first_to_report(mart: DataFrame, **words: str) -> DataFrame:
@@ -41,6 +41,15 @@ def forecast_targets(recent_mart: DataFrame) -> DataFrame:
     return _first_to_report(recent_mart, room_sensor=FORECAST_TARGET_WORD)
 
 
+def forecast_target_values(recent_mart: DataFrame) -> DataFrame:
+    """How many ``values`` each site's forecast target has; null if the site has no target."""
+    sensors = recent_mart.groupBy(*SENSOR).agg(
+        F.min("bucket_15min").alias("first_bucket"), F.count("avg_value").alias("values")
+    )
+    values = _earliest(FORECAST_TARGET_WORD, "first_bucket", "values")
+    return sensors.groupBy("site_id").agg(values.alias("values"))
+
+
 def role_overview(mart: DataFrame, as_of: datetime) -> DataFrame:
     """All three roles of every site, null where no name fits, from one pass over the mart."""
     sensors = mart.groupBy(*SENSOR).agg(
