@@ -1,6 +1,7 @@
 """Archives of weather responses: JSON files with one response per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dewline.sources.dataset import SCHEMAS
 
@@ -18,3 +19,9 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Read responses; a line that does not fit their schema is kept in ``unreadable_line``."""
     reader = spark.read.schema(f"{SCHEMAS['weather_responses']}, {UNREADABLE} string")
     return reader.option("timeZone", "UTC").json(folder, columnNameOfCorruptRecord=UNREADABLE)
+
+
+def is_readable() -> Column:
+    """Whether a line was parsed and says which response it is, for which site and from when."""
+    is_named = F.col("response_id").isNotNull() & F.col("site_id").isNotNull()
+    return F.col(UNREADABLE).isNull() & is_named & F.col("fetched_at").isNotNull()

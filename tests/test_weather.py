@@ -66,11 +66,12 @@ def test_an_archive_loses_nothing_and_bad_lines_are_quarantined(store, tmp_path)
     responses = table("weather_responses", [good, (2, 1, NOW, None, None, None, None, None)])
     archive = tmp_path / "archive"
     weather_files.write_archive(responses, str(archive))
-    # A line that was cut off on purpose.
-    (archive / "broken.json").write_text('{"response_id": 3, "temperature_2m": [1.0,\n')
+    # One line that names no response, and one that was cut off on purpose.
+    (archive / "broken.json").write_text('{}\n{"response_id": 3, "temperature_2m": [1.0,\n')
 
     weather.import_archive(store, str(archive))
     stored = store.read(WEATHER_RESPONSES)
     assert values(series(stored)) == values(series(responses))
     assert values(stored, "fetched_at") == [(fetched_at,)]
-    assert values(store.read(WEATHER_QUARANTINE), "status") == [("missing_field",), ("unreadable",)]
+    statuses = [status for (status,) in values(store.read(WEATHER_QUARANTINE), "status")]
+    assert statuses == ["missing_field", "unreadable", "unreadable"]
