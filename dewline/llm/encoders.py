@@ -17,8 +17,11 @@ import tokenizers
 
 from dewline.llm.texts import offsets
 
-# How the GPT-2 family of byte-level vocabularies cuts a text into pieces before merging.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How the GPT-2 family of byte-level vocabularies cuts a text into pieces before merging. Taking white
+# space 256 characters at a time changes no match, and keeps a huge run from overflowing the stack.
+SPLIT_PATTERN = (
+    r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"
+)
 
 
 class Encoder(Protocol):

@@ -44,7 +44,7 @@ SUFFIX_LANGUAGES = {
 
 _MAX_BROADCAST_GROUPS = 10_000
 
-_HOST = r"^\s*(?:[A-Za-z][\w+.-]*+:)??/*+(?:[^/?#@]*+@)?([^/?#:\s]{1,253}?)\.?(?::\d*)?(?:[/?#]|$)"
+_HOST = r"^\s*+(?:[\w+.-]*+:?//)?+(?:[^/?#@]*+@)?([^/?#:\s]{1,253}?)\.?(?::\d*)?(?:[/?#]|\s*$)"
 _DOMAIN = r"[^.]+\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}$|(?:[^.]+\.)?[^.]+$"
 _DECLARED = r"""(?i)<html(?=\s)[^<>]*?[\s:]lang\s*=\s*["']?\s*([a-z]{2,3})(?![a-z])"""
 _NOT_CONTENT = re.compile(
