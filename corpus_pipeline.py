@@ -10,6 +10,7 @@ null metadata are judged like all others.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -65,15 +66,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def main(arguments: Sequence[str] | None = None) -> None:
     """Run the stages, write the shards and their manifest, and clear the intermediate tables."""
     parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
     parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
     parser.add_argument("output", help="new folder for the shards")
-    arguments = parser.parse_args()
+    options = parser.parse_args(arguments)
     spark = build_session()
     with scratch_scope(spark):
-        write_shards(run(spark, arguments.corpus), corpus.SHARD_DIMENSIONS, arguments.output)
+        write_shards(run(spark, options.corpus), corpus.SHARD_DIMENSIONS, options.output)
 
 
 if __name__ == "__main__":

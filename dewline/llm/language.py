@@ -6,7 +6,8 @@ The text likelihood comes from a trigram model. The other factors are estimated
 themselves, by summing their text-only posteriors per declared language, host, domain and address
 suffix. A host's prior is smoothed towards its domain's, that towards its suffix's, and that towards
 the crawl's. Each level counts only the pages that the level below has not, and no page counts for
-itself, so no evidence is used twice.
+itself, so no evidence is used twice. A host or domain counts for its parent only by the logarithm
+of its pages, so that one huge site cannot speak for a whole suffix.
 
 The pages are read once. Only a few numbers per page are stored and joined, and hot hosts, domains
 and suffixes are never shuffled.
@@ -61,7 +62,7 @@ class Smoothing:
     language or a country's suffix is taken at its word with probability ``trust``.
     """
 
-    strength: float = 5.0
+    strength: float = 2.0
     trust: float = 0.8
 
 
@@ -140,13 +141,15 @@ class _Totals:
 
     width: int
 
-    def summed(self, column: str) -> Column:
-        sums = [F.coalesce(F.sum(F.col(column)[i]), F.lit(0.0)) for i in range(self.width)]
+    def summed(self, column: str, damped: bool = False) -> Column:
+        counts = [F.col(column)[i] for i in range(self.width)]
+        sums = [F.coalesce(F.sum(F.log1p(n) if damped else n), F.lit(0.0)) for n in counts]
         return F.array(*sums).cast("array<double>")
 
-    def by(self, rows: DataFrame, key: str, column: str) -> DataFrame:
+    def by(self, rows: DataFrame, key: str, column: str, damped: bool = False) -> DataFrame:
         """One row per key, with its row count ``n`` and the sum ``in_<key>``."""
-        return rows.groupBy(key).agg(F.count("*").alias("n"), self.summed(column).alias(f"in_{key}"))
+        total = self.summed(column, damped).alias(f"in_{key}")
+        return rows.groupBy(key).agg(F.count("*").alias("n"), total)
 
 
 def _host_priors(
@@ -155,21 +158,21 @@ def _host_priors(
     """Each host's totals, and the prior that the rest of its domain and suffix give it."""
     hosts = totals.by(evidence, "host", "own")
     hosts = materialize(hosts.withColumn("domain", F.regexp_extract("host", _DOMAIN, 0)))
-    domains = totals.by(hosts, "domain", "in_host")
+    domains = totals.by(hosts, "domain", "in_host", damped=True)
     domains = domains.withColumn("suffix", F.substring_index("domain", ".", -1))
-    suffixes = totals.by(domains, "suffix", "in_domain")
+    suffixes = totals.by(domains, "suffix", "in_domain", damped=True)
 
     usual = F.coalesce(
         *(F.when(F.col("suffix").isin(*ends), name) for name, ends in SUFFIX_LANGUAGES.items())
     )
     hint = F.transform(languages, lambda name: F.when(name == usual, smoothing.trust).otherwise(0.0))
     expected = _smoothed(hint, overall, 1 - smoothing.trust)
-    suffix_prior = _smoothed(_minus("in_suffix", "in_domain"), expected, smoothing.strength)
+    suffix_prior = _smoothed(_siblings("in_suffix", "in_domain"), expected, smoothing.strength)
     domains = join_groups(
         domains.withColumnRenamed("n", "hosts"), suffixes, "suffix", _MAX_BROADCAST_GROUPS
     ).select("domain", F.col("hosts").alias("n"), "in_domain", suffix_prior.alias("suffix_prior"))
 
-    others = _minus("in_domain", "in_host")
+    others = _siblings("in_domain", "in_host")
     domain_prior = _smoothed(others, F.col("suffix_prior"), smoothing.strength)
     return join_groups(
         hosts.withColumnRenamed("n", "pages"), domains, "domain", _MAX_BROADCAST_GROUPS
@@ -202,7 +205,12 @@ def _smoothed(counts: Column, parent: Column, strength: float) -> Column:
     return F.zip_with(pooled, divisors, lambda count, divisor: count / divisor)
 
 
-def _minus(whole: Column | str, part: str) -> Column:
+def _siblings(parent: str, child: str) -> Column:
+    """A parent's totals without what one child has added to them."""
+    return _minus(parent, F.transform(child, lambda count: F.log1p(count)))
+
+
+def _minus(whole: Column | str, part: Column | str) -> Column:
     return F.zip_with(whole, part, lambda total, own: F.greatest(total - own, F.lit(0.0)))
 
 
