@@ -1,9 +1,12 @@
 """Strict JSON parsing for columns of schemaless text, at one parse per row."""
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "end of text"
+# Drawn anew in every process and never stored, so that no sender can put it into a text.
+_END_MARK = secrets.token_hex(8)
 _QUOTED_OR_ZERO_FRACTION = r'("(?:[^"\\]++|\\.)*+")|\.0(?!\d)'
 
 

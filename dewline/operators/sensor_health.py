@@ -16,8 +16,8 @@ STUCK_BUCKETS = 24
 # How far a value may lie from the median of its neighbourhood, in °C and in %.
 TEMPERATURE_SPIKE = 5
 HUMIDITY_SPIKE = 25
-# The mart has ten decimal places. Rounding a difference to these takes away the binary noise.
-MART_PLACES = 10
+# Values are compared in the mart's own type, since a double cannot hold all its digits.
+EXACT = "decimal(38, 10)"
 # 2^14 registers give distinct counts with a standard error of 0.8 %.
 SKETCH_BITS = 14
 
@@ -31,7 +31,24 @@ def _bucket_number(bucket: Column | str) -> Column:
 
 
 def _climate_values(mart: DataFrame) -> DataFrame:
-    return measured(mart).where(mentions(TEMPERATURE_WORD) | mentions(HUMIDITY_WORD))
+    rows = mart.where(mentions(TEMPERATURE_WORD) | mentions(HUMIDITY_WORD))
+    return rows.select(*MART_KEY, "avg_value").where(F.col("avg_value").isNotNull())
+
+
+def _exceeds_by(high: Column, low: Column, limit: Column) -> Column:
+    """Whether ``high - low > limit``, exactly, for a whole ``limit``.
+
+    Subtracting decimals of full precision would round their last place, so the whole parts and
+    the fractions are compared separately. Doubles beyond the decimals' range are compared as such.
+    """
+
+    def parts(value: Column, added: Column) -> Column:
+        exact = value.try_cast(EXACT)
+        pair = F.struct((F.floor(exact) + added).alias("whole"), F.pmod(exact, 1).alias("fraction"))
+        return F.when(exact.isNotNull(), pair)
+
+    roughly = high.cast("double") - low.cast("double") > limit
+    return F.coalesce(parts(high, F.lit(0)) > parts(low, limit), roughly)
 
 
 def gaps(mart: DataFrame, longer_than: timedelta = HOUR) -> DataFrame:
@@ -103,7 +120,7 @@ def stuck_runs(mart: DataFrame, min_buckets: int = STUCK_BUCKETS) -> DataFrame:
             F.min("bucket_15min").alias("first_bucket"),
             F.max("bucket_15min").alias("last_bucket"),
             F.count("*").alias("buckets"),
-            F.first("avg_value").alias("stuck_value"),
+            F.first("avg_value").cast("double").alias("stuck_value"),
         )
         .where(F.col("buckets") >= min_buckets)
         .drop("run")
@@ -118,17 +135,18 @@ def spikes(mart: DataFrame) -> DataFrame:
     }
     median = F.sort_array(F.array("avg_value", *neighbours))[2]
     limit = F.when(mentions(TEMPERATURE_WORD), TEMPERATURE_SPIKE).otherwise(HUMIDITY_SPIKE)
-    distance = F.abs(F.col("avg_value") - F.col("local_median"))
-    spread = F.greatest("avg_value", *neighbours) - F.least("avg_value", *neighbours)
-    # The cheap test on the spread spares nearly all rows the sorting and the rounding.
+    pair = ("avg_value", "local_median")
+    five = ("avg_value", *neighbours)
+    spread = F.floor(F.greatest(*five)) - F.floor(F.least(*five))
+    # The cheap test on the spread spares nearly all rows the sorting.
     return (
         _climate_values(mart)
         .withColumns(neighbours)
         .dropna(subset=list(neighbours))
         .withColumn("local_median", median)
-        .where(spread > min(TEMPERATURE_SPIKE, HUMIDITY_SPIKE))
-        .where(F.round(distance, MART_PLACES) > limit)
-        .drop(*neighbours)
+        .where(spread >= min(TEMPERATURE_SPIKE, HUMIDITY_SPIKE))
+        .where(_exceeds_by(F.greatest(*pair), F.least(*pair), limit))
+        .select(*MART_KEY, *(F.col(name).cast("double") for name in pair))
     )
 
 
