@@ -11,21 +11,61 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from dewline.errors import NoDataError
+from dewline.errors import DoubleCountError, NoDataError
 from dewline.plans import alerts, exchange, scheduled, service, training, weather
 from dewline.queries.catalog import all_queries
-from dewline.session import build_session
+from dewline.session import build_session, materialize, scratch_scope
 from dewline.sources import topic
 from dewline.sources.database import Database
 from dewline.sources.database_tables import ClimateTables
-from dewline.sources.dataset import Dataset
+from dewline.sources.dataset import BYTES_PER_BATCH, Dataset
 from dewline.sources.store import Store
-from dewline.sources.weather_service import HttpService, SavedReplies
+from dewline.sources.tables import CURRENT_WEATHER, MART
+from dewline.sources.weather_service import HttpService, SavedReplies, WeatherService
+from dewline.streaming.runner import UNTIL_CAUGHT_UP
 
 Options = argparse.Namespace
 
 
+def _position(text: str) -> topic.Position:
+    is_offsets = text in ("earliest", "latest") or text.startswith("{")
+    return text if is_offsets else datetime.fromisoformat(text)
+
+
+_FLAGS = {
+    "--data": {"help": "folder of input tables"},
+    "--store": {"help": "folder for written tables, models and checkpoints"},
+    "--as-of": {"type": datetime.fromisoformat, "help": "time of the run"},
+    "--output": {"help": "new folder for the result as Parquet; without it a few rows show"},
+    "--score-from": {"choices": ["lag", "latest"], "default": "lag"},
+    "--stored-mart": {"action": "store_true", "help": "read the mart from the store"},
+    "--stored-weather": {"action": "store_true", "help": "use the weather that the store holds"},
+    "--weather-url": {"help": "forecast API; without it the replies saved in --data are used"},
+    "--jdbc-url": {"help": "SQL database that holds the mart and the raw table"},
+    "--jdbc-properties": {"type": Path, "help": "JSON file with user and password"},
+    "--text-type": {"help": "column type for strings, if the default is a CLOB"},
+    "--layout": {"type": json.loads, "default": {}, "help": "ClimateTables fields as JSON"},
+    "--brokers": {"help": "Kafka servers; without them the topic is read from --data"},
+    "--topic": {"default": topic.TOPIC, "help": "name of the Kafka topic"},
+    "--start": {
+        "type": _position,
+        "default": "earliest",
+        "help": "where a new stream begins: earliest, latest, a time of arrival or JSON offsets",
+    },
+    "--only-site": {"type": int, "help": "the site of all messages, whatever their keys"},
+    "--messages-per-batch": {"type": int, "default": topic.MESSAGES_PER_BATCH},
+    "--bytes-per-batch": {"type": int, "default": BYTES_PER_BATCH},
+    "--refresh-seconds": {"type": float, "default": 60},
+    "--once": {"action": "store_true", "help": "stop after catching up"},
+}
+_DATABASE = "--jdbc-url --jdbc-properties --text-type --layout"
+_MART = f"--stored-mart {_DATABASE}"
+_TOPIC = "--brokers --topic --start --only-site --messages-per-batch --bytes-per-batch"
+
+
 def _data(options: Options) -> Dataset:
+    if not options.data:
+        sys.exit("With these options the command needs --data.")
     return Dataset(build_session(), options.data)
 
 
@@ -33,10 +73,43 @@ def _store(options: Options) -> Store:
     return Store(build_session(), options.store)
 
 
+def _tables(options: Options) -> ClimateTables:
+    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
+    database = Database(build_session(), options.jdbc_url, properties, text_type=options.text_type)
+    return ClimateTables(database, **options.layout)
+
+
+def _mart(options: Options) -> DataFrame:
+    if options.jdbc_url:
+        return materialize(_tables(options).read_mart())
+    return _store(options).read(MART) if options.stored_mart else _data(options).mart
+
+
+def _responses(options: Options) -> DataFrame:
+    if options.stored_weather:
+        return _store(options).read(CURRENT_WEATHER)
+    return _data(options).responses
+
+
+def _weather_service(options: Options) -> WeatherService:
+    if options.weather_url:
+        return HttpService(options.weather_url)
+    return SavedReplies(_data(options).responses)
+
+
 def _topic(options: Options) -> DataFrame:
+    start = options.start
     if options.brokers:
-        return topic.subscribe(build_session(), options.brokers)
-    return _data(options).stream("raw_sensor_events")
+        # A database without site ids takes the messages of its one household, whatever their keys.
+        only_site = vars(options).get("layout", {}).get("only_site", options.only_site)
+        rate = options.messages_per_batch
+        source = topic.source_options(options.brokers, options.topic, start, rate)
+        messages = topic.subscribe(build_session(), source, only_site)
+    elif start == "earliest" or isinstance(start, datetime):
+        messages = _data(options).stream("raw_sensor_events", options.bytes_per_batch)
+    else:
+        sys.exit("Without --brokers, --start must be earliest or a time.")
+    return topic.from_time(messages, start) if isinstance(start, datetime) else messages
 
 
 def _list(options: Options) -> None:
@@ -57,25 +130,34 @@ def _query(options: Options) -> DataFrame:
 
 def _forecast(options: Options) -> DataFrame:
     """Run the scheduled next-step forecast and add it to the store's log."""
-    return scheduled.run(_store(options), _data(options).mart, options.as_of, options.score_from)
+    return scheduled.run(_store(options), _mart(options), options.as_of, options.score_from)
+
+
+def _evaluate(options: Options) -> DataFrame:
+    """Fetch the weather, train the one-hour model and report its holdout error per site."""
+    source = None if options.stored_weather else _weather_service(options)
+    locations = _data(options).locations
+    return training.fetch_and_train(_store(options), _mart(options), locations, source)
 
 
 def _train(options: Options) -> None:
     """Train the one-hour temperature model and save it in the store."""
-    data = _data(options)
-    training.train_and_save(_store(options), data.mart, data.responses, options.as_of)
+    training.train_and_save(_store(options), _mart(options), _responses(options), options.as_of)
 
 
 def _predict(options: Options) -> DataFrame:
     """Forecast each site's coming hour with the latest saved model."""
-    data = _data(options)
-    return training.forecast_with_saved(_store(options), data.mart, data.responses)
+    return training.forecast_with_saved(_store(options), _mart(options), _responses(options))
 
 
 def _alerts(options: Options) -> DataFrame:
     """Forecast every room and store the alerts."""
-    data = _data(options)
-    return alerts.run(_store(options), data.mart, data.rooms, data.responses)
+    return alerts.run(_store(options), _mart(options), _data(options).rooms, _responses(options))
+
+
+def _fetch_weather(options: Options) -> DataFrame:
+    """Fetch every location's weather into the store."""
+    return weather.fetch_all(_store(options), _data(options).locations, _weather_service(options))
 
 
 def _import_weather(options: Options) -> DataFrame:
@@ -83,24 +165,22 @@ def _import_weather(options: Options) -> DataFrame:
     return weather.import_archive(_store(options), options.archive)
 
 
+def _ingest_sql(options: Options) -> None:
+    """Keep inserting the topic's messages into the raw table of a SQL database."""
+    every = UNTIL_CAUGHT_UP if options.once else timedelta(seconds=options.refresh_seconds)
+    exchange.ingest(_store(options), _topic(options), _tables(options), every=every)
+
+
 def _exchange(options: Options) -> DataFrame:
     """Land waiting messages in a SQL database and run the scheduled forecast on its mart."""
-    properties = json.loads(options.jdbc_properties.read_text()) if options.jdbc_properties else {}
-    database = Database(build_session(), options.jdbc_url, properties, text_type=options.text_type)
-    tables = ClimateTables(database, **options.layout)
-    return exchange.run(_store(options), _topic(options), tables, options.as_of)
+    return exchange.run(_store(options), _topic(options), _tables(options), options.as_of)
 
 
 def _serve(options: Options) -> None:
     """Run ingest, mart refresh, weather refresh, retraining and alerts together."""
     data, store = _data(options), _store(options)
     service.import_history(store, data)
-    if options.weather_url:
-        forecasts = HttpService(options.weather_url)
-    else:
-        forecasts = SavedReplies(data.responses)
-
-    system = service.Service(store, _topic(options), data.locations, data.rooms, forecasts)
+    system = service.Service(store, _topic(options), data, _weather_service(options))
     if options.once:
         system.catch_up()
     else:
@@ -111,60 +191,53 @@ def _serve(options: Options) -> None:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="dewline", description="Room-climate analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
-    shared = {
-        "--data": {"required": True, "help": "folder of input tables"},
-        "--store": {"required": True, "help": "folder for written tables, models and checkpoints"},
-        "--output": {"help": "new folder for the result as Parquet; without it a few rows show"},
-        "--brokers": {"help": "Kafka servers; without them the topic is read from --data"},
-        "--as-of": {"required": True, "type": datetime.fromisoformat, "help": "time of the run"},
-    }
-
-    def add(name: str, run: Callable, *flags: str) -> argparse.ArgumentParser:
+
+    def add(name: str, run: Callable, required: str, optional: str) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for flag in flags:
-            command.add_argument(flag, **shared[flag])
+        for flag in dict.fromkeys(f"{required} {optional}".split()):
+            command.add_argument(flag, required=flag in required.split(), **_FLAGS[flag])
         return command
 
-    add("list", _list)
-    query = add("query", _query, "--data", "--output")
+    add("list", _list, "", "")
+    query = add("query", _query, "--data", "--as-of --store --output")
     query.add_argument("name", choices=all_queries(), metavar="name")
-    for flag in ("--as-of", "--store"):
-        query.add_argument(flag, **{**shared[flag], "required": False})
-    forecast = add("forecast", _forecast, "--data", "--store", "--as-of", "--output")
-    forecast.add_argument("--score-from", choices=["lag", "latest"], default="lag")
-    add("train", _train, "--data", "--store", "--as-of")
-    add("predict", _predict, "--data", "--store", "--output")
-    add("alerts", _alerts, "--data", "--store", "--output")
+    add("forecast", _forecast, "--store --as-of", f"--data {_MART} --score-from --output")
+    inputs = f"--data {_MART} --stored-weather"
+    add("evaluate", _evaluate, "--data --store", f"{inputs} --weather-url --output")
+    add("train", _train, "--store --as-of", inputs)
+    add("predict", _predict, "--store", f"{inputs} --output")
+    add("alerts", _alerts, "--data --store", f"{inputs} --output")
+    add("fetch-weather", _fetch_weather, "--data --store", "--weather-url --output")
     archive = add("import-weather", _import_weather, "--store", "--output")
     archive.add_argument("archive", help="folder of JSON files with one response per line")
-    sql = add("exchange", _exchange, "--store", "--as-of", "--output")
-    source = sql.add_mutually_exclusive_group(required=True)
-    for flag in ("--data", "--brokers"):
-        source.add_argument(flag, help=shared[flag]["help"])
-    sql.add_argument("--jdbc-url", required=True)
-    sql.add_argument("--jdbc-properties", type=Path, help="JSON file with user and password")
-    sql.add_argument("--text-type", help="column type for strings, if the default is a CLOB")
-    sql.add_argument("--layout", type=json.loads, default={}, help="ClimateTables fields as JSON")
-    serve = add("serve", _serve, "--data", "--store", "--brokers")
-    serve.add_argument("--weather-url", help="forecast API; without it saved replies are used")
-    serve.add_argument("--refresh-seconds", type=float, default=60)
-    serve.add_argument("--once", action="store_true", help="stop after catching up")
+    sql, running = f"--data {_TOPIC} {_DATABASE}", "--refresh-seconds --once"
+    add("ingest-sql", _ingest_sql, "--store --jdbc-url", f"{sql} {running}")
+    add("exchange", _exchange, "--store --jdbc-url --as-of", f"{sql} --output")
+    add("serve", _serve, "--data --store", f"{_TOPIC} --weather-url {running}")
     return parser
 
 
+def _run(options: Options) -> None:
+    result = options.run(options)
+    if result is not None and options.output:
+        result.write.parquet(options.output)
+    elif result is not None:
+        result.show(truncate=40)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command. A job that finds no data exits with its message and a failure code."""
+    """Run one command, and remove its intermediate tables afterwards.
+
+    A job that finds no data, or a store that it must not use, exits with a message and a failure.
+    """
     options = _parser().parse_args(arguments)
+    if options.run is _list:
+        return _list(options)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dewline").setLevel(logging.INFO)
     try:
-        result = options.run(options)
-    except NoDataError as error:
+        with scratch_scope(build_session()):
+            _run(options)
+    except (NoDataError, DoubleCountError) as error:
         sys.exit(str(error))
-    if result is None:
-        return
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)

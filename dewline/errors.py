@@ -7,3 +7,7 @@ class NoDataError(ValueError):
 
 class SchemaMismatchError(ValueError):
     """Rows offered to a stored table do not have its columns and types."""
+
+
+class DoubleCountError(RuntimeError):
+    """A job would count rows that another job has already counted into the same table."""

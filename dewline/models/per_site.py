@@ -4,8 +4,6 @@ Spark hands every site to one task. A site has at most one feature row per quart
 three megabytes a year however many sensors it has, so no site can outgrow a task.
 """
 
-import logging
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -13,15 +11,11 @@ from pyspark.sql import functions as F
 
 from dewline.models.one_hour import TEMP_LABEL, Holdout
 from dewline.operators.features import FEATURES
-from dewline.session import materialize
-
-log = logging.getLogger(__name__)
 
 MIN_ROWS = 96
 # Residuals beyond this many °C count linearly, so faulty readings cannot dominate a fit.
 HUBER_DELTA = 0.5
 
-_LOGGED_SITES = 20
 _MAX_STEPS = 5000
 _TOLERANCE = 1e-10
 
@@ -33,10 +27,11 @@ def huber_loss(residuals: np.ndarray) -> float:
     return float(np.mean(clipped * (size - clipped / 2)))
 
 
-def fit_huber(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
+def fit_huber(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray, bool]:
     """Intercept and slopes of least Huber loss, by iteratively reweighted least squares.
 
-    A constant input gets the slope zero.
+    A constant input gets the slope zero. The third value is false if the loss was still falling
+    after the last allowed step.
     """
     centre, spread = inputs.mean(axis=0), np.ptp(inputs, axis=0)
     scale = np.divide(1.0, spread, out=np.zeros_like(spread), where=spread > 0)
@@ -48,25 +43,26 @@ def fit_huber(inputs: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray
         solution = np.linalg.lstsq(weighted @ design, weighted @ labels, rcond=None)[0]
         residuals = labels - design @ solution
         previous, loss = loss, huber_loss(residuals)
-        if previous - loss <= _TOLERANCE * loss:
+        if converged := previous - loss <= _TOLERANCE * loss:
             break
         weights = HUBER_DELTA / np.maximum(np.abs(residuals), HUBER_DELTA)
     slopes = solution[1:] * scale
-    return float(solution[0] - centre @ slopes), slopes
+    return float(solution[0] - centre @ slopes), slopes, converged
 
 
 def _fit_thermal_response(key: tuple, site: pd.DataFrame) -> pd.DataFrame:
     site = site.sort_values("ts")
     inputs, change = site[["contrast", "sunshine"]].to_numpy(), site["change"].to_numpy()
-    intercept, slopes = fit_huber(inputs, change)
+    intercept, slopes, converged = fit_huber(inputs, change)
     loss = huber_loss(change - intercept - inputs @ slopes)
-    return pd.DataFrame([(*key, len(site), intercept, *slopes, round(loss, 9))])
+    return pd.DataFrame([(*key, len(site), intercept, *slopes, round(loss, 9), converged)])
 
 
 def thermal_response(matrix: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     """How strongly outdoor air and sunshine move each site's temperature within an hour.
 
     ``coupling`` is the change per °C that it is warmer outside, ``solar_gain`` that per kW/m².
+    ``converged`` tells whether the fit has reached its minimum.
     """
     rows = matrix.where(F.col("solar_radiation").isNotNull()).select(
         "site_id",
@@ -78,7 +74,7 @@ def thermal_response(matrix: DataFrame, min_rows: int = MIN_ROWS) -> DataFrame:
     )
     schema = (
         "site_id bigint, fit_rows bigint, "
-        "intercept double, coupling double, solar_gain double, mean_loss double"
+        "intercept double, coupling double, solar_gain double, mean_loss double, converged boolean"
     )
     enough = rows.where(F.col("fit_rows") >= min_rows).drop("fit_rows")
     return enough.groupBy("site_id").applyInPandas(_fit_thermal_response, schema)
@@ -90,31 +86,31 @@ def _fit_and_score(key: tuple, site: pd.DataFrame) -> pd.DataFrame:
     inputs, labels = site[list(FEATURES)].to_numpy(), site[TEMP_LABEL].to_numpy()
     present = site["indoor_temp"].to_numpy()
 
-    intercept, slopes = fit_huber(inputs[train], (labels - present)[train])
+    intercept, slopes, converged = fit_huber(inputs[train], (labels - present)[train])
     familiar = np.clip(inputs[~train], inputs[train].min(axis=0), inputs[train].max(axis=0))
     forecast = present[~train] + intercept + familiar @ slopes
     rivals = (forecast, labels[train].mean(), present[~train])
     errors = [np.abs(labels[~train] - prediction).mean() for prediction in rivals]
-    return pd.DataFrame([(*key, train.sum(), (~train).sum(), *errors)])
+    return pd.DataFrame([(*key, train.sum(), (~train).sum(), *errors, converged)])
+
+
+def _sites_with_too_few_rows(holdout: Holdout, min_rows: int) -> DataFrame:
+    """The sites that lack ``min_rows`` training rows or a test row."""
+    is_ready = (F.count_if("is_train") >= min_rows) & F.bool_or(~F.col("is_train"))
+    sites = holdout.train.unionByName(holdout.test).groupBy("site_id").agg(is_ready.alias("ready"))
+    return sites.where(~F.col("ready")).select("site_id")
 
 
 def own_model_scores(holdout: Holdout, min_rows: int = MIN_ROWS) -> DataFrame:
     """The holdout error of a model trained on each site alone, beside two naive forecasts.
 
     The model is a robust linear fit of the hour's change. Features are held within their training
-    range, so that it does not extrapolate. Sites with too few rows are reported in the log.
+    range, so that it does not extrapolate. Sites with too few rows get no model.
     """
-    rows = holdout.train.unionByName(holdout.test)
-    is_ready = (F.count_if("is_train") >= min_rows) & F.bool_or(~F.col("is_train"))
-    sites = materialize(rows.groupBy("site_id").agg(is_ready.alias("is_ready")))
-    skipped = sites.where(~F.col("is_ready"))
-    examples = [site.site_id for site in skipped.orderBy("site_id").take(_LOGGED_SITES)]
-    if examples:
-        log.warning("%d sites have too few rows, among them %s.", skipped.count(), examples)
-
     schema = (
         "site_id bigint, train_rows bigint, test_rows bigint, "
-        "mae double, baseline_mae double, persistence_mae double"
+        "mae double, baseline_mae double, persistence_mae double, converged boolean"
     )
-    ready = rows.join(sites.where("is_ready"), "site_id", "left_semi")
+    rows = holdout.train.unionByName(holdout.test)
+    ready = rows.join(_sites_with_too_few_rows(holdout, min_rows), "site_id", "left_anti")
     return ready.groupBy("site_id").applyInPandas(_fit_and_score, schema)

@@ -6,7 +6,7 @@ have no target yet and are what a forecast is made from. :func:`training_matrix`
 that a model can learn from.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dewline.functions.moisture import absolute_humidity
@@ -55,14 +55,20 @@ def derive(joined: DataFrame, key: str, horizon_rows: int = HORIZON_ROWS) -> Dat
 
 
 def site_measures(
-    mart: DataFrame, responses: DataFrame, chosen: DataFrame | None = None
+    mart: DataFrame,
+    responses: DataFrame,
+    chosen: DataFrame | None = None,
+    indoor_count: Observation | None = None,
 ) -> DataFrame:
     """Each site's main sensors and weather, unfilled, in the buckets that both sides cover.
 
     The sensors are found from their names, unless ``chosen`` gives them; its columns are kept.
+    ``indoor_count`` receives the number of indoor ``rows`` before any are lost to a join.
     """
     chosen = materialize(roles.climate_sensors(mart) if chosen is None else chosen)
     indoor = roles.site_series(mart, chosen, roles.CLIMATE_ROLES)
+    if indoor_count is not None:
+        indoor = indoor.observe(indoor_count, F.count("*").alias("rows"))
     named = indoor.join(chosen, "site_id")
     return weather.with_weather(named, weather.current(responses), "site_id")
 
@@ -91,12 +97,17 @@ def dense_site_rows(mart: DataFrame, responses: DataFrame) -> DataFrame:
     return derive(grid.join(indoor, ["site_id", "ts"], "left"), "site_id")
 
 
-def room_rows(mart: DataFrame, rooms: DataFrame, responses: DataFrame) -> DataFrame:
-    """Features of each room that names both of its sensors."""
+def room_measures(mart: DataFrame, rooms: DataFrame, responses: DataFrame) -> DataFrame:
+    """The sensors and weather of each room that names both of its sensors, unfilled."""
     configured = rooms.dropna(subset=list(roles.CLIMATE_ROLES.values()))
     indoor = roles.room_series(mart, configured)
     outdoor = weather.per_room(configured, weather.current(responses))
-    return derive(weather.with_weather(indoor, outdoor, "room_id"), "room_id")
+    return weather.with_weather(indoor, outdoor, "room_id")
+
+
+def room_rows(mart: DataFrame, rooms: DataFrame, responses: DataFrame) -> DataFrame:
+    """Features of each room that names both of its sensors."""
+    return derive(room_measures(mart, rooms, responses), "room_id")
 
 
 def training_matrix(rows: DataFrame) -> DataFrame:

@@ -59,40 +59,38 @@ def imported(history: DataFrame) -> DataFrame:
     )
 
 
-def _merged(stored: DataFrame, changes: DataFrame, accumulate: bool) -> DataFrame:
-    """Stored and changed buckets side by side, reduced to one row each."""
-    is_changed, was_stored = F.col("new.origin").isNotNull(), F.col("old.origin").isNotNull()
+def replace_buckets(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
+    """Let fully recomputed buckets take the place of stored ones; nothing is blended."""
+    is_update = F.col("new.origin").isNotNull() & F.col("old.origin").isNotNull()
 
-    def total(name: str) -> Column:
-        old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
-        return F.coalesce(old + new, new, old) if accumulate else F.coalesce(new, old)
+    def newest(name: str) -> Column:
+        return F.coalesce(f"new.{name}", f"old.{name}")
 
-    average = total("value_sum") / total("reading_count")
-    origin = F.when(is_changed & was_stored, "updated")
     return (
         stored.alias("old")
-        .join(changes.alias("new"), list(MART_KEY), "full")
+        .join(recomputed.alias("new"), list(MART_KEY), "full")
         .select(
             *MART_KEY,
-            F.coalesce(average, F.col("old.avg_value")).alias("avg_value"),
-            total("reading_count").alias("reading_count"),
-            total("value_sum").alias("value_sum"),
-            F.coalesce(origin, F.col("new.origin"), F.col("old.origin")).alias("origin"),
+            *(newest(name).alias(name) for name in ("avg_value", "reading_count", "value_sum")),
+            F.when(is_update, "updated").otherwise(newest("origin")).alias("origin"),
         )
     )
 
 
-def replace_buckets(stored: DataFrame, recomputed: DataFrame) -> DataFrame:
-    """Let fully recomputed buckets take the place of stored ones; nothing is blended."""
-    return _merged(stored, recomputed, accumulate=False)
-
-
-def add_to_buckets(stored: DataFrame, additions: DataFrame) -> DataFrame:
-    """Fold the averages of further readings into the stored buckets.
+def fold_buckets(versions: DataFrame) -> DataFrame:
+    """Combine the stored rows and the averages of further readings into one row per bucket.
 
     An imported average has no readings to add to, so it is replaced.
     """
-    return _merged(stored, additions, accumulate=True)
+    return versions.groupBy(*MART_KEY).agg(
+        F.coalesce(_mean_of_totals(), F.max("avg_value")).alias("avg_value"),
+        F.sum("reading_count").alias("reading_count"),
+        F.sum("value_sum").alias("value_sum"),
+        F.when((F.count("*") > 1) | F.bool_or(F.col("origin") == "updated"), "updated")
+        .when(F.bool_or(F.col("origin") == "kept"), "kept")
+        .otherwise("inserted")
+        .alias("origin"),
+    )
 
 
 def _is_late(grace: timedelta) -> Column:
@@ -100,14 +98,18 @@ def _is_late(grace: timedelta) -> Column:
     return F.col("received_at") > shifted(period_start("event_time", BUCKET), BUCKET + grace)
 
 
+def _timing(grace: timedelta) -> Column:
+    is_early = F.col("event_time") > shifted("received_at", MAX_CLOCK_LEAD)
+    return F.when(_is_late(grace), "late").when(is_early, "early").otherwise("timely")
+
+
 def closed_buckets(reading_stream: DataFrame, grace: timedelta = GRACE_PERIOD) -> DataFrame:
     """A stream with each bucket's average of timely readings, once, after its grace period.
 
     A reading from a clock that runs well ahead is not timely either. It would drag the watermark
     forward and close every other sensor's buckets too early.
     """
-    is_early = F.col("event_time") > shifted("received_at", MAX_CLOCK_LEAD)
-    timely = reading_stream.where(~_is_late(grace) & ~is_early)
+    timely = reading_stream.where(_timing(grace) == "timely")
     return (
         timely.withWatermark("event_time", f"{(grace + MAX_CLOCK_LEAD).total_seconds()} seconds")
         .groupBy(*SENSOR, F.window("event_time", f"{BUCKET_SECONDS} seconds"))
@@ -117,6 +119,33 @@ def closed_buckets(reading_stream: DataFrame, grace: timedelta = GRACE_PERIOD) -
     )
 
 
+def totals_by_timing(readings: DataFrame, grace: timedelta = GRACE_PERIOD) -> DataFrame:
+    """Each bucket's count and sum of ``timely``, ``late`` and ``early`` readings."""
+    totals = bucket_averages(readings.withColumn("timing", _timing(grace)), "timing")
+    return totals.drop("avg_value", "origin")
+
+
+def bucket_ledger(closed: DataFrame, totals: DataFrame) -> DataFrame:
+    """The rows of :func:`closed_buckets` and all readings that they lack, told by ``state``.
+
+    Beside ``closed`` rows there are ``late`` and ``early`` ones, and two kinds of timely ones:
+    ``open`` if the bucket has not been written, and ``missed`` if they were read only after that.
+    """
+    timely = F.lit("timely").alias("timing")
+    written = closed.select(*MART_KEY, timely, F.struct("reading_count", "avg_value").alias("fed"))
+    fed_count = F.coalesce("fed.reading_count", F.lit(0))
+    count = F.col("reading_count") - fed_count
+    total = F.col("value_sum") - F.coalesce(fed_count * F.col("fed.avg_value"), F.lit(0))
+    state = (
+        F.when(F.col("timing") != "timely", F.col("timing"))
+        .when(F.col("fed").isNull(), "open")
+        .otherwise("missed")
+    )
+    rest = totals.join(written, [*MART_KEY, "timing"], "left").where(count > 0)
+    fed = closed.select(*MART_KEY, "avg_value", "reading_count", F.lit("closed").alias("state"))
+    return fed.union(rest.select(*MART_KEY, F.try_divide(total, count), count, state))
+
+
 def averages_by_lateness(readings: DataFrame, grace: timedelta = GRACE_PERIOD) -> DataFrame:
     """Bucket averages of the readings within ``grace`` and of the others, told by ``is_late``."""
     return bucket_averages(readings.withColumn("is_late", _is_late(grace)), "is_late")

@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dewline.functions.times import HOUR, parse_iso, period_start, shifted
+from dewline.functions.times import HOUR, parse_iso, period_start, shifted, utc_date
 from dewline.operators.documents import canonical_field, computed_once, field, with_document
 from dewline.operators.series import with_run_numbers
 
@@ -49,6 +49,7 @@ def normalise(messages: DataFrame) -> DataFrame:
         F.when(F.col("document").isNull(), "bad_json")
         .when(F.col("event_time").isNull(), "bad_time")
         .when(F.col("sensor_id").isNull(), "no_sensor_id")
+        .when(F.col("site_id").isNull(), "no_site")
     )
     judged = resolved.withColumn("reason", reason).drop("document", "stated_time")
     return computed_once(judged, "reason", "event_time", "time_stated")
@@ -137,3 +138,8 @@ def merge_spans(spans: DataFrame, *within: str, gap: timedelta = SESSION_GAP) ->
         )
         .drop(*within, "run")
     )
+
+
+def daily_sessions(spans: DataFrame) -> DataFrame:
+    """Sessions cut at UTC midnight, so that a new span changes only rows of its own day."""
+    return merge_spans(spans.withColumn("day", utc_date("session_start")), "day")

@@ -48,6 +48,16 @@ def compact(raw: DataFrame) -> DataFrame:
     return keyed.join(disputed, "moment", "left").drop("moment").fillna({"conflicting": False})
 
 
+def mark_additions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows ``after`` an append, with ``is_new`` true for as many of each kind as were added."""
+    both = after.withColumn("is_old", F.lit(False)).union(before.withColumn("is_old", F.lit(True)))
+    counts = both.groupBy(after.columns).agg(
+        F.count_if(~F.col("is_old")).alias("now"), F.count_if("is_old").alias("earlier")
+    )
+    copies = counts.where("now > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), "now")))
+    return copies.select(*after.columns, (F.col("copy") > F.col("earlier")).alias("is_new"))
+
+
 def catalog(raw: DataFrame) -> DataFrame:
     """Each site's sensors, with the spellings of their ids and how many rows carry a number."""
     spellings = (

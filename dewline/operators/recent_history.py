@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dewline.functions.names import FORECAST_TARGET_WORD
 from dewline.functions.times import to_plain
 from dewline.operators import roles, series
 from dewline.operators.mart import site_buckets
@@ -20,7 +21,7 @@ def aligned(recent: DataFrame) -> DataFrame:
 
     The arrays hold at most one entry per quarter hour of the extract, 2,880 for thirty days.
     """
-    timelines = (
+    timelines = materialize(
         site_buckets(recent)
         .groupBy("site_id")
         .agg(F.sort_array(F.collect_list("bucket_15min")).alias("timeline"))
@@ -28,20 +29,19 @@ def aligned(recent: DataFrame) -> DataFrame:
     places = timelines.select("site_id", F.posexplode("timeline").alias("place", "bucket_15min"))
     value = F.col("avg_value").cast("double")
     placed = F.when(value.isNotNull(), F.struct("place", value.alias("value")))
-    values = (
+    values = materialize(
         recent.join(places.hint("merge"), ["site_id", "bucket_15min"])
         .repartition(*SENSOR)
         .groupBy(*SENSOR)
         .agg(F.sort_array(F.collect_list(placed)).alias("values"))
     )
-    sensors = salted_join(recent.select(*SENSOR).distinct(), timelines, "clean_sensor_name")
 
     # The first value also fills backward, and a sensor without values gets one stretch of nulls.
     start = F.when(F.col("index") > 0, F.col("own.place")).otherwise(0)
     end = F.coalesce(F.get("values", F.col("index") + 1)["place"], F.size("timeline"))
     stretch = F.slice("timeline", start + 1, end - start)
     return (
-        sensors.join(values.hint("merge"), list(SENSOR))
+        salted_join(values, timelines, "clean_sensor_name")
         .withColumn("latest_ts", to_plain(F.element_at("timeline", -1)))
         .select("*", F.posexplode_outer("values").alias("index", "own"))
         .select("*", F.posexplode(stretch).alias("step", "bucket_15min"))
@@ -68,9 +68,13 @@ def extents(recent: DataFrame) -> DataFrame:
     )
 
 
-def lagged_targets(recent: DataFrame) -> DataFrame:
-    """Each site's forecast target, filled over the site's timeline, beside its previous value."""
-    targets = materialize(roles.forecast_targets(recent))
+def lagged_timelines(recent: DataFrame) -> DataFrame:
+    """Each site's timeline with its filled forecast target and that target's previous value.
+
+    At a site without a target, these and ``room_sensor`` are null. The mart is read twice, for the
+    sensors and for the values, and both the training set and the readiness follow from the result.
+    """
+    targets = materialize(roles.first_to_report(recent, room_sensor=FORECAST_TARGET_WORD))
     rows = roles.site_series(recent, targets, {"target_temp": "room_sensor"})
     rows = series.fill_gaps(rows.join(targets, "site_id"), "site_id", ["target_temp"])
     window = series.in_time_order("site_id")
@@ -84,22 +88,27 @@ def lagged_targets(recent: DataFrame) -> DataFrame:
     )
 
 
+def lagged_targets(recent: DataFrame) -> DataFrame:
+    """The :func:`lagged_timelines` of the sites that have a forecast target."""
+    return lagged_timelines(recent).dropna(subset="room_sensor")
+
+
 def training_set(recent: DataFrame) -> DataFrame:
-    """The rows of :func:`lagged_targets` without a null. Other sensors' nulls drop nothing."""
-    return lagged_targets(recent).dropna()
+    """The rows of :func:`lagged_timelines` without a null. Other sensors' nulls drop nothing."""
+    return lagged_timelines(recent).dropna()
 
 
-def readiness(recent: DataFrame) -> DataFrame:
-    """Whether the scheduled forecast can run at each site: ``ok``, or the first obstacle."""
-    targets = roles.forecast_target_values(recent)
+def readiness(timelines: DataFrame) -> DataFrame:
+    """From :func:`lagged_timelines`, whether a site can be forecast: ``ok``, or the first obstacle."""
     status = (
-        F.when(F.col("values").isNull(), "no_temp_sensor")
-        .when(F.col("values") == 0, "no_values")
-        .when(F.col("recent_buckets") < 2, "too_short")
+        F.when(F.count("room_sensor") == 0, "no_temp_sensor")
+        .when(F.count("target_temp") == 0, "no_values")
+        .when(F.count("*") < 2, "too_short")
         .otherwise("ok")
     )
-    sites = extents(recent)
-    return sites.join(targets, "site_id").select(*sites.columns, status.alias("status"))
+    return timelines.groupBy("site_id").agg(
+        F.count("*").alias("recent_buckets"), F.max("ts").alias("latest_ts"), status.alias("status")
+    )
 
 
 def readiness_of_all_sites(locations: DataFrame, mart: DataFrame, recent: DataFrame) -> DataFrame:
@@ -110,6 +119,6 @@ def readiness_of_all_sites(locations: DataFrame, mart: DataFrame, recent: DataFr
         listed.union(reporting)
         .groupBy("site_id")
         .agg(F.max("listed").alias("listed"))
-        .join(readiness(recent), "site_id", "left")
+        .join(readiness(lagged_timelines(recent)), "site_id", "left")
         .fillna({"recent_buckets": 0, "status": "no_recent_data"})
     )

@@ -18,36 +18,28 @@ from dewline.operators.raw import SENSOR
 CLIMATE_ROLES = {"indoor_temp": "temp_sensor", "indoor_hum": "hum_sensor"}
 
 
-def _earliest(word: str, first_bucket: str, column: str = "clean_sensor_name") -> Column:
-    """Over a site's sensors, the ``column`` of the first one whose name holds ``word``."""
+def _earliest(word: str, first_bucket: str) -> Column:
+    """Over a site's sensors, the name of the first one whose name holds ``word``."""
     is_candidate = mentions(word) & F.col(first_bucket).isNotNull()
-    return F.min_by(column, F.when(is_candidate, F.struct(first_bucket, "clean_sensor_name")))
+    order = F.when(is_candidate, F.struct(first_bucket, "clean_sensor_name"))
+    return F.min_by("clean_sensor_name", order)
 
 
-def _first_to_report(mart: DataFrame, **words: str) -> DataFrame:
-    """The sensor of each role in ``words``, for the sites that can fill all of them."""
+def first_to_report(mart: DataFrame, **words: str) -> DataFrame:
+    """Each site's sensor for each role in ``words``; null where no name fits."""
     sensors = mart.groupBy(*SENSOR).agg(F.min("bucket_15min").alias("first_bucket"))
     chosen = [_earliest(word, "first_bucket").alias(role) for role, word in words.items()]
-    return sensors.groupBy("site_id").agg(*chosen).dropna(subset=list(words))
+    return sensors.groupBy("site_id").agg(*chosen)
 
 
 def climate_sensors(mart: DataFrame) -> DataFrame:
     """``temp_sensor`` and ``hum_sensor`` of each site that has both, maybe in different rooms."""
-    return _first_to_report(mart, temp_sensor=TEMPERATURE_WORD, hum_sensor=HUMIDITY_WORD)
+    return first_to_report(mart, temp_sensor=TEMPERATURE_WORD, hum_sensor=HUMIDITY_WORD).dropna()
 
 
 def forecast_targets(recent_mart: DataFrame) -> DataFrame:
     """``room_sensor``, the sensor that the scheduled forecast predicts, where a site has one."""
-    return _first_to_report(recent_mart, room_sensor=FORECAST_TARGET_WORD)
-
-
-def forecast_target_values(recent_mart: DataFrame) -> DataFrame:
-    """How many ``values`` each site's forecast target has; null if the site has no target."""
-    sensors = recent_mart.groupBy(*SENSOR).agg(
-        F.min("bucket_15min").alias("first_bucket"), F.count("avg_value").alias("values")
-    )
-    values = _earliest(FORECAST_TARGET_WORD, "first_bucket", "values")
-    return sensors.groupBy("site_id").agg(values.alias("values"))
+    return first_to_report(recent_mart, room_sensor=FORECAST_TARGET_WORD).dropna()
 
 
 def role_overview(mart: DataFrame, as_of: datetime) -> DataFrame:

@@ -35,3 +35,29 @@ def with_row_numbers(rows: DataFrame, key: str, block: Column, order: Sequence[s
     within_block = F.row_number().over(Window.partitionBy(key, "block").orderBy(*order))
     numbered = blocks.withColumn("place", within_block).join(offsets.hint("merge"), [key, "block"])
     return numbered.select(*rows.columns, (F.col("offset") + F.col("place")).alias("row_no"))
+
+
+def with_running_sum(
+    rows: DataFrame, key: Sequence[str], block: Column, order: str, value: str
+) -> DataFrame:
+    """Add the ``running_sum`` of a column over each key's rows, block by block as above."""
+    blocks = rows.withColumn("block", block)
+    sums = blocks.groupBy(*key, "block").agg(F.sum(value).alias("count"))
+    ahead = rows_ahead(Window.partitionBy(*key).orderBy("block"))
+    offsets = sums.select(*key, "block", ahead.alias("offset"))
+    within_block = F.sum(value).over(Window.partitionBy(*key, "block").orderBy(order))
+    total = (F.col("offset") + within_block).alias("running_sum")
+    return blocks.join(offsets, [*key, "block"]).select(*rows.columns, total)
+
+
+def with_previous(
+    rows: DataFrame, key: Sequence[str], block: Column, order: str, value: str
+) -> DataFrame:
+    """Add ``previous``, a column's value in the key's row before, block by block as above."""
+    blocks = rows.withColumn("block", block)
+    lasts = blocks.groupBy(*key, "block").agg(F.max_by(value, order).alias("last"))
+    before = F.lag("last").over(Window.partitionBy(*key).orderBy("block"))
+    carried = lasts.select(*key, "block", before.alias("carried"))
+    within_block = F.lag(value).over(Window.partitionBy(*key, "block").orderBy(order))
+    previous = F.coalesce(within_block, "carried").alias("previous")
+    return blocks.join(carried, [*key, "block"]).select(*rows.columns, previous)

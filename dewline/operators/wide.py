@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.functions.times import to_plain
+from dewline.functions.times import BUCKET_SECONDS, to_plain
 from dewline.operators.mart import MART_KEY, decimals_to_double
 from dewline.operators.raw import SENSOR
-from dewline.operators.skew import salted_join
 
-SHEET_WIDTH = 200
+CELLS_PER_BLOCK = 2_000_000
 
 
 def pivot(mart: DataFrame, sensors: Sequence[str]) -> DataFrame:
@@ -48,32 +47,27 @@ def pivot(mart: DataFrame, sensors: Sequence[str]) -> DataFrame:
     )
 
 
-def sheet_columns(mart: DataFrame, width: int = SHEET_WIDTH) -> DataFrame:
-    """Assign every sensor to a ``sheet`` of its site.
-
-    Names mean something only within a site, so each site gets columns of its own. A site with
-    more than ``width`` sensors is hashed over several sheets of about that many columns.
-    """
-    sensors = mart.select(*SENSOR).distinct()
-    sheets = sensors.groupBy("site_id").agg(F.ceil(F.count("*") / width).alias("sheets"))
-    sheet = F.pmod(F.xxhash64("clean_sensor_name"), "sheets").cast("int")
-    return salted_join(sensors, sheets, "clean_sensor_name").select(*SENSOR, sheet.alias("sheet"))
-
-
-def sheet_headers(columns: DataFrame) -> DataFrame:
-    """The sorted sensor names of each sheet of :func:`sheet_columns`."""
+def site_headers(mart: DataFrame) -> DataFrame:
+    """Each site's sorted sensor names. Names mean something only within their site."""
     names = F.sort_array(F.collect_list("clean_sensor_name"))
-    return columns.groupBy("site_id", "sheet").agg(names.alias("sensors"))
+    return mart.select(*SENSOR).distinct().groupBy("site_id").agg(names.alias("sensors"))
+
 
+def site_frames(
+    mart: DataFrame, headers: DataFrame, cells_per_block: int = CELLS_PER_BLOCK
+) -> DataFrame:
+    """Each site's whole timeline, with ``readings`` in the order of its header, null where absent.
 
-def sheet_rows(mart: DataFrame, headers: DataFrame) -> DataFrame:
-    """Each sheet's buckets, with ``readings`` in the order of its header and null where absent."""
+    A ``block`` is a period that holds about ``cells_per_block`` cells of its site, so a wide site
+    has many short ones. Blocks divide the work, and have no effect on the rows.
+    """
     columns = headers.select(
         "site_id",
-        "sheet",
         F.size("sensors").alias("width"),
         F.posexplode("sensors").alias("position", "clean_sensor_name"),
     )
+    block_seconds = BUCKET_SECONDS * F.ceil(cells_per_block / F.col("width"))
+    block = F.floor(F.unix_seconds("bucket_15min") / block_seconds).alias("block")
     # Rows are sparse, so each is laid out by putting blanks before its cells and after the last.
     cells = F.col("cells")
 
@@ -89,8 +83,7 @@ def sheet_rows(mart: DataFrame, headers: DataFrame) -> DataFrame:
     return (
         decimals_to_double(mart.select(*MART_KEY, "avg_value"))
         .join(columns, list(SENSOR))
-        .repartition("site_id", "sheet")
-        .groupBy("site_id", "sheet", "bucket_15min", "width")
+        .groupBy("site_id", "bucket_15min", "width")
         .agg(F.sort_array(F.collect_list(F.struct("position", "avg_value"))).alias("cells"))
-        .select("site_id", "sheet", to_plain("bucket_15min").alias("ts"), readings)
+        .select("site_id", block, to_plain("bucket_15min").alias("ts"), readings)
     )

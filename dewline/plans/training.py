@@ -3,33 +3,107 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dewline.functions.numbers import round_prediction
-from dewline.models import one_hour, registry
+from dewline.models import one_hour, per_site, registry
 from dewline.models.boosting import Boosting, Model
-from dewline.operators import features, weather
-from dewline.operators.mart import site_buckets
+from dewline.operators import feature_checks, features, weather
+from dewline.plans.weather import fetch_all
 from dewline.session import materialize
 from dewline.sources.store import Store
+from dewline.sources.tables import (
+    CURRENT_WEATHER,
+    SITE_MODEL_PROBLEMS,
+    THERMAL_FIT_PROBLEMS,
+    WEATHER_RESPONSES,
+    Table,
+)
+from dewline.sources.weather_service import WeatherService
 
 log = logging.getLogger(__name__)
 
+_ROW_COUNTS = ("indoor_rows", "weather_rows", "feature_rows", "train_rows", "test_rows")
+
 
 def train_and_evaluate(
     mart: DataFrame, responses: DataFrame, settings: Boosting = one_hour.SETTINGS
 ) -> DataFrame:
-    """Train on the first 80 % of each site's history and report the error on the rest."""
-    matrix = materialize(features.site_matrix(mart, responses))
+    """Train on the first 80 % of each site's history and report the error on the rest.
+
+    The logged row counts are taken while the matrix is built, without another pass over the mart.
+    """
+    indoor, final = Observation(), Observation()
+    measures = features.site_measures(mart, responses, indoor_count=indoor)
+    matrix = features.training_matrix(features.derive(measures, "site_id"))
+    holdout = one_hour.Holdout.of(matrix.observe(final, F.count("*").alias("rows")))
+    model = holdout.fit(settings)
     log.info(
         "%d indoor rows and %d weather rows gave %d feature rows.",
-        site_buckets(mart).count(),
-        weather.series(responses).count(),
-        matrix.count(),
+        indoor.get["rows"],
+        weather.current(responses).agg(F.sum(weather.expected_slots())).first()[0],
+        final.get["rows"],
     )
+    return holdout.site_scores(model)
+
+
+def fetch_and_train(
+    store: Store,
+    mart: DataFrame,
+    locations: DataFrame,
+    service: WeatherService | None = None,
+    settings: Boosting = one_hour.SETTINGS,
+) -> DataFrame:
+    """From the sources to the metrics: fetch and store the weather, train, and report every site.
+
+    Only this fetch's successful replies count as weather. Without a ``service``, each site's newest
+    stored response is used instead, and a listed site that has none is reported as ``missing``.
+    The metrics are those of :func:`train_and_evaluate`, and null for a site without test rows.
+    """
+    if service is None:
+        responses = store.read(CURRENT_WEATHER)
+        stored = responses.select("site_id", F.lit("ok").alias("status"))
+        fetches = locations.join(stored, "site_id", "left").fillna({"status": "missing"})
+    else:
+        fetches = materialize(fetch_all(store, locations, service))
+        responses = store.read(WEATHER_RESPONSES).join(fetches, "response_id", "left_semi")
+    responses = materialize(responses)
+
+    matrix = materialize(features.site_matrix(mart, responses))
     holdout = one_hour.Holdout.of(matrix)
-    return holdout.site_scores(holdout.fit(settings))
+    scores = holdout.site_scores(holdout.fit(settings)).drop("train_rows")
+    trained = holdout.train.groupBy("site_id").agg(F.count("*").alias("train_rows"))
+    return (
+        fetches.select("site_id", F.col("status").alias("weather_status"))
+        .join(feature_checks.stage_counts(mart, responses, matrix), "site_id", "full")
+        .join(trained, "site_id", "left")
+        .join(scores, "site_id", "left")
+        .fillna({"weather_status": "unlisted", **dict.fromkeys(_ROW_COUNTS, 0)})
+        .select("site_id", "weather_status", *_ROW_COUNTS, "mae", "r2", "baseline_mae")
+    )
+
+
+def score_own_models(store: Store, matrix: DataFrame) -> DataFrame:
+    """Fit and judge a model per site; store the sites that are skipped or have not converged."""
+    scores = materialize(per_site.own_model_scores(one_hour.Holdout.of(matrix)))
+    return _report_problems(store, SITE_MODEL_PROBLEMS, matrix, scores)
+
+
+def fit_thermal_responses(store: Store, matrix: DataFrame) -> DataFrame:
+    """Fit each site's thermal response; store the sites that are skipped or have not converged."""
+    fits = materialize(per_site.thermal_response(matrix))
+    return _report_problems(store, THERMAL_FIT_PROBLEMS, matrix, fits)
+
+
+def _report_problems(store: Store, table: Table, matrix: DataFrame, fits: DataFrame) -> DataFrame:
+    converged = F.col("converged")
+    problem = F.when(converged.isNull(), "too_few_rows").when(~converged, "not_converged")
+    sites = matrix.select("site_id").distinct().join(fits, "site_id", "left")
+    store.replace(table, sites.select("site_id", problem.alias("problem")).dropna())
+    for kind, count in store.read(table).groupBy("problem").count().collect():
+        log.warning("%d sites have the problem %s; see %s.", count, kind, store.path(table))
+    return fits.drop("converged")
 
 
 def train_and_save(

@@ -1,6 +1,7 @@
 """Queries that build and examine the training matrix."""
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from dewline.operators import feature_checks, features, roles, sensor_health
 from dewline.plans import features as feature_jobs
 from dewline.plans import ingest, mart
 from dewline.queries import AS_OF
+from dewline.session import run_concurrently
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 from dewline.sources.tables import FEATURES
@@ -57,8 +59,11 @@ def feature_matrix_incremental(
 def events_to_features(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Carry the waiting messages through the raw table and the mart to the training matrix."""
     data, store = Dataset(spark, folder), store or Store.scratch(spark)
-    ingest.import_raw(store, data.raw)
-    mart.import_history(store, data.mart)
+    run_concurrently(
+        spark,
+        partial(ingest.import_raw, store, data.raw),
+        partial(mart.import_history, store, data.mart),
+    )
     return feature_jobs.from_topic(store, data.stream("raw_sensor_events"), data.responses)
 
 

@@ -9,7 +9,6 @@ from dewline.operators import wide
 from dewline.operators.mart import MART_KEY, ordered_extract, rollup
 from dewline.plans import mart
 from dewline.queries import AS_OF
-from dewline.session import scratch_folder
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
 from dewline.sources.tables import MART
@@ -67,6 +66,8 @@ def sensor_pivot(
     return wide.pivot(Dataset(spark, folder).mart, sensors)
 
 
-def sensor_pivot_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Export each site's wide frame as CSV, with a column for every sensor that it has."""
-    return mart.export_wide(Dataset(spark, folder).mart, scratch_folder(spark))
+def sensor_pivot_all(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Export each site's wide frame as CSV, to a new folder under the store's ``exports``."""
+    store = store or Store.scratch(spark)
+    number = len(store.files.names(f"{store.root}/exports")) + 1
+    return mart.export_wide(store, Dataset(spark, folder).mart, f"wide_frames_{number}")

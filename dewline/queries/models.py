@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY
-from dewline.models import clusters, drift, inertia, per_site, selection
+from dewline.models import clusters, drift, inertia, selection
 from dewline.models.one_hour import HUMIDITY_LABEL, TEMP_LABEL, Holdout
 from dewline.operators import evaluation, features
 from dewline.plans import alerts, training
@@ -16,6 +16,7 @@ from dewline.queries.features import feature_matrix
 from dewline.session import materialize
 from dewline.sources.dataset import Dataset
 from dewline.sources.store import Store
+from dewline.sources.weather_service import SavedReplies
 
 BACKTEST_ORIGINS = tuple(AS_OF - days * DAY for days in (3, 2, 1))
 
@@ -26,6 +27,12 @@ def train_and_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return training.train_and_evaluate(data.mart, data.responses)
 
 
+def fetch_and_train_job(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
+    """Fetch the weather, train the one-hour model, and report every site's rows and errors."""
+    data, store = Dataset(spark, folder), store or Store.scratch(spark)
+    return training.fetch_and_train(store, data.mart, data.locations, SavedReplies(data.responses))
+
+
 def score_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The one-hour temperature model's prediction for every holdout row."""
     holdout = Holdout.of(feature_matrix(spark, folder))
@@ -83,9 +90,10 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return selection.importance(holdout, holdout.fit())
 
 
-def per_site_models(spark: SparkSession, folder: str) -> DataFrame:
+def per_site_models(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """Fit and evaluate a separate one-hour model for every site."""
-    return per_site.own_model_scores(Holdout.of(feature_matrix(spark, folder)))
+    matrix = materialize(feature_matrix(spark, folder))
+    return training.score_own_models(store or Store.scratch(spark), matrix)
 
 
 def forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +120,10 @@ def thermal_lag(spark: SparkSession, folder: str) -> DataFrame:
     return inertia.thermal_lag(data.mart, data.rooms, data.responses)
 
 
-def thermal_response_fit(spark: SparkSession, folder: str) -> DataFrame:
+def thermal_response_fit(spark: SparkSession, folder: str, store: Store | None = None) -> DataFrame:
     """A robust estimate of how outdoor air and sunshine move each site's temperature."""
-    return per_site.thermal_response(feature_matrix(spark, folder))
+    matrix = materialize(feature_matrix(spark, folder))
+    return training.fit_thermal_responses(store or Store.scratch(spark), matrix)
 
 
 def room_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dewline.operators import dampness, rooms, ventilation
+from dewline.operators import contacts, dampness, discovery, rooms, ventilation
 from dewline.operators.mart import recent
 from dewline.queries import AS_OF
 from dewline.session import materialize
@@ -59,6 +59,19 @@ def airing_events(spark: SparkSession, folder: str) -> DataFrame:
     return rooms.airing_events(rooms.conditions(data.mart, data.rooms))
 
 
+def airing_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What each recorded airing did to a room's warmth and moisture, beside the advice before it."""
+    data = Dataset(spark, folder)
+    advised = ventilation.conditions_with_advice(data.mart, data.rooms, data.responses)
+    return contacts.effects(contacts.airings(data.window_events), data.rooms, advised)
+
+
+def room_discovery(spark: SparkSession, folder: str) -> DataFrame:
+    """Pair sensors into rooms by their names, to find the rooms that get no alerts yet."""
+    data = Dataset(spark, folder)
+    return discovery.compare_with_settings(discovery.named_rooms(data.mart), data.rooms)
+
+
 def condensation_shield(spark: SparkSession, folder: str) -> DataFrame:
     """When airing a cold room must be blocked, because outdoor air would wet its walls."""
     data = Dataset(spark, folder)

@@ -2,12 +2,14 @@
 
 from dewline.queries.common_sql import (
     AS_OF,
+    MART_ROWS,
     MEASURED_ROWS,
     ROOM_SETTINGS,
     absolute_humidity,
     dew_point,
     finite,
     saturation_pressure,
+    utc,
     vapor_pressure,
 )
 from dewline.queries.features_sql import from_past
@@ -125,6 +127,73 @@ SELECT room_id, site_id, ts, abs_humidity AS indoor_abs_humidity, outdoor_abs_hu
 FROM ({_STATES}) LEFT JOIN ({OUTDOOR_AIR}) USING (site_id, ts)
 """
 
+AIRING_EFFECT = f"""
+WITH reports AS (
+    SELECT room_id, contact_sensor, {utc("event_time")} AS moment, bool_or(is_open) AS is_open
+    FROM window_events WHERE is_open IS NOT NULL GROUP BY ALL
+),
+states AS (
+    SELECT asked.room_id, asked.moment, bool_or(is_open) AS is_open
+    FROM (SELECT * FROM (SELECT DISTINCT room_id, moment FROM reports)
+          JOIN (SELECT DISTINCT room_id, contact_sensor FROM reports) USING (room_id)) asked
+    ASOF JOIN reports USING (room_id, contact_sensor, moment)
+    GROUP BY ALL
+),
+turns AS (
+    SELECT * FROM states
+    QUALIFY is_open <> lag(is_open, 1, false) OVER (PARTITION BY room_id ORDER BY moment)
+),
+airings AS (
+    SELECT room_id, site_id, moment AS opened_at,
+           lead(moment) OVER (PARTITION BY room_id ORDER BY moment) AS closed_at
+    FROM turns JOIN rooms USING (room_id) QUALIFY is_open
+),
+air AS (
+    SELECT room_id, ts, indoor_temp, abs_humidity, advice
+    FROM ({ROOM_CONDITIONS}) JOIN ({VENTILATION_ADVICE}) USING (room_id, ts)
+)
+SELECT DISTINCT ON (airings.room_id, opened_at) airings.*,
+       round(later.indoor_temp - earlier.indoor_temp, 6) AS temp_change,
+       round(later.abs_humidity - earlier.abs_humidity, 6) AS humidity_change, earlier.advice
+FROM airings
+LEFT JOIN air earlier ON earlier.room_id = airings.room_id
+     AND earlier.ts BETWEEN opened_at - INTERVAL 75 MINUTE AND opened_at - INTERVAL 15 MINUTE
+LEFT JOIN air later ON later.room_id = airings.room_id
+     AND later.ts BETWEEN closed_at AND closed_at + INTERVAL 60 MINUTE
+ORDER BY earlier.ts DESC, later.ts
+"""
+
+ROOM_DISCOVERY = f"""
+WITH sensors AS (
+    SELECT site_id, clean_sensor_name AS name, min(ts) AS first_ts,
+           string_split(lower(name), '_') AS parts,
+           if(contains(lower(name), 'temperatur'), 'temperatur', 'feuchtigkeit') AS word
+    FROM ({MART_ROWS}) GROUP BY site_id, name
+),
+found AS (
+    SELECT site_id, coalesce(array_to_string(parts[:place - 1], '_'), '') AS room_name,
+           first(name ORDER BY first_ts, name) FILTER (word = 'temperatur') AS temp_sensor,
+           first(name ORDER BY first_ts, name) FILTER (word = 'feuchtigkeit') AS hum_sensor
+    FROM (SELECT *, list_max([i FOR part, i IN parts IF contains(part, word)]) AS place FROM sensors)
+    WHERE place IS NOT NULL GROUP BY ALL
+),
+matched AS (
+    SELECT found.*, min(room_id) AS by_either,
+           min(room_id) FILTER (rooms.temp_sensor = found.temp_sensor
+                                AND rooms.hum_sensor = found.hum_sensor) AS by_both
+    FROM found LEFT JOIN rooms ON rooms.site_id = found.site_id
+         AND (rooms.temp_sensor = found.temp_sensor OR rooms.hum_sensor = found.hum_sensor)
+    GROUP BY ALL
+)
+SELECT * EXCLUDE (by_either, by_both),
+       CASE WHEN temp_sensor IS NULL OR hum_sensor IS NULL THEN 'incomplete'
+            WHEN by_both IS NOT NULL THEN 'configured'
+            WHEN by_either IS NOT NULL THEN 'differs'
+            ELSE 'new' END AS status,
+       if(status = 'incomplete', NULL, coalesce(by_both, by_either)) AS room_id
+FROM matched
+"""
+
 ADVICE_NOTIFICATIONS = f"""
 SELECT *, lead(ts) OVER series AS valid_until
 FROM (SELECT room_id, site_id, ts, advice, lag(advice, 1, 'ok') OVER series AS previous_advice

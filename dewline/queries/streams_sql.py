@@ -19,15 +19,18 @@ MART_15MIN_STREAM = MART_15MIN
 
 STREAM_EVENTS_TO_MART = averages(LANDED_ROWS)
 
-_TIMELY_MESSAGES = f"""
-SELECT * FROM ({ACCEPTED_MESSAGES})
-WHERE received_at BETWEEN event_time - INTERVAL 5 MINUTE AND {BUCKET} + INTERVAL 75 MINUTE
-"""
+_IS_LATE = f"received_at > {BUCKET} + INTERVAL 75 MINUTE"
+_IS_EARLY = "received_at < event_time - INTERVAL 5 MINUTE"
+_MESSAGES = f"SELECT * FROM ({ACCEPTED_MESSAGES})"
+_TIMELY_MESSAGES = f"{_MESSAGES} WHERE NOT ({_IS_LATE} OR {_IS_EARLY})"
 
 STREAM_CLOSED_BUCKETS = f"""
-SELECT * FROM ({averages(_TIMELY_MESSAGES)})
-WHERE bucket_15min + INTERVAL 80 MINUTE
-      <= (SELECT max(event_time) FROM ({readings(_TIMELY_MESSAGES)}))
+SELECT *, if(bucket_15min + INTERVAL 80 MINUTE
+             <= (SELECT max(event_time) FROM ({readings(_TIMELY_MESSAGES)})),
+             'closed', 'open') AS state
+FROM ({averages(_TIMELY_MESSAGES)})
+UNION ALL SELECT *, 'late' FROM ({averages(f"{_MESSAGES} WHERE {_IS_LATE}")})
+UNION ALL SELECT *, 'early' FROM ({averages(f"{_MESSAGES} WHERE {_IS_EARLY}")})
 """
 
 STREAM_LATEST_VALUES = f"""

@@ -28,8 +28,12 @@ SCHEMAS = {
         "site_id bigint, created_at timestamp_ntz, target_timestamp timestamp_ntz, "
         "room_sensor string, predicted_temp double, predicted_hum double"
     ),
+    "window_events": "room_id bigint, contact_sensor string, event_time timestamp, is_open boolean",
 }
 
+# A stream works off a backlog in batches of about this size, so that a failure repeats no more.
+BYTES_PER_BATCH = 1 << 30
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -45,13 +49,12 @@ class Dataset:
         """The table as it is now."""
         return self.spark.read.schema(SCHEMAS[table]).parquet(self._path(table))
 
-    def stream(self, table: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that also picks up the files added to it later."""
+    def stream(self, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The table as a stream that also picks up later files. A batch has at least one file."""
         if not Files(self.spark, self.folder).exists(self._path(table)):
             raise FileNotFoundError(f"There is no table {table} in {self.folder}.")
         reader = self.spark.readStream.schema(SCHEMAS[table])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches it.
         return reader.parquet(f"{self.folder}/{{{table}.parquet}}")
 
@@ -89,3 +92,8 @@ class Dataset:
     def forecast_log(self) -> DataFrame:
         """The forecasts that earlier scheduled runs wrote."""
         return self.read("forecast_log")
+
+    @property
+    def window_events(self) -> DataFrame:
+        """Reports of the contacts on the rooms' windows and outer doors."""
+        return self.read("window_events")

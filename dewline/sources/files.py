@@ -15,6 +15,7 @@ class Files:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._path(str(root)).getFileSystem(spark._jsc.hadoopConfiguration())
         self._staging = f"{root}/_staging"
+        self._published = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -29,6 +30,10 @@ class Files:
         """Create an empty marker file unless it exists."""
         self._system.createNewFile(self._path(path))
 
+    def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents unless they exist."""
+        self._system.mkdirs(self._path(folder))
+
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder another path, in one step."""
         if not self._system.rename(self._path(old), self._path(new)):
@@ -45,10 +50,18 @@ class Files:
         # The underscore hides the staged files even if a rival run makes the target first.
         with self.temporary_folder(f"{self._staging}/_") as staged:
             write(staged)
-            self._system.mkdirs(self._path(posixpath.dirname(folder)))
+            self.make_folder(posixpath.dirname(folder))
             self.rename(staged, folder)
+        self._published.add(folder)
         return True
 
+    def empty_if_own(self, folder: str) -> None:
+        """Remove the files of a folder that this object has published. Any other is left alone."""
+        if folder in self._published:
+            for name in self.names(folder):
+                self._system.delete(self._path(f"{folder}/{name}"), False)
+            self._published.remove(folder)
+
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:
         """A new, uniquely named path. What the block leaves there is removed afterwards."""

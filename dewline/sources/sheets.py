@@ -1,4 +1,4 @@
-"""CSV files of wide frames, each with a header of its own."""
+"""CSV files of wide frames, each site's with a header of its own."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,18 +9,18 @@ def _quoted(text: Column) -> Column:
 
 
 def write_sheets(headers: DataFrame, rows: DataFrame, folder: str) -> None:
-    """Write one file per site and sheet into a new folder, in time order.
+    """Write one file per site and block of time into a new folder, in time order.
 
-    Spark's CSV writer has one header for all files, so the lines are put together as text. A
-    sheet has a bounded width and one line per quarter hour, so no file grows with its site.
+    All files of a site start with the same header. Spark's CSV writer has one header for all sites,
+    so the lines are put together as text.
     """
     names = F.concat_ws(",", F.lit("ts"), F.transform("sensors", _quoted))
     cells = F.array_join(F.col("readings").cast("array<string>"), ",", null_replacement="")
     values = F.concat_ws(",", F.col("ts").cast("string"), cells)
-    lines = rows.select("site_id", "sheet", "ts", values.alias("line")).unionByName(
-        headers.select("site_id", "sheet", names.alias("line")), allowMissingColumns=True
+    lines = rows.select("site_id", "block", "ts", values.alias("line")).unionByName(
+        headers.select("site_id", "block", names.alias("line")), allowMissingColumns=True
     )
-    in_files = lines.repartition("site_id", "sheet").sortWithinPartitions(
-        "site_id", "sheet", F.asc_nulls_first("ts")
+    in_files = lines.repartition("site_id", "block").sortWithinPartitions(
+        "site_id", "block", F.asc_nulls_first("ts")
     )
-    in_files.drop("ts").write.partitionBy("site_id", "sheet").text(folder)
+    in_files.drop("ts").write.partitionBy("site_id", "block").text(folder)

@@ -1,7 +1,7 @@
 """Parquet tables under one root folder, written so that any job can be run again.
 
-Each table has one writer at a time. It is either appended to (``append_once``) or rewritten
-(``create``, ``replace``, ``merge``), never both.
+Each table has one writer at a time. It is either appended to, by ``append_once`` and by Spark's
+file sink, or rewritten (``create``, ``replace``, ``merge``, ``add_changes``), never both.
 """
 
 import threading
@@ -11,31 +11,40 @@ from contextlib import contextmanager
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dewline.errors import SchemaMismatchError
 from dewline.functions.times import as_utc
 from dewline.session import cached, scratch_folder
+from dewline.sources.dataset import BYTES_PER_BATCH
 from dewline.sources.files import Files
 from dewline.sources.tables import Table
 
 # Takes the stored rows of some partitions and the changes to them; returns their new contents.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
+# So many sets of changes wait beside a table before its partitions are rewritten with them.
+COMPACT_AFTER = 60
+
 # Holds the rows of a table's latest merge, a marker with its change id, and a marker that is called
 # _pending until the rows have reached the table and _applied from then on.
 _LAST_MERGE = "_merges/last"
+# Holds a folder for each set of changes that is not compacted yet, named by its number and its id.
+_WAITING = "_merges/waiting"
+# Holds an entry for the id of the last set of changes that each compaction took in.
+_COMPACTED = "_merges/compacted"
 
 
 class Store:
     """The tables, saved models and stream checkpoints under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_after: int = COMPACT_AFTER):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.files = Files(spark, self.root)
+        self.compact_after = compact_after
         self._locks = {}
 
     @classmethod
@@ -47,23 +56,25 @@ class Store:
         """The folder of ``table``."""
         return f"{self.root}/{table.name}"
 
+    def sink_path(self, table: Table) -> str:
+        """The folder in which Spark's file sink keeps the rows that a stream adds to ``table``."""
+        return f"{self.root}/streamed/{table.sink}"
+
     def exists(self, table: Table) -> bool:
-        """Whether ``table`` has been written."""
+        """Whether ``table`` has been written, other than by a file sink."""
         return self.files.exists(self.path(table))
 
     def scan(self, table: Table) -> DataFrame:
         """The table with its partition column, for callers that prune by it; empty if absent."""
-        layout = table.partitioning
-        schema = f"{table.schema}, {layout.column} {layout.data_type}" if layout else table.schema
-        fields = StructType.fromDDL(schema)
-        if self.exists(table):
-            return self.spark.read.schema(fields).parquet(self.path(table)).select(fields.names)
-        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
-        return self.spark.range(0).select(nulls).limit(0)
+        rows = self._with_changes(table)
+        if table.sink and self.files.exists(self.sink_path(table)):
+            streamed = self._parquet(self.sink_path(table), f"{table.scan_schema}, target string")
+            rows = rows.unionByName(_aimed_at(table, streamed))
+        return rows.where(table.visible) if table.visible else rows
 
     def read(self, table: Table) -> DataFrame:
         """The table as stored; empty if absent."""
-        return self.scan(table).select(StructType.fromDDL(table.schema).names)
+        return self.scan(table).select(table.columns)
 
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """Only the partitions of a table divided by day from that of ``moment`` on."""
@@ -72,19 +83,25 @@ class Store:
 
     def read_partitions_of(self, table: Table, rows: DataFrame) -> DataFrame:
         """Only those partitions of the table into which ``rows`` would fall."""
-        layout = table.partitioning
-        if layout is None or not self.exists(table):
+        if table.partitioning is None or not self.exists(table):
             return self.read(table)
-        # As text, because a wrong clock can name a year that Python's dates do not have.
-        touched = rows.select(layout.value()).distinct().toDF("value").selectExpr("string(value)")
-        is_touched = F.col(layout.column).cast("string").isin([row[0] for row in touched.collect()])
-        return self.scan(table).where(is_touched).drop(layout.column)
+        return self.scan(table).where(in_partitions_of(table, rows)).select(table.columns)
+
+    def stream(self, table: Table, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """Follow a table with a sink: its present rows first, then each new load and batch.
+
+        New batches are found in the sink's log, so no folder of past ones is ever listed.
+        """
 
-    def stream(self, table: Table) -> DataFrame:
-        """Follow a table that is appended to: its present rows first, then each new load."""
-        self.files.touch(f"{self.path(table)}/_followed")
-        reader = self.spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.path(table))
+        def follow(folder: str, schema: str, **options) -> DataFrame:
+            self.files.make_folder(folder)
+            reader = self.spark.readStream.schema(schema).options(**options)
+            return reader.option("maxBytesPerTrigger", bytes_per_batch).parquet(folder)
+
+        self.files.make_folder(f"{self.sink_path(table)}/_spark_metadata")
+        loads = follow(self.path(table), table.schema, recursiveFileLookup=True)
+        streamed = follow(self.sink_path(table), f"{table.schema}, target string, day date")
+        return loads.union(_aimed_at(table, streamed).select(table.columns))
 
     def append_once(self, table: Table, rows: DataFrame, load_id: str) -> bool:
         """Add all of ``rows`` or none, creating the table if needed.
@@ -98,6 +115,11 @@ class Store:
         """Whether a load with this id has been appended."""
         return self.files.exists(self._load_folder(table, load_id))
 
+    def read_load(self, table: Table, load_id: str) -> DataFrame:
+        """The rows that were appended under this id; none if there is no such load."""
+        folder = self._load_folder(table, load_id)
+        return self._parquet(folder, table.scan_schema).select(table.columns)
+
     def create(self, table: Table, rows: DataFrame) -> bool:
         """Store ``rows`` as the table unless it exists, in which case false is returned."""
         self._claim(table)
@@ -108,6 +130,31 @@ class Store:
         self._claim(table)
         _writer(table, rows, whole=True).mode("overwrite").parquet(self.path(table))
 
+    def add_changes(self, table: Table, changes: DataFrame, change_id: str | None = None) -> None:
+        """Write ``changes`` beside the table, without reading or rewriting any of it.
+
+        Readers apply them with the table's ``fold``, and every ``compact_after`` sets of changes
+        are merged in for good. Repeating the latest ``change_id`` does nothing, which keeps a
+        replayed stream batch from being counted twice.
+        """
+        self._claim(table)
+        folder, name = self.path(table), quote(change_id or uuid.uuid4().hex, safe="")
+
+        def write_first_version(staged: str) -> None:
+            first = table.folded(_conformed(table, changes).withColumn("change", F.lit(name)))
+            _writer(table, first).parquet(staged)
+            self.files.make_folder(f"{staged}/{_COMPACTED}/{name}")
+
+        self.files.publish_once(folder, write_first_version)
+        self.finish_merge(table)
+        waiting = [entry.partition("_")[2] for entry in self._waiting(table)]
+        if name in waiting or self.files.exists(f"{folder}/{_COMPACTED}/{name}"):
+            return
+        target = f"{folder}/{_WAITING}/change={len(waiting):06}_{name}"
+        self.files.publish_once(target, _conformed(table, changes).write.parquet)
+        if len(waiting) + 1 >= self.compact_after:
+            self.merge(table, changes.limit(0), lambda stored, _: stored)
+
     def upsert(self, table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         """Let ``rows`` replace the stored rows with the same ``key``, and add the others."""
 
@@ -119,11 +166,10 @@ class Store:
     def merge(
         self, table: Table, changes: DataFrame, combine: Combine, change_id: str | None = None
     ) -> None:
-        """Rewrite the partitions that ``changes`` touch, and leave all others alone.
+        """Rewrite the partitions that these or any waiting changes touch, and no others.
 
         The new contents are saved beside the table before they overwrite it, so the next merge
-        can finish one that stopped halfway. Repeating the latest ``change_id`` does nothing,
-        which keeps a replayed stream batch from being counted twice.
+        can finish one that stopped halfway. Repeating the latest ``change_id`` does nothing.
         """
         if table.partitioning is None:
             raise ValueError(f"Table {table.name} has no partitions to merge into.")
@@ -142,7 +188,9 @@ class Store:
             if self.files.exists(f"{saved}/{marker}") and self.files.exists(f"{saved}/_applied"):
                 return
             with cached(changes):
-                merged = combine(self.read_partitions_of(table, changes), changes)
+                touching = changes.unionByName(self._waiting_rows(table), allowMissingColumns=True)
+                stored = self._with_changes(table).where(in_partitions_of(table, touching))
+                merged = combine(stored.select(table.columns), changes)
                 _conformed(table, merged).write.mode("overwrite").parquet(saved)
             self.files.touch(f"{saved}/{marker}")
             self.files.touch(f"{saved}/_pending")
@@ -153,9 +201,10 @@ class Store:
         saved = f"{self.path(table)}/{_LAST_MERGE}"
         with self._lock(table):
             if self.files.exists(f"{saved}/_pending"):
-                writer = _writer(table, self.spark.read.schema(table.schema).parquet(saved))
+                writer = _writer(table, self._parquet(saved, table.schema), whole=True)
                 writer.option("partitionOverwriteMode", "dynamic")
                 writer.mode("overwrite").parquet(self.path(table))
+                self._retire_waiting(table)
                 self.files.rename(f"{saved}/_pending", f"{saved}/_applied")
 
     @contextmanager
@@ -165,6 +214,58 @@ class Store:
             self.finish_merge(table)
             yield
 
+    def mark(self, name: str) -> int | None:
+        """How far the job ``name`` has noted that it has come; nothing if it has not started."""
+        return max(map(int, self.files.names(f"{self.root}/_marks/{name}")), default=None)
+
+    def raise_mark(self, name: str, value: int) -> None:
+        """Note that a job has come as far as ``value``, unless it has come further already."""
+        folder, before = f"{self.root}/_marks/{name}", self.mark(name)
+        if before is None:
+            self.files.touch(f"{folder}/{value}")
+        elif before < value:
+            self.files.rename(f"{folder}/{before}", f"{folder}/{value}")
+
+    def _parquet(self, folder: str, schema: str) -> DataFrame:
+        fields = StructType.fromDDL(schema)
+        if self.files.exists(folder):
+            return self.spark.read.schema(fields).parquet(folder).select(fields.names)
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+        return self.spark.range(0).select(nulls).limit(0)
+
+    def _with_changes(self, table: Table) -> DataFrame:
+        """The table's own folder, with what has been committed but not yet written into it."""
+        stored = self._parquet(self.path(table), table.scan_schema)
+        saved = f"{self.path(table)}/{_LAST_MERGE}"
+        if self.files.exists(f"{saved}/_pending"):
+            newer = self._parquet(saved, table.schema)
+            is_touched = in_partitions_of(table, newer)
+        elif self._waiting(table):
+            changes = self._waiting_rows(table)
+            is_touched = in_partitions_of(table, changes) if table.fold else F.lit(False)
+            older = stored.where(is_touched).select(*table.columns, F.lit("").alias("change"))
+            newer = table.folded(older.union(changes))
+        else:
+            return stored
+        layout = table.partitioning
+        return stored.where(~is_touched).union(newer.withColumn(layout.column, layout.value()))
+
+    def _waiting(self, table: Table) -> list[str]:
+        return self.files.names(f"{self.path(table)}/{_WAITING}")
+
+    def _waiting_rows(self, table: Table) -> DataFrame:
+        return self._parquet(f"{self.path(table)}/{_WAITING}", f"{table.schema}, change string")
+
+    def _retire_waiting(self, table: Table) -> None:
+        """Stop applying changes that are compacted. Those of earlier runs are kept on record."""
+        folder, waiting = self.path(table), self._waiting(table)
+        for entry in waiting:
+            self.files.empty_if_own(f"{folder}/{_WAITING}/{entry}")
+        if waiting:
+            self.files.make_folder(f"{folder}/{_COMPACTED}")
+            last_id = waiting[-1].partition("_")[2]
+            self.files.rename(f"{folder}/{_WAITING}", f"{folder}/{_COMPACTED}/{last_id}")
+
     def _claim(self, table: Table) -> None:
         """Make sure that only a folder which this store made to be rewritten is ever rewritten."""
         claim = f"{self.root}/_rewritable/{table.name}"
@@ -179,12 +280,24 @@ class Store:
         return self._locks.setdefault(table.name, threading.RLock())
 
 
+def in_partitions_of(table: Table, rows: DataFrame) -> Column:
+    """Whether a scanned row of the table shares its partition with any of ``rows``."""
+    layout = table.partitioning
+    # As text, because a wrong clock can name a year that Python's dates do not have.
+    touched = rows.select(layout.value()).distinct().toDF("value").selectExpr("string(value)")
+    return F.col(layout.column).cast("string").isin([row[0] for row in touched.collect()])
+
+
 def fingerprint(rows: DataFrame, *key: str) -> str:
     """A load id that is the same exactly when the same rows, known by ``key``, come again."""
     size, digest = rows.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*key)))).first()
     return f"{size}-{digest}"
 
 
+def _aimed_at(table: Table, streamed: DataFrame) -> DataFrame:
+    return streamed.where(F.col("target") == table.name).drop("target")
+
+
 def _conformed(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` in the table's column order; an error unless names and types are the table's."""
     schema = StructType.fromDDL(table.schema)
@@ -195,7 +308,7 @@ def _conformed(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def _writer(table: Table, rows: DataFrame, whole: bool = False) -> DataFrameWriter:
-    """A writer for some rows of the table, or for the ``whole`` of it.
+    """A writer for some rows of the table, or for ``whole`` partitions of it.
 
     Rows that span many partitions are rebalanced, which gives a quiet day one file and splits a
     busy day over many tasks. Others are written from where they are, without a shuffle.
@@ -205,6 +318,9 @@ def _writer(table: Table, rows: DataFrame, whole: bool = False) -> DataFrameWrit
     if layout is None:
         return rows.write
     divided = rows.withColumn(layout.column, layout.value())
-    if whole or table.scattered:
+    if whole and table.sorted_by:
+        order = (layout.column, table.sorted_by)
+        divided = divided.repartitionByRange(*order).sortWithinPartitions(*order)
+    elif whole or table.scattered:
         divided = divided.hint("rebalance", layout.column)
     return divided.write.partitionBy(layout.column)

@@ -1,12 +1,14 @@
 """The tables that jobs write: their names, columns and partitioning."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dewline.functions.times import utc_date
+from dewline.operators import dampness, mart, messages, raw, ventilation, weather, weather_history
 from dewline.sources.dataset import SCHEMAS
 
 # Tables without a time axis are divided into this many folders; each may hold many files.
@@ -27,13 +29,38 @@ class Table:
     """A Parquet table in a store.
 
     Most loads and merges fall into a few recent days. ``scattered`` marks a table in which even a
-    small one touches many partitions.
+    small one touches many partitions. A partition that is rewritten is ``sorted_by`` a column.
+
+    ``sink`` names the folder to which a stream appends; tables that one stream feeds share it.
+
+    ``fold`` reduces stored rows and later changes, in the order of their column ``change``, to the
+    table's rows. Without it, changes are simply further rows. Rows that do not meet the condition
+    ``visible`` only stand in for removed ones.
     """
 
     name: str
     schema: str
     partitioning: Partitioning | None = None
     scattered: bool = False
+    sorted_by: str | None = None
+    sink: str | None = None
+    fold: Callable[[DataFrame], DataFrame] | None = None
+    visible: str | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        """The names in ``schema``."""
+        return StructType.fromDDL(self.schema).names
+
+    @property
+    def scan_schema(self) -> str:
+        """The columns together with that of the partitioning."""
+        layout = self.partitioning
+        return f"{self.schema}, {layout.column} {layout.data_type}" if layout else self.schema
+
+    def folded(self, versions: DataFrame) -> DataFrame:
+        """The rows that result from stored rows and changes."""
+        return (self.fold(versions) if self.fold else versions).select(self.columns)
 
 
 def by_day(instant_column: str) -> Partitioning:
@@ -51,16 +78,32 @@ def by_shard(*key: str) -> Partitioning:
     return Partitioning("shard", "int", lambda: F.pmod(F.hash(*key), F.lit(SHARDS)))
 
 
-MESSAGE_ARCHIVE = Table("message_archive", SCHEMAS["raw_sensor_events"], by_day("received_at"))
-RAW = Table("sensor_data", SCHEMAS["sensor_data"], by_day("event_time"))
-UNIQUE_RAW = Table("sensor_data_unique", RAW.schema, by_day("event_time"))
+def summed_by(*key: str) -> Callable[[DataFrame], DataFrame]:
+    """The fold of a table whose columns, other than its ``key``, are all sums."""
+
+    def fold(versions: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in versions.drop(*key, "change").columns]
+        return versions.groupBy(*key).agg(*sums)
+
+    return fold
+
+
+MESSAGE_ARCHIVE = Table(
+    "message_archive", SCHEMAS["raw_sensor_events"], by_day("received_at"), sink="archive"
+)
+RAW = Table("sensor_data", SCHEMAS["sensor_data"], by_day("event_time"), sink="ingest")
+# The raw table with the time of arrival, which only the rows that a stream has landed have.
+ARRIVALS = replace(RAW, schema=f"{RAW.schema}, received_at timestamp")
+UNIQUE_RAW = Table("sensor_data_unique", RAW.schema, by_day("event_time"), sorted_by="event_time")
 COMPACTED_RAW = Table(
     "sensor_data_compacted",
     f"{RAW.schema}, copies bigint, conflicting boolean",
     by_day("event_time"),
 )
 MESSAGE_QUARANTINE = Table(
-    "message_quarantine", "message_id bigint, site_id bigint, reason string, payload string"
+    "message_quarantine",
+    "message_id bigint, site_id bigint, reason string, payload string",
+    sink=RAW.sink,
 )
 
 # Imported history has only averages, so its value_sum and reading_count are null. origin tells
@@ -70,16 +113,33 @@ MART = Table(
     "site_id bigint, bucket_15min timestamp, clean_sensor_name string, avg_value double, "
     "reading_count bigint, value_sum double, origin string",
     by_day("bucket_15min"),
+    fold=mart.fold_buckets,
 )
 CLOSED_BUCKETS = Table(
     "closed_buckets",
     "site_id bigint, bucket_15min timestamp, clean_sensor_name string, avg_value double, "
     "reading_count bigint",
     by_day("bucket_15min"),
+    sink="closed_buckets",
+)
+BUCKET_TOTALS = Table(
+    "bucket_totals",
+    "site_id bigint, bucket_15min timestamp, clean_sensor_name string, timing string, "
+    "reading_count bigint, value_sum double",
+    by_day("bucket_15min"),
+    fold=summed_by(*mart.MART_KEY, "timing"),
 )
 
 WEATHER_REQUESTS = Table("weather_requests", SCHEMAS["locations"])
-WEATHER_RESPONSES = Table("weather_responses", SCHEMAS["weather_responses"])
+WEATHER_RESPONSES = Table("weather_responses", SCHEMAS["weather_responses"], by_day("fetched_at"))
+# Each site's newest well-formed response, so that forecasts need not search all that were fetched.
+CURRENT_WEATHER = Table(
+    "current_weather",
+    WEATHER_RESPONSES.schema,
+    by_shard("site_id"),
+    scattered=True,
+    fold=weather.current,
+)
 WEATHER_QUARANTINE = Table(
     "weather_quarantine", f"{WEATHER_RESPONSES.schema}, unreadable_line string, status string"
 )
@@ -93,6 +153,7 @@ WEATHER_HISTORY = Table(
     f"{WEATHER.schema}, response_id bigint, fetched_at timestamp",
     by_plain_day("ts"),
     scattered=True,
+    fold=weather_history.newest_per_slot,
 )
 
 # added_since is the cut-off of the update that added a row; it is null in the first version.
@@ -106,8 +167,17 @@ FEATURES = Table(
     "target_temp_1h double, target_hum_1h double, added_since timestamp",
     by_plain_day("ts"),
 )
+ROOM_TAILS = Table(
+    "room_tails",
+    "room_id bigint, site_id bigint, ts timestamp_ntz, indoor_temp double, indoor_hum double, "
+    "outdoor_temp double, outdoor_humidity double, solar_radiation double",
+)
+# The sites for which the latest run of a per-site fit has no result, or an unfinished one.
+SITE_MODEL_PROBLEMS = Table("site_model_problems", "site_id bigint, problem string")
+THERMAL_FIT_PROBLEMS = replace(SITE_MODEL_PROBLEMS, name="thermal_fit_problems")
 
 FORECAST_LOG = Table("forecast_log", SCHEMAS["forecast_log"])
+SCORED_RUNS = Table("scored_runs", f"{FORECAST_LOG.schema}, input_temp double")
 FORECAST_RUNS = Table(
     "forecast_runs",
     "site_id bigint, run_at timestamp_ntz, created_at timestamp_ntz, "
@@ -121,6 +191,7 @@ LIVE_FORECASTS = Table(
     "site_id bigint, room_sensor string, event_time timestamp, target_timestamp timestamp, "
     "input_temp double, predicted_temp double",
     by_day("event_time"),
+    sink="live_forecasts",
 )
 ALERTS = Table(
     "alerts",
@@ -128,6 +199,8 @@ ALERTS = Table(
     "indoor_temp double, indoor_abs_humidity double, outdoor_temp double, outdoor_humidity double, "
     "predicted_temp double, predicted_abs_humidity double, predicted_rh double, advice string",
     by_plain_day("target_timestamp"),
+    fold=ventilation.fold_alerts,
+    visible="advice <> 'ok'",
 )
 
 LATEST_VALUES = Table(
@@ -136,18 +209,21 @@ LATEST_VALUES = Table(
     "last_seen timestamp, last_reading double, reading_count bigint",
     by_shard("site_id", "clean_sensor_name"),
     scattered=True,
+    fold=raw.merge_latest_values,
 )
 HUMIDITY_ALERTS = Table(
     "humidity_alerts",
     "room_id bigint, site_id bigint, window_start timestamp, "
     "value_sum double, reading_count bigint, rh_threshold double, raised boolean",
     by_day("window_start"),
+    fold=dampness.fold_window_alerts,
 )
 ROOM_READINGS = Table(
     "room_readings",
     "room_id bigint, sensor_role string, message_id bigint, "
     "received_at timestamp, event_time timestamp, reading double",
     by_day("received_at"),
+    sorted_by="received_at",
 )
 READING_PAIRS = Table(
     "reading_pairs",
@@ -159,10 +235,12 @@ SITE_SESSIONS = Table(
     "site_sessions",
     "site_id bigint, session_start timestamp, session_end timestamp, messages bigint",
     by_day("session_start"),
+    fold=messages.daily_sessions,
 )
 INGEST_COUNTS = Table(
     "ingest_counts",
     "site_id bigint, hour_start timestamp, messages bigint, payload_bytes bigint, "
     "rejected bigint, defaulted_time bigint, late bigint",
     by_day("hour_start"),
+    fold=summed_by("site_id", "hour_start"),
 )

@@ -1,7 +1,7 @@
 """Streaming jobs.
 
 Sensor data comes days late and sensor clocks run ahead, so a watermark would lose readings. Most
-jobs keep their state in the tables that they maintain instead. Each batch is reduced first and
-then touches only the partitions that it falls into. Every ``start_*`` function returns the running
+jobs keep their state in the tables that they maintain instead. Each batch is reduced and written
+beside its table, which is compacted now and then. Every ``start_*`` function returns the running
 query, and resumes from its checkpoint in the store when it is called again.
 """

@@ -1,10 +1,8 @@
 """Watching the topic itself: its volume and faults, and when each gateway was online."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dewline.functions.times import utc_date
 from dewline.operators import messages
 from dewline.session import spread
 from dewline.sources.store import Store
@@ -16,32 +14,19 @@ def start_ingest_monitor(
     store: Store, topic: DataFrame, every: Interval = EVERY_MINUTE
 ) -> StreamingQuery:
     """Count messages, bytes, rejects, missing times and late arrivals per site and hour."""
-    key = ["site_id", "hour_start"]
 
     def counts(batch: DataFrame) -> DataFrame:
         return messages.hourly_counts(spread(batch))
 
-    def add_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in stored.columns if name not in key]
-        return stored.unionByName(arrived).groupBy(key).agg(*sums)
-
-    return maintain(store, INGEST_COUNTS, topic, counts, add_up, every)
+    return maintain(store, INGEST_COUNTS, topic, counts, every)
 
 
 def start_site_sessions(
     store: Store, topic: DataFrame, every: Interval = EVERY_MINUTE
 ) -> StreamingQuery:
-    """Track each site's online periods. A message that is read late can join two of them.
-
-    A session is stored as one row per UTC day, so that a batch rewrites only its own days.
-    """
-
-    def join_up(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        spans = stored.unionByName(arrived).withColumn("day", utc_date("session_start"))
-        return messages.merge_spans(spans, "day")
-
+    """Track each site's online periods. A message that is read late can join two of them."""
     arrivals = topic.select("site_id", "received_at")
-    return maintain(store, SITE_SESSIONS, arrivals, messages.activity_spans, join_up, every)
+    return maintain(store, SITE_SESSIONS, arrivals, messages.activity_spans, every)
 
 
 def site_sessions(store: Store) -> DataFrame:

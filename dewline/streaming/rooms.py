@@ -22,8 +22,7 @@ def start_humidity_alerts(
     def windows(batch: DataFrame) -> DataFrame:
         return dampness.hourly_windows(raw.readings(spread(batch)), rooms)
 
-    combine = dampness.update_window_alerts
-    return maintain(store, HUMIDITY_ALERTS, raw_stream, windows, combine, every)
+    return maintain(store, HUMIDITY_ALERTS, raw_stream, windows, every)
 
 
 def raised_humidity_alerts(store: Store) -> DataFrame:
@@ -42,8 +41,8 @@ def start_reading_pairs(
         with cached(pairs.room_readings(spread(batch), rooms)) as arrived:
             earlier = _possible_partners(store, arrived)
             # Pairs go first, so that a replay never finds its own readings among the earlier ones.
-            store.append_once(READING_PAIRS, pairs.new_pairs(arrived, earlier), batch_id)
-            store.append_once(ROOM_READINGS, arrived, batch_id)
+            store.add_changes(READING_PAIRS, pairs.new_pairs(arrived, earlier), batch_id)
+            store.add_changes(ROOM_READINGS, arrived, batch_id)
 
     return for_each_batch(store, READING_PAIRS.name, topic, pair_up, every)
 

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Callable
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from dewline.session import scratch_scope
-from dewline.sources.store import Combine, Store
+from dewline.sources.store import Store
 from dewline.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -28,12 +29,22 @@ def _start(store: Store, name: str, writer: DataStreamWriter, every: Interval) -
     return writer.option("checkpointLocation", f"{store.root}/checkpoints/{name}").start()
 
 
-def append(store: Store, table: Table, stream: DataFrame, every: Interval) -> StreamingQuery:
-    """Append a stream to a partitioned table of its own, through Spark's file sink."""
-    layout = table.partitioning
-    writer = stream.withColumn(layout.column, layout.value()).writeStream.partitionBy(layout.column)
-    writer = writer.format("parquet").option("path", store.path(table))
-    return _start(store, table.name, writer, every)
+def append(
+    store: Store, table: Table, stream: DataFrame, every: Interval, target: Column | None = None
+) -> StreamingQuery:
+    """Append a stream to a table that is divided by day, through Spark's file sink.
+
+    ``target`` may name, row by row, another table with the same sink. A batch then reaches all its
+    tables or none.
+    """
+    routed = stream.withColumns(
+        {
+            "target": F.lit(table.name) if target is None else target,
+            "day": table.partitioning.value(),
+        }
+    )
+    writer = routed.writeStream.format("parquet").partitionBy("target", "day")
+    return _start(store, table.sink, writer.option("path", store.sink_path(table)), every)
 
 
 def for_each_batch(
@@ -62,12 +73,11 @@ def maintain(
     table: Table,
     stream: DataFrame,
     summarise: Callable[[DataFrame], DataFrame],
-    combine: Combine,
     every: Interval,
 ) -> StreamingQuery:
-    """Keep ``table`` current: ``summarise`` each batch and ``combine`` it with what is stored."""
+    """Keep ``table`` current: ``summarise`` each batch into changes that the table folds in."""
 
-    def merge(batch: DataFrame, batch_id: str) -> None:
-        store.merge(table, summarise(batch), combine, batch_id)
+    def add(batch: DataFrame, batch_id: str) -> None:
+        store.add_changes(table, summarise(batch), batch_id)
 
-    return for_each_batch(store, table.name, stream, merge, every)
+    return for_each_batch(store, table.name, stream, add, every)

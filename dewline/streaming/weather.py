@@ -13,9 +13,4 @@ def start_weather_history(
     store: Store, responses: DataFrame, every: Interval = EVERY_MINUTE
 ) -> StreamingQuery:
     """Let newer responses replace older forecasts. One that arrives late overwrites no newer."""
-
-    def keep_newest(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return weather_history.newest_per_slot(stored.unionByName(arrived))
-
-    slots = weather_history.contending_slots
-    return maintain(store, WEATHER_HISTORY, responses, slots, keep_newest, every)
+    return maintain(store, WEATHER_HISTORY, responses, weather_history.contending_slots, every)

@@ -135,6 +135,22 @@ FORECAST_LOG = [
     (3, bucket(200), bucket(200), "t_temperatur", 21.0, 0.0),
 ]
 
+WINDOW_EVENTS = [
+    # One contact closes just as another opens, and one is open and closed at once.
+    *[(1, "left", bucket(-30), True)] * 2,
+    (1, "left", bucket(-28), False),
+    (1, "right", bucket(-28), True),
+    (1, "right", bucket(-27), None),
+    (1, "right", bucket(-20), False),
+    (1, "right", bucket(-20), True),
+    (1, "right", bucket(-15) + TICK, False),
+    (1, "Right", bucket(-12) - TICK, True),
+    (2, "door", datetime(2000, 1, 1), True),
+    (2, "door", bucket(-20), False),
+    (8, "never opened", NOW, False),
+    (99, "unlisted room", NOW, True),
+]
+
 TABLES = {
     "raw_sensor_events": MESSAGES,
     "sensor_data": RAW,
@@ -143,4 +159,5 @@ TABLES = {
     "locations": LOCATIONS,
     "rooms": ROOMS,
     "forecast_log": FORECAST_LOG,
+    "window_events": WINDOW_EVENTS,
 }

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from dewline.cli import main
@@ -21,3 +23,10 @@ def test_a_query_takes_its_time_and_writes_its_result(spark, folder, tmp_path):
 def test_a_job_without_data_fails_with_a_plain_message(folder, store):
     with pytest.raises(SystemExit, match="no rows in the 30 days"):
         main(["forecast", "--data", folder, "--store", store.root, "--as-of", "2030-01-01"])
+
+
+def test_a_command_leaves_no_intermediate_tables(spark, folder):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("dewline-*"))
+    main(["query", "lag_one_training_set", "--data", folder])
+    assert set(shared.glob("dewline-*")) == before

@@ -132,6 +132,8 @@ def test_schedule_follows_both_clock_changes():
     moments = [start + hour * times.HOUR for start in weekends for hour in range(72)]
     cases = {moment: last_run(moment) for moment in moments}
     check(lambda time: TWICE_DAILY.run_time(TWICE_DAILY.run_number(time)), "timestamp_ntz", cases)
+    for moment, run_at in cases.items():
+        assert TWICE_DAILY.time_of(TWICE_DAILY.number_at(moment)) == times.as_utc(run_at)
 
 
 def test_error_metrics():

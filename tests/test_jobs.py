@@ -1,5 +1,6 @@
 """Jobs do what they promise to their stored tables, and running one again changes nothing."""
 
+import logging
 import random
 from datetime import timedelta
 from pathlib import Path
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.errors import NoDataError
-from dewline.models import registry
+from dewline.models import per_site, registry
+from dewline.models.one_hour import ClimateModels
 from dewline.operators import features
 from dewline.plans import alerts, ingest, mart, scheduled, service, training
 from dewline.plans import features as feature_jobs
 from dewline.sources import tables
 from dewline.sources.dataset import SCHEMAS, Dataset
+from dewline.sources.store import Store
 from dewline.sources.weather_service import SavedReplies
 from dewline.streaming.runner import UNTIL_CAUGHT_UP
 from dewline.streaming.scoring import start_scoring
@@ -26,6 +29,7 @@ from tests.build import (
     message,
     raw_row,
     response,
+    room,
     sensor,
     table,
 )
@@ -129,8 +133,9 @@ def test_an_updated_matrix_equals_a_rebuilt_one_however_patchy_the_sites(store):
 
 def test_a_scheduled_run_skips_unusable_sites_and_logs_once(store, sites):
     deliver(sites, "sensor_mart", sensor(8, "batterie", [1, 2]) + sensor(9, "temp", [None, None]))
-    for _ in range(2):
-        records = scheduled.run(store, sites.mart, NOW, settings=FEW_NEXT_STEP_TREES)
+    # The retry gets an empty mart, on which it would fail if it trained again.
+    for history in (sites.mart, sites.mart.limit(0)):
+        records = scheduled.run(store, history, NOW, settings=FEW_NEXT_STEP_TREES)
 
     assert values(store.read(tables.FORECAST_LOG)) == values(records.drop("input_temp"))
     assert values(records, "site_id", "created_at", "target_timestamp", "input_temp") == [
@@ -181,18 +186,51 @@ def test_alerts_are_stored_once(store, sites):
     assert values(store.read(tables.ALERTS)) == values(advice.where("room_id = 3"))
 
 
-def test_the_service_alerts_as_data_arrives_and_retrains_on_schedule(store, sites):
+def test_the_last_alert_of_a_day_can_be_withdrawn(spark, store, sites):
+    store = Store(spark, store.root, compact_after=2)
+    rows = features.room_rows(sites.mart, sites.rooms, sites.responses).cache()
+    models = ClimateModels.fit(rows, FEW_ONE_HOUR_TREES)
+    lenient = sites.rooms.withColumn("rh_threshold", F.lit(99.0))
+    # The second call leaves its changes waiting, and the third has them compacted.
+    for rooms, expected in [(sites.rooms, [(3,)]), (lenient, []), (lenient, [])]:
+        alerts.issue(store, models, rows, rooms, sites.responses)
+        assert values(store.read(tables.ALERTS), "room_id") == expected
+
+
+def test_an_evaluation_reports_its_row_counts_and_beats_the_mean(sites, caplog):
+    deliver(sites, "sensor_mart", sensor(8, "batterie", [1, 2]))
+    with caplog.at_level(logging.INFO, "dewline"):
+        scores = training.train_and_evaluate(sites.mart, sites.responses, FEW_ONE_HOUR_TREES)
+    assert "1154 indoor rows and 1440 weather rows gave 1128 feature rows" in caplog.text
+    better = scores.where("mae < baseline_mae")
+    assert values(better, "site_id", "train_rows", "test_rows") == [(s, 300, 76) for s in SITES]
+    with pytest.raises(NoDataError, match="no training rows"):
+        training.train_and_evaluate(sites.mart, sites.responses.limit(0))
+
+
+def test_sites_without_a_finished_fit_are_stored(store, sites, monkeypatch):
+    monkeypatch.setattr(per_site, "_MAX_STEPS", 1)
+    matrix = features.site_matrix(sites.mart, sites.responses).where("site_id = 1 OR hour(ts) = 0")
+    assert values(training.fit_thermal_responses(store, matrix), "site_id") == [(1,)]
+    problems = values(store.read(tables.THERMAL_FIT_PROBLEMS))
+    assert problems == [(1, "not_converged"), (2, "too_few_rows"), (3, "too_few_rows")]
+
+
+def started_service(store, sites):
     service.import_history(store, sites)
-    system = service.Service(
+    return service.Service(
         store,
         sites.stream("raw_sensor_events"),
-        sites.locations,
-        sites.rooms,
+        sites,
         SavedReplies(sites.responses),
         next_step_settings=FEW_NEXT_STEP_TREES,
         one_hour_settings=FEW_ONE_HOUR_TREES,
     )
 
+
+def test_the_service_alerts_on_arrival_and_logs_the_same_runs_however_batched(spark, store, sites):
+    system = started_service(store, sites)
+
     def report(number):
         deliver(sites, "raw_sensor_events", [message(number, 3, "temperatur", 23, bucket(number))])
 
@@ -207,14 +245,35 @@ def test_the_service_alerts_as_data_arrives_and_retrains_on_schedule(store, site
     raised = system.issued_since(NOW).where("kind = 'alert'")
     assert values(raised, "room_id", "target_timestamp") == [(3, bucket(5)), (3, bucket(6))]
 
-    streams = system.start(every=timedelta(seconds=1), forecast_every=timedelta(seconds=1))
-    try:
-        report(49)
-        for stream in streams:
-            stream.processAllAvailable()
-    finally:
-        for stream in streams:
-            stream.stop()
-    assert runs() == [(NOW, 3), (bucket(48), 3)]
+    # Two more runs fall due. After both, a message comes late for a bucket of the imported mart.
+    late = message(0, 1, "temperatur", 30, bucket(-2), delay=timedelta(hours=25))
+    deliver(sites, "raw_sensor_events", [message(49, 3, "temperatur", 23, bucket(49)), late])
+    system.catch_up()
+    assert runs() == [(NOW, 3), (bucket(48), 3), (bucket(96), 3)]
     assert len(registry.versions(store, registry.ROOM_HUMIDITY)) == 2
-    assert store.read(tables.MART).where("origin = 'inserted'").count() == 3
+    logged = store.read(tables.SCORED_RUNS)
+    targets = values(logged.where("site_id = 3"), "target_timestamp")
+    assert targets == [(NOW,), (bucket(3),), (bucket(50),)]
+    assert values(logged.where("site_id = 1"), "input_temp") == [(19.2,)] * 3
+
+    at_once = Store(spark, f"{store.root}_at_once")
+    started_service(at_once, sites).catch_up()
+    assert_same_rows(frame(at_once.read(tables.SCORED_RUNS)), frame(logged))
+
+
+def test_the_service_advises_as_the_batch_job_does_however_old_its_inputs(store, sites):
+    # Room 4's humidity sensor has been silent for two days, and room 5 for forty, like its weather.
+    old = -40 * 96
+    readings = sensor(3, "silent", [90], -200) + sensor(5, "t", [20] * 9, old)
+    deliver(sites, "sensor_mart", readings + sensor(5, "h", [90], old))
+    deliver(sites, "weather_responses", [response(5, 5, [2.0] * 20, old, fetched_at=bucket(old))])
+    deliver(sites, "rooms", [room(4, 3, "temperatur", "silent"), room(5, 5, threshold=1.0)])
+    deliver(sites, "raw_sensor_events", [message(1, 3, "temperatur", 23, bucket(1))])
+    started_service(store, sites).catch_up()
+
+    served = frame(store.read(tables.ALERTS))
+    whole_mart, elsewhere = store.read(tables.MART), Store.scratch(store.spark)
+    rows = features.room_rows(whole_mart, sites.rooms, sites.responses)
+    expected = alerts.issue(elsewhere, alerts.saved_models(store), rows, sites.rooms, sites.responses)
+    assert sorted(served.room_id) == [3, 4, 5]
+    assert_same_rows(served, frame(expected.where("advice != 'ok'")))

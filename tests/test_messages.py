@@ -37,6 +37,7 @@ REJECTED = {
     '{"sensor_id":"a","metrics":NaN}': "bad_json",
     '{"sensor_id":"a"},{"sensor_id":"b"}': "bad_json",
     '{"sensor_id":"a"}]': "bad_json",
+    '{"sensor_id":"a"},"end of text"] junk': "bad_json",
     '"{}"': "bad_json",
     '{"timestamp_ingest":""}': "bad_time",
     '{"timestamp_ingest":{},"sensor_id":"a"}': "bad_time",
@@ -80,10 +81,26 @@ def test_fields_are_profiled_at_any_depth():
 def test_kafka_records_become_messages():
     records = table(
         "key binary, value binary, partition int, offset bigint, timestamp timestamp",
-        [(b"7", "ü".encode(), 0, 5, NOW), (None, None, 1, 5, NOW), (b"hall", b"{}", 0, 6, NOW)],
+        [
+            (b"7", "ü".encode(), 0, 5, NOW),
+            (None, None, 1, 5, NOW),
+            (b"hall", b'{"sensor_id":"a"}', 0, 6, NOW),
+        ],
     )
-    assert values(topic.as_messages(records, default_site=9)) == [
+    assert values(topic.as_messages(records)) == [
         (5, 7, NOW, "ü"),
-        (6, 9, NOW, "{}"),
-        (2**48 + 5, 9, NOW, None),
+        (6, None, NOW, '{"sensor_id":"a"}'),
+        (2**48 + 5, None, NOW, None),
     ]
+    for only_site, reason in ((None, "no_site"), (9, None)):
+        unnumbered = topic.as_messages(records, only_site).where("message_id = 6")
+        assert values(messages.normalise(unnumbered), "site_id", "reason") == [(only_site, reason)]
+
+
+def test_kafka_is_told_the_topic_the_start_and_a_rate():
+    offsets = '{"hall": {"0": 23}}'
+    by_offset = topic.source_options("broker:9092", "hall", offsets)
+    assert (by_offset["subscribe"], by_offset["startingOffsets"]) == ("hall", offsets)
+    assert by_offset["maxOffsetsPerTrigger"] == topic.MESSAGES_PER_BATCH
+    by_time = topic.source_options("broker:9092", start=datetime(1970, 1, 2))
+    assert by_time["startingTimestamp"] == 86_400_000 and "startingOffsets" not in by_time

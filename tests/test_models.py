@@ -12,10 +12,11 @@ from dewline.errors import NoDataError
 from dewline.models import boosting, clusters, drift, next_step, one_hour, per_site, selection
 from dewline.models.one_hour import Holdout
 from dewline.operators import features
-from dewline.queries import features_sql, forecasts
+from dewline.queries import features_sql, forecasts, steps
 from dewline.session import materialize
+from dewline.sources.dataset import SCHEMAS
 from tests import climate
-from tests.build import bucket, response, room, sensor, table
+from tests.build import add_file, arrow_table, bucket, response, room, sensor, table
 from tests.climate import FEW_NEXT_STEP_TREES, FEW_ONE_HOUR_TREES
 from tests.compare import assert_same_rows, frame, sql_frame, values
 
@@ -155,7 +156,8 @@ def test_no_nearby_coefficients_have_a_lower_huber_loss(seed, noise, sun):
     labels = inputs @ [0.05, 0.7] + draw.normal(0, noise, 100)
     inputs[:3, 0] += 293
     labels[:6] += 293
-    intercept, slopes = per_site.fit_huber(inputs, labels)
+    intercept, slopes, converged = per_site.fit_huber(inputs, labels)
+    assert converged
     best = per_site.huber_loss(labels - intercept - inputs @ slopes)
     for nudge in draw.normal(size=(200, 3)) * 10.0 ** draw.integers(-4, 1, (200, 1)):
         residuals = labels - (intercept + nudge[0]) - inputs @ (slopes + nudge[1:])
@@ -175,7 +177,7 @@ def test_the_thermal_response_is_recovered_despite_faults(spark):
         "solar_radiation double, target_temp_1h double",
         [row(site, ts) for site, size in ((1, 1001), (2, 96)) for ts in range(size)],
     )
-    ((site, size, *coefficients, _),) = values(per_site.thermal_response(rows))
+    ((site, size, *coefficients, _, _),) = values(per_site.thermal_response(rows))
     assert (site, size) == (1, 1000)
     assert coefficients == pytest.approx([0.1, 0.03, 0.8], abs=0.03)
 
@@ -229,3 +231,38 @@ def test_drift_is_learned_from_closed_hours_only(spark):
     assert forecast.temp_drift == pytest.approx(0.4)
     assert forecast.predicted_rh == pytest.approx(62 + ages[-1] / 2, abs=0.2)
     assert forecast.too_damp
+
+
+@pytest.fixture
+def waves(tmp_path, monkeypatch):
+    """A folder with the made-up sites, for queries whose fits stop after four trees."""
+    fit = boosting.fit
+
+    def short_fit(rows, inputs, label, settings, **options):
+        return fit(rows, inputs, label, replace(settings, trees=4), **options)
+
+    monkeypatch.setattr(boosting, "fit", short_fit)
+    for name, rows in {"sensor_mart": climate.MART, "weather_responses": climate.RESPONSES}.items():
+        add_file(tmp_path, name, arrow_table(SCHEMAS[name], rows))
+    return str(tmp_path)
+
+
+def test_the_one_hour_learning_curve_falls_with_each_tree(spark, waves):
+    trees, errors = zip(*values(steps.train_temp_1h(spark, waves)), strict=True)
+    assert trees == (1, 2, 3, 4)
+    assert 0 < errors[3] < errors[2] < errors[1] < errors[0] < 0.4
+
+
+def test_the_next_step_learning_curve_stays_at_the_step_of_the_wave(spark, waves):
+    # One value cannot tell whether the wave is about to rise or to fall by its 0.1 °C.
+    floor = pytest.approx(0.1, abs=0.01)
+    assert values(steps.train_lag_one(spark, waves)) == [(trees, floor) for trees in (1, 2, 3, 4)]
+
+
+def test_the_next_value_is_scored_from_the_lag_or_from_the_latest_value(spark, waves):
+    training_set = forecasts.lag_one_training_set(spark, waves)
+    from_latest = next_step.score_latest(next_step.fit(training_set), training_set, "latest")
+    for scored, wave in ((steps.predict_next(spark, waves), 0.2), (from_latest, 0.1)):
+        inputs = [17 + 2 * site + wave for site in climate.SITES]
+        expected = [(pytest.approx(temp), pytest.approx(temp, abs=0.3)) for temp in inputs]
+        assert values(scored, "input_temp", "predicted_temp") == expected

@@ -3,16 +3,17 @@
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from dewline.errors import SchemaMismatchError
 from dewline.sources.store import Store
-from dewline.sources.tables import Table, by_day
+from dewline.sources.tables import Table, by_day, summed_by
 from tests.build import bucket, table
 from tests.compare import values
 
-COUNTS = Table("counts", "time timestamp, amount bigint", by_day("time"))
+COUNTS = Table("counts", "time timestamp, amount bigint", by_day("time"), fold=summed_by("time"))
 MONDAY, TUESDAY, WEDNESDAY = bucket(-96), bucket(0), bucket(96)
 
 
@@ -104,3 +105,62 @@ def test_a_merge_can_stop_at_any_step(spark, store, monkeypatch, marker):
 
     Store(spark, store.root).merge(COUNTS, changes, add_up, "batch")
     assert values(store.read(COUNTS)) == [(MONDAY, 1), (TUESDAY, 11), (WEDNESDAY, 10)]
+
+
+def rows_by_file(store) -> dict[Path, int]:
+    return {path: pq.read_metadata(path).num_rows for path in Path(store.root).rglob("*.parquet")}
+
+
+def test_ten_changes_to_a_large_day_write_ten_rows(spark, store):
+    day = spark.range(100_000).selectExpr("timestamp_millis(id) AS time", "1L AS amount")
+    store.create(COUNTS, day)
+    before = rows_by_file(store)
+    store.add_changes(COUNTS, day.where("unix_millis(time) % 10000 = 0"), "batch")
+
+    after = rows_by_file(store)
+    assert before.keys() < after.keys() and sum(after.values()) == 100_010
+    assert values(store.read(COUNTS).groupBy("amount").count()) == [(1, 99_990), (2, 10)]
+
+
+def test_changes_count_once_across_replays_restarts_and_compactions(spark, store):
+    store.create(COUNTS, counts((MONDAY, 1)))
+    untouched = data_files(store, MONDAY)
+    for run in ("ab", "bccdeff"):
+        store = Store(spark, store.root, compact_after=3)
+        for change_id in run:
+            store.add_changes(COUNTS, counts((TUESDAY, 1)), change_id)
+
+    assert values(store.read(COUNTS)) == [(MONDAY, 1), (TUESDAY, 6)]
+    assert values(spark.read.parquet(store.path(COUNTS)), "amount") == [(1,), (6,)]
+    assert data_files(store, MONDAY) == untouched
+    # A run removes only the changes that it wrote itself.
+    left = {path.parent.name for path in rows_by_file(store) if "compacted" in path.parts}
+    assert left == {"change=000000_a", "change=000001_b"}
+
+
+@pytest.mark.parametrize("step", ["_pending", "compacted/b", "_applied"])
+def test_a_compaction_can_stop_at_any_step(spark, store, monkeypatch, step):
+    def stop_before_step(operation, *paths):
+        if paths[-1].endswith(step):
+            raise InterruptedError
+        operation(*paths)
+
+    store = Store(spark, store.root, compact_after=1)
+    monkeypatch.setattr(store.files, "touch", partial(stop_before_step, store.files.touch))
+    monkeypatch.setattr(store.files, "rename", partial(stop_before_step, store.files.rename))
+    store.add_changes(COUNTS, counts((MONDAY, 1)), "a")
+    with pytest.raises(InterruptedError):
+        store.add_changes(COUNTS, counts((MONDAY, 10)), "b")
+
+    restarted = Store(spark, store.root)
+    assert values(restarted.read(COUNTS)) == [(MONDAY, 11)]
+    for change_id in "bc":
+        restarted.add_changes(COUNTS, counts((MONDAY, 10)), change_id)
+    assert values(restarted.read(COUNTS)) == [(MONDAY, 21)]
+
+
+def test_a_mark_only_rises(store):
+    assert store.mark("job") is None
+    for value in (9, 10, 3):
+        store.raise_mark("job", value)
+    assert store.mark("job") == 10

@@ -7,12 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from dewline.queries import ingest_sql, streams, streams_sql
+from dewline.errors import DoubleCountError
+from dewline.plans import features as feature_jobs
+from dewline.queries import features, features_sql, ingest_sql, streams, streams_sql
+from dewline.queries.mart import mart_15min
 from dewline.sources.dataset import SCHEMAS, Dataset
-from dewline.sources.tables import MESSAGE_QUARANTINE
+from dewline.sources.tables import MESSAGE_QUARANTINE, RAW
 from dewline.streaming.ingest import start_ingest
 from dewline.streaming.runner import UNTIL_CAUGHT_UP
-from tests.build import NOW, add_file, arrow_table
+from tests.build import NOW, add_file, arrow_table, bucket, message
 from tests.compare import assert_same_rows, frame, sql_frame, values
 
 SOURCES = {
@@ -57,13 +60,18 @@ def test_a_stream_resumes_and_replays(spark, folder, store, tmp_path, name):
 def test_ingest_quarantines_each_reject_once(spark, folder, store, tmp_path):
     for part in random_parts(folder, "raw_sensor_events", 3):
         add_file(tmp_path, "raw_sensor_events", part)
-    topic = Dataset(spark, str(tmp_path)).stream("raw_sensor_events", files_per_batch=1)
+    topic = Dataset(spark, str(tmp_path)).stream("raw_sensor_events", bytes_per_batch=1)
     start_ingest(store, topic, UNTIL_CAUGHT_UP).awaitTermination()
     forget_last_commits(store)
     start_ingest(store, topic, UNTIL_CAUGHT_UP).awaitTermination()
 
     expected = sql_frame(folder, ingest_sql.INGEST_REJECTS)
     assert_same_rows(frame(store.read(MESSAGE_QUARANTINE)), expected)
+    assert_same_rows(frame(store.read(RAW)), sql_frame(folder, streams_sql.STREAM_INGEST))
+    assert len(list(Path(store.root).glob("checkpoints/*/commits/[0-9]*"))) == 3
+    # However many batches there were, a day is one folder.
+    days = [path.name for path in Path(store.root).glob("**/target=sensor_data/day=*")]
+    assert len(days) == store.scan(RAW).select("day").distinct().count()
 
 
 def test_buckets_close_alike_however_an_ordered_topic_is_batched(spark, folder, store, tmp_path):
@@ -88,3 +96,39 @@ def test_an_absurd_clock_does_not_stop_a_stream(spark, store, tmp_path):
 def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no table sensor_data"):
         Dataset(spark, str(tmp_path)).stream("sensor_data")
+
+
+def test_closed_open_and_excluded_readings_add_up_to_the_topic(spark, store, tmp_path):
+    hours = bucket(12) - NOW
+    first = [message(1, 1, "a", 1), message(2, 1, "a", 2, bucket(12))]
+    first += [message(3, 1, "a", 3, delay=hours), message(4, 1, "a", 4, delay=-hours)]
+    # The last message was received in time, but is read after its bucket has closed.
+    for batch in (first, [message(5, 1, "a", 5)]):
+        add_file(tmp_path, "raw_sensor_events", arrow_table(SCHEMAS["raw_sensor_events"], batch))
+        ledger = streams.stream_closed_buckets(spark, str(tmp_path), store)
+    states = ["closed", "open", "late", "early", "missed"]
+    expected = [(value, state, 1) for value, state in enumerate(states, start=1)]
+    assert values(ledger, "avg_value", "state", "reading_count") == expected
+
+
+def test_a_stream_refuses_a_mart_that_a_batch_job_has_built(spark, folder, store):
+    mart_15min(spark, folder, store)
+    with pytest.raises(DoubleCountError, match="store of its own"):
+        streams.mart_15min_stream(spark, folder, store)
+
+
+def test_the_chain_to_the_features_restarts_after_each_stage(spark, folder, store, monkeypatch):
+    def stop(*arguments):
+        raise InterruptedError
+
+    for stage in ("start_ingest", "start_mart_refresh"):
+        with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+            patched.setattr(feature_jobs, stage, stop)
+            features.events_to_features(spark, folder, store)
+    features.events_to_features(spark, folder, store)
+    forget_last_commits(store)
+
+    expected = sql_frame(folder, features_sql.EVENTS_TO_FEATURES)
+    assert_same_rows(frame(features.events_to_features(spark, folder, store)), expected)
+    landed = sql_frame(folder, f"FROM sensor_data UNION ALL BY NAME ({streams_sql.STREAM_INGEST})")
+    assert store.read(RAW).count() == len(landed)

@@ -8,7 +8,13 @@ from urllib.parse import parse_qs, urlparse
 from dewline.operators.weather import series
 from dewline.plans import weather
 from dewline.sources import weather_files
-from dewline.sources.tables import WEATHER, WEATHER_QUARANTINE, WEATHER_REQUESTS, WEATHER_RESPONSES
+from dewline.sources.tables import (
+    CURRENT_WEATHER,
+    WEATHER,
+    WEATHER_QUARANTINE,
+    WEATHER_REQUESTS,
+    WEATHER_RESPONSES,
+)
 from dewline.sources.weather_service import HttpService, SavedReplies
 from tests.build import NOW, bucket, epoch, response, table
 from tests.compare import values
@@ -51,13 +57,14 @@ def test_http_replies_are_validated_and_retried(store):
 def test_only_expired_weather_is_fetched(store):
     an_hour_ago = NOW - timedelta(hours=1)
     saved = [response(1, 1, [1.0]), response(2, 2, [1.0], fetched_at=an_hour_ago)]
-    store.append_once(WEATHER_RESPONSES, table("weather_responses", saved), "saved")
+    weather.add_responses(store, table("weather_responses", saved))
     offered = [response(10 + site, site, [2.0]) for site in (1, 2)]
     locations = table("locations", [(site, 50.0, 7.0, None, None) for site in (1, 2, 3)])
 
     weather.refresh(store, locations, SavedReplies(table("weather_responses", offered)), NOW)
     assert values(store.read(WEATHER_REQUESTS)) == [(2, 50, 7, 90, 2), (3, 50, 7, 90, 2)]
     assert values(store.read(WEATHER_RESPONSES), "response_id") == [(1,), (2,), (12,)]
+    assert values(store.read(CURRENT_WEATHER), "response_id") == [(1,), (12,)]
 
 
 def test_an_archive_loses_nothing_and_bad_lines_are_quarantined(store, tmp_path):
@@ -75,3 +82,15 @@ def test_an_archive_loses_nothing_and_bad_lines_are_quarantined(store, tmp_path)
     assert values(stored, "fetched_at") == [(fetched_at,)]
     statuses = [status for (status,) in values(store.read(WEATHER_QUARANTINE), "status")]
     assert statuses == ["missing_field", "unreadable", "unreadable"]
+
+
+def test_a_corrected_or_extended_archive_adds_each_response_once(store, tmp_path):
+    good, added = response(1, 1, [1.0]), response(2, 1, [2.0])
+    broken = (*good[:5], [], *good[6:])
+    imports = [([broken], []), ([broken], []), ([good], [(1,)]), ([good, added] * 2, [(1,), (2,)])]
+    for number, (responses, stored_ids) in enumerate(imports):
+        archive = str(tmp_path / f"archive{number}")
+        weather_files.write_archive(table("weather_responses", responses), archive)
+        weather.import_archive(store, archive)
+        assert values(store.read(WEATHER_RESPONSES), "response_id") == stored_ids
+    assert values(store.read(WEATHER_QUARANTINE), "status") == [("bad_length",)]

@@ -1,13 +1,27 @@
 """Small cases whose results were worked out by hand, independently of any SQL."""
 
 import csv
+import random
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 
 from dewline.errors import NoDataError
-from dewline.operators import features, mart, ventilation, wide
+from dewline.models import inertia
+from dewline.operators import (
+    contacts,
+    dampness,
+    discovery,
+    features,
+    mart,
+    sensor_health,
+    ventilation,
+    weather_history,
+    wide,
+)
+from dewline.operators.rooms import conditions
 from dewline.plans import mart as mart_jobs
 from dewline.plans import scheduled
 from tests.build import NOW, bucket, response, room, sensor, table
@@ -82,24 +96,128 @@ def test_a_pivot_refuses_a_doubled_cell():
         wide.pivot(rows, ["a.b", "c"]).count()
 
 
-def test_exported_sheets_hold_exactly_the_mart(tmp_path):
-    names = ['a "quoted", name', *(f"küche_{number}" for number in range(11))]
-    rows = [row for n, name in enumerate(names) for row in sensor(1, name, [n, None, n + 0.5], n)]
+def test_a_site_with_500_sensors_is_exported_under_one_header(store):
+    names = ['a "quoted", name', *(f"küche_{number:03}" for number in range(499))]
+    rows = [row for n, name in enumerate(names) for row in sensor(1, name, [n, None, 0.5], n % 10)]
     history = table("sensor_mart", rows + sensor(2, "own", [1, 2]))
-    returned = mart_jobs.export_wide(history, str(tmp_path / "sheets"), width=4)
+    returned = mart_jobs.export_wide(store, history, "frames", cells_per_file=2000)
 
-    cells, lines = [], 0
-    files = list(tmp_path.glob("sheets/site_id=*/sheet=*/part-*"))
+    cells, timeline = [], []
+    files = sorted(Path(store.root).glob("exports/frames/site_id=1/block=*/part-*"))
     for path in files:
         header, *body = csv.reader(path.read_text(encoding="utf-8").splitlines())
-        assert body == sorted(body)
-        lines += len(body)
-        site = int(path.parts[-3].removeprefix("site_id="))
+        assert header == ["ts", *names]
         for ts, *readings in body:
-            named = zip(header[1:], readings, strict=True)
-            cells += [(site, ts, name, float(cell)) for name, cell in named if cell]
+            timeline.append(ts)
+            named = zip(names, readings, strict=True)
+            cells += [(1, ts, name, float(cell)) for name, cell in named if cell]
+
+    measured = values(mart.measured(history).where("site_id = 1"))
+    assert cells == [(site, str(ts), *rest) for site, ts, *rest in measured]
+    assert len(files) == 3 and timeline == [str(bucket(number)) for number in range(12)]
+    assert values(returned)[12:] == [(2, NOW, ["own"], [1]), (2, bucket(1), ["own"], [2])]
+
+
+def test_stuck_runs_and_spikes_are_judged_on_the_last_decimal_place():
+    low, high = "10000000.0000000001", "10000000.0000000002"
+    runs = sensor(1, "temperatur", [low, high] * 15) + sensor(2, "temperatur", [high] * 24)
+    assert values(sensor_health.stuck_runs(table("sensor_mart", runs)), "site_id") == [(2,)]
+
+    peaks = [("10000005.0000000002", low), ("10000005.0000000001", low), ("-2.5000000001", 2.5)]
+    rows = [
+        row
+        for site, (peak, level) in enumerate(peaks)
+        for row in sensor(site, "temperatur", [level, level, peak, level, level])
+    ]
+    assert values(sensor_health.spikes(table("sensor_mart", rows)), "site_id") == [(0,), (2,)]
+
+
+def test_a_spike_is_filled_over_and_so_kept_out_of_the_labels():
+    temps = [20, 20, 20, 20, 21, 21, 22, 23, 85, 23, 24]
+    rows = table("sensor_mart", sensor(1, "temperatur", temps) + sensor(1, "feuchtigkeit", [50]))
+    responses = table("weather_responses", [response(1, 1, [5.0] * 11)])
+    matrix = features.site_matrix(sensor_health.without_spikes(rows), responses)
+    assert values(matrix, "ts", "target_temp_1h") == [(bucket(4), 23), (bucket(5), 23), (bucket(6), 24)]
+
+
+def test_an_airing_spans_two_contacts_and_is_measured_on_either_side():
+    readings = sensor(1, "t", {-1: 20, 0: 19, 2: 17, 3: 18, 4: 19}) + sensor(1, "h", {-1: 75, 3: 50})
+    rooms = table("rooms", [room(1, 1)])
+    responses = table("weather_responses", [response(1, 1, [5.0] * 20, -1)])
+    advised = ventilation.conditions_with_advice(table("sensor_mart", readings), rooms, responses)
+    reports = [("a", 0.5, True), ("b", 1, True), ("a", 1, False), ("b", 2.5, False), ("a", 10, True)]
+    events = table("window_events", [(1, name, bucket(n), state) for name, n, state in reports])
+    # Saturated air holds 17.27 g/m³ at 20 °C and 15.35 g/m³ at 18 °C.
+    drying = pytest.approx(0.5 * 15.35 - 0.75 * 17.27, abs=0.01)
+    assert values(contacts.effects(contacts.airings(events), rooms, advised)) == [
+        (1, 1, bucket(0.5), bucket(2.5), -2, drying, "ventilate"),
+        (1, 1, bucket(10), None, None, None, None),
+    ]
+
+
+def test_rooms_are_found_by_name_and_compared_with_the_settings():
+    names = ["bad_temperatur", "bad_feuchtigkeit", "Gäste_WC_Temperatur", "gäste_wc_feuchtigkeit_2"]
+    names += ["temperatur", "luftfeuchtigkeit", "temperatur_2_temperatur_feuchtigkeit", "batterie"]
+    rows = [row for name in names for row in sensor(1, name, [None])]
+    history = table("sensor_mart", rows + sensor(1, "bad_a-temperatur", [20], start=1))
+    settings = [room(4, 1, names[0], None), room(5, 1, *names[:2]), room(6, 1, "other", names[3])]
+    found = discovery.compare_with_settings(discovery.named_rooms(history), table("rooms", settings))
+    assert values(found) == [
+        (1, "", *names[4:6], "new", None),
+        (1, "bad", *names[:2], "configured", 5),
+        (1, "gäste_wc", *names[2:4], "differs", 6),
+        (1, "temperatur_2", names[6], None, "incomplete", None),
+    ]
+
+
+def test_an_airing_counts_for_the_advice_that_held_before_its_bucket():
+    advised = [(1, 1, NOW, "ventilate"), (1, 1, bucket(4), "ok")]
+    changes = table("room_id bigint, site_id bigint, ts timestamp_ntz, advice string", advised)
+    aired = [(1, 1, bucket(number)) for number in (-3, 0, 2, 4)]
+    airings = table("room_id bigint, site_id bigint, ts timestamp_ntz", aired)
+    assert values(ventilation.follow_up(changes, airings)) == [
+        (1, 1, NOW, "ventilate", 2, 30),
+        (1, 1, bucket(4), "ok", 0, None),
+    ]
+
+
+def test_drying_windows_end_at_humid_and_at_unknown_weather():
+    readings = table("sensor_mart", sensor(1, "t", [20]) + sensor(1, "h", [60]))
+    outlook = response(1, 1, [20.0] * 7, humidity=[10.0, 50.0, 30.0, 60.0, 50.0, None, 90.0])
+    responses, rooms = table("weather_responses", [outlook]), table("rooms", [room(1, 1)])
+    assert values(ventilation.drying_windows(readings, rooms, responses, NOW)) == [
+        (1, 1, bucket(1), bucket(3), pytest.approx(0.2 * 17.27, abs=0.01)),
+        (1, 1, bucket(4), bucket(5), pytest.approx(0.1 * 17.27, abs=0.01)),
+    ]
+
+
+def test_weather_is_known_only_once_fetched_and_judged_by_later_reports():
+    first = response(1, 1, [10.0 + slot for slot in range(8)])
+    second = response(2, 1, [12.0] * 8, fetched_at=bucket(2))
+    responses = table("weather_responses", [first, second])
+    known = weather_history.as_known(table("sensor_mart", sensor(1, "t", [0] * 6, -1)), responses)
+    assert values(known, "ts", "response_id", "outdoor_temp_1h") == [
+        (NOW, 1, 14),
+        (bucket(1), 1, 15),
+        (bucket(2), 2, 12),
+        (bucket(3), 2, 12),
+    ]
+    # The first response forecast 11 and 12 for the two slots that the second then reported as 12.
+    errors = weather_history.forecast_errors(responses).where("variable = 'outdoor_temp'")
+    assert values(errors) == [("outdoor_temp", 0, 2, 0.5, -0.5)]
+
+
+def test_a_wall_three_degrees_colder_is_a_fifth_more_humid():
+    # Saturated air has 23.37 hPa at 20 °C and 19.36 hPa at 17 °C: 66.3 % and 82.9 % are the limits.
+    readings = sensor(1, "t", [20]) + sensor(1, "h", {0: 66, 1: 67, 2: 82, 3: 83, 96: 50})
+    rooms = table("rooms", [room(1, 1)])
+    days = dampness.wall_dampness(conditions(table("sensor_mart", readings), rooms), rooms)
+    assert values(days) == [(1, 1, NOW.date(), 4, 3, 1), (1, 1, bucket(96).date(), 1, 0, 0)]
+
 
-    expected = [(site, str(ts), *rest) for site, ts, *rest in values(mart.measured(history))]
-    assert sorted(cells) == expected
-    assert len(files) == 4
-    assert returned.count() == lines
+def test_a_room_that_echoes_the_weather_shows_its_delay():
+    outdoors = [float(value) for value in random.Random(1).choices(range(30), k=130)]
+    echo = table("sensor_mart", sensor(1, "t", [15 + value / 10 for value in outdoors[:100]], 7))
+    responses = table("weather_responses", [response(1, 1, outdoors)])
+    found = inertia.thermal_lag(echo, table("rooms", [room(1, 1)]), responses)
+    assert values(found) == [(1, 1, 105, pytest.approx(1), 100)]
