@@ -40,7 +40,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the domains have their target shares; repeats keep their id."""
+    """Drop and repeat documents to give the domains their target shares. Repeats keep their id."""
     return mix(docs, Corpus(spark, sf_dir).domain_model(), corpus.MIXTURE)
 
 

@@ -24,7 +24,7 @@ UNKNOWN_ROLE = "unknown"
 
 @dataclass(frozen=True)
 class Template:
-    """What goes before a turn's role, between its role and text, and after it; by default ChatML."""
+    """What goes before a turn's role, before its text, and after it; by default ChatML."""
 
     before_role: str = "<|im_start|>"
     before_text: str = "\n"
@@ -47,7 +47,7 @@ def maximal_conversations(
     an ordinary conversation is one row, part 0.
 
     A null text is empty and a null role is ``UNKNOWN_ROLE``. A null turn number counts as -1.
-    Repeated rows count once. Different turns with one number are ordered by a hash of their content.
+    Repeated rows count once, and different turns with one number are ordered by their digest.
     Rows with a null id form one conversation, which ranks after all others.
     """
     turns = _prepared(turns, turns_per_part)
@@ -63,18 +63,12 @@ def maximal_conversations(
 
     pieces = prefixes.select(conversation, "piece").distinct().join(maximal, "conversation")
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    rendered = F.array_join(F.transform("turns", template.render), "").alias("rendered")
     return (
         turns.join(join_side(pieces.select("piece", "n_copies")), "piece")
         .groupBy("piece", "n_copies")
         .agg(in_order.alias("turns"))
-        .select(
-            "piece.*",
-            F.size("turns").cast("long").alias("n_turns"),
-            "n_copies",
-            F.array_join(F.transform("turns", lambda turn: template.render(turn)), "").alias(
-                "rendered"
-            ),
-        )
+        .select("piece.*", F.size("turns").cast("long").alias("n_turns"), "n_copies", rendered)
     )
 
 

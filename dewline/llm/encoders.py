@@ -17,8 +17,8 @@ import tokenizers
 
 from dewline.llm.texts import offsets
 
-# How the GPT-2 family of byte-level vocabularies cuts a text into pieces before merging. Taking white
-# space 256 characters at a time changes no match, and keeps a huge run from overflowing the stack.
+# How the GPT-2 family of byte-level vocabularies cuts a text into pieces before merging. Taking
+# white space 256 characters at a time changes no match, and keeps a huge run within the stack.
 SPLIT_PATTERN = (
     r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|(?:\s{256})*\s+(?!\S)|\s+"
 )
@@ -28,7 +28,7 @@ class Encoder(Protocol):
     """Anything that can encode a whole text."""
 
     def token_spans(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's first character and the one after its last. Special tokens are plain text."""
+        """Where each token starts and ends, in characters. Special tokens count as plain text."""
 
 
 def load_encoder(file_name: str, folder: str | None = None) -> Encoder:

@@ -165,7 +165,7 @@ def _host_priors(
     usual = F.coalesce(
         *(F.when(F.col("suffix").isin(*ends), name) for name, ends in SUFFIX_LANGUAGES.items())
     )
-    hint = F.transform(languages, lambda name: F.when(name == usual, smoothing.trust).otherwise(0.0))
+    hint = _favouring(languages, usual, smoothing.trust, F.lit(0.0))
     expected = _smoothed(hint, overall, 1 - smoothing.trust)
     suffix_prior = _smoothed(_siblings("in_suffix", "in_domain"), expected, smoothing.strength)
     domains = join_groups(
@@ -185,9 +185,7 @@ def _declaration_likelihood(crawl: Column, languages: Column, smoothing: Smoothi
     A template that says English whatever the text is thereby loses its weight.
     """
     mistaken = (1 - smoothing.trust) / F.size(languages)
-    believed = F.transform(
-        languages, lambda name: F.when(name == F.col("declared"), smoothing.trust).otherwise(mistaken)
-    )
+    believed = _favouring(languages, F.col("declared"), smoothing.trust, mistaken)
     alike = F.zip_with(
         _minus("declaring", "own"), believed, lambda seen, share: seen + smoothing.strength * share
     )
@@ -198,6 +196,10 @@ def _declaration_likelihood(crawl: Column, languages: Column, smoothing: Smoothi
     return F.when(F.col("declared") == "", neutral).otherwise(shares)
 
 
+def _favouring(languages: Column, favourite: Column, weight: float, others: Column) -> Column:
+    return F.transform(languages, lambda name: F.when(name == favourite, weight).otherwise(others))
+
+
 def _smoothed(counts: Column, parent: Column, strength: float) -> Column:
     """The mean of the Dirichlet posterior, given a prior with the mean ``parent``."""
     divisors = F.array_repeat(_sum(counts) + strength, F.size(counts))

@@ -51,7 +51,7 @@ class Recipe:
 
 @dataclass(frozen=True)
 class Rates:
-    """A uniform starting rate and the steps since, each a momentum and a vector over the domains."""
+    """A uniform starting rate and the steps since, each a momentum and a vector by domain."""
 
     start: float
     max_rate: float

@@ -38,7 +38,7 @@ class NaiveBayes:
         """A row per text with the share of it that belongs to each label.
 
         This is the mean posterior of its pieces, all labels being equally likely beforehand. The
-        posterior of a whole text would be nearly 0 or 1 even if it were half one kind, half another.
+        posterior of a whole text would be nearly 0 or 1 even if it were an even blend.
         """
         scores, lengths, first_pieces = self._score_pieces(texts)
         weighted = np.add.reduceat(softmax(scores) * lengths[:, np.newaxis], first_pieces)

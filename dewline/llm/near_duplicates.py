@@ -115,10 +115,11 @@ def _similarity_links(
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets with more than one. Of buckets with the same members, one is enough."""
+    """The members of buckets with several. Of buckets with the same members, one is enough."""
     memberships = sketches.select("node", F.explode("buckets").alias("bucket"))
     buckets = memberships.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members_hash")
     )
-    shared = buckets.where("n > 1").groupBy("n", "members_hash").agg(F.min("bucket").alias("bucket"))
-    return join_groups(memberships, shared.drop("members_hash"), "bucket")
+    alike = buckets.where("n > 1").groupBy("n", "members_hash")
+    shared = alike.agg(F.min("bucket").alias("bucket")).drop("members_hash")
+    return join_groups(memberships, shared, "bucket")

@@ -97,9 +97,9 @@ def assess_quality(
     model = fit_label_model(cast, patterns["count"].to_numpy())
 
     posteriors = patterns.append_column("quality", pa.array(model.posteriors(cast)[:, 0]))
-    judged = voted.join(F.broadcast(voted.sparkSession.createDataFrame(posteriors)), [*votes], "left")
+    by_pattern = F.broadcast(documents.sparkSession.createDataFrame(posteriors))
     objections = F.array(*(F.when(rule.vote() == BAD, rule.name) for rule in rules))
-    assessed = judged.select(
+    assessed = voted.join(by_pattern, list(votes), "left").select(
         *statistics.columns,
         F.array_compact(objections).alias("objections"),
         F.when(F.col("n_words") > 0, F.col("quality")).otherwise(0.0).alias("quality"),

@@ -19,7 +19,7 @@ from dewline.llm.token_counts import prose_sections, section_tokens
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word passages of which benchmark items."""
     tables = Corpus(spark, folder)
     found = contamination(tables.table("documents"), tables.table("benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
@@ -34,7 +34,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hilbert_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's place in eight shards of equal bytes, clustered by source, language and length.
+    """Each document's place in eight equally large shards, ordered by source, language and length.
 
     ``grown_shard`` is null: with another shard count, the curve is cut anew.
     """
@@ -124,8 +124,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's probability of being toxic, and whether its label was kept from the model."""
     tables = Corpus(spark, folder)
     documents = tables.table("documents")
-    score = tables.toxicity_model().score(F.col("text"))
-    scored = documents.select("doc_id", corpus.is_held_out().alias("held_out"), score.alias("score"))
+    score = tables.toxicity_model().score(F.col("text")).alias("score")
+    scored = documents.select("doc_id", corpus.is_held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 

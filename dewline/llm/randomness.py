@@ -74,8 +74,8 @@ def with_verdicts(tested: DataFrame, length: Column, rate: float) -> DataFrame:
 
     The Benjamini-Hochberg procedure runs over all rows, so that truly random strings are expected
     to make up at most ``rate`` of those discoveries. The tests' power and the share of keys both
-    change with the ``length``, so each doubling of it is a family of its own. Rows without a p-value
-    get null. The p-values are counted in a histogram, which bounds the table that is broadcast.
+    change with the ``length``, so each doubling of it is a family of its own. Rows without a
+    p-value get null. The procedure works on a histogram, and broadcasts one cutoff per family.
     """
     step = F.floor(-_STEPS_PER_DECADE * F.log10(F.col("p_value") + 1e-300))
     graded = tested.withColumns(

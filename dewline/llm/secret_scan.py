@@ -80,14 +80,12 @@ def find_secrets(
         .withColumn("is_secret", F.when(is_candidate, is_new).otherwise(F.col("valid")))
     )
 
-    names = F.lit([shape.kind for shape in kinds])
+    def named(span: Column) -> Column:
+        kind = F.lit([shape.kind for shape in kinds])[span["rank"]]
+        return F.struct(kind.alias("kind"), span["start"].alias("start"), span["end"].alias("end"))
+
     ranked = F.collect_list(F.when(F.col("is_secret"), F.struct("start", "rank", "end")))
-    spans = F.transform(
-        F.sort_array(ranked),
-        lambda span: F.struct(
-            names[span["rank"]].alias("kind"), span["start"].alias("start"), span["end"].alias("end")
-        ),
-    )
+    spans = F.transform(F.sort_array(ranked), named)
     matched = placed.groupBy("row", "doc_id").agg(spans.alias("spans")).drop("row")
     return matched.union(tested.where("rank IS NULL").select("doc_id", F.array()))
 

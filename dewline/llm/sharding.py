@@ -74,7 +74,8 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) ->
 
     The tables must not exist yet. Nothing is shuffled but the manifest's partial aggregates.
     """
-    sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(f"{folder}/rows")
+    in_order = sharded.sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(f"{folder}/rows")
     ranges = [
         F.struct(F.min(name).alias("low"), F.max(name).alias("high")).alias(name)
         for name in dimensions
@@ -84,12 +85,13 @@ def write_shards(sharded: DataFrame, dimensions: Sequence[str], folder: str) ->
 
 
 def read_shards(spark: SparkSession, folder: str, **ranges: tuple) -> DataFrame:
-    """The stored rows within inclusive ``(low, high)`` ranges, read only from shards that overlap."""
+    """The stored rows within inclusive ``(low, high)`` ranges. Other shards are not opened."""
     manifest = spark.read.parquet(f"{folder}/manifest")
     for name, (low, high) in ranges.items():
         manifest = manifest.where((F.col(name)["high"] >= low) & (F.col(name)["low"] <= high))
     shards = [row.shard for row in manifest.select("shard").collect()]
-    rows = spark.read.schema(spark.read.parquet(f"{folder}/schema").schema).parquet(f"{folder}/rows")
+    schema = spark.read.parquet(f"{folder}/schema").schema
+    rows = spark.read.schema(schema).parquet(f"{folder}/rows")
     conditions = [F.col(name).between(*bounds) for name, bounds in ranges.items()]
     return reduce(DataFrame.where, conditions, rows.where(F.col("shard").isin(shards)))
 

@@ -64,7 +64,7 @@ def text_statistics(text: Column, stop_words: tuple[str, ...] = STOP_WORDS) -> C
     Words are split at ASCII white space and compared exactly. ``n_lines`` counts the lines with a
     word, and ``n_dup_lines`` those that equal an earlier line. ``n_repeat_words`` counts the words
     in any window of ``REPEAT_WINDOW_WORDS`` that occurs twice or more, and ``n_doubled_words``
-    those that equal the word before. A sentence ends with a word that ends in ``.``, ``!`` or ``?``.
+    those that equal the word before. A word that ends in ``.``, ``!`` or ``?`` ends a sentence.
     """
     stop_hashes = Words([" ".join(stop_words).encode()], _WORD_TABLE).hashes
 

@@ -128,6 +128,6 @@ def _pairs(
                 if pairs := list(propose(_Tile(members.as_py(), minhash))):
                     yield pa.record_batch(list(np.sort(np.hstack(pairs), 0)), ["node", "other"])
 
-    member = F.struct("n_shingles", "node", "root", "block", "parity")
-    tiles = dealt.groupBy("bucket", "tile").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    members = F.collect_list(F.struct("n_shingles", "node", "root", "block", "parity"))
+    tiles = dealt.groupBy("bucket", "tile").agg(F.sort_array(members).alias("members"))
     return tiles.select("members").mapInArrow(search, "node long, other long").distinct()

@@ -68,7 +68,8 @@ def section_tokens(
 
     @F.arrow_udf(f"array<struct<{', '.join(f'{name}: long' for name in _COUNTS)}>>")
     def attribute_tokens(rows: pa.Array) -> pa.Array:
-        counted = [_count([text or "" for text in row.as_py() or []], encoder, rule) for row in rows]
+        by_document = ([text or "" for text in row.as_py() or []] for row in rows)
+        counted = [_count(texts, encoder, rule) for texts in by_document]
         columns = dict(zip(_COUNTS, np.hstack(counted), strict=True))
         return lists(records(**columns), [counts.shape[1] for counts in counted])
 

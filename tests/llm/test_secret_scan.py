@@ -46,8 +46,8 @@ def spans(texts):
 
 
 def test_known_shapes_equal_a_plain_search():
-    pieces = ["token=", "PassWord' : \"", "api_key:", "ſecret=", "abc", " ", "😀\n", "AKIA", "A1" * 8]
-    pieces += ["0123456789ab", "secret"]
+    pieces = ["token=", "PassWord' : \"", "api_key:", "ſecret=", "abc", " ", "😀\n"]
+    pieces += ["AKIA", "A1" * 8, "0123456789ab", "secret"]
     draw = random.Random(3)
     texts = ["".join(draw.choices(pieces, k=size % 25)) for size in range(300)]
     texts += [*ODD_TEXTS, "token=token: abcdefgh", "é token=abcdef " * 5000]

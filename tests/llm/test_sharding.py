@@ -37,7 +37,8 @@ def test_a_grid_is_cut_into_squares_that_readers_can_skip(spark, tmp_path):
     # The values grow exponentially, which quantising by rank must even out.
     rows = [(i, 2.0**x, f"y{y:02}") for i, (x, y) in enumerate(cells)]
     sharded = assign_shards(table(GRID, rows), ["x", "y"], 16)
-    squares = {(shard, *np.floor_divide(cells[i], 4)) for i, shard in values(sharded, "doc_id", "shard")}
+    assigned = values(sharded, "doc_id", "shard")
+    squares = {(shard, *np.floor_divide(cells[i], 4)) for i, shard in assigned}
     assert len(squares) == len({shard for shard, _, _ in squares}) == 16
 
     write_shards(sharded, ["x", "y"], str(tmp_path))

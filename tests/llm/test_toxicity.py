@@ -50,7 +50,7 @@ def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     text = prose(7, 40) + " loser"
     _, buckets, counts = subword_counts([text.encode()])
     vectors = dict(zip(model.vocabulary, model.embeddings, strict=True))
-    total = sum(count * vectors.get(bucket, 0) for bucket, count in zip(buckets, counts, strict=True))
+    total = sum(n * vectors.get(bucket, 0) for bucket, n in zip(buckets, counts, strict=True))
     expected = softmax(np.array([total / counts.sum() @ model.output + model.bias]))[0, 1]
     assert scores(model, ["idiot", text, "moron"])[1] == pytest.approx(expected, rel=1e-3)
 
