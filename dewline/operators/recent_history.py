@@ -99,7 +99,7 @@ def training_set(recent: DataFrame) -> DataFrame:
 
 
 def readiness(timelines: DataFrame) -> DataFrame:
-    """From :func:`lagged_timelines`, whether a site can be forecast: ``ok``, or the first obstacle."""
+    """Whether each site of :func:`lagged_timelines` can be forecast: ``ok``, or why not."""
     status = (
         F.when(F.count("room_sensor") == 0, "no_temp_sensor")
         .when(F.count("target_temp") == 0, "no_values")

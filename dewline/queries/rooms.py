@@ -60,7 +60,7 @@ def airing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airing_effect(spark: SparkSession, folder: str) -> DataFrame:
-    """What each recorded airing did to a room's warmth and moisture, beside the advice before it."""
+    """What each recorded airing did to a room's air, beside the advice before it."""
     data = Dataset(spark, folder)
     advised = ventilation.conditions_with_advice(data.mart, data.rooms, data.responses)
     return contacts.effects(contacts.airings(data.window_events), data.rooms, advised)

@@ -174,7 +174,8 @@ found AS (
     SELECT site_id, coalesce(array_to_string(parts[:place - 1], '_'), '') AS room_name,
            first(name ORDER BY first_ts, name) FILTER (word = 'temperatur') AS temp_sensor,
            first(name ORDER BY first_ts, name) FILTER (word = 'feuchtigkeit') AS hum_sensor
-    FROM (SELECT *, list_max([i FOR part, i IN parts IF contains(part, word)]) AS place FROM sensors)
+    FROM (SELECT *, list_max([i FOR part, i IN parts IF contains(part, word)]) AS place
+          FROM sensors)
     WHERE place IS NOT NULL GROUP BY ALL
 ),
 matched AS (

@@ -55,12 +55,12 @@ class Files:
         self._published.add(folder)
         return True
 
-    def empty_if_own(self, folder: str) -> None:
-        """Remove the files of a folder that this object has published. Any other is left alone."""
-        if folder in self._published:
-            for name in self.names(folder):
-                self._system.delete(self._path(f"{folder}/{name}"), False)
-            self._published.remove(folder)
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder that this object has published. For any other, false is returned."""
+        if folder not in self._published:
+            return False
+        self._published.remove(folder)
+        return self._system.delete(self._path(folder), True)
 
     @contextmanager
     def temporary_folder(self, prefix: str) -> Iterator[str]:

@@ -258,13 +258,14 @@ class Store:
 
     def _retire_waiting(self, table: Table) -> None:
         """Stop applying changes that are compacted. Those of earlier runs are kept on record."""
-        folder, waiting = self.path(table), self._waiting(table)
+        if not (waiting := self._waiting(table)):
+            return
+        record = f"{self.path(table)}/{_COMPACTED}/{waiting[-1].partition('_')[2]}"
+        self.files.make_folder(record)
         for entry in waiting:
-            self.files.empty_if_own(f"{folder}/{_WAITING}/{entry}")
-        if waiting:
-            self.files.make_folder(f"{folder}/{_COMPACTED}")
-            last_id = waiting[-1].partition("_")[2]
-            self.files.rename(f"{folder}/{_WAITING}", f"{folder}/{_COMPACTED}/{last_id}")
+            folder = f"{self.path(table)}/{_WAITING}/{entry}"
+            if not self.files.remove_if_own(folder):
+                self.files.rename(folder, f"{record}/{entry}")
 
     def _claim(self, table: Table) -> None:
         """Make sure that only a folder which this store made to be rewritten is ever rewritten."""

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dewline.errors import NoDataError
+from dewline.functions.times import instant
 from dewline.models import per_site, registry
 from dewline.models.one_hour import ClimateModels
 from dewline.operators import features
@@ -272,8 +273,42 @@ def test_the_service_advises_as_the_batch_job_does_however_old_its_inputs(store,
     started_service(store, sites).catch_up()
 
     served = frame(store.read(tables.ALERTS))
-    whole_mart, elsewhere = store.read(tables.MART), Store.scratch(store.spark)
-    rows = features.room_rows(whole_mart, sites.rooms, sites.responses)
-    expected = alerts.issue(elsewhere, alerts.saved_models(store), rows, sites.rooms, sites.responses)
+    models, elsewhere = alerts.saved_models(store), Store.scratch(store.spark)
+    rows = features.room_rows(store.read(tables.MART), sites.rooms, sites.responses)
+    expected = alerts.issue(elsewhere, models, rows, sites.rooms, sites.responses)
     assert sorted(served.room_id) == [3, 4, 5]
     assert_same_rows(served, frame(expected.where("advice != 'ok'")))
+
+
+def update_matrix(store, history, sites):
+    earlier = sites.mart.where(F.col("bucket_15min") < instant(bucket(-48)))
+    feature_jobs.store_first_version(store, earlier, sites.responses)
+    feature_jobs.update(store, history, sites.responses, bucket(-48))
+
+
+def evaluate(store, history, sites):
+    training.train_and_evaluate(history, sites.responses, FEW_ONE_HOUR_TREES).collect()
+
+
+def forecast(store, history, sites):
+    scheduled.run(store, history, NOW, settings=FEW_NEXT_STEP_TREES).collect()
+
+
+def prepare(store, history, sites):
+    scheduled.prepare_history(history, NOW).collect()
+
+
+# The update reads the new half day, and then that with the day before it, out of four days.
+@pytest.mark.parametrize(
+    ("job", "passes"), [(update_matrix, 0.5), (evaluate, 2), (forecast, 2), (prepare, 2)]
+)
+def test_a_job_reads_the_mart_no_more_often_than_it_must(spark, store, sites, job, passes):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def counted(value):
+        rows_read.add(1)
+        return True
+
+    job(store, sites.mart.where(counted("avg_value")), sites)
+    assert 0 < rows_read.value <= passes * len(climate.MART)

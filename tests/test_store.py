@@ -146,8 +146,9 @@ def test_a_compaction_can_stop_at_any_step(spark, store, monkeypatch, step):
         operation(*paths)
 
     store = Store(spark, store.root, compact_after=1)
-    monkeypatch.setattr(store.files, "touch", partial(stop_before_step, store.files.touch))
-    monkeypatch.setattr(store.files, "rename", partial(stop_before_step, store.files.rename))
+    for name in ("touch", "make_folder", "rename"):
+        operation = getattr(store.files, name)
+        monkeypatch.setattr(store.files, name, partial(stop_before_step, operation))
     store.add_changes(COUNTS, counts((MONDAY, 1)), "a")
     with pytest.raises(InterruptedError):
         store.add_changes(COUNTS, counts((MONDAY, 10)), "b")

@@ -137,15 +137,18 @@ def test_a_spike_is_filled_over_and_so_kept_out_of_the_labels():
     rows = table("sensor_mart", sensor(1, "temperatur", temps) + sensor(1, "feuchtigkeit", [50]))
     responses = table("weather_responses", [response(1, 1, [5.0] * 11)])
     matrix = features.site_matrix(sensor_health.without_spikes(rows), responses)
-    assert values(matrix, "ts", "target_temp_1h") == [(bucket(4), 23), (bucket(5), 23), (bucket(6), 24)]
+    labels = values(matrix, "ts", "target_temp_1h")
+    assert labels == [(bucket(4), 23), (bucket(5), 23), (bucket(6), 24)]
 
 
 def test_an_airing_spans_two_contacts_and_is_measured_on_either_side():
-    readings = sensor(1, "t", {-1: 20, 0: 19, 2: 17, 3: 18, 4: 19}) + sensor(1, "h", {-1: 75, 3: 50})
+    readings = sensor(1, "t", {-1: 20, 0: 19, 2: 17, 3: 18, 4: 19})
+    readings += sensor(1, "h", {-1: 75, 3: 50})
     rooms = table("rooms", [room(1, 1)])
     responses = table("weather_responses", [response(1, 1, [5.0] * 20, -1)])
     advised = ventilation.conditions_with_advice(table("sensor_mart", readings), rooms, responses)
-    reports = [("a", 0.5, True), ("b", 1, True), ("a", 1, False), ("b", 2.5, False), ("a", 10, True)]
+    reports = [("a", 0.5, True), ("b", 1, True), ("a", 1, False), ("b", 2.5, False)]
+    reports += [("a", 10, True)]
     events = table("window_events", [(1, name, bucket(n), state) for name, n, state in reports])
     # Saturated air holds 17.27 g/m³ at 20 °C and 15.35 g/m³ at 18 °C.
     drying = pytest.approx(0.5 * 15.35 - 0.75 * 17.27, abs=0.01)
@@ -161,8 +164,8 @@ def test_rooms_are_found_by_name_and_compared_with_the_settings():
     rows = [row for name in names for row in sensor(1, name, [None])]
     history = table("sensor_mart", rows + sensor(1, "bad_a-temperatur", [20], start=1))
     settings = [room(4, 1, names[0], None), room(5, 1, *names[:2]), room(6, 1, "other", names[3])]
-    found = discovery.compare_with_settings(discovery.named_rooms(history), table("rooms", settings))
-    assert values(found) == [
+    found = discovery.named_rooms(history)
+    assert values(discovery.compare_with_settings(found, table("rooms", settings))) == [
         (1, "", *names[4:6], "new", None),
         (1, "bad", *names[:2], "configured", 5),
         (1, "gäste_wc", *names[2:4], "differs", 6),
