@@ -61,6 +61,11 @@ class CirculantMinHash:
         band_misses = max(1 - self.threshold**self.band_rows, self.miss_rate)
         return math.ceil(math.log(self.miss_rate, band_misses))
 
+    @cached_property
+    def threshold_ratio(self) -> tuple[int, int]:
+        """The threshold as two whole numbers, so that comparisons with it are exact."""
+        return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
+
     def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's distinct shingles, as sorted 64-bit hashes.
 
@@ -70,6 +75,15 @@ class CirculantMinHash:
         by_text = Words(texts, _WORD_TABLE).shingles_by_text(self.shingle_words)
         return [_distinct(hashes) for hashes in by_text]
 
+    def shingles(self, text: Column) -> Column:
+        """:meth:`shingle_sets` as a column of arrays."""
+
+        def as_lists(texts: list[bytes]) -> pa.Array:
+            sets = self.shingle_sets(texts)
+            return lists(np.concatenate(sets).view(np.int64), [len(found) for found in sets])
+
+        return map_texts(as_lists, text, "array<long>")
+
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The ``bands * band_rows`` minima of a set."""
         scatter, shifts = self._permutations
@@ -100,7 +114,8 @@ class CirculantMinHash:
 
     def allowed_difference(self, total_size):
         """How many shingles only one of two similar sets may have, given the sum of their sizes."""
-        return total_size * self._difference_share.numerator // self._difference_share.denominator
+        part, whole = self.threshold_ratio
+        return total_size * (whole - part) // (whole + part)
 
     def are_similar(self, text: Column, other_text: Column) -> Column:
         """Whether the Jaccard similarity of two texts' full shingle sets reaches the threshold."""
@@ -118,11 +133,6 @@ class CirculantMinHash:
 
         return exact_jaccard_test(text, other_text)
 
-    @cached_property
-    def _difference_share(self) -> Fraction:
-        threshold = Fraction(self.threshold).limit_denominator(10**6)
-        return (1 - threshold) / (1 + threshold)
-
     @cached_property
     def _permutations(self) -> tuple[np.ndarray, np.ndarray]:
         """The first permutation, and for each place the second one's value under every shift."""

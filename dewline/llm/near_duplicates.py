@@ -5,7 +5,8 @@ link, and the work avoids those that it does not need:
 
 1. Documents with the same shingle set are linked at once, and one stands for them all.
 2. The members of each MinHash bucket are tried along a forest of their most promising pairs.
-3. Buckets that still span several components are searched in full for links between those.
+3. Buckets that still span several components are searched in full for links between those. Where
+   a common passage has crowded one, a count of shingles first rules out most of its members.
 
 Every link is confirmed on the full sets, and no link within a bucket that would change a group is
 lost. Only the texts of documents that share a bucket are ever needed again.
@@ -94,7 +95,7 @@ def _similarity_links(
     sketches: DataFrame, texts: DataFrame, minhash: CirculantMinHash, block_size: int
 ) -> DataFrame:
     """Enough confirmed links between different sets to connect all that are similar."""
-    memberships = materialize(_shared_buckets(sketches))
+    memberships = materialize(_shared_buckets(sketches, block_size))
     involved = sketches.join(join_side(memberships.select("node").distinct()), "node")
     members = memberships.join(involved.select("node", "n_shingles", "parity"), "node")
     texts = materialize(texts.join(join_side(involved.select("key", "node")), "key").drop("key"))
@@ -110,16 +111,52 @@ def _similarity_links(
     links = confirmed(likely)
     settled = members.join(connected_components(links), "node", "left")
     settled = materialize(settled.withColumn("root", F.coalesce("root", "node")))
-    bridges = tiles.bridging_pairs(settled, minhash, block_size)
+    hopeful = _thin_crowds(settled, texts, minhash, block_size)
+    bridges = tiles.bridging_pairs(hopeful, minhash, block_size)
     return links.union(confirmed(materialize(bridges.join(likely, ["node", "other"], "left_anti"))))
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of buckets with several. Of buckets with the same members, one is enough."""
+def _shared_buckets(sketches: DataFrame, block_size: int) -> DataFrame:
+    """The members of buckets with several. Of one-block buckets with the same, one is enough."""
     memberships = sketches.select("node", F.explode("buckets").alias("bucket"))
     buckets = memberships.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("members_hash")
     )
-    alike = buckets.where("n > 1").groupBy("n", "members_hash")
-    shared = alike.agg(F.min("bucket").alias("bucket")).drop("members_hash")
-    return join_groups(memberships, shared, "bucket")
+    identity = F.when(F.col("n") <= block_size, F.col("members_hash")).otherwise(F.col("bucket"))
+    shared = buckets.where("n > 1").groupBy("n", identity).agg(F.min("bucket").alias("bucket"))
+    return join_groups(memberships, shared.select("bucket", "n"), "bucket")
+
+
+def _thin_crowds(
+    members: DataFrame, texts: DataFrame, minhash: CirculantMinHash, block_size: int
+) -> DataFrame:
+    """Spare the search of buckets that have more than a block outside their largest component.
+
+    A shingle is *private* if, among the members of such buckets, only one component has it. It then
+    counts against every link that is still sought there. A member with too many for any link leaves
+    these buckets. One with over half of what a pair may differ by is marked ``is_remote``.
+    """
+    members = members.drop("n").withColumn("is_remote", F.lit(False))
+    crowded = tiles.unsettled_buckets(members).where(F.expr("n - main.size") > block_size)
+    crowded = join_side(crowded.select("bucket"))
+    if crowded.isEmpty():
+        return members
+
+    crowd = members.join(crowded, "bucket")
+    owners = texts.join(join_side(crowd.select("node", "root").distinct()), "node")
+    shingle = F.explode(minhash.shingles(F.col("text"))).alias("shingle")
+    shingles = materialize(owners.select("node", "root", shingle))
+    spread = shingles.groupBy("shingle").agg(
+        F.count("*").alias("n"), (F.min("root") < F.max("root")).alias("is_shared")
+    )
+    shared = join_groups(shingles, spread.where("is_shared"), "shingle").groupBy("node").count()
+
+    part, whole = minhash.threshold_ratio
+    size, private = F.col("n_shingles"), F.col("n_shingles") - F.col("count")
+    hopeful = (
+        crowd.join(shared, "node")
+        .where(private * whole <= size * (whole - part))
+        .withColumn("is_remote", private * (whole + part) > size * (whole - part))
+    )
+    others = members.join(crowded, "bucket", "left_anti")
+    return materialize(others.unionByName(hopeful.drop("count")))

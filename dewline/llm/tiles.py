@@ -84,28 +84,51 @@ def spanning_pairs(members: DataFrame, minhash: CirculantMinHash, block_size: in
     return _pairs(dealt, minhash, _Tile.spanning_pairs)
 
 
+def unsettled_buckets(members: DataFrame) -> DataFrame:
+    """The buckets with several components: their size ``n``, and the largest one, ``main``.
+
+    ``remote`` counts the members that are marked ``is_remote``, in the bucket and in ``main``.
+    """
+    shares = members.groupBy("bucket", "root").agg(
+        F.count("*").alias("size"), F.count_if("is_remote").alias("remote")
+    )
+    buckets = shares.groupBy("bucket").agg(
+        F.sum("size").alias("n"),
+        F.sum("remote").alias("remote"),
+        F.max(F.struct("size", "root", "remote")).alias("main"),
+    )
+    return buckets.where("n > main.size")
+
+
 def bridging_pairs(members: DataFrame, minhash: CirculantMinHash, block_size: int) -> DataFrame:
     """All plausible pairs in a bucket whose components, named by ``root``, still differ.
 
-    A bucket's largest component gets blocks of its own, which never meet each other. A large
-    family of near copies therefore costs nothing if it is alone, and one pass per block of others.
+    Two sorts of members get blocks of their own, which never meet each other: those of the bucket's
+    largest component, and those of which ``is_remote`` says that no two of them can be linked. A
+    large family of near copies thus costs nothing if it is alone, and a pass per block of others.
     """
-    shares = members.groupBy("bucket", "root").count()
-    unsettled = shares.groupBy("bucket").agg(
-        F.sum("count").alias("n"), F.max(F.struct("count", "root")).alias("main")
+    main_size, remote_size = F.col("main.size"), F.col("remote") - F.col("main.remote")
+    main, remote, other = (
+        _block_count(size, block_size)
+        for size in (main_size, remote_size, F.col("n") - main_size - remote_size)
     )
-    unsettled = unsettled.where(F.col("n") > F.col("main.count"))
 
-    is_main = F.col("root") == F.col("main.root")
-    main_blocks = _block_count(F.col("main.count"), block_size)
-    minor_blocks = _block_count(F.col("n") - F.col("main.count"), block_size)
-    block = F.when(is_main, minor_blocks + _block(main_blocks)).otherwise(_block(minor_blocks))
-    blocks_to_meet = minor_blocks + F.when(is_main, 0).otherwise(main_blocks)
+    def blocks(first: Column, count: Column, skipped: Column) -> Column:
+        return F.struct(first.alias("first"), count.alias("count"), skipped.alias("skipped"))
+
+    own = (
+        F.when(F.col("root") == F.col("main.root"), blocks(F.lit(0), main, main))
+        .when(F.col("is_remote"), blocks(main, remote, remote))
+        .otherwise(blocks(main + remote, other, F.lit(0)))
+    )
+    turns = F.sequence(F.lit(0), main + remote + other - F.col("own.skipped") - 1)
+    met = F.expr("if(turn < own.first, turn, turn + own.skipped)")
     dealt = (
-        join_groups(members.drop("n"), unsettled, "bucket")
-        .withColumn("block", block)
-        .withColumn("met", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
-        .withColumn("tile", F.struct(F.least("block", "met"), F.greatest("block", "met")))
+        join_groups(members.drop("n"), unsettled_buckets(members), "bucket")
+        .withColumn("own", own)
+        .withColumn("block", F.col("own.first") + _block(F.col("own.count")))
+        .withColumn("turn", F.explode(turns))
+        .withColumn("tile", F.struct(F.least("block", met), F.greatest("block", met)))
     )
     return _pairs(dealt, minhash, _Tile.bridging_pairs)
 

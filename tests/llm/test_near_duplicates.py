@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from dewline.llm import tiles
 from dewline.llm.minhash import CirculantMinHash, parity_bitmap
@@ -87,12 +88,33 @@ def test_tiles_cover_a_hot_bucket_without_pairing_its_main_group():
         "bucket bigint, n bigint, node bigint, root bigint, n_shingles bigint, parity binary",
         [(7, 60, i, min(i, 20), len(found), parity_bitmap(found)) for i, found in enumerate(sets)],
     )
+    members = members.coalesce(2).withColumn("is_remote", F.col("node") < 8)
     bridges = set(values(tiles.bridging_pairs(members, WORD_PAIRS, block_size=5)))
-    assert bridges >= {pair for pair in similar_pairs(texts, 2) if pair[0] < 20} != set()
+    assert bridges >= {(a, b) for a, b in similar_pairs(texts, 2) if a < 20 and b >= 8} != set()
     assert all(node < 20 for node, _ in bridges)
     assert 0 < tiles.spanning_pairs(members, WORD_PAIRS, block_size=100).count() < 60
 
 
+def test_a_common_passage_does_not_bring_its_documents_into_the_search(monkeypatch):
+    searched, search = [], tiles.bridging_pairs
+
+    def noting(members, *settings):
+        central = members.where("NOT is_remote").groupBy("bucket")
+        searched.extend(values(central.agg(F.count_distinct("root"))))
+        return search(members, *settings)
+
+    monkeypatch.setattr(tiles, "bridging_pairs", noting)
+    # Beside a hundred common words, 30 own ones allow no link, and 15 one to the bare passage.
+    own_words = {"linked": [30] * 80 + [15] * 20 + [0], "unlinked": [15] * 100}
+    texts = [
+        " ".join(words(passage, 100) + [f"{passage}{i}w{j}" for j in range(count)])
+        for passage, counts in own_words.items()
+        for i, count in enumerate(counts)
+    ]
+    assert values(duplicate_groups(documents(texts), WORD_PAIRS, 8)) == brute_force(texts, 2)
+    assert max(components for _, components in searched) <= 9
+
+
 def test_one_row_of_each_group_stays_whatever_its_id():
     one, other, third = (" ".join(words(seed, 100)) for seed in range(3))
     rows = [(5, one), (5, one), (6, one + " more"), (None, one), (5, other)]
