@@ -7,7 +7,8 @@ given share of that set. If ``needed`` of ``m`` shingles must be there, so must
 those that are rarest in the corpus (Chaudhuri et al. 2006; Xiao et al. 2008).
 
 The corpus is read twice, to count and to probe, and is never shuffled. A Bloom filter keeps nearly
-all shingles without a partner from leaving their task. The benchmark may have any size.
+all shingles without a partner from leaving their task. The benchmark may have any size: Spark
+broadcasts the stored prefixes if they are small, and else shuffles the probes and splits hot ones.
 """
 
 from collections.abc import Iterator
@@ -17,18 +18,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dewline.llm.bloom import BloomFilter
 from dewline.llm.joins import document_key, without
-from dewline.llm.texts import Words, lists, map_texts, records, text_runs, word_table
+from dewline.llm.texts import Words, map_texts, text_runs, word_table
+from dewline.operators.series import with_run_numbers
 from dewline.session import materialize
 
 # Every ASCII character but letters and digits separates words.
 _WORD_TABLE = word_table(bytes(c for c in range(128) if not chr(c).isalnum()), fold_case=True)
 
-_PROBED = (
-    "struct<n_words: long, probes: array<struct<shingle: long, position: long, context: string>>>"
-)
+_PROBES_PER_BATCH = 10_000
 
 
 @dataclass(frozen=True)
@@ -53,21 +54,30 @@ def contamination(
 ) -> DataFrame:
     """How much of each document comes from ``benchmark``, a table of ``item_id`` and ``text``.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), ``spans`` (the
-    occurrences as word numbers from 0, ends excluded) and the sorted, distinct ``item_ids``.
-    Texts without words match nothing. An item without an id hits words but is not listed.
+    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence), ``spans`` (the runs of
+    such words, numbered from 0, ends excluded) and the sorted, distinct ``item_ids``. Texts without
+    words match nothing. An item without an id hits words but is not listed.
     """
-    probed, found = _search(documents, benchmark, matching)
-    hits = found.groupBy("key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"),
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+    counted, found = _search(documents, benchmark, matching)
+    in_text = Window.partitionBy("key").orderBy("start")
+    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
+    span = F.struct(F.min("start").alias("start"), F.max("end").alias("end"))
+    hits = (
+        with_run_numbers(found, in_text, continues=F.col("start") <= reached)
+        .groupBy("key", "run")
+        .agg(span.alias("span"), F.collect_set("item_id").alias("item_ids"))
+        .groupBy("key")
+        .agg(
+            F.sum(F.col("span.end") - F.col("span.start")).alias("n_hit"),
+            F.sort_array(F.collect_list("span")).alias("spans"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
+        )
     )
-    spans = F.coalesce("spans", F.array())
-    return probed.join(hits, "key", "left").select(
+    return counted.join(hits, "key", "left").select(
         "key.doc_id",
         "n_words",
-        _covered_words(spans).alias("n_hit"),
-        spans.alias("spans"),
+        F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
+        F.coalesce("spans", F.array()).alias("spans"),
         F.coalesce("item_ids", F.array()).alias("item_ids"),
     )
 
@@ -94,17 +104,16 @@ def _search(
 
     start, length = F.col("position") - F.col("place"), F.size("passage")
     candidates = (
-        probed.select("key", "n_words", F.inline("probes"))
-        .join(prefixes, "shingle")
+        probed.join(prefixes, "shingle")
         .where(F.col("n_words") >= length)
         .where((start >= 0) & (start + length <= F.col("n_words")))
     )
     in_context = F.least("position", F.lit(longest)) - F.col("place")
-    window = F.slice(F.split("context", " +"), in_context.cast("int") + 1, length)
+    context = F.split(F.col("context").cast("string"), " +")
+    window = F.slice(context, in_context.cast("int") + 1, length)
     verified = candidates.where(_contained_shingles(window) >= F.col("needed"))
-    return probed, verified.select(
-        "key", "item_id", start.alias("start"), (start + length).alias("end")
-    )
+    found = verified.select("key", "item_id", start.alias("start"), (start + length).alias("end"))
+    return probed.where("shingle IS NULL").select("key", "n_words"), found
 
 
 def _passage_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
@@ -171,23 +180,36 @@ def _prefixes(shingles: DataFrame, frequencies: DataFrame) -> DataFrame:
 
 
 def _probe(documents: DataFrame, wanted: BloomFilter, sizes: list[int], reach: int) -> DataFrame:
-    """Each document's wanted shingles, with the ``reach`` words on either side of their start."""
-
-    def probe(texts: list[bytes]) -> pa.Array:
-        words = Words(texts, _WORD_TABLE)
-        first, hashes = _wanted_shingles(words, wanted, sizes)
-        owner = words.owner[first]
-        text_start, text_end = words.bounds[owner], words.bounds[owner + 1]
-        starts = words.starts[np.maximum(first - reach, text_start)]
-        ends = words.ends[np.minimum(first + reach, text_end) - 1]
-        context = [words.data[start:end] for start, end in zip(starts, ends, strict=True)]
-        probes = records(
-            shingle=hashes, position=first - text_start, context=pa.array(context, pa.string())
-        )
-        return records(n_words=words.counts, probes=lists(probes, words.count_by_text(first)))
+    """A row without a shingle for each document, and a row for each wanted shingle in it.
+
+    A shingle's ``context`` is the ``reach`` words on either side of its start.
+    """
+
+    def probe_run(keys: pa.Array, words: Words) -> Iterator[list]:
+        blanks = [pa.nulls(len(keys), kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
+        yield [keys, words.counts, *blanks]
+        found = _wanted_shingles(words, wanted, sizes)
+        for skipped in range(0, found.shape[1], _PROBES_PER_BATCH):
+            first, hashes = found[:, skipped : skipped + _PROBES_PER_BATCH]
+            owner = words.owner[first]
+            starts = words.starts[np.maximum(first - reach, words.bounds[owner])]
+            ends = words.ends[np.minimum(first + reach, words.bounds[owner + 1]) - 1]
+            context = pa.array([words.data[cut] for cut in map(slice, starts, ends)], pa.binary())
+            position = first - words.bounds[owner]
+            yield [keys.take(owner), words.counts[owner], hashes, position, context]
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = batch["key"]
+            for run in text_runs(batch["text"]):
+                for columns in probe_run(keys[: len(run)], Words(run, _WORD_TABLE)):
+                    yield pa.record_batch(columns, schema.names)
+                keys = keys[len(run) :]
 
-    found = map_texts(probe, F.col("text"), _PROBED).alias("found")
-    return documents.select(document_key(documents).alias("key"), found).select("key", "found.*")
+    keyed = documents.select(document_key(documents).alias("key"), "text")
+    added = StructType.fromDDL("n_words long, shingle long, position long, context binary")
+    schema = StructType([keyed.schema["key"], *added])
+    return keyed.mapInArrow(probe, schema)
 
 
 def _contained_shingles(window: Column) -> Column:
@@ -201,15 +223,3 @@ def _contained_shingles(window: Column) -> Column:
     agreement = F.zip_with("passage", window, lambda wanted, seen: wanted == seen)
     nothing = F.struct(F.lit(0).alias("streak"), F.lit(0).alias("found"))
     return F.aggregate(agreement, nothing, step)["found"]
-
-
-def _covered_words(spans: Column) -> Column:
-    """The size of the union of sorted spans."""
-
-    def step(so_far: Column, span: Column) -> Column:
-        end = F.greatest(so_far["end"], span["end"])
-        added = end - F.greatest(so_far["end"], span["start"])
-        return F.struct(end.alias("end"), (so_far["covered"] + added).alias("covered"))
-
-    zero = F.lit(0).cast("long")
-    return F.aggregate(spans, F.struct(zero.alias("end"), zero.alias("covered")), step)["covered"]

@@ -70,13 +70,19 @@ def test_odd_rows():
         (None, 1, 0, []),
         (None, 50_012, 11, [1]),
     ]
-    assert found.where("doc_id = 20").first().spans == [(1, 11), (2, 12)]
+    assert found.where("doc_id = 20").first().spans == [(1, 12)]
 
     kept = drop_contaminated(texts, benchmark(*items))
     assert kept.columns == texts.columns
     assert [doc_id for doc_id, in values(kept, "doc_id")] == [*range(7), 21, 22, None]
 
 
+def test_a_long_document_that_is_one_item_over_and_over():
+    text = " ".join(ITEM * 10_000 + ["pause"] + ITEM)
+    found = contamination(documents([text]), benchmark((1, " ".join(ITEM)))).first()
+    assert found == (0, 140_015, 140_014, [(0, 140_000), (140_001, 140_015)], [1])
+
+
 def test_empty_tables():
     assert values(contamination(documents(["a b"]), benchmark())) == [(0, 2, 0, [], [])]
     assert contamination(documents([]), benchmark((1, "a b"))).isEmpty()
