@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.llm.naive_bayes import NaiveBayes
-from dewline.llm.texts import lists, map_texts, records
+from dewline.llm.texts import lists, map_texts
 from dewline.session import materialize
 
 log = logging.getLogger(__name__)
@@ -153,18 +153,18 @@ def _describe(
 ) -> DataFrame:
     def classify(texts: list[bytes]) -> pa.Array:
         shares = classifier.memberships(texts)
-        return records(
-            n_words=np.array([len(text.split()) for text in texts]),
-            memberships=lists(shares.ravel(), np.full(len(texts), shares.shape[1])),
-        )
+        return lists(shares.ravel(), np.full(len(texts), shares.shape[1]))
 
-    found = map_texts(classify, F.col("text"), "struct<n_words: long, memberships: array<double>>")
-    n_tokens = found["n_words"] if tokens is None else F.greatest(tokens.cast("long"), F.lit(0))
+    def count_words(texts: list[bytes]) -> pa.Array:
+        return pa.array([len(text.split()) for text in texts])
+
+    tokens = map_texts(count_words, F.col("text"), "long") if tokens is None else tokens
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), 11) / 2.0**53
+    # As a column of their own, memberships can go on to the rates within the same Python worker.
     return documents.select(
         carried,
-        n_tokens.alias("n_tokens"),
-        found["memberships"].alias("memberships"),
+        F.greatest(tokens.cast("long"), F.lit(0)).alias("n_tokens"),
+        map_texts(classify, F.col("text"), "array<double>").alias("memberships"),
         draw.alias("draw"),
     )
 

@@ -8,7 +8,7 @@ from dewline.llm.mixing import Recipe, fit_rates, mix, mixing_rates
 from dewline.llm.naive_bayes import fit_naive_bayes
 from tests.build import table
 from tests.compare import values
-from tests.llm.samples import ODD_TEXTS, documents, prose
+from tests.llm.samples import ODD_TEXTS, documents, plan, prose
 
 LABELS = "doc_id bigint, label string"
 LANGUAGES = ["de", "en", "fr"]
@@ -75,6 +75,7 @@ def test_the_mixture_has_the_wanted_shares_and_takes_odd_rows(classifier):
     mixed = mix(texts, classifier, recipe)
     expected = [(row.doc_id, dict(rows)[row.doc_id]) for row in found for _ in range(row.copies)]
     assert mixed.columns == texts.columns
+    assert plan(mixed).count("ArrowEvalPython") == 1
     assert values(mixed) == values(documents(expected))
 
 
