@@ -17,6 +17,9 @@ SCHEMAS = {
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
+# A task holds several copies of a batch outside the heap, and larger ones are no faster on text.
+ARROW_BATCH_BYTES = 4 << 20
+
 LOW_QUALITY = "low_quality"
 
 # The standard mixture: the smaller languages are raised, and low-quality text is cut back.
@@ -38,11 +41,19 @@ def stored_size() -> Column:
 
 @dataclass(frozen=True)
 class Corpus:
-    """A folder with a Parquet file or directory ``<table>.parquet`` for each of the ``SCHEMAS``."""
+    """A folder with a Parquet file or directory ``<table>.parquet`` for each of the ``SCHEMAS``.
+
+    Opening one limits the session's Arrow batches to ``ARROW_BATCH_BYTES``, unless it has a limit.
+    """
 
     spark: SparkSession
     folder: str
 
+    def __post_init__(self):
+        setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+        if self.spark.conf.get(setting, None) is None:
+            self.spark.conf.set(setting, ARROW_BATCH_BYTES)
+
     def table(self, name: str) -> DataFrame:
         """One of the tables, whole."""
         return self.spark.read.parquet(f"{self.folder}/{name}.parquet")
