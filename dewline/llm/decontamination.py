@@ -130,8 +130,8 @@ def _passage_shingles(benchmark: DataFrame, matching: Matching) -> DataFrame:
         "item_id", F.split(map_texts(normalised, F.col("text"), "string"), " +").alias("words")
     )
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - matching.window_words + 1, F.lit(1)))
-    windows = F.transform(firsts, lambda first: F.slice("words", first, matching.window_words))
-    passages = items.select("item_id", F.explode(windows).alias("passage")).distinct()
+    window = F.slice("words", F.col("first"), matching.window_words).alias("passage")
+    passages = items.withColumn("first", F.explode(firsts)).select("item_id", window).distinct()
     hashes = map_texts(hashed, F.array_join("passage", " "), "array<long>")
     needed = F.ceil(F.round(F.size("hashes") * matching.containment, 9))
     return passages.withColumn("hashes", hashes).select(

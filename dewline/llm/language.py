@@ -52,6 +52,8 @@ _NOT_CONTENT = re.compile(
     r"<(?:(script|style|nav|aside|footer)\b.*?(?:</\1\s*>|\Z)|!--.*?(?:-->|\Z)|[^<>]*>)",
     re.IGNORECASE | re.DOTALL,
 )
+# Python refuses to read a number of thousands of digits.
+_NOT_A_CHARACTER = re.compile(r"&#\d{20,};?")
 
 
 @dataclass(frozen=True)
@@ -110,8 +112,8 @@ def identify_languages(
 
 def visible_text(page: bytes) -> bytes:
     """What a reader sees of a page, without scripts, menus and footers."""
-    text = html.unescape(_NOT_CONTENT.sub(" ", page.decode(errors="replace")))
-    return b" ".join(text.encode().split())
+    content = _NOT_CONTENT.sub(" ", page.decode(errors="replace"))
+    return b" ".join(html.unescape(_NOT_A_CHARACTER.sub(" ", content)).encode().split())
 
 
 def _evidence(pages: DataFrame, model: NaiveBayes) -> DataFrame:

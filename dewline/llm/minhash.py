@@ -37,7 +37,8 @@ class CirculantMinHash:
 
     Shingles are hashed into ``2 ** universe_bits`` places. One permutation scatters these places.
     Coordinate ``k`` of the signature is the minimum over them of a second permutation, circularly
-    shifted by ``k``. All coordinates of a shingle are thus one slice of one table.
+    shifted by ``k``. All coordinates of a shingle are thus one slice of one table. Texts whose
+    shingles fill much of the universe look more alike than they are, which costs only comparisons.
 
     There are enough bands of ``band_rows`` coordinates for two sets with a Jaccard similarity of
     exactly ``threshold`` to share no bucket with probability ``miss_rate``. Closer pairs are missed
@@ -48,7 +49,7 @@ class CirculantMinHash:
     threshold: float = 0.8
     band_rows: int = 6
     miss_rate: float = 1e-6
-    universe_bits: int = 20
+    universe_bits: int = 22
     seed: int = 1
 
     def __post_init__(self):

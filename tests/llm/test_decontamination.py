@@ -77,9 +77,10 @@ def test_odd_rows():
     assert [doc_id for doc_id, in values(kept, "doc_id")] == [*range(7), 21, 22, None]
 
 
-def test_a_long_document_that_is_one_item_over_and_over():
+def test_a_long_item_and_a_long_document_that_repeats_a_short_one():
     text = " ".join(ITEM * 10_000 + ["pause"] + ITEM)
-    found = contamination(documents([text]), benchmark((1, " ".join(ITEM)))).first()
+    items = benchmark((1, " ".join(ITEM)), (2, " ".join(map(str, range(30_000)))))
+    found = contamination(documents([text]), items).first()
     assert found == (0, 140_015, 140_014, [(0, 140_000), (140_001, 140_015)], [1])
 
 

@@ -32,6 +32,7 @@ def page(language=None, declared=None, seed=0, count=40):
 def test_only_content_is_read():
     markup = b'<STYLE>p{}</style><script>"</p>"</script><!-- a > b -->caf&eacute;<b>1 < 2<nav>menu'
     assert visible_text(markup).decode() == "café 1 < 2"
+    assert visible_text(b"a&#" + b"9" * 5000 + b";&#xD800;") == "a \ufffd".encode()
 
 
 def test_each_kind_of_evidence(model):
