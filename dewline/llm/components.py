@@ -7,8 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dewline.llm.joins import join_groups
-from dewline.session import materialize
+from dewline.llm.joins import join_groups, store_counted
 
 EDGES_PER_TASK = 1_000_000
 
@@ -20,13 +19,14 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     every node at its parent's parent. Both steps keep the components, and chains shrink by half,
     so the passes are few. It ends when the graph is a set of separate stars.
     """
-    edges = materialize(edges.toDF("node", "root"))
-    tasks = edges.count() // edges_per_task + 1
+    edges, edge_count = store_counted(edges.toDF("node", "root"))
+    tasks = edge_count // edges_per_task + 1
     # The first pass deals edges by both ends. It leaves a hub at most one parent per task.
     stars = _contract(edges.repartition(tasks, "node", "root"))
-    while not _are_separate(stars):
-        stars = _contract(_skip_parents(stars).repartition(tasks, "node"))
-    return stars.union(stars.select("root", "root").distinct())
+    while not (junctions := _junctions(stars)).where("above IS NOT NULL").isEmpty():
+        skipped = join_groups(stars, junctions, "root").select("node", F.coalesce("above", "root"))
+        stars = _contract(skipped.repartition(tasks, "node"))
+    return stars.union(junctions.select("root", "root"))
 
 
 def _contract(edges: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _contract(edges: DataFrame) -> DataFrame:
             roots = nodes[_smallest_reachable(numbered, len(nodes))]
             yield pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
 
-    return materialize(edges.mapInArrow(to_stars, "node long, root long"))
+    return store_counted(edges.mapInArrow(to_stars, "node long, root long"))[0]
 
 
 def _smallest_reachable(edges: np.ndarray, node_count: int) -> np.ndarray:
@@ -51,14 +51,16 @@ def _smallest_reachable(edges: np.ndarray, node_count: int) -> np.ndarray:
     return parent
 
 
-def _are_separate(stars: DataFrame) -> bool:
-    """Whether no node has two parents, or both a parent and a child."""
-    roles = stars.select("node").union(stars.select("root").distinct())
-    return roles.groupBy("node").count().where("count > 1").isEmpty()
+def _junctions(stars: DataFrame) -> DataFrame:
+    """The nodes with children or several parents: ``n`` children, and the least parent ``above``.
 
-
-def _skip_parents(stars: DataFrame) -> DataFrame:
-    above = stars.groupBy("node").agg(F.min("root")).toDF("root", "above")
-    parents = stars.groupBy("root").agg(F.count("*").alias("n")).join(above, "root", "left")
-    skipped = join_groups(stars, parents, "root")
-    return skipped.select("node", F.coalesce("above", "root").alias("root"))
+    If none of them has a parent, the stars are separate.
+    """
+    as_child = stars.toDF("root", "above")
+    roles = as_child.unionByName(stars.select("root"), allowMissingColumns=True)
+    nodes = roles.groupBy("root").agg(
+        F.count_if(F.isnull("above")).alias("n"),
+        F.count("above").alias("parents"),
+        F.min("above").alias("above"),
+    )
+    return store_counted(nodes.where("n > 0 OR parents > 1"))[0]

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dewline.session import materialize
+from dewline.session import cached, materialize
 
 # A few dozen megabytes, for rows that hold only ids and hashes.
 MAX_BROADCAST_ROWS = 500_000
+MIN_ROWS_PER_FILE = 50_000
 
 
 def document_key(documents: DataFrame) -> Column:
@@ -14,10 +15,17 @@ def document_key(documents: DataFrame) -> Column:
     return F.struct(documents["doc_id"], F.xxhash64(documents["text"]).alias("text_hash"))
 
 
+def store_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Narrow ``rows``, stored in no more files than their number calls for; and that number."""
+    with cached(rows):
+        count = rows.count()
+        return materialize(rows.coalesce(count // MIN_ROWS_PER_FILE + 1)), count
+
+
 def join_side(rows: DataFrame) -> DataFrame:
     """Narrow ``rows``, stored and counted. They are broadcast if few, and else shuffled."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+    stored, count = store_counted(rows)
+    return F.broadcast(stored) if count <= MAX_BROADCAST_ROWS else stored
 
 
 def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
@@ -27,7 +35,7 @@ def without(documents: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def join_groups(
-    rows: DataFrame, groups: DataFrame, key: str, max_broadcast: int | None = None
+    rows: DataFrame, groups: DataFrame, key: str, max_broadcast: int = MAX_BROADCAST_ROWS
 ) -> DataFrame:
     """Inner-join ``rows`` to ``groups``, which has one row per key and the key's row count, ``n``.
 
@@ -35,10 +43,9 @@ def join_groups(
     those with more than that fraction of the rows. Only the rows of the other, small groups are
     shuffled, so no task receives a hot key.
     """
-    max_broadcast = max_broadcast or MAX_BROADCAST_ROWS
-    groups = materialize(groups)
-    group_count, row_count = groups.agg(F.count("*"), F.sum("n")).first()
+    groups, group_count = store_counted(groups)
     if group_count <= max_broadcast:
         return rows.join(F.broadcast(groups), key)
+    (row_count,) = groups.agg(F.sum("n")).first()
     hot = F.broadcast(groups.where(F.col("n") > row_count / max_broadcast))
     return rows.join(hot, key).unionByName(rows.join(hot, key, "left_anti").join(groups, key))

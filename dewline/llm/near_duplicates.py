@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dewline.llm import tiles
 from dewline.llm.components import connected_components
-from dewline.llm.joins import document_key, join_groups, join_side, without
+from dewline.llm.joins import document_key, join_groups, join_side, store_counted, without
 from dewline.llm.minhash import CirculantMinHash
 from dewline.session import materialize
 
@@ -46,14 +46,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, unchanged, even if that row is repeated. Wordless texts all stay."""
     groups = _groups(documents, minhash, block_size).where("is_linked")
-    verdicts = materialize(groups.groupBy("key", "kept").count())
+    verdicts, _ = store_counted(groups.groupBy("key", "kept").count())
     singles = without(documents, verdicts.where("count > 1 OR NOT kept"))
-    repeated = join_side(verdicts.where("count > 1 AND kept").select("key"))
+    repeated = verdicts.where("count > 1 AND kept").select("key")
     if repeated.isEmpty():
         return singles
     rows = documents.select(document_key(documents).alias("key"), F.struct("*").alias("row"))
     first = F.min_by("row", F.to_json("row")).alias("row")
-    return singles.union(rows.join(repeated, "key").groupBy("key").agg(first).select("row.*"))
+    once = rows.join(join_side(repeated), "key").groupBy("key").agg(first)
+    return singles.union(once.select("row.*"))
 
 
 def _groups(documents: DataFrame, minhash: CirculantMinHash, block_size: int) -> DataFrame:
@@ -69,7 +70,7 @@ def _groups(documents: DataFrame, minhash: CirculantMinHash, block_size: int) ->
     links = copies.union(_similarity_links(distinct, texts, minhash, block_size))
 
     rows = sketches.select("node", "key", "n_shingles")
-    rows = materialize(rows.join(connected_components(links), "node", "left"))
+    rows, _ = store_counted(rows.join(connected_components(links), "node", "left"))
     linked = rows.where("root IS NOT NULL")
     first = F.min(F.struct(F.isnull("key.doc_id"), "key"))["key"]
     keepers = linked.groupBy("root").agg(first.alias("keeper"), F.count("*").alias("n"))
@@ -94,26 +95,32 @@ def _copy_links(sketches: DataFrame) -> DataFrame:
 def _similarity_links(
     sketches: DataFrame, texts: DataFrame, minhash: CirculantMinHash, block_size: int
 ) -> DataFrame:
-    """Enough confirmed links between different sets to connect all that are similar."""
+    """Edges that connect different sets exactly if a chain of confirmed links does."""
     memberships = materialize(_shared_buckets(sketches, block_size))
     involved = sketches.join(join_side(memberships.select("node").distinct()), "node")
     members = memberships.join(involved.select("node", "n_shingles", "parity"), "node")
     texts = materialize(texts.join(join_side(involved.select("key", "node")), "key").drop("key"))
 
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        paired = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        needed = texts.join(join_side(paired), "node").select("node", "text")
-        both = pairs.join(needed, "node").join(needed.toDF("other", "other_text"), "other")
-        similar = minhash.are_similar(F.col("text"), F.col("other_text")).alias("similar")
-        return materialize(both.select("node", "other", similar)).where("similar").drop("similar")
-
-    likely = materialize(tiles.spanning_pairs(members, minhash, block_size))
-    links = confirmed(likely)
-    settled = members.join(connected_components(links), "node", "left")
+    likely, _ = store_counted(tiles.spanning_pairs(members, minhash, block_size))
+    components = connected_components(_confirmed(likely, texts, minhash))
+    settled = members.join(components, "node", "left")
     settled = materialize(settled.withColumn("root", F.coalesce("root", "node")))
+
     hopeful = _thin_crowds(settled, texts, minhash, block_size)
     bridges = tiles.bridging_pairs(hopeful, minhash, block_size)
-    return links.union(confirmed(materialize(bridges.join(likely, ["node", "other"], "left_anti"))))
+    untried, untried_count = store_counted(bridges.join(likely, ["node", "other"], "left_anti"))
+    if not untried_count:
+        return components
+    ends = untried.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+    return components.union(_confirmed(untried, texts.join(join_side(ends), "node"), minhash))
+
+
+def _confirmed(pairs: DataFrame, texts: DataFrame, minhash: CirculantMinHash) -> DataFrame:
+    """The pairs whose texts are similar."""
+    texts = texts.select("node", "text")
+    both = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    similar = minhash.are_similar(F.col("text"), F.col("other_text")).alias("similar")
+    return materialize(both.select("node", "other", similar)).where("similar").drop("similar")
 
 
 def _shared_buckets(sketches: DataFrame, block_size: int) -> DataFrame:
