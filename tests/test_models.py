@@ -12,9 +12,11 @@ from dewline.errors import NoDataError
 from dewline.models import boosting, clusters, drift, next_step, one_hour, per_site, selection
 from dewline.models.one_hour import Holdout
 from dewline.operators import features
+from dewline.plans import training
 from dewline.queries import features_sql, forecasts, steps
 from dewline.session import materialize
 from dewline.sources.dataset import SCHEMAS
+from dewline.sources.tables import SITE_MODEL_PROBLEMS
 from tests import climate
 from tests.build import add_file, arrow_table, bucket, response, room, sensor, table
 from tests.climate import FEW_NEXT_STEP_TREES, FEW_ONE_HOUR_TREES
@@ -135,12 +137,14 @@ def test_too_few_rows_for_two_leaves_give_the_mean(spark):
     assert list(frame(model.predict(rows, "guess")).guess) == pytest.approx([20] * 3)
 
 
-def test_a_site_model_depends_on_its_site_alone(holdout, usable, caplog):
+def test_a_site_model_depends_on_its_site_alone(holdout, usable, matrix, store):
     scores = frame(per_site.own_model_scores(holdout))
     sizes = usable.groupby("site_id").is_train.sum()
     assert dict(zip(scores.site_id, scores.train_rows)) == sizes[sizes >= 96].to_dict()
     assert (scores.mae < scores.baseline_mae).all()
-    assert "sites have too few rows, among them [1, 2" in caplog.text
+    training.score_own_models(store, matrix)
+    problems = values(store.read(SITE_MODEL_PROBLEMS))
+    assert problems[:2] == [(1, "too_few_rows"), (2, "too_few_rows")]
 
     site = int(scores.site_id.min())
     is_site = F.col("site_id") == site
