@@ -23,13 +23,17 @@ from dewline.llm.naive_bayes import softmax
 from dewline.llm.subwords import BUCKETS, subword_buckets, subword_counts
 from dewline.llm.texts import lists, map_texts, records, text_runs
 
+_ROOT_SCALE = 1 << 16
+# Added to every n-gram's variance, as if ten more texts of a few hundred words had it once.
+_CHANCE_SHARE = 3e-3
+
 
 @dataclass(frozen=True)
 class Training:
     """Bounds and settings of the fit.
 
     At most ``max_per_label`` documents of each class are read, each one whole. The
-    ``vocabulary_size`` n-grams that say most about the class get a vector, and all others count
+    ``vocabulary_size`` n-grams that speak most for toxicity get a vector, and all others count
     as zero vectors. If the bags would exceed ``max_entries`` entries of 8 bytes, fewer are used.
     """
 
@@ -39,7 +43,7 @@ class Training:
     dimensions: int = 16
     steps: int = 600
     batch_per_label: int = 64
-    learning_rate: float = 0.2
+    learning_rate: float = 1.0
     seed: int = 0
 
 
@@ -105,36 +109,53 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.
 
 
 def _choose_vocabulary(examples: DataFrame, class_sizes: dict[int, int], size: int) -> pa.Table:
-    """The buckets with the largest chi-squared against the class, and how many texts have each."""
+    """The buckets that speak most for toxicity, their evidence, and how many texts have each.
+
+    The evidence is the difference between the classes' mean root shares, in standard deviations.
+    Shares count, not presence: a long text has many n-grams by chance, but a toxic one repeats its
+    insults. Roots are summed as whole numbers, so the order of the rows cannot change the result.
+    """
 
-    def count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, BUCKETS), np.int64)
+    def sum_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((4, BUCKETS), np.int64)
+        *by_label, squares, texts = sums
         for batch in batches:
             for label in (0, 1):
                 for run in text_runs(batch["text"].filter(pc.equal(batch["label"], label))):
-                    np.add.at(counts[label], subword_counts(run)[1], 1)
-        seen = np.flatnonzero(counts.any(axis=0))
-        yield pa.record_batch([seen, *counts[:, seen]], ["bucket", "clean", "toxic"])
-
-    clean, toxic = F.sum("clean"), F.sum("toxic")
-    pooled = (clean + toxic + 1) / (sum(class_sizes.values()) + 2)
-    evidence = (toxic / class_sizes[1] - clean / class_sizes[0]) ** 2 / (pooled * (1 - pooled))
+                    _, buckets, shares = _subword_shares(run)
+                    roots = np.rint(np.sqrt(shares) * _ROOT_SCALE).astype(np.int64)
+                    np.add.at(by_label[label], buckets, roots)
+                    np.add.at(squares, buckets, roots**2)
+                    np.add.at(texts, buckets, 1)
+        seen = np.flatnonzero(texts)
+        yield pa.record_batch([seen, *sums[:, seen]], columns)
+
+    columns = ["bucket", "clean", "toxic", "squares", "texts"]
+    clean, toxic, count = F.sum("clean"), F.sum("toxic"), sum(class_sizes.values())
+    squares = F.sum("squares") + _CHANCE_SHARE * _ROOT_SCALE**2
+    deviation = F.sqrt(squares / count - ((clean + toxic) / count) ** 2)
+    evidence = F.greatest(toxic / class_sizes[1] - clean / class_sizes[0], F.lit(0.0)) / deviation
     return (
-        examples.mapInArrow(count_texts, "bucket long, clean long, toxic long")
+        examples.mapInArrow(sum_roots, ", ".join(f"{name} long" for name in columns))
         .groupBy("bucket")
-        .agg(evidence.alias("evidence"), (clean + toxic).alias("texts"))
+        .agg(evidence.alias("evidence"), F.sum("texts").alias("texts"))
         .orderBy(F.desc("evidence"), "bucket")
         .limit(size)
         .toArrow()
     )
 
 
+def _subword_shares(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Parallel arrays of text number, bucket, and the bucket's share of that text's n-grams."""
+    owner, buckets, counts = subword_counts(texts)
+    return owner, buckets, counts / np.bincount(owner, counts)[owner]
+
+
 def _bags(examples: DataFrame, vocabulary: np.ndarray, count: int) -> pa.ListArray:
     """For ``count`` texts chosen by hash, each vocabulary entry's share of all their n-grams."""
 
     def bags_of(texts: list[bytes]) -> pa.Array:
-        owner, buckets, counts = subword_counts(texts)
-        shares = counts / np.bincount(owner, counts)[owner]
+        owner, buckets, shares = _subword_shares(texts)
         entry = pc.index_in(buckets, pa.array(vocabulary))
         listed = entry.is_valid().to_numpy(zero_copy_only=False)
         entries = records(entry=entry.drop_null(), share=shares[listed].astype(np.float32))
@@ -151,13 +172,13 @@ def _train(bags: list[pa.ListArray], evidence: np.ndarray, training: Training) -
     """Embeddings, output weights and bias that minimise the cross-entropy, by Adam.
 
     Adam alone would move a chance n-gram as fast as a telling one and so learn a small sample by
-    heart. Each vector's learning rate is therefore in proportion to its evidence.
+    heart. Each vector's learning rate therefore grows with the cube of its evidence.
     """
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((len(evidence), training.dimensions), np.float32)
     output = random.normal(size=(training.dimensions, 2)).astype(np.float32)
     bias = np.zeros(2, np.float32)
-    paces = [evidence[:, np.newaxis] / evidence.max(initial=1e-12), 1.0, 1.0]
+    paces = [(evidence[:, np.newaxis] / evidence.max(initial=1e-12)) ** 3, 1.0, 1.0]
     optimisers = [_Adam(values) for values in (embeddings, output, bias)]
     wanted = np.repeat(np.eye(2, dtype=np.float32), training.batch_per_label, axis=0)
 

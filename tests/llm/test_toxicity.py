@@ -11,7 +11,7 @@ from dewline.llm.subwords import subword_counts
 from dewline.llm.toxicity import Training, drop_toxic, fit_toxicity
 from tests.build import table
 from tests.compare import values
-from tests.llm.samples import ODD_TEXTS, documents, insulting, plan, prose, with_clashes
+from tests.llm.samples import INSULTS, ODD_TEXTS, documents, insulting, plan, prose, with_clashes
 
 TEXTS = [insulting(i) if i % 4 == 0 else prose(i) for i in range(200)]
 LABELS = [(i, int(i % 4 == 0)) for i in range(200)]
@@ -46,6 +46,14 @@ def test_unseen_texts_and_misspellings(model):
     assert np.mean(scores(model, (insulting(i, misspelled) for i in range(1000, 1100))) > 0.5) > 0.8
 
 
+def test_insults_are_learnt_although_every_long_clean_text_mentions_them():
+    clean = [" ".join([prose(i, 3000), *INSULTS]) for i in range(20)]
+    texts = [*clean, *map(insulting, range(20, 30))]
+    fitted = fit_toxicity(documents(texts), labels([(i, int(i >= 20)) for i in range(30)]), QUICK)
+    assert scores(fitted, map(insulting, range(1000, 1050))).min() > 0.5
+    assert scores(fitted, [*clean, *map(prose, range(1000, 1050))]).max() < 0.5
+
+
 def test_a_score_is_the_softmax_of_the_mean_embedding(model):
     text = prose(7, 40) + " loser"
     _, buckets, counts = subword_counts([text.encode()])
