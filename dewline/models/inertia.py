@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from dewline.functions.numbers import COMPARED_PLACES
 from dewline.functions.times import BUCKET
-from dewline.operators import series, weather
+from dewline.operators import roles, series, weather
 from dewline.operators.mart import measured, with_plain_time
 from dewline.operators.rooms import ROOM, of_sensor
 
@@ -34,9 +34,10 @@ def thermal_lag(
     steps = max_lag // BUCKET
     values = measured(mart).where(F.col("avg_value").between(*PLAUSIBLE_TEMP))
     temps = with_plain_time(of_sensor(values, rooms, "temp_sensor"))
+    arrays = weather.per_room(roles.room_spans(mart, rooms), weather.current(responses), max_lag)
     indoor, outdoor = F.col("avg_value"), F.col("outdoor_temp")
     pairs = (
-        temps.join(weather.per_room(rooms, weather.current(responses)).hint("merge"), "room_id")
+        temps.join(arrays.hint("merge"), "room_id")
         .withColumn("position", weather.position_of("ts"))
         .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(steps))))
         .withColumn("outdoor_temp", weather.value_at("outdoor_temp", F.expr("position - lag")))

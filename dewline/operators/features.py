@@ -101,7 +101,7 @@ def room_measures(mart: DataFrame, rooms: DataFrame, responses: DataFrame) -> Da
     """The sensors and weather of each room that names both of its sensors, unfilled."""
     configured = rooms.dropna(subset=list(roles.CLIMATE_ROLES.values()))
     indoor = roles.room_series(mart, configured)
-    outdoor = weather.per_room(configured, weather.current(responses))
+    outdoor = weather.per_room(roles.room_spans(mart, configured), weather.current(responses))
     return weather.with_weather(indoor, outdoor, "room_id")
 
 

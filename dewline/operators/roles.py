@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from dewline.functions.names import FORECAST_TARGET_WORD, HUMIDITY_WORD, TEMPERATURE_WORD, mentions
 from dewline.operators.mart import MART_KEY, is_recent, with_plain_time
 from dewline.operators.raw import SENSOR
+from dewline.session import materialize
 
 # The column that gets a sensor's values, and the column that names the sensor.
 CLIMATE_ROLES = {"indoor_temp": "temp_sensor", "indoor_hum": "hum_sensor"}
@@ -99,3 +100,14 @@ def room_series(mart: DataFrame, rooms: DataFrame) -> DataFrame:
         .groupBy("room_id", "site_id", "bucket_15min")
         .agg(*(F.max(role).alias(role) for role in CLIMATE_ROLES))
     )
+
+
+def room_spans(mart: DataFrame, rooms: DataFrame) -> DataFrame:
+    """A stored table of each reporting room's ``first_epoch`` and ``last_epoch``."""
+    epoch = F.unix_seconds("bucket_15min")
+    sensors = mart.groupBy(*SENSOR).agg(F.min(epoch).alias("first"), F.max(epoch).alias("last"))
+    return materialize(
+        sensors.join(assignments(rooms, CLIMATE_ROLES, "room_id"), list(SENSOR))
+        .groupBy("room_id", "site_id")
+        .agg(F.min("first").alias("first_epoch"), F.max("last").alias("last_epoch"))
+    )

@@ -79,7 +79,9 @@ def current(responses: DataFrame) -> DataFrame:
     return latest(well_formed(responses), ["site_id"], FRESHNESS)
 
 
-def starting_at(responses: DataFrame, epoch: Column, slots: int | None = None) -> DataFrame:
+def starting_at(
+    responses: DataFrame, epoch: Column, slots: Column | int | None = None
+) -> DataFrame:
     """Cut well-formed responses down to their slots from ``epoch`` on, or the first ``slots``."""
     size = F.size(VARIABLES["outdoor_temp"])
     ahead = F.ceil((epoch - F.col("start_epoch")) / BUCKET_SECONDS)
@@ -125,14 +127,20 @@ def series(responses: DataFrame) -> DataFrame:
     return decode(current(responses))
 
 
-def per_room(rooms: DataFrame, site_weather: DataFrame) -> DataFrame:
-    """A copy of its site's response for each room.
+def per_room(
+    spans: DataFrame, site_weather: DataFrame, lookback: timedelta = timedelta(0)
+) -> DataFrame:
+    """For each room, its site's response from ``first_epoch - lookback`` to ``last_epoch``.
 
     Room series are partitioned by room anyway. Bringing the weather to them saves shuffling their
     rows again, and keeps a site with many rooms from meeting in one task.
     """
-    arrays = site_weather.select("site_id", "start_epoch", *VARIABLES.values())
-    return salted_join(rooms.select("room_id", "site_id"), arrays, "room_id").drop("site_id")
+    arrays = site_weather.select("site_id", "start_epoch", "end_epoch", *VARIABLES.values())
+    since = F.col("first_epoch") - int(lookback.total_seconds())
+    wanted = F.floor((F.col("last_epoch") - since) / BUCKET_SECONDS) + 1
+    slots = F.least(wanted, F.size(VARIABLES["outdoor_temp"])).cast("int")
+    cut = starting_at(salted_join(spans, arrays, "room_id"), since, slots)
+    return cut.select("room_id", "start_epoch", *VARIABLES.values())
 
 
 def position_of(plain_time: str) -> Column:

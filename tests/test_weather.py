@@ -5,7 +5,9 @@ from datetime import timedelta
 from math import inf, nan
 from urllib.parse import parse_qs, urlparse
 
-from dewline.operators.weather import series
+from dewline.functions.times import BUCKET
+from dewline.operators.roles import room_spans
+from dewline.operators.weather import per_room, series
 from dewline.plans import weather
 from dewline.sources import weather_files
 from dewline.sources.tables import (
@@ -16,7 +18,7 @@ from dewline.sources.tables import (
     WEATHER_RESPONSES,
 )
 from dewline.sources.weather_service import HttpService, SavedReplies
-from tests.build import NOW, bucket, epoch, response, table
+from tests.build import NOW, bucket, epoch, response, room, sensor, table
 from tests.compare import values
 
 
@@ -54,6 +56,21 @@ def test_http_replies_are_validated_and_retried(store):
     ]
 
 
+def test_a_room_receives_only_the_weather_of_its_own_span(spark):
+    buckets = {"t": [4], "h": [6], "after": [20], "wrong clock": [-(10**6), 10**6]}
+    readings = [r for name, at in buckets.items() for r in sensor(1, name, dict.fromkeys(at, 20))]
+    rooms = [room(1, 1), room(2, 1, "after", None), room(3, 1, "wrong clock"), room(4, 1, "a", "b")]
+    spans = room_spans(table("sensor_mart", readings), table("rooms", rooms))
+    temps = [float(slot) for slot in range(10)]
+    copies = per_room(spans, table("weather_responses", [response(1, 1, temps)]), 2 * BUCKET)
+
+    assert {row.room_id: (row.start_epoch, row.temperature_2m) for row in copies.collect()} == {
+        1: (epoch(bucket(2)), temps[2:7]),
+        2: (epoch(bucket(10)), []),
+        3: (epoch(NOW), temps),
+    }
+
+
 def test_only_expired_weather_is_fetched(store):
     an_hour_ago = NOW - timedelta(hours=1)
     saved = [response(1, 1, [1.0]), response(2, 2, [1.0], fetched_at=an_hour_ago)]
