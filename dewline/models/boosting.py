@@ -1,4 +1,4 @@
-"""Gradient-boosted regression trees, trained by MLlib on the rows of all sites together."""
+"""Gradient-boosted regression trees, trained on the rows of all sites together."""
 
 import math
 from collections.abc import Sequence
@@ -11,10 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.errors import NoDataError
+from dewline.models import binning, histogram_trees
 
 # Training passes over its rows once per tree level, so tasks should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 1_000_000
+# From this many rows on, packing them saves more than the calls into Python cost.
+PACKED_FROM_ROWS = 500_000
 
 _VECTOR = "feature_vector"
 
@@ -79,6 +82,8 @@ def fit(
 
     If the column ``copies`` is given, each row stands for that many rows with equal features and
     holds their mean label. Under the squared error this grows the same trees from less data.
+
+    Large sets of single rows are left to :mod:`histogram_trees`, and all others to MLlib.
     """
     size, total = rows.agg(F.count("*"), F.sum(copies or F.lit(1))).first()
     if size == 0:
@@ -104,6 +109,11 @@ def fit(
         learner.setWeightCol(copies)
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
+    if copies is None and size >= PACKED_FROM_ROWS and settings.max_bins <= binning.BINS:
+        columns = enumerate([*features, label])
+        doubles = rows.select([F.col(name).cast("double").alias(f"c{n}") for n, name in columns])
+        return Model(PipelineModel([assembler, histogram_trees.fit(doubles, size, learner)]))
+
     tasks = _task_count(size, rows.sparkSession.sparkContext.defaultParallelism)
     # Assembling before the shuffle keeps that work out of the many tasks that training sends.
     vectors = assembler.transform(rows).repartition(tasks)
