@@ -21,6 +21,11 @@ class Files:
         """Whether there is a file or folder at ``path``."""
         return self._system.exists(self._path(path))
 
+    def mounted_path(self, path: str) -> str | None:
+        """``path`` as the operating system knows it; nothing if only Hadoop can reach it."""
+        address = self._system.makeQualified(self._path(path)).toUri()
+        return address.getPath() if address.getScheme() == "file" else None
+
     def names(self, folder: str) -> list[str]:
         """The sorted names of the entries of ``folder``; none if it does not exist."""
         entries = self._system.listStatus(self._path(folder)) if self.exists(folder) else []

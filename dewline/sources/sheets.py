@@ -1,8 +1,22 @@
 """CSV files of wide frames, each site's with a header of its own."""
 
+import uuid
+from collections.abc import Iterator
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dewline.sources.files import Files
+
+_SHEET = ("site_id", "block")
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _quoted(text: Column) -> Column:
     return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
@@ -13,6 +27,9 @@ def write_sheets(headers: DataFrame, rows: DataFrame, folder: str) -> None:
 
     All files of a site start with the same header. Spark's CSV writer has one header for all sites,
     so the lines are put together as text.
+
+    On a mounted file system, tasks write the files themselves. Without its native library Hadoop
+    starts several processes for each file there, which takes far longer than a site's few lines.
     """
     names = F.concat_ws(",", F.lit("ts"), F.transform("sensors", _quoted))
     cells = F.array_join(F.col("readings").cast("array<string>"), ",", null_replacement="")
@@ -20,7 +37,35 @@ def write_sheets(headers: DataFrame, rows: DataFrame, folder: str) -> None:
     lines = rows.select("site_id", "block", "ts", values.alias("line")).unionByName(
         headers.select("site_id", "block", names.alias("line")), allowMissingColumns=True
     )
-    in_files = lines.repartition("site_id", "block").sortWithinPartitions(
-        "site_id", "block", F.asc_nulls_first("ts")
-    )
-    in_files.drop("ts").write.partitionBy("site_id", "block").text(folder)
+    in_files = lines.repartition(*_SHEET).sortWithinPartitions(*_SHEET, F.asc_nulls_first("ts"))
+
+    files = Files(rows.sparkSession, folder)
+    if mounted := files.mounted_path(folder):
+        as_bytes = in_files.select(*_SHEET, F.col("line").cast("binary"))
+        as_bytes.mapInArrow(partial(_write_files, mounted), "files bigint").count()
+        files.touch(f"{folder}/_SUCCESS")
+    else:
+        in_files.drop("ts").write.partitionBy(*_SHEET).text(folder)
+
+
+def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, bytes]]:
+    """The sorted lines, joined for each batch and sheet."""
+    for batch in batches:
+        ends = (pc.run_end_encode(batch[name]).run_ends.to_pylist() for name in _SHEET)
+        for start, end in pairwise(sorted({0}.union(*ends))):
+            sheet = [batch[name][start].as_py() for name in _SHEET]
+            yield sheet, b"\n".join(batch["line"][start:end].to_numpy(False)) + b"\n"
+
+
+def _write_files(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A file gets its name once it is complete, so a task that runs twice leaves one copy."""
+    written = 0
+    for sheet, passages in groupby(_passages(batches), itemgetter(0)):
+        site, block = (_NULL_FOLDER if value is None else value for value in sheet)
+        draft = Path(root, f"site_id={site}", f"block={block}", f".{uuid.uuid4().hex}")
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        with draft.open("xb") as file:
+            file.writelines(text for _, text in passages)
+        draft.replace(draft.with_name("part-00000.txt"))
+        written += 1
+    yield pa.record_batch({"files": [written]})
