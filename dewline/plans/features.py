@@ -41,5 +41,7 @@ def update(store: Store, mart: DataFrame, responses: DataFrame, since: datetime)
     store.finish_merge(FEATURES)
     last_days = store.read_since(FEATURES, as_utc(since) - feature_updates.OVERLAP)
     fresh = materialize(feature_updates.affected_rows(last_days, mart, responses, since))
-    changes = feature_updates.differences(fresh, store.read_partitions_of(FEATURES, fresh), since)
-    store.upsert(FEATURES, changes, feature_updates.MATRIX_KEY)
+    stored = store.read_partitions_of(FEATURES, fresh)
+    changes = materialize(feature_updates.differences(fresh, stored, since))
+    replaced = materialize(changes.where("replaces").select(*feature_updates.MATRIX_KEY))
+    store.upsert(FEATURES, changes.drop("replaces"), feature_updates.MATRIX_KEY, replaced)
