@@ -13,6 +13,7 @@ from dewline.operators.series import with_run_numbers
 from dewline.session import materialize
 
 STUCK_BUCKETS = 24
+SORTED_ROWS_PER_TASK = 500_000
 # How far a value may lie from the median of its neighbourhood, in °C and in %.
 TEMPERATURE_SPIKE = 5
 HUMIDITY_SPIKE = 25
@@ -111,10 +112,23 @@ def daily_coverage(mart: DataFrame) -> DataFrame:
 
 
 def stuck_runs(mart: DataFrame, min_buckets: int = STUCK_BUCKETS) -> DataFrame:
-    """Long runs of exactly the same temperature or humidity. Gaps do not end a run."""
-    repeats = F.col("avg_value") == F.lag("avg_value").over(_per_sensor())
+    """Long runs of exactly the same temperature or humidity. Gaps do not end a run.
+
+    Tasks are sized by rows, which take many times their compressed bytes while they are sorted.
+    Values that equal neither neighbour are dropped before runs are numbered and grouped.
+    """
+    cores = mart.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, mart.count() // SORTED_ROWS_PER_TASK)
+    value = F.col("avg_value")
+    neighbours = {
+        "repeats": value == F.lag(value).over(_per_sensor()),
+        "is_repeated": value == F.lead(value).over(_per_sensor()),
+    }
+    rows = _climate_values(mart).repartition(tasks, *SENSOR).withColumns(neighbours)
+    if min_buckets > 1:
+        rows = rows.where(F.col("repeats") | F.col("is_repeated"))
     return (
-        with_run_numbers(_climate_values(mart), _per_sensor(), repeats)
+        with_run_numbers(rows, _per_sensor(), F.col("repeats"))
         .groupBy(*SENSOR, "run")
         .agg(
             F.min("bucket_15min").alias("first_bucket"),
