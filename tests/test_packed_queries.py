@@ -15,6 +15,7 @@ from tests.test_large_fits import refuse_unpacked_fits
 # Each query, a column that comes from its model, and its number of rows.
 QUERIES = [
     ("rolling_backtest", "mae", 3),
+    ("ventilation_alert_job", "predicted_rh", 3),
 ]
 
 
