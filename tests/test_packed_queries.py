@@ -16,6 +16,7 @@ from tests.test_large_fits import refuse_unpacked_fits
 QUERIES = [
     ("rolling_backtest", "mae", 3),
     ("ventilation_alert_job", "predicted_rh", 3),
+    ("fetch_and_train_job", "mae", 3),
 ]
 
 
