@@ -17,6 +17,7 @@ QUERIES = [
     ("rolling_backtest", "mae", 3),
     ("ventilation_alert_job", "predicted_rh", 3),
     ("fetch_and_train_job", "mae", 3),
+    ("humidity_forecast_1h", "predicted_abs_humidity", 228),
 ]
 
 
