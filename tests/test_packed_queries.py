@@ -18,6 +18,7 @@ QUERIES = [
     ("ventilation_alert_job", "predicted_rh", 3),
     ("fetch_and_train_job", "mae", 3),
     ("humidity_forecast_1h", "predicted_abs_humidity", 228),
+    ("feature_importance", "importance", 7),
 ]
 
 
