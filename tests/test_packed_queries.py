@@ -19,6 +19,7 @@ QUERIES = [
     ("fetch_and_train_job", "mae", 3),
     ("humidity_forecast_1h", "predicted_abs_humidity", 228),
     ("feature_importance", "importance", 7),
+    ("train_temp_1h", "mae", 1),
 ]
 
 
