@@ -20,6 +20,7 @@ QUERIES = [
     ("humidity_forecast_1h", "predicted_abs_humidity", 228),
     ("feature_importance", "importance", 7),
     ("train_temp_1h", "mae", 1),
+    ("score_holdout", "predicted_temp", 228),
 ]
 
 
