@@ -21,6 +21,7 @@ QUERIES = [
     ("feature_importance", "importance", 7),
     ("train_temp_1h", "mae", 1),
     ("score_holdout", "predicted_temp", 228),
+    ("hyperparameter_search", "mae", 2),
 ]
 
 
