@@ -22,6 +22,7 @@ QUERIES = [
     ("train_temp_1h", "mae", 1),
     ("score_holdout", "predicted_temp", 228),
     ("hyperparameter_search", "mae", 2),
+    ("unventilated_drift_forecast", "predicted_rh", 3),
 ]
 
 
