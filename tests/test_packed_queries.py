@@ -23,6 +23,7 @@ QUERIES = [
     ("score_holdout", "predicted_temp", 228),
     ("hyperparameter_search", "mae", 2),
     ("unventilated_drift_forecast", "predicted_rh", 3),
+    ("saved_model_forecast", "predicted_temp", 3),
 ]
 
 
