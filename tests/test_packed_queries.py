@@ -22,6 +22,7 @@ QUERIES = [
     ("train_temp_1h", "mae", 1),
     ("score_holdout", "predicted_temp", 228),
     ("hyperparameter_search", "mae", 2),
+    ("train_and_evaluate", "mae", 3),
     ("unventilated_drift_forecast", "predicted_rh", 3),
     ("saved_model_forecast", "predicted_temp", 3),
 ]
