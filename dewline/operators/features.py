@@ -73,9 +73,14 @@ def site_measures(
     return weather.with_weather(named, weather.current(responses), "site_id")
 
 
-def site_rows(mart: DataFrame, responses: DataFrame, horizon_rows: int = HORIZON_ROWS) -> DataFrame:
+def site_rows(
+    mart: DataFrame,
+    responses: DataFrame,
+    horizon_rows: int = HORIZON_ROWS,
+    chosen: DataFrame | None = None,
+) -> DataFrame:
     """Features of each site that has a temperature and a humidity sensor."""
-    return derive(site_measures(mart, responses), "site_id", horizon_rows)
+    return derive(site_measures(mart, responses, chosen), "site_id", horizon_rows)
 
 
 def dense_site_rows(mart: DataFrame, responses: DataFrame) -> DataFrame:
@@ -115,9 +120,11 @@ def training_matrix(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(REQUIRED)).drop("temp_observed")
 
 
-def site_matrix(mart: DataFrame, responses: DataFrame) -> DataFrame:
-    """The training matrix of all sites."""
-    return training_matrix(site_rows(mart, responses))
+def site_matrix(
+    mart: DataFrame, responses: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    """The training matrix of all sites. ``chosen`` is as in :func:`site_measures`."""
+    return training_matrix(site_rows(mart, responses, chosen=chosen))
 
 
 def with_all_features(rows: DataFrame, *labels: str) -> DataFrame:

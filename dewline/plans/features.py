@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import as_utc
-from dewline.operators import feature_updates, features
+from dewline.operators import feature_updates, features, roles
 from dewline.session import materialize
 from dewline.sources.store import Store
 from dewline.sources.tables import FEATURES, MART, RAW
@@ -24,7 +24,9 @@ def catch_up(store: Store, topic: DataFrame) -> None:
 def from_topic(store: Store, topic: DataFrame, responses: DataFrame) -> DataFrame:
     """Run every stage from the topic to the training matrix; each resumes where it stopped."""
     catch_up(store, topic)
-    return features.site_matrix(store.read(MART), responses)
+    # The choice goes by names and first buckets, which folding the changes in does not alter.
+    chosen = roles.climate_sensors(store.read_versions(MART))
+    return features.site_matrix(store.read(MART), responses, chosen)
 
 
 def store_first_version(store: Store, mart: DataFrame, responses: DataFrame) -> None:

@@ -76,6 +76,13 @@ class Store:
         """The table as stored; empty if absent."""
         return self.scan(table).select(table.columns)
 
+    def read_versions(self, table: Table) -> DataFrame:
+        """Stored rows and waiting changes side by side, which takes no shuffle. Keys may repeat."""
+        if self.files.exists(f"{self.path(table)}/{_LAST_MERGE}/_pending"):
+            return self.read(table)
+        stored = self._parquet(self.path(table), table.scan_schema)
+        return stored.select(table.columns).union(self._waiting_rows(table).select(table.columns))
+
     def read_since(self, table: Table, moment: datetime) -> DataFrame:
         """Only the partitions of a table divided by day from that of ``moment`` on."""
         day = table.partitioning.column
