@@ -7,7 +7,9 @@ for splits, leaves and tree weights are MLlib's, and so is the resulting model.
 
 import json
 import math
+import threading
 from collections.abc import Iterator
+from contextlib import nullcontext
 from functools import partial
 from operator import add
 
@@ -24,13 +26,20 @@ MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 4_000_000
 # About so many tasks' histograms are added up in one place.
 FAN_IN = 128
+# Caching new targets costs more than subtracting a few trees from the cached ones in every pass.
+TREES_PER_CACHE = 4
 
-# Each feature's bins, and the targets of the next tree.
+# Each feature's bins, and what the trees up to some point have left of the labels.
 Block = tuple[np.ndarray, np.ndarray]
 # The root is node 1, and node n has the children 2n and 2n + 1. A split is a feature and the last
 # of its bins that goes to the left. Every node has a number of rows and their mean target.
 Splits = dict[int, tuple[int, int]]
 Nodes = dict[int, tuple[float, float]]
+# Trees that a block's targets do not reflect yet: their splits, and what each leaf subtracts.
+Pending = tuple[tuple[Splits, np.ndarray], ...]
+
+# Fits that each fill the cluster take turns. Side by side, they would push each other out to disk.
+_WHOLE_CLUSTER = threading.Lock()
 
 _NODE_SCHEMA = (
     "treeID int, nodeData struct<id: int, prediction: double, impurity: double, "
@@ -44,25 +53,39 @@ def fit(rows: DataFrame, size: int, learner: GBTRegressor) -> GBTRegressionModel
     """Grow the trees of ``learner`` on ``size`` rows of doubles that end with the label."""
     spark = rows.sparkSession
     edges = binning.bin_edges(rows.select(rows.columns[:-1]), learner.getMaxBins())
-    tasks = _task_count(size, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    tasks = _task_count(size, cores)
     blocks = binning.packed(rows, edges).repartition(tasks).rdd.map(_unpacked)
 
     # The first tree has full weight. Later ones follow the gradient, which is twice the residual.
     weights = [1.0] + [2 * learner.getStepSize()] * (learner.getMaxIter() - 1)
-    trees, held = [], []
+    with _WHOLE_CLUSTER if tasks > cores else nullcontext():
+        trees = _boost(blocks, weights, learner.getMaxDepth(), learner.getMinInstancesPerNode())
+    return _as_model(spark, learner, trees, weights, edges)
+
+
+def _boost(
+    blocks: RDD, weights: list[float], max_depth: int, min_leaf_rows: int
+) -> list[tuple[Splits, Nodes]]:
+    """A tree for each weight, grown on what the earlier trees have left of the labels."""
+    trees, held, pending = [], [], ()
     try:
         for weight in weights:
-            held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-            splits, nodes = _grow(blocks, learner.getMaxDepth(), learner.getMinInstancesPerNode())
+            if len(pending) == TREES_PER_CACHE:
+                blocks, pending = blocks.map(partial(_residuals, pending)), ()
+            if not pending:
+                # The serialized levels would decompress every block again in every pass.
+                held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
+            splits, nodes = _grow(blocks, pending, max_depth, min_leaf_rows)
             trees.append((splits, nodes))
             if len(held) > 1:
                 held.pop(0).unpersist()
-            steps = {node: weight * mean for node, (_, mean) in nodes.items() if node not in splits}
-            blocks = blocks.map(partial(_residuals, splits, steps))
+            steps = np.array([weight * nodes[leaf][1] for leaf in _leaves(splits)])
+            pending += ((splits, steps),)
     finally:
         for cached in held:
             cached.unpersist()
-    return _as_model(spark, learner, trees, weights, edges)
+    return trees
 
 
 def _task_count(rows: int, cores: int) -> int:
@@ -84,41 +107,73 @@ def _members(bins: np.ndarray, splits: Splits) -> dict[int, np.ndarray]:
     return members
 
 
-def _residuals(splits: Splits, steps: dict[int, float], block: Block) -> Block:
+def _leaves(splits: Splits, node: int = 1) -> list[int]:
+    """The leaves below ``node``, from left to right."""
+    return _leaves(splits, 2 * node) + _leaves(splits, 2 * node + 1) if node in splits else [node]
+
+
+def _leaf_numbers(bins: np.ndarray, splits: Splits) -> np.ndarray:
+    """Each row's place in :func:`_leaves`. Numbers rise to the right, so no row needs a branch."""
+    leaves = _leaves(splits)
+    numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
+    reached = dict(zip(leaves, numbers, strict=True))
+    for node in sorted(splits, key=bin, reverse=True):
+        feature, last_left = splits[node]
+        goes_right = (bins[feature] > last_left).view(np.uint8)
+        left, right = reached.pop(2 * node), reached.pop(2 * node + 1)
+        if 2 * node in splits:
+            reached[node] = np.maximum(left, goes_right * right)
+        else:
+            reached[node] = left + goes_right * (right - left)
+    return reached[1]
+
+
+def _residuals(pending: Pending, block: Block) -> Block:
+    bins, targets = block
+    for splits, steps in pending:
+        targets = targets - steps.take(_leaf_numbers(bins, splits))
+    return bins, targets
+
+
+def _rows_in(wanted: list[int], splits: Splits, block: Block) -> tuple[Block, list[int]]:
+    """The rows of the ``wanted`` nodes, one node after the other, and how many each has."""
     bins, targets = block
-    members, predicted = _members(bins, splits), np.empty_like(targets)
-    for leaf, step in steps.items():
-        predicted[members[leaf].nonzero()] = step
-    return bins, targets - predicted
+    if not splits:
+        return block, [len(targets)]
+    members = _members(bins, splits)
+    per_node = [np.flatnonzero(members[node]) for node in wanted]
+    places = np.concatenate(per_node)
+    return (bins.take(places, axis=1), targets.take(places)), list(map(len, per_node))
 
 
-def _histograms(splits: Splits, wanted: list[int], blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+def _histograms(
+    pending: Pending, splits: Splits, wanted: list[int], blocks: Iterator[Block]
+) -> Iterator[np.ndarray]:
     """By wanted node, feature and bin: the count of rows at ``[:, 0]``, their sum at ``[:, 1]``."""
     totals = None
-    for bins, targets in blocks:
+    for block in blocks:
+        own, sizes = _rows_in(wanted, splits, block)
+        bins, targets = _residuals(pending, own)
         if totals is None:
-            totals = np.zeros((len(wanted), 2, len(bins), BINS))
-        members = _members(bins, splits)
-        for node, (counts, sums) in zip(wanted, totals, strict=True):
-            own_bins, own_targets = bins, targets
-            if splits:
-                (places,) = members[node].nonzero()
-                own_bins, own_targets = bins.take(places, axis=1), targets.take(places)
-            for feature, values in enumerate(own_bins):
-                values = values.astype(np.intp)
-                counts[feature] += np.bincount(values, minlength=BINS)
-                sums[feature] += np.bincount(values, own_targets, BINS)
+            totals = np.zeros((len(bins), len(wanted) * BINS), complex)
+        # The imaginary part counts the rows in the same addition that sums their targets.
+        counted, first_bins = targets + 1j, np.repeat(np.arange(len(wanted)) * BINS, sizes)
+        for cells, values in zip(totals, bins, strict=True):
+            np.add.at(cells, first_bins + values, counted)
     if totals is not None:
-        yield totals
+        by_node = totals.reshape(-1, len(wanted), BINS).swapaxes(0, 1)
+        yield np.stack([by_node.imag, by_node.real], axis=1)
 
 
-def _grow(blocks: RDD, max_depth: int, min_leaf_rows: int) -> tuple[Splits, Nodes]:
+def _grow(
+    blocks: RDD, pending: Pending, max_depth: int, min_leaf_rows: int
+) -> tuple[Splits, Nodes]:
     """One tree, with one job per level. Of two siblings, only the smaller needs counting."""
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
     splits, nodes, histograms, wanted = {}, {}, {}, [1]
     while wanted:
-        summed = blocks.mapPartitions(partial(_histograms, splits, wanted)).treeReduce(add, depth)
-        level = dict(zip(wanted, summed, strict=True))
+        per_task = blocks.mapPartitions(partial(_histograms, pending, splits, wanted))
+        level = dict(zip(wanted, per_task.treeReduce(add, depth), strict=True))
         if splits:
             level |= {node ^ 1: histograms[node // 2] - level[node] for node in wanted}
         else:

@@ -72,11 +72,20 @@ def latest(rows: DataFrame, key: Sequence[str], order: Sequence[str] = ("ts",))
 
     Spark keeps one row per key in each task before it shuffles, so large groups do no harm.
     """
+    if tuple(order) == ("ts",):
+        return _last_in_time(rows, key)
     newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, order))
     ranked = rows.withColumn("recency", F.row_number().over(newest_first))
     return ranked.where(F.col("recency") == 1).drop("recency")
 
 
+def _last_in_time(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Series are long, so they are not sorted for one row. A missing time is the earliest."""
+    time = F.coalesce("ts", F.lit("0001-01-01").cast(rows.schema["ts"].dataType))
+    values = [F.max_by(name, time).alias(name) for name in rows.columns if name not in key]
+    return rows.groupBy(*key).agg(*values).select(rows.columns)
+
+
 def with_run_numbers(rows: DataFrame, window: WindowSpec, continues: Column) -> DataFrame:
     """Add ``run``, a number that grows at every row for which ``continues`` is not true."""
     marked = rows.withColumn("starts_run", ~F.coalesce(continues, F.lit(False)))
