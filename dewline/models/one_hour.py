@@ -23,6 +23,15 @@ def fit(rows: DataFrame, label: str = TEMP_LABEL, settings: Boosting = SETTINGS)
     return boosting.fit(rows, features.FEATURES, label, settings)
 
 
+def split(matrix: DataFrame, label: str = TEMP_LABEL) -> DataFrame:
+    """Every row's key, features and ``label``, marked with ``is_train`` and ``is_usable``.
+
+    This needs no shuffle or sort of its own, unless the matrix has been stored in between.
+    """
+    marked = series.split_by_time(matrix).withColumn("is_usable", features.has_all_features(label))
+    return marked.select("site_id", "ts", *features.FEATURES, label, "is_train", "is_usable")
+
+
 @dataclass(frozen=True)
 class Holdout:
     """Training rows and the later test rows on which a model of ``label`` is judged."""
@@ -38,6 +47,12 @@ class Holdout:
         rows = materialize(usable.select("site_id", "ts", *features.FEATURES, label, "is_train"))
         return cls(rows.where("is_train"), rows.where(~F.col("is_train")), label)
 
+    @classmethod
+    def of_split(cls, marked: DataFrame, label: str = TEMP_LABEL) -> "Holdout":
+        """Like :meth:`of`, from the result of :func:`split`. Storing it is left to the caller."""
+        rows = marked.where("is_usable").drop("is_usable")
+        return cls(rows.where("is_train"), rows.where(~F.col("is_train")), label)
+
     def fit(self, settings: Boosting = SETTINGS) -> Model:
         """Train on the training rows only."""
         return fit(self.train, self.label, settings)

@@ -6,7 +6,10 @@ have no target yet and are what a forecast is made from. :func:`training_matrix`
 that a model can learn from.
 """
 
-from pyspark.sql import DataFrame, Observation
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from dewline.functions.moisture import absolute_humidity
@@ -130,3 +133,8 @@ def site_matrix(
 def with_all_features(rows: DataFrame, *labels: str) -> DataFrame:
     """The rows in which no model feature, and none of ``labels``, is null."""
     return rows.dropna(subset=[*FEATURES, *labels])
+
+
+def has_all_features(*labels: str) -> Column:
+    """Whether :func:`with_all_features` keeps a row."""
+    return reduce(and_, (F.isnotnull(name) & ~F.isnan(name) for name in (*FEATURES, *labels)))

@@ -70,8 +70,8 @@ def fetch_and_train(
         responses = store.read(WEATHER_RESPONSES).join(fetches, "response_id", "left_semi")
     responses = materialize(responses)
 
-    matrix = materialize(features.site_matrix(mart, responses))
-    holdout = one_hour.Holdout.of(matrix)
+    matrix = materialize(one_hour.split(features.site_matrix(mart, responses)))
+    holdout = one_hour.Holdout.of_split(matrix)
     scores = holdout.site_scores(holdout.fit(settings)).drop("train_rows")
     trained = holdout.train.groupBy("site_id").agg(F.count("*").alias("train_rows"))
     return (

@@ -15,9 +15,10 @@ from tests.test_scaling import plan_of
 sites = test_packed_queries.sites
 
 SORT_BY_TIME = r"Sort \[(?:site|room)_id\S+ ASC NULLS FIRST, ts#"
-# Each query, and how often it builds features.
+# Each query, and how often it puts its series in time order.
 QUERIES = [
     ("ventilation_alert_job", 1),
+    ("fetch_and_train_job", 1),
 ]
 
 
