@@ -19,6 +19,7 @@ SORT_BY_TIME = r"Sort \[(?:site|room)_id\S+ ASC NULLS FIRST, ts#"
 QUERIES = [
     ("ventilation_alert_job", 1),
     ("fetch_and_train_job", 1),
+    ("humidity_forecast_1h", 1),
 ]
 
 
