@@ -20,6 +20,7 @@ QUERIES = [
     ("ventilation_alert_job", 1),
     ("fetch_and_train_job", 1),
     ("humidity_forecast_1h", 1),
+    ("feature_importance", 1),
 ]
 
 
