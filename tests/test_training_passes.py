@@ -21,6 +21,7 @@ QUERIES = [
     ("fetch_and_train_job", 1),
     ("humidity_forecast_1h", 1),
     ("feature_importance", 1),
+    ("train_temp_1h", 1),
 ]
 
 
