@@ -22,6 +22,7 @@ QUERIES = [
     ("humidity_forecast_1h", 1),
     ("feature_importance", 1),
     ("train_temp_1h", 1),
+    ("score_holdout", 1),
 ]
 
 
