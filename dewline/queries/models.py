@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dewline.functions.times import DAY
-from dewline.models import clusters, drift, inertia, selection
+from dewline.models import clusters, drift, inertia, one_hour, selection
 from dewline.models.one_hour import HUMIDITY_LABEL, TEMP_LABEL, Holdout
 from dewline.operators import evaluation, features
 from dewline.plans import alerts, training
@@ -81,7 +81,7 @@ def rolling_backtest(
 
 def hyperparameter_search(spark: SparkSession, folder: str) -> DataFrame:
     """Compare learning rates and tree counts without touching the test rows."""
-    return selection.search(Holdout.of(feature_matrix(spark, folder)).train)
+    return selection.search(Holdout.of_split(one_hour.split(feature_matrix(spark, folder))).train)
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:

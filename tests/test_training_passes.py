@@ -23,6 +23,7 @@ QUERIES = [
     ("feature_importance", 1),
     ("train_temp_1h", 1),
     ("score_holdout", 1),
+    ("hyperparameter_search", 1),
 ]
 
 
