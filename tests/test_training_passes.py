@@ -24,6 +24,7 @@ QUERIES = [
     ("train_temp_1h", 1),
     ("score_holdout", 1),
     ("hyperparameter_search", 1),
+    ("train_and_evaluate", 1),
 ]
 
 
