@@ -25,6 +25,7 @@ QUERIES = [
     ("score_holdout", 1),
     ("hyperparameter_search", 1),
     ("train_and_evaluate", 1),
+    ("unventilated_drift_forecast", 2),
 ]
 
 
