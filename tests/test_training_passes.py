@@ -26,6 +26,7 @@ QUERIES = [
     ("hyperparameter_search", 1),
     ("train_and_evaluate", 1),
     ("unventilated_drift_forecast", 2),
+    ("saved_model_forecast", 2),
 ]
 
 
