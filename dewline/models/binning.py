@@ -1,20 +1,38 @@
 """Training rows packed into blocks, with one byte per feature and one double for the label."""
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 BINS = 256
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 120_000
 # A feature's distribution is exact up to this many distinct values, and in as many steps beyond.
 SUMMARY_SIZE = BINS**2
 
 # A feature's sorted values and the number of rows that each stands for.
 Summary = tuple[np.ndarray, np.ndarray]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def batches_by_row_count(spark: SparkSession) -> Iterator[None]:
+    """Limit the Arrow batches of this thread's jobs by their rows alone, as suits a few doubles.
+
+    Under a limit in bytes, Spark measures the batch after every row, which costs more than the row.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_BATCH_BYTES)
+    context.setLocalProperty(_BATCH_BYTES, str(2**31 - 1))
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_BATCH_BYTES, outer)
+
 
 def _matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
     """The batches joined into arrays of about ``rows`` rows, with one line per column."""

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from dewline.models import binning
 from dewline.models.binning import BINS
+from dewline.models.tree_lookup import Splits, TreeLookup
 from dewline.session import scratch_folder, scratch_scope
 
 MIN_ROWS_PER_TASK = 500_000
@@ -31,12 +32,10 @@ TREES_PER_CACHE = 4
 
 # Each feature's bins, and what the trees up to some point have left of the labels.
 Block = tuple[np.ndarray, np.ndarray]
-# The root is node 1, and node n has the children 2n and 2n + 1. A split is a feature and the last
-# of its bins that goes to the left. Every node has a number of rows and their mean target.
-Splits = dict[int, tuple[int, int]]
+# Every node's number of rows and their mean target.
 Nodes = dict[int, tuple[float, float]]
-# Trees that a block's targets do not reflect yet: their splits, and what each leaf subtracts.
-Pending = tuple[tuple[Splits, np.ndarray], ...]
+# For some nodes, by feature and bin: the count of rows at ``[0]`` and their targets' sum at ``[1]``.
+Histograms = dict[int, np.ndarray]
 
 # Fits that each fill the cluster take turns. Side by side, they would push each other out to disk.
 _WHOLE_CLUSTER = threading.Lock()
@@ -52,42 +51,58 @@ _NODE_SCHEMA = (
 def fit(rows: DataFrame, size: int, learner: GBTRegressor) -> GBTRegressionModel:
     """Grow the trees of ``learner`` on ``size`` rows of doubles that end with the label."""
     spark = rows.sparkSession
-    edges = binning.bin_edges(rows.select(rows.columns[:-1]), learner.getMaxBins())
     cores = spark.sparkContext.defaultParallelism
     tasks = _task_count(size, cores)
-    blocks = binning.packed(rows, edges).repartition(tasks).rdd.map(_unpacked)
+    with binning.batches_by_row_count(spark):
+        edges = binning.bin_edges(rows.select(rows.columns[:-1]), learner.getMaxBins())
+        blocks = binning.packed(rows, edges).repartition(tasks).rdd.map(_unpacked)
 
     # The first tree has full weight. Later ones follow the gradient, which is twice the residual.
     weights = [1.0] + [2 * learner.getStepSize()] * (learner.getMaxIter() - 1)
+    limits = learner.getMaxDepth(), learner.getMinInstancesPerNode()
     with _WHOLE_CLUSTER if tasks > cores else nullcontext():
-        trees = _boost(blocks, weights, learner.getMaxDepth(), learner.getMinInstancesPerNode())
+        trees = _boost(blocks, len(edges), weights, *limits)
     return _as_model(spark, learner, trees, weights, edges)
 
 
 def _boost(
-    blocks: RDD, weights: list[float], max_depth: int, min_leaf_rows: int
+    blocks: RDD, features: int, weights: list[float], max_depth: int, min_leaf_rows: int
 ) -> list[tuple[Splits, Nodes]]:
-    """A tree for each weight, grown on what the earlier trees have left of the labels."""
-    trees, held, pending = [], [], ()
+    """A tree for each weight, grown on what the earlier trees have left of the labels.
+
+    A tree lowers all targets of a leaf by the same step. The next root's histogram thus follows
+    from the counts in the leaves, and only the first one is summed row by row.
+    """
+    trees, held, pending, root = [], [], [], None
     try:
         for weight in weights:
+            taken = TreeLookup(pending, features) if pending else None
             if len(pending) == TREES_PER_CACHE:
-                blocks, pending = blocks.map(partial(_residuals, pending)), ()
+                blocks, pending, taken = blocks.map(partial(_residuals, taken)), [], None
             if not pending:
                 # The serialized levels would decompress every block again in every pass.
                 held.append(blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER))
-            splits, nodes = _grow(blocks, pending, max_depth, min_leaf_rows)
+            if root is None:
+                root = _summed(blocks, None, {}, [1])[1]
+            splits, nodes, counts = _grow(blocks, taken, root, max_depth, min_leaf_rows)
             trees.append((splits, nodes))
-            if len(held) > 1:
+            # A tree without a split has read no block, and so has not filled the newest cache.
+            while splits and len(held) > 1:
                 held.pop(0).unpersist()
-            steps = np.array([weight * nodes[leaf][1] for leaf in _leaves(splits)])
-            pending += ((splits, steps),)
+            steps = _steps(splits, nodes, weight)
+            root = np.stack([root[0], root[1] - sum(steps[leaf] * counts[leaf] for leaf in steps)])
+            pending.append((splits, steps))
     finally:
         for cached in held:
             cached.unpersist()
     return trees
 
 
+def _steps(splits: Splits, nodes: Nodes, weight: float) -> dict[int, float]:
+    """What each leaf of a tree adds to the prediction."""
+    return {node: weight * mean for node, (_, mean) in nodes.items() if node not in splits}
+
+
 def _task_count(rows: int, cores: int) -> int:
     waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
     return min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK))
@@ -98,95 +113,95 @@ def _unpacked(row: Row) -> Block:
     return np.frombuffer(row.bins, np.uint8).reshape(-1, len(labels)), labels
 
 
-def _members(bins: np.ndarray, splits: Splits) -> dict[int, np.ndarray]:
-    """For each node, which of a block's rows reach it."""
-    members = {1: np.ones(bins.shape[1], bool)}
-    for node, (feature, last_left) in sorted(splits.items()):
-        members[2 * node] = members[node] & (bins[feature] <= last_left)
-        members[2 * node + 1] = members[node] ^ members[2 * node]
-    return members
-
-
-def _leaves(splits: Splits, node: int = 1) -> list[int]:
-    """The leaves below ``node``, from left to right."""
-    return _leaves(splits, 2 * node) + _leaves(splits, 2 * node + 1) if node in splits else [node]
-
-
-def _leaf_numbers(bins: np.ndarray, splits: Splits) -> np.ndarray:
-    """Each row's place in :func:`_leaves`. Numbers rise to the right, so no row needs a branch."""
-    leaves = _leaves(splits)
-    numbers = np.arange(len(leaves), dtype=np.min_scalar_type(len(leaves)))
-    reached = dict(zip(leaves, numbers, strict=True))
-    for node in sorted(splits, key=bin, reverse=True):
-        feature, last_left = splits[node]
-        goes_right = (bins[feature] > last_left).view(np.uint8)
-        left, right = reached.pop(2 * node), reached.pop(2 * node + 1)
-        if 2 * node in splits:
-            reached[node] = np.maximum(left, goes_right * right)
-        else:
-            reached[node] = left + goes_right * (right - left)
-    return reached[1]
+def _reaches(
+    wanted: list[int], splits: Splits, bins: np.ndarray, node: int = 1
+) -> np.ndarray | None:
+    """Which rows would get from ``node`` to one of the ``wanted`` nodes, if any lie below it."""
+    if node not in splits:
+        return None
+    (feature, last_left), found = splits[node], None
+    for child, leads_to in ((2 * node, np.less_equal), (2 * node + 1, np.greater)):
+        below = _reaches(wanted, splits, bins, child)
+        if child in wanted or below is not None:
+            rows = leads_to(bins[feature], last_left)
+            if below is not None:
+                rows &= below
+            if found is not None:
+                rows |= found
+            found = rows
+    return found
+
+
+def _residuals(taken: TreeLookup | None, block: Block) -> Block:
+    bins, targets = block
+    return block if taken is None else (bins, targets - taken.total(bins))
 
 
-def _residuals(pending: Pending, block: Block) -> Block:
+def _rows_in(wanted: list[int], splits: Splits, block: Block) -> Block:
+    if not splits:
+        return block
     bins, targets = block
-    for splits, steps in pending:
-        targets = targets - steps.take(_leaf_numbers(bins, splits))
-    return bins, targets
+    places = np.flatnonzero(_reaches(wanted, splits, bins))
+    return bins.take(places, axis=1), targets.take(places)
 
 
-def _rows_in(wanted: list[int], splits: Splits, block: Block) -> tuple[Block, list[int]]:
-    """The rows of the ``wanted`` nodes, one node after the other, and how many each has."""
-    bins, targets = block
-    if not splits:
-        return block, [len(targets)]
-    members = _members(bins, splits)
-    per_node = [np.flatnonzero(members[node]) for node in wanted]
-    places = np.concatenate(per_node)
-    return (bins.take(places, axis=1), targets.take(places)), list(map(len, per_node))
+def _keep_freed_memory() -> None:
+    """Once it has freed a large array, glibc reuses a block's pages instead of mapping new ones."""
+    np.empty(30_000_000, np.uint8)
 
 
 def _histograms(
-    pending: Pending, splits: Splits, wanted: list[int], blocks: Iterator[Block]
+    taken: TreeLookup | None, splits: Splits, wanted: list[int], blocks: Iterator[Block]
 ) -> Iterator[np.ndarray]:
-    """By wanted node, feature and bin: the count of rows at ``[:, 0]``, their sum at ``[:, 1]``."""
+    """The ``wanted`` nodes' histograms of what the trees of ``taken`` leave of the targets."""
+    _keep_freed_memory()
     totals = None
     for block in blocks:
-        own, sizes = _rows_in(wanted, splits, block)
-        bins, targets = _residuals(pending, own)
+        bins, targets = _residuals(taken, _rows_in(wanted, splits, block))
         if totals is None:
             totals = np.zeros((len(bins), len(wanted) * BINS), complex)
+            starts = {node: place * BINS for place, node in enumerate(wanted)}
+            start_of = TreeLookup([(splits, starts)], len(bins))
+        first_bins = start_of.each(bins)[0].astype(np.intp) if len(wanted) > 1 else 0
         # The imaginary part counts the rows in the same addition that sums their targets.
-        counted, first_bins = targets + 1j, np.repeat(np.arange(len(wanted)) * BINS, sizes)
+        counted = targets + 1j
         for cells, values in zip(totals, bins, strict=True):
-            np.add.at(cells, first_bins + values, counted)
+            np.add.at(cells, np.add(first_bins, values, dtype=np.intp), counted)
     if totals is not None:
         by_node = totals.reshape(-1, len(wanted), BINS).swapaxes(0, 1)
         yield np.stack([by_node.imag, by_node.real], axis=1)
 
 
-def _grow(
-    blocks: RDD, pending: Pending, max_depth: int, min_leaf_rows: int
-) -> tuple[Splits, Nodes]:
-    """One tree, with one job per level. Of two siblings, only the smaller needs counting."""
+def _summed(blocks: RDD, taken: TreeLookup | None, splits: Splits, wanted: list[int]) -> Histograms:
+    """:func:`_histograms` over all blocks, in one job."""
     depth = max(1, math.ceil(math.log(blocks.getNumPartitions(), FAN_IN)))
-    splits, nodes, histograms, wanted = {}, {}, {}, [1]
-    while wanted:
-        per_task = blocks.mapPartitions(partial(_histograms, pending, splits, wanted))
-        level = dict(zip(wanted, per_task.treeReduce(add, depth), strict=True))
-        if splits:
-            level |= {node ^ 1: histograms[node // 2] - level[node] for node in wanted}
-        else:
-            nodes[1] = _size_and_mean(level[1][:, 0])
-        histograms, wanted = level, []
-        for node, histogram in level.items():
-            if node < 2**max_depth and (split := _best_split(histogram, min_leaf_rows)):
+    per_task = blocks.mapPartitions(partial(_histograms, taken, splits, wanted))
+    return dict(zip(wanted, per_task.treeReduce(add, depth), strict=True))
+
+
+def _grow(
+    blocks: RDD, taken: TreeLookup | None, root: np.ndarray, max_depth: int, min_leaf_rows: int
+) -> tuple[Splits, Nodes, dict[int, np.ndarray]]:
+    """One tree, and the count of each node's rows by feature and bin.
+
+    It takes one job per level. Of two siblings, only the smaller needs counting.
+    """
+    splits, nodes, histograms, level = {}, {1: _size_and_mean(root[:, 0])}, {1: root}, [1]
+    for depth in range(1, max_depth + 1):
+        wanted = []
+        for node in level:
+            if split := _best_split(histogram := histograms[node], min_leaf_rows):
                 feature, last_left = splits[node] = split
                 nodes[2 * node] = _size_and_mean(histogram[:, feature, : last_left + 1])
                 nodes[2 * node + 1] = _size_and_mean(histogram[:, feature, last_left + 1 :])
-                if 2 * node < 2**max_depth:
-                    wanted.append(min(2 * node, 2 * node + 1, key=nodes.get))
-    return splits, nodes
+                wanted.append(min(2 * node, 2 * node + 1, key=nodes.get))
+        if not wanted:
+            break
+        # The last level is not split, so only its counts are used.
+        histograms |= _summed(blocks, taken if depth < max_depth else None, splits, wanted)
+        histograms |= {node ^ 1: histograms[node // 2] - histograms[node] for node in wanted}
+        level = [*wanted, *(node ^ 1 for node in wanted)]
+    return splits, nodes, {node: histogram[0] for node, histogram in histograms.items()}
 
 
 def _size_and_mean(some_bins: np.ndarray) -> tuple[float, float]:
