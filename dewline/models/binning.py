@@ -1,6 +1,6 @@
 """Training rows packed into blocks, with one byte per feature and one double for the label."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
 
@@ -34,14 +34,14 @@ def batches_by_row_count(spark: SparkSession) -> Iterator[None]:
         context.setLocalProperty(_BATCH_BYTES, outer)
 
 
-def _matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+def matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
     """The batches joined into arrays of about ``rows`` rows, with one line per column."""
     waiting, size = [], 0
     for batch in batches:
         waiting.append(np.stack([column.to_numpy(False) for column in batch.columns]))
         size += batch.num_rows
-        if not np.isfinite(waiting[-1]).all():
-            raise ValueError("Features and labels must not be null, NaN or infinite.")
+        if np.isnan(waiting[-1]).any():
+            raise ValueError("Features and labels must not be null or NaN.")
         if size >= rows:
             yield np.hstack(waiting)
             waiting, size = [], 0
@@ -49,6 +49,14 @@ def _matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarr
         yield np.hstack(waiting)
 
 
+def finite_matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
+    """Like :func:`matrices`, but infinite values are refused too."""
+    for matrix in matrices(batches, rows):
+        if np.isinf(matrix).any():
+            raise ValueError("Features and labels must not be infinite.")
+        yield matrix
+
+
 def _merged(one: Summary, other: Summary) -> Summary:
     values, places = np.unique(np.concatenate([one[0], other[0]]), return_inverse=True)
     counts = np.bincount(places, np.concatenate([one[1], other[1]]))
@@ -61,7 +69,7 @@ def _merged(one: Summary, other: Summary) -> Summary:
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     summaries = {}
-    for matrix in _matrices(batches, 4 * SUMMARY_SIZE):
+    for matrix in finite_matrices(batches, 4 * SUMMARY_SIZE):
         for feature, values in enumerate(matrix):
             seen = summaries.get(feature, ([], []))
             summaries[feature] = _merged(seen, np.unique(values, return_counts=True))
@@ -97,12 +105,17 @@ def bin_edges(features: DataFrame, bins: int) -> list[np.ndarray]:
     return [edges[feature] for feature in sorted(edges)]
 
 
+def binned(edges: list[np.ndarray], features: Sequence) -> np.ndarray:
+    """The bins of each feature's values."""
+    return np.array(list(map(np.searchsorted, edges, features)), np.uint8)
+
+
 def packed(rows: DataFrame, edges: list[np.ndarray]) -> DataFrame:
     """Blocks of ``bins``, feature by feature, and of ``labels``, which are the last column."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *features, labels in _matrices(batches, ROWS_PER_BLOCK):
-            bins = np.array(list(map(np.searchsorted, edges, features)), np.uint8)
+        for *features, labels in finite_matrices(batches, ROWS_PER_BLOCK):
+            bins = binned(edges, features)
             yield pa.record_batch({"bins": [bins.tobytes()], "labels": [labels.tobytes()]})
 
     return rows.mapInArrow(pack, "bins binary, labels binary")

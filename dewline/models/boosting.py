@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dewline.errors import NoDataError
+from dewline.functions.metrics import mean_absolute_error
 from dewline.models import binning, histogram_trees
+from dewline.models.forest import Forest
 
 # Training passes over its rows once per tree level, so tasks should be neither tiny nor huge.
 MIN_ROWS_PER_TASK = 10_000
@@ -36,9 +38,13 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Model:
-    """Trained trees together with the list of features that they read."""
+    """Trained trees together with the list of features that they read.
+
+    A large fit also leaves its trees as a ``forest``, which measures errors faster than MLlib.
+    """
 
     stages: PipelineModel
+    forest: Forest | None = field(default=None, repr=False)
 
     @classmethod
     def load(cls, path: str) -> "Model":
@@ -58,6 +64,22 @@ class Model:
         """Add the prediction as the column ``output``. ``rows`` may be a stream."""
         return self.stages.transform(rows).drop(_VECTOR).withColumnRenamed("prediction", output)
 
+    def masked_errors(self, rows: DataFrame, label: str, stand_ins: Sequence[float]) -> list[float]:
+        """The mean absolute error, and then that with each feature in turn set to its stand-in.
+
+        The rows are read once. Without any, the list is empty.
+        """
+        if self.forest is not None:
+            return self.forest.masked_errors(_doubles(rows, self.features, label), stand_ins)
+        variants = rows.withColumn("mask", F.explode(F.lit(list(range(1 + len(stand_ins))))))
+        masked = {
+            name: F.when(F.col("mask") == number, stand_in).otherwise(F.col(name))
+            for number, (name, stand_in) in enumerate(zip(self.features, stand_ins, strict=True), 1)
+        }
+        scored = self.predict(variants.withColumns(masked), "masked_prediction")
+        error = mean_absolute_error(F.col(label), F.col("masked_prediction"))
+        return [mean for _, mean in sorted(scored.groupBy("mask").agg(error).collect())]
+
     def error_by_tree_count(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on labelled ``rows`` after one tree, two trees and so on."""
         assembler, trees = self.stages.stages
@@ -110,9 +132,8 @@ def fit(
 
     assembler = VectorAssembler(inputCols=list(features), outputCol=_VECTOR)
     if copies is None and size >= PACKED_FROM_ROWS and settings.max_bins <= binning.BINS:
-        columns = enumerate([*features, label])
-        doubles = rows.select([F.col(name).cast("double").alias(f"c{n}") for n, name in columns])
-        return Model(PipelineModel([assembler, histogram_trees.fit(doubles, size, learner)]))
+        trees, forest = histogram_trees.fit(_doubles(rows, features, label), size, learner)
+        return Model(PipelineModel([assembler, trees]), forest)
 
     tasks = _task_count(size, rows.sparkSession.sparkContext.defaultParallelism)
     # Assembling before the shuffle keeps that work out of the many tasks that training sends.
@@ -120,6 +141,11 @@ def fit(
     return Model(PipelineModel([assembler, learner.fit(vectors)]))
 
 
+def _doubles(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    columns = enumerate([*features, label])
+    return rows.select([F.col(name).cast("double").alias(f"c{n}") for n, name in columns])
+
+
 def _task_count(rows: int, cores: int) -> int:
     worthwhile = min(cores, math.ceil(rows / MIN_ROWS_PER_TASK))
     return max(worthwhile, math.ceil(rows / MAX_ROWS_PER_TASK))

@@ -1,0 +1,65 @@
+"""The errors of boosted trees over many rows, which tasks score a block at a time."""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dewline.models import binning
+from dewline.models.tree_lookup import Splits, TreeLookup
+
+ROWS_PER_BLOCK = 10_000
+
+# Every node's number of rows and their mean target.
+Nodes = dict[int, tuple[float, float]]
+
+
+def leaf_steps(splits: Splits, nodes: Nodes, weight: float) -> dict[int, float]:
+    """What each leaf of a tree adds to the prediction."""
+    return {node: weight * mean for node, (_, mean) in nodes.items() if node not in splits}
+
+
+@dataclass(frozen=True, eq=False)
+class Forest:
+    """Weighted trees that split at the ``edges`` of bins. Rows are doubles, the label last."""
+
+    trees: list[tuple[Splits, Nodes]]
+    weights: list[float]
+    edges: list[np.ndarray]
+
+    def masked_errors(self, rows: DataFrame, stand_ins: Sequence[float]) -> list[float]:
+        """The mean absolute error, and then that with each feature in turn set to its stand-in."""
+        lookup, constants = self._lookup(), binning.binned(self.edges, stand_ins)
+
+        def predictions(bins: np.ndarray) -> np.ndarray:
+            variants = np.repeat(bins[None], 1 + len(bins), axis=0)
+            for feature, constant in enumerate(constants):
+                variants[1 + feature, feature] = constant
+            return np.stack([lookup.total(variant) for variant in variants])
+
+        return self._mean_errors(rows, binning.matrices, predictions)
+
+    def _lookup(self) -> TreeLookup:
+        weighted = zip(self.trees, self.weights, strict=True)
+        valued = [(tree[0], leaf_steps(*tree, weight)) for tree, weight in weighted]
+        return TreeLookup(valued, len(self.edges))
+
+    def _mean_errors(
+        self, rows: DataFrame, blocks_of: Callable, predictions: Callable[[np.ndarray], np.ndarray]
+    ) -> list[float]:
+        """The mean absolute error of each line of ``predictions``, from one pass over ``rows``."""
+        edges = self.edges
+
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for *features, labels in blocks_of(batches, ROWS_PER_BLOCK):
+                errors = np.abs(predictions(binning.binned(edges, features)) - labels).sum(axis=1)
+                lines, sizes = np.arange(len(errors)), np.full(len(errors), len(labels))
+                yield pa.record_batch({"line": lines, "error": errors, "size": sizes})
+
+        sums = rows.mapInArrow(add_up, "line bigint, error double, size bigint")
+        with binning.batches_by_row_count(rows.sparkSession):
+            means = sums.groupBy("line").agg(F.sum("error") / F.sum("size")).collect()
+        return [mean for _, mean in sorted(means)]

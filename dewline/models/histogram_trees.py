@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from dewline.models import binning
 from dewline.models.binning import BINS
+from dewline.models.forest import Forest, Nodes, leaf_steps
 from dewline.models.tree_lookup import Splits, TreeLookup
 from dewline.session import scratch_folder, scratch_scope
 
@@ -32,8 +33,6 @@ TREES_PER_CACHE = 4
 
 # Each feature's bins, and what the trees up to some point have left of the labels.
 Block = tuple[np.ndarray, np.ndarray]
-# Every node's number of rows and their mean target.
-Nodes = dict[int, tuple[float, float]]
 # For some nodes, by feature and bin: the count of rows at ``[0]`` and their targets' sum at ``[1]``.
 Histograms = dict[int, np.ndarray]
 
@@ -48,7 +47,7 @@ _NODE_SCHEMA = (
 )
 
 
-def fit(rows: DataFrame, size: int, learner: GBTRegressor) -> GBTRegressionModel:
+def fit(rows: DataFrame, size: int, learner: GBTRegressor) -> tuple[GBTRegressionModel, Forest]:
     """Grow the trees of ``learner`` on ``size`` rows of doubles that end with the label."""
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
@@ -62,7 +61,7 @@ def fit(rows: DataFrame, size: int, learner: GBTRegressor) -> GBTRegressionModel
     limits = learner.getMaxDepth(), learner.getMinInstancesPerNode()
     with _WHOLE_CLUSTER if tasks > cores else nullcontext():
         trees = _boost(blocks, len(edges), weights, *limits)
-    return _as_model(spark, learner, trees, weights, edges)
+    return _as_model(spark, learner, trees, weights, edges), Forest(trees, weights, edges)
 
 
 def _boost(
@@ -89,7 +88,7 @@ def _boost(
             # A tree without a split has read no block, and so has not filled the newest cache.
             while splits and len(held) > 1:
                 held.pop(0).unpersist()
-            steps = _steps(splits, nodes, weight)
+            steps = leaf_steps(splits, nodes, weight)
             root = np.stack([root[0], root[1] - sum(steps[leaf] * counts[leaf] for leaf in steps)])
             pending.append((splits, steps))
     finally:
@@ -98,11 +97,6 @@ def _boost(
     return trees
 
 
-def _steps(splits: Splits, nodes: Nodes, weight: float) -> dict[int, float]:
-    """What each leaf of a tree adds to the prediction."""
-    return {node: weight * mean for node, (_, mean) in nodes.items() if node not in splits}
-
-
 def _task_count(rows: int, cores: int) -> int:
     waves = math.ceil(rows / (cores * MAX_ROWS_PER_TASK))
     return min(waves * cores, math.ceil(rows / MIN_ROWS_PER_TASK))

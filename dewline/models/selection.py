@@ -20,6 +20,9 @@ from dewline.session import materialize, run_concurrently
 RATE_PERCENTS = (5, 10)
 TREE_COUNTS = (10, 25, 50)
 
+_IMPORTANCE_SCHEMA = (
+    "feature string, test_rows bigint, train_mean double, full_mae double, masked_mae double"
+)
 _SEARCH_SCHEMA = (
     "rate_percent int, trees int, fit_rows bigint, validation_rows bigint, "
     "mae double, baseline_mae double, is_best boolean"
@@ -103,24 +106,10 @@ def search(
 def importance(holdout: Holdout, model: Model) -> DataFrame:
     """How much the test error grows when one feature is replaced by its training mean."""
     means = holdout.train.agg(*(F.avg(name).alias(name) for name in FEATURES)).first()
-    masks = [
-        F.struct(F.lit(name).alias("feature"), F.lit(means[name]).alias("train_mean"))
-        for name in FEATURES
-    ]
-    masked_features = {
-        name: F.when(F.col("feature") == name, F.col("train_mean")).otherwise(F.col(name))
-        for name in FEATURES
-    }
-    (full_error,) = holdout.score(model).agg(_error_of(F.col("predicted_temp"))).first()
-    variants = holdout.test.select("*", F.inline(F.array(*masks)))
-    return (
-        model.predict(variants.withColumns(masked_features), "masked_temp")
-        .groupBy("feature")
-        .agg(
-            F.count("*").alias("test_rows"),
-            F.first("train_mean").alias("train_mean"),
-            F.lit(full_error).cast("double").alias("full_mae"),
-            _error_of(F.col("masked_temp")).alias("masked_mae"),
-        )
-        .withColumn("importance", F.col("masked_mae") - F.col("full_mae"))
-    )
+    inputs, report = model.features, []
+    if errors := model.masked_errors(holdout.test, holdout.label, [means[name] for name in inputs]):
+        size, full = holdout.test.count(), errors[0]
+        masked = dict(zip(inputs, errors[1:], strict=True))
+        report = [(name, size, means[name], full, masked.get(name, full)) for name in FEATURES]
+    rows = holdout.test.sparkSession.createDataFrame(report, _IMPORTANCE_SCHEMA)
+    return rows.withColumn("importance", F.col("masked_mae") - F.col("full_mae"))

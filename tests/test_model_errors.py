@@ -1,0 +1,56 @@
+"""A large fit measures its errors on blocks of rows, with the results of scoring each row."""
+
+from dataclasses import replace
+
+import pytest
+from pyspark.errors import PythonException
+from pyspark.sql import functions as F
+
+from dewline.models import boosting, one_hour, selection
+from dewline.models.one_hour import TEMP_LABEL, Holdout
+from dewline.operators.features import FEATURES
+
+
+@pytest.fixture(scope="module")
+def holdout(spark):
+    inputs = {name: F.randn(seed) + seed for seed, name in enumerate(FEATURES)}
+    label = sum(F.sin(name) * weight for weight, name in enumerate(FEATURES, 4))
+    rows = spark.range(3000, numPartitions=3).withColumns(inputs).withColumn(TEMP_LABEL, label)
+    odd = F.when(F.col("id") == 1900, float("inf"))
+    test = rows.where("id >= 1800").withColumn(FEATURES[-1], odd.otherwise(F.col(FEATURES[-1])))
+    return Holdout(rows.where("id < 1800"), test)
+
+
+@pytest.fixture(scope="module")
+def model(holdout):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "PACKED_FROM_ROWS", 1)
+        return holdout.fit(replace(one_hour.SETTINGS, trees=3))
+
+
+def refuse(*_):
+    pytest.fail("The rows were scored one by one.")
+
+
+def test_importance_is_that_of_scoring_each_masked_row(holdout, model, monkeypatch):
+    def error_on(rows):
+        scored = model.predict(rows, "predicted")
+        return scored.agg(F.avg(F.abs(scored.predicted - scored[TEMP_LABEL]))).first()[0]
+
+    full, expected = error_on(holdout.test), []
+    for name, mean in zip(FEATURES, holdout.train.agg(*map(F.avg, FEATURES)).first(), strict=True):
+        masked = error_on(holdout.test.withColumn(name, F.lit(mean)))
+        expected.append(pytest.approx([name, 1200, mean, full, masked, masked - full], abs=1e-9))
+
+    as_loaded = boosting.Model(model.stages)
+    assert list(map(list, selection.importance(holdout, as_loaded).collect())) == expected
+    monkeypatch.setattr(boosting.Model, "predict", refuse)
+    assert list(map(list, selection.importance(holdout, model).collect())) == expected
+    assert selection.importance(replace(holdout, test=holdout.test.limit(0)), model).isEmpty()
+
+
+@pytest.mark.parametrize("missing", [None, float("nan")])
+def test_a_missing_feature_is_not_scored(holdout, model, missing):
+    rows = holdout.test.withColumn(FEATURES[0], F.lit(missing))
+    with pytest.raises(PythonException, match="must not be null or NaN"):
+        model.masked_errors(rows, TEMP_LABEL, [0.0] * len(FEATURES))
