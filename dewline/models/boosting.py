@@ -83,6 +83,9 @@ class Model:
     def error_by_tree_count(self, rows: DataFrame) -> list[float]:
         """The mean absolute error on labelled ``rows`` after one tree, two trees and so on."""
         assembler, trees = self.stages.stages
+        if self.forest is not None:
+            doubles = _doubles(rows, self.features, trees.getLabelCol())
+            return self.forest.error_by_tree_count(doubles)
         if trees.isSet("weightCol"):
             rows = rows.withColumn(trees.getWeightCol(), F.lit(1))
         return list(trees.evaluateEachIteration(assembler.transform(rows), "absolute"))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,16 @@ class Forest:
     weights: list[float]
     edges: list[np.ndarray]
 
+    def error_by_tree_count(self, rows: DataFrame) -> list[float]:
+        """The mean absolute error after one tree, two trees and so on; NaN without rows."""
+        lookup = self._lookup()
+
+        def predictions(bins: np.ndarray) -> np.ndarray:
+            return np.stack(list(accumulate(lookup.each(bins))))
+
+        errors = self._mean_errors(rows, binning.finite_matrices, predictions)
+        return errors or [np.nan] * len(self.trees)
+
     def masked_errors(self, rows: DataFrame, stand_ins: Sequence[float]) -> list[float]:
         """The mean absolute error, and then that with each feature in turn set to its stand-in."""
         lookup, constants = self._lookup(), binning.binned(self.edges, stand_ins)

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
 from dewline.models import boosting, one_hour, selection
@@ -54,3 +55,12 @@ def test_a_missing_feature_is_not_scored(holdout, model, missing):
     rows = holdout.test.withColumn(FEATURES[0], F.lit(missing))
     with pytest.raises(PythonException, match="must not be null or NaN"):
         model.masked_errors(rows, TEMP_LABEL, [0.0] * len(FEATURES))
+
+
+def test_the_learning_curve_is_that_of_mllib(holdout, model, monkeypatch):
+    expected = boosting.Model(model.stages).error_by_tree_count(holdout.train)
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", refuse)
+    curve = model.learning_curve(holdout.train).collect()
+    assert dict(curve) == pytest.approx(dict(enumerate(expected, 1)), abs=1e-9)
+    with pytest.raises(PythonException, match="must not be infinite"):
+        model.learning_curve(holdout.test)
