@@ -17,6 +17,7 @@ sites = test_packed_queries.sites
 
 QUERIES = [
     "humidity_forecast_1h",
+    "score_holdout",
 ]
 
 
