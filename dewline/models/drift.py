@@ -49,8 +49,10 @@ def unventilated_forecast(
     room_rows: DataFrame, rooms: DataFrame, settings: Boosting = one_hour.SETTINGS
 ) -> DataFrame:
     """Each room's drift from its newest plausible state, and whether it would end up too damp."""
-    room_rows = materialize(room_rows)
-    models = one_hour.ClimateModels.fit(materialize(closed_hours(room_rows)), settings)
+    learnt = (*features.FEATURES, *features.TARGETS)
+    room_rows = materialize(room_rows.select(*ROOM, "ts", "indoor_hum", *learnt))
+    closed = materialize(closed_hours(room_rows).select(*learnt))
+    models = one_hour.ClimateModels.fit(closed, settings)
     states = one_hour.forecast_inputs(room_rows.where(_is_plausible()), "room_id")
     drifts = models.predict(states).select(
         *ROOM,

@@ -1,0 +1,30 @@
+"""Queries that train store no column and repeat no scan that they do not need."""
+
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from dewline.operators.features import FEATURES, TARGETS
+from dewline.queries import models
+from tests import test_packed_queries
+
+sites = test_packed_queries.sites
+
+
+@pytest.fixture
+def stored(monkeypatch):
+    """The frames that have been written as Parquet."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def noted_write(writer, path):
+        frames.append(writer._df)
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted_write)
+    return frames
+
+
+def test_the_drift_forecast_stores_only_what_it_reads(spark, sites, stored):
+    models.unventilated_drift_forecast(spark, sites)
+    history, closed = (set(rows.columns) for rows in stored if "indoor_temp" in rows.columns)
+    assert closed == {*FEATURES, *TARGETS}
+    assert history == closed | {"room_id", "site_id", "ts", "indoor_hum"}
