@@ -33,7 +33,7 @@ TREES_PER_CACHE = 4
 
 # Each feature's bins, and what the trees up to some point have left of the labels.
 Block = tuple[np.ndarray, np.ndarray]
-# For some nodes, by feature and bin: the count of rows at ``[0]`` and their targets' sum at ``[1]``.
+# For some nodes, by feature and bin: the count of rows at ``[0]``, their targets' sum at ``[1]``.
 Histograms = dict[int, np.ndarray]
 
 # Fits that each fill the cluster take turns. Side by side, they would push each other out to disk.

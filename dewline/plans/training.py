@@ -112,21 +112,30 @@ def train_and_save(
     responses: DataFrame,
     as_of: datetime,
     settings: Boosting = one_hour.SETTINGS,
+    chosen: DataFrame | None = None,
 ) -> None:
-    """Train on all usable rows and save the model as the version ``as_of``."""
+    """Train on all usable rows and save the model as the version ``as_of``.
+
+    Each site's sensors are found from their names, unless ``chosen`` gives them.
+    """
 
     def train() -> Model:
-        rows = features.with_all_features(features.site_matrix(mart, responses))
+        rows = features.with_all_features(features.site_matrix(mart, responses, chosen))
         inputs = materialize(rows.select(*features.FEATURES, one_hour.TEMP_LABEL))
         return one_hour.fit(inputs, settings=settings)
 
     registry.save_once(store, registry.SITE_TEMPERATURE, as_of, train)
 
 
-def forecast_with_saved(store: Store, mart: DataFrame, responses: DataFrame) -> DataFrame:
-    """Forecast the hour after each site's newest row with the latest saved model."""
+def forecast_with_saved(
+    store: Store, mart: DataFrame, responses: DataFrame, chosen: DataFrame | None = None
+) -> DataFrame:
+    """Forecast the hour after each site's newest row with the latest saved model.
+
+    ``chosen`` is as in :func:`train_and_save`.
+    """
     model = registry.load_latest(store, registry.SITE_TEMPERATURE)
-    inputs = one_hour.forecast_inputs(features.site_rows(mart, responses), "site_id")
+    inputs = one_hour.forecast_inputs(features.site_rows(mart, responses, chosen=chosen), "site_id")
     return model.predict(inputs, "predicted_temp").select(
         "site_id",
         "target_timestamp",

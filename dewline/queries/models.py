@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from dewline.functions.times import DAY
 from dewline.models import clusters, drift, inertia, one_hour, selection
 from dewline.models.one_hour import HUMIDITY_LABEL, TEMP_LABEL, Holdout
-from dewline.operators import evaluation, features
+from dewline.operators import evaluation, features, roles
 from dewline.plans import alerts, training
 from dewline.queries import AS_OF
 from dewline.queries.features import feature_matrix
@@ -53,8 +53,9 @@ def saved_model_forecast(
 ) -> DataFrame:
     """Save the one-hour model and forecast each site's coming hour with the stored copy."""
     data, store = Dataset(spark, folder), store or Store.scratch(spark)
-    training.train_and_save(store, data.mart, data.responses, as_of)
-    return training.forecast_with_saved(store, data.mart, data.responses)
+    chosen = materialize(roles.climate_sensors(data.mart))
+    training.train_and_save(store, data.mart, data.responses, as_of, chosen=chosen)
+    return training.forecast_with_saved(store, data.mart, data.responses, chosen)
 
 
 def ventilation_alert_job(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrameWriter
 from dewline.operators.features import FEATURES, TARGETS
 from dewline.queries import models
 from tests import test_packed_queries
+from tests.test_scaling import plan_of
 
 sites = test_packed_queries.sites
 
@@ -28,3 +29,8 @@ def test_the_drift_forecast_stores_only_what_it_reads(spark, sites, stored):
     history, closed = (set(rows.columns) for rows in stored if "indoor_temp" in rows.columns)
     assert closed == {*FEATURES, *TARGETS}
     assert history == closed | {"room_id", "site_id", "ts", "indoor_hum"}
+
+
+def test_training_and_forecasting_share_one_choice_of_sensors(spark, sites, stored):
+    forecasts = models.saved_model_forecast(spark, sites)
+    assert sum("min_by" in plan_of(rows) for rows in [*stored, forecasts]) == 1
