@@ -56,6 +56,10 @@ class CirculantMinHash:
         if min(self.shingle_words, self.band_rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("Sizes must be positive, and the threshold above 0 and at most 1.")
 
+    def __getstate__(self) -> dict:
+        """Tasks make their own permutations, whose overlapping views would pickle to gigabytes."""
+        return {name: value for name, value in vars(self).items() if name != "_permutations"}
+
     @property
     def bands(self) -> int:
         """The number of buckets that each set falls into."""

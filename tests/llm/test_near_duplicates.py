@@ -1,5 +1,6 @@
 """Groups equal the components that comparing all pairs gives."""
 
+import pickle
 import random
 from itertools import combinations
 
@@ -127,3 +128,11 @@ def test_one_row_of_each_group_stays_whatever_its_id():
 
 def test_an_empty_table():
     assert duplicate_groups(documents([])).isEmpty()
+
+
+def test_a_used_minhash_is_sent_to_tasks_without_its_tables():
+    minhash, shingles = CirculantMinHash(universe_bits=10), np.arange(9, dtype=np.uint64) << 60
+    signature = minhash.signature(shingles)
+    sent = pickle.dumps(minhash)
+    assert len(sent) < 1000
+    assert list(pickle.loads(sent).signature(shingles)) == list(signature)
