@@ -34,14 +34,20 @@ def batches_by_row_count(spark: SparkSession) -> Iterator[None]:
         context.setLocalProperty(_BATCH_BYTES, outer)
 
 
+def matrix_of(columns: Sequence[pa.Array]) -> np.ndarray:
+    """Columns of doubles as an array with one line each. Missing values are refused."""
+    matrix = np.stack([column.to_numpy(False) for column in columns])
+    if np.isnan(matrix).any():
+        raise ValueError("Features and labels must not be null or NaN.")
+    return matrix
+
+
 def matrices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[np.ndarray]:
     """The batches joined into arrays of about ``rows`` rows, with one line per column."""
     waiting, size = [], 0
     for batch in batches:
-        waiting.append(np.stack([column.to_numpy(False) for column in batch.columns]))
+        waiting.append(matrix_of(batch.columns))
         size += batch.num_rows
-        if np.isnan(waiting[-1]).any():
-            raise ValueError("Features and labels must not be null or NaN.")
         if size >= rows:
             yield np.hstack(waiting)
             waiting, size = [], 0

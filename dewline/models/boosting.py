@@ -40,7 +40,7 @@ class Boosting:
 class Model:
     """Trained trees together with the list of features that they read.
 
-    A large fit also leaves its trees as a ``forest``, which measures errors faster than MLlib.
+    A large fit also leaves its trees as a ``forest``, which scores many rows faster than MLlib.
     """
 
     stages: PipelineModel
@@ -64,6 +64,13 @@ class Model:
         """Add the prediction as the column ``output``. ``rows`` may be a stream."""
         return self.stages.transform(rows).drop(_VECTOR).withColumnRenamed("prediction", output)
 
+    def predict_many(self, rows: DataFrame, output: str) -> DataFrame:
+        """Like :meth:`predict`, but a block at a time if the model has a ``forest``."""
+        if self.forest is None:
+            return self.predict(rows, output)
+        doubles = [F.col(name).cast("double") for name in self.features]
+        return rows.withColumn(output, self.forest.prediction(doubles))
+
     def masked_errors(self, rows: DataFrame, label: str, stand_ins: Sequence[float]) -> list[float]:
         """The mean absolute error, and then that with each feature in turn set to its stand-in.
 

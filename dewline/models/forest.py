@@ -1,4 +1,4 @@
-"""The errors of boosted trees over many rows, which tasks score a block at a time."""
+"""Predictions and errors of boosted trees over many rows, which tasks score a block at a time."""
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
@@ -6,7 +6,7 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.models import binning
@@ -31,6 +31,19 @@ class Forest:
     weights: list[float]
     edges: list[np.ndarray]
 
+    def prediction(self, features: Sequence[Column]) -> Column:
+        """The prediction from columns of doubles. As in MLlib, null and NaN are refused."""
+        lookup, edges = self._lookup(), self.edges
+
+        @F.arrow_udf("double")
+        def predicted(*columns: pa.Array) -> pa.Array:
+            bins = binning.binned(edges, binning.matrix_of(columns))
+            blocks = np.split(bins, range(ROWS_PER_BLOCK, bins.shape[1], ROWS_PER_BLOCK), axis=1)
+            # Adding tree by tree rounds a row in the same way, whatever the size of its block.
+            return pa.array(np.concatenate([sum(lookup.each(block)) for block in blocks]))
+
+        return predicted(*features)
+
     def error_by_tree_count(self, rows: DataFrame) -> list[float]:
         """The mean absolute error after one tree, two trees and so on; NaN without rows."""
         lookup = self._lookup()

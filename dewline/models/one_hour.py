@@ -59,7 +59,7 @@ class Holdout:
 
     def score(self, model: Model) -> DataFrame:
         """The test rows with the model's prediction."""
-        return model.predict(self.test, PREDICTIONS[self.label])
+        return model.predict_many(self.test, PREDICTIONS[self.label])
 
     def mean_label(self) -> float:
         """The mean training label: the constant forecast that any model has to beat."""
