@@ -11,12 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.names import FORECAST_TARGET_WORD, HUMIDITY_WORD, TEMPERATURE_WORD, mentions
+from dewline.functions.times import BUCKET_SECONDS
 from dewline.operators.mart import MART_KEY, is_recent, with_plain_time
 from dewline.operators.raw import SENSOR
 from dewline.session import materialize
 
 # The column that gets a sensor's values, and the column that names the sensor.
 CLIMATE_ROLES = {"indoor_temp": "temp_sensor", "indoor_hum": "hum_sensor"}
+# Longer stretches mean fewer groups, but more aggregates to update for every row.
+STRETCH_BUCKETS = 8
+
+_BUCKET_MICROS = BUCKET_SECONDS * 1_000_000
 
 
 def _earliest(word: str, first_bucket: str) -> Column:
@@ -82,11 +87,31 @@ def site_series(mart: DataFrame, chosen: DataFrame, roles: Mapping[str, str]) ->
 
     Buckets in which only other sensors reported stay, since lags and targets count rows. So do
     sites without chosen sensors, until the caller joins ``chosen`` for the names.
+
+    Neighbouring buckets are grouped and shuffled as one stretch, with a bit for each that exists.
+    They become rows again only once they are partitioned by site, as the windows over them need.
     """
-    return with_plain_time(
+    micros, slot = F.unix_micros("bucket_15min"), F.col("slot")
+    slots, offset = list(range(STRETCH_BUCKETS)), slot.cast("bigint") * _BUCKET_MICROS
+    place = F.pmod(micros, F.lit(STRETCH_BUCKETS * _BUCKET_MICROS)) / _BUCKET_MICROS
+    present = F.bit_or(F.call_function("shiftleft", F.lit(1), slot)).alias("present")
+
+    def by_slot(role: str) -> Column:
+        return F.array([F.max(F.when(slot == n, F.col(role))) for n in slots]).alias(role)
+
+    stretches = (
         _role_values(mart, assignments(chosen, roles), roles, "left")
-        .groupBy("site_id", "bucket_15min")
-        .agg(*(F.max(role).alias(role) for role in roles))
+        # A site's rows without a time share one bucket.
+        .withColumn("slot", F.coalesce(place.cast("int"), F.lit(0)))
+        .groupBy("site_id", (micros - offset).alias("start"))
+        .agg(present, *map(by_slot, roles))
+    )
+    bucket = F.timestamp_micros(F.col("start") + offset).alias("bucket_15min")
+    return with_plain_time(
+        stretches.repartition("site_id")
+        .withColumn("slot", F.explode(F.lit(slots)))
+        .where(F.getbit("present", slot) == 1)
+        .select("site_id", bucket, *(F.get(role, slot).alias(role) for role in roles))
     )
 
 
