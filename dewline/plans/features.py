@@ -29,20 +29,31 @@ def from_topic(store: Store, topic: DataFrame, responses: DataFrame) -> DataFram
     return features.site_matrix(store.read(MART), responses, chosen)
 
 
-def store_first_version(store: Store, mart: DataFrame, responses: DataFrame) -> None:
-    """Store the training matrix, unless there is one."""
-    matrix = features.site_matrix(mart, responses)
+def store_first_version(store: Store, mart: DataFrame, responses: DataFrame) -> DataFrame:
+    """Store the training matrix, unless there is one. Returns each sensor's first bucket."""
+    sensors = materialize(feature_updates.first_buckets(mart))
+    matrix = features.site_matrix(mart, responses, roles.climate_sensors(sensors))
     store.create(FEATURES, matrix.withColumn("added_since", F.lit(None).cast("timestamp")))
+    return sensors
 
 
-def update(store: Store, mart: DataFrame, responses: DataFrame, since: datetime) -> None:
+def update(
+    store: Store,
+    mart: DataFrame,
+    responses: DataFrame,
+    since: datetime,
+    known_sensors: DataFrame | None = None,
+) -> None:
     """Bring the stored matrix up to date with the mart's buckets from ``since`` on.
 
     Only rows that differ are upserted, so most days stay untouched and a repeat changes nothing.
+    A caller who has the sensors' first buckets before ``since`` can give them as ``known_sensors``,
+    which saves a pass over the mart's history.
     """
     store.finish_merge(FEATURES)
     last_days = store.read_since(FEATURES, as_utc(since) - feature_updates.OVERLAP)
-    fresh = materialize(feature_updates.affected_rows(last_days, mart, responses, since))
+    affected = feature_updates.affected_rows(last_days, mart, responses, since, known_sensors)
+    fresh = materialize(affected)
     stored = store.read_partitions_of(FEATURES, fresh)
     changes = materialize(feature_updates.differences(fresh, stored, since))
     replaced = materialize(changes.where("replaces").select(*feature_updates.MATRIX_KEY))

@@ -50,8 +50,8 @@ def feature_matrix_incremental(
     """Store the matrix as of the previous run, then update it with the buckets since."""
     data, store = Dataset(spark, folder), store or Store.scratch(spark)
     earlier = data.mart.where(F.col("bucket_15min") < instant(since))
-    feature_jobs.store_first_version(store, earlier, data.responses)
-    feature_jobs.update(store, data.mart, data.responses, since)
+    known_sensors = feature_jobs.store_first_version(store, earlier, data.responses)
+    feature_jobs.update(store, data.mart, data.responses, since, known_sensors)
     is_new = F.col("added_since").eqNullSafe(instant(since))
     return store.read(FEATURES).withColumn("is_new", is_new).drop("added_since")
 

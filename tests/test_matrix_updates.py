@@ -1,10 +1,26 @@
 """An update of the training matrix moves only what it can change."""
 
-from dewline.operators import feature_updates, weather
-from tests.build import NOW, bucket, response, table
+import pytest
+from pyspark.sql import functions as F
+
+from dewline.operators import feature_updates, features, weather
+from dewline.queries.features import feature_matrix_incremental
+from dewline.sources.dataset import SCHEMAS, Dataset
+from tests.build import NOW, add_file, arrow_table, bucket, response, sensor, table
 from tests.compare import values
 
 
+def both_sensors(site, numbers) -> list[tuple]:
+    wave = {number: 20 + number % 7 for number in numbers}
+    return sensor(site, "temperatur", wave) + sensor(site, "feuchtigkeit", wave)
+
+
+def dataset(spark, folder, readings, replies) -> Dataset:
+    for name, rows in {"sensor_mart": readings, "weather_responses": replies}.items():
+        add_file(folder, name, arrow_table(SCHEMAS[name], rows))
+    return Dataset(spark, str(folder))
+
+
 def test_only_rebuilt_sites_keep_their_old_weather(spark):
     superseding = response(4, 3, [7.0, 8.0], -9, fetched_at=bucket(1))
     replies = [response(site, site, [1.0, 2.0, 3.0], -2) for site in (1, 2, 3)]
@@ -21,3 +37,55 @@ def test_changes_tell_replaced_rows_from_added_ones_however_old(spark):
     fresh = table(columns, [(1, old, 21), (1, NOW, 20), (2, NOW, 22), (3, old, 23)])
     changes = values(feature_updates.differences(fresh, stored, NOW), "site_id", "ts", "replaces")
     assert changes == [(1, old, True), (2, NOW, True), (3, old, False)]
+
+
+def test_a_new_site_does_not_make_the_update_read_the_history_again(spark, tmp_path, monkeypatch):
+    readings = both_sensors(1, range(-1000, 12)) + both_sensors(2, range(12))
+    replies = [response(site, site, [5.0] * 1020, -1000) for site in (1, 2)]
+    data = dataset(spark, tmp_path, readings, replies)
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean", useArrow=False)
+    def counted(value):
+        rows_read.add(1)
+        return True
+
+    monkeypatch.setattr(Dataset, "mart", data.mart.where(counted("avg_value")))
+    added = feature_matrix_incremental(spark, data.folder, NOW).where("is_new")
+    assert values(added.groupBy("site_id").count()) == [(1, 12), (2, 4)]
+    # The first version takes two passes, and the update only the last day of eleven.
+    assert 2 * 2000 < rows_read.value < 2.2 * len(readings)
+
+
+def test_a_site_whose_weather_has_run_out_is_rebuilt_only_for_a_new_sensor(spark):
+    readings = both_sensors(1, range(-300, 2))
+    readings += sensor(2, "temperatur", [20] * 300, -300) + sensor(2, "feuchtigkeit", [50])
+    mart = table("sensor_mart", readings + both_sensors(3, [*range(-300, -292), 0]))
+    replies = [response(site, site, [5.0] * 10, -300) for site in (1, 2)]
+    responses = table("weather_responses", [*replies, response(3, 3, [5.0] * 301, -300)])
+    last_days = features.site_matrix(mart, responses).limit(0)
+    affected = feature_updates.affected_rows(last_days, mart, responses, NOW)
+    assert values(affected.groupBy("site_id").count()) == [(2, 2), (3, 1)]
+
+
+ODD_READINGS = {
+    "no rows": [],
+    "no usable site": sensor(1, "batterie", [1, 2], -1),
+    "nulls and copies": [
+        *both_sensors(1, [*range(-300, -280), *range(6)]) * 2,
+        *sensor(1, None, {-3: 1, 7: 2}),
+        *sensor(2, "temperatur", [20] * 306, -300),
+        *sensor(2, "feuchtigkeit", {-300: None, 2: 50}),
+        *both_sensors(None, range(-20, 6)),
+        (1, None, "a_temperatur", 3),
+    ],
+}
+
+
+@pytest.mark.parametrize("case", ODD_READINGS)
+def test_odd_rows_are_updated_as_a_rebuild_would_and_only_once(spark, tmp_path, store, case):
+    replies = [response(1, site, [5.0] * 320, -300) for site in (1, 1, 2, None)]
+    data = dataset(spark, tmp_path, ODD_READINGS[case], replies)
+    updated = values(feature_matrix_incremental(spark, data.folder, NOW, store))
+    assert [row[:-1] for row in updated] == values(features.site_matrix(data.mart, data.responses))
+    assert values(feature_matrix_incremental(spark, data.folder, NOW, store)) == updated
