airing_effect: drop rows that no airing needs before they are shuffled

Symptom: Measuring the airings in 0.08 GB of input wrote and read 574 MB of shuffle.
Evidence: Every room's series was shuffled by room (147 MB) and again by room and time (151 MB), though airings look at 276,003 of its 5.5 million rows. Bringing weather to all rooms took 103 MB, and finding the contacts' state changes 74 MB.
Fix: Only rooms with an airing are lined up, and the buckets around airings are picked where the series already lie. Airings meet them by room and day, reports that change nothing are dropped after one shuffle, and a site's rooms share copies of its weather.
Effect: at 1 GB of input CPU 960 -> 711 s, shuffle 5.97 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.38 -> 1.28 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 681 -> 914 MB; at 6 GB of input CPU 3440 -> 2996 s, shuffle 36.23 -> 17.65 GB, spill 0.00 -> 0.00 GB, read 8.74 -> 7.59 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 881 -> 931 MB; with hot keys, at 1 GB of input CPU 790 -> 670 s, shuffle 5.48 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.24 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 748 -> 948 MB.

@@ -1,16 +1,17 @@
 """Airings as the contacts on windows and doors recorded them, and what they did to the room."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.times import (
     BUCKET,
+    BUCKET_SECONDS,
     BUCKETS_PER_HOUR,
     DAY,
     HOUR,
+    epoch_seconds,
     period_start,
+    plain_from_epoch,
     shifted,
     to_plain,
 )
@@ -30,11 +31,13 @@ def airings(reports: DataFrame) -> DataFrame:
     span one day, so that a rattling contact does not gather its history in one task.
     """
     contact, day = ["room_id", "contact_sensor"], period_start("event_time", DAY)
-    known = reports.where(F.col("is_open").isNotNull())
-    states = known.groupBy(*contact, "event_time").agg(F.max("is_open").cast("int").alias("state"))
-    states = with_previous(materialize(states), contact, day, "event_time", "state")
-    step = F.sum(F.col("state") - F.coalesce("previous", F.lit(0))).alias("step")
-    steps = materialize(states.groupBy("room_id", "event_time").agg(step).where("step != 0"))
+    known = reports.dropna(subset=["event_time", "is_open"])
+    states = known.select(*contact, "event_time", F.col("is_open").cast("int").alias("state"))
+    # Reports at the same time end with the open ones, so their steps add up to that of the winner.
+    states = with_previous(states, contact, day, "event_time", "state")
+    moves = states.withColumn("step", F.col("state") - F.coalesce("previous", F.lit(0)))
+    moments = moves.where("step != 0").groupBy("room_id", "event_time")
+    steps = materialize(moments.agg(F.sum("step").alias("step")).where("step != 0"))
 
     counted = with_running_sum(steps, ["room_id"], day, "event_time", "step")
     turns = materialize(counted.where("running_sum IN (0, step)"))
@@ -46,30 +49,44 @@ def airings(reports: DataFrame) -> DataFrame:
     return begun.join(ended, ["room_id", "opened_at"], "left")
 
 
+def aired_rooms(periods: DataFrame, rooms: DataFrame) -> DataFrame:
+    """A stored table of the rooms that have an airing."""
+    return materialize(rooms.join(periods.select("room_id").distinct(), "room_id", "left_semi"))
+
+
+def compared_buckets(periods: DataFrame) -> DataFrame:
+    """The distinct pairs of ``room_id`` and ``ts`` that :func:`effects` can look at."""
+    return periods.select("room_id", F.explode(_buckets_around()).alias("ts")).distinct()
+
+
 def effects(periods: DataFrame, rooms: DataFrame, advised: DataFrame) -> DataFrame:
     """Each airing of a known room with its changes in °C and g/m³, and the advice before it.
 
     ``advised`` has the rooms' conditions and advice by bucket. The last bucket in the hour up to
-    ``LEAD`` before the opening is compared with the first in the hour after the closing. Each of
-    these hours has at most five buckets, so they are joined by equality and not by range.
+    ``LEAD`` before the opening is compared with the first in the hour after the closing. They are
+    joined by room and day, so an airing mostly travels as one row and meets only a day's buckets.
     """
-    wanted = F.concat(
-        _buckets_of_hour("opened_at", -LEAD - HOUR, is_after=False),
-        _buckets_of_hour("closed_at", timedelta(0), is_after=True),
-    )
     air = F.struct("ts", "indoor_temp", "abs_humidity", "advice").alias("air")
+    ts, epoch = F.col("air.ts"), epoch_seconds("air.ts")
+    is_bucket = ts == plain_from_epoch(epoch - epoch % BUCKET_SECONDS)
+    buckets = advised.select(F.col("room_id").alias("air_room"), air).where(is_bucket)
+
+    is_before, is_after = (
+        ts.between(to_plain(start), to_plain(shifted(start, HOUR))) for start in _compared_hours()
+    )
+    same_day = (F.col("room_id") == F.col("air_room")) & (F.col("day") == ts.cast("date"))
 
     def change(measure: str) -> Column:
         return F.round(F.col("after")[measure] - F.col("before")[measure], 6)
 
     return (
         periods.join(rooms.select(*ROOM), "room_id")
-        .select("*", F.inline(wanted))
-        .join(advised.select("room_id", "ts", air), ["room_id", "ts"], "left")
+        .withColumn("day", F.explode(F.array_distinct(_buckets_around().cast("array<date>"))))
+        .join(buckets, same_day & (is_before | is_after), "left")
         .groupBy(*ROOM, "opened_at", "closed_at")
         .agg(
-            F.max(F.when(~F.col("is_after"), F.col("air"))).alias("before"),
-            F.min(F.when(F.col("is_after"), F.col("air"))).alias("after"),
+            F.max(F.when(is_before, F.col("air"))).alias("before"),
+            F.min(F.when(is_after, F.col("air"))).alias("after"),
         )
         .select(
             *ROOM,
@@ -82,12 +99,18 @@ def effects(periods: DataFrame, rooms: DataFrame, advised: DataFrame) -> DataFra
     )
 
 
-def _buckets_of_hour(time: str, offset: timedelta, is_after: bool) -> Column:
-    """The buckets that start in the hour from ``offset`` after ``time``, both ends included."""
-    start = shifted(time, offset)
+def _compared_hours() -> tuple[Column, Column]:
+    """The starts of the hour before an airing and of the hour after it."""
+    return shifted("opened_at", -LEAD - HOUR), F.col("closed_at")
+
+
+def _buckets_around() -> Column:
+    """The buckets of both compared hours."""
+    return F.concat(*map(_buckets_of_hour, _compared_hours()))
+
+
+def _buckets_of_hour(start: Column) -> Column:
+    """The buckets that start in the hour from ``start``, both ends included, as plain times."""
     steps = range(BUCKETS_PER_HOUR + 1)
     buckets = F.array(*(shifted(period_start(start, BUCKET), step * BUCKET) for step in steps))
-    return F.transform(
-        F.filter(buckets, lambda bucket: bucket >= start),
-        lambda bucket: F.struct(to_plain(bucket).alias("ts"), F.lit(is_after).alias("is_after")),
-    )
+    return F.transform(F.filter(buckets, lambda bucket: bucket >= start), to_plain)

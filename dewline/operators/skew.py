@@ -53,11 +53,14 @@ def with_running_sum(
 def with_previous(
     rows: DataFrame, key: Sequence[str], block: Column, order: str, value: str
 ) -> DataFrame:
-    """Add ``previous``, a column's value in the key's row before, block by block as above."""
+    """Add ``previous``, a column's value in the key's row before, block by block as above.
+
+    Rows that tie in ``order`` follow each other by ``value``.
+    """
     blocks = rows.withColumn("block", block)
-    lasts = blocks.groupBy(*key, "block").agg(F.max_by(value, order).alias("last"))
+    lasts = blocks.groupBy(*key, "block").agg(F.max_by(value, F.struct(order, value)).alias("last"))
     before = F.lag("last").over(Window.partitionBy(*key).orderBy("block"))
     carried = lasts.select(*key, "block", before.alias("carried"))
-    within_block = F.lag(value).over(Window.partitionBy(*key, "block").orderBy(order))
+    within_block = F.lag(value).over(Window.partitionBy(*key, "block").orderBy(order, value))
     previous = F.coalesce(within_block, "carried").alias("previous")
     return blocks.join(carried, [*key, "block"]).select(*rows.columns, previous)

@@ -37,6 +37,8 @@ FRESHNESS = ("fetched_at", "response_id")
 DEFAULT_PAST_DAYS = 90
 DEFAULT_FORECAST_DAYS = 2
 MAX_RESPONSE_AGE = HOUR
+# About so many rooms of a site are served from one shuffled copy of its response.
+ROOMS_PER_COPY = 32
 
 
 def expected_slots() -> Column:
@@ -139,7 +141,9 @@ def per_room(
     since = F.col("first_epoch") - int(lookback.total_seconds())
     wanted = F.floor((F.col("last_epoch") - since) / BUCKET_SECONDS) + 1
     slots = F.least(wanted, F.size(VARIABLES["outdoor_temp"])).cast("int")
-    cut = starting_at(salted_join(spans, arrays, "room_id"), since, slots)
+    copies = spans.groupBy("site_id").agg(F.ceil(F.count("*") / ROOMS_PER_COPY).alias("copies"))
+    rooms = spans.join(copies, "site_id").withColumn("copy", F.pmod(F.hash("room_id"), "copies"))
+    cut = starting_at(salted_join(rooms, arrays, "copy"), since, slots)
     return cut.select("room_id", "start_epoch", *VARIABLES.values())
 
 

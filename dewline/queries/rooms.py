@@ -62,8 +62,10 @@ def airing_events(spark: SparkSession, folder: str) -> DataFrame:
 def airing_effect(spark: SparkSession, folder: str) -> DataFrame:
     """What each recorded airing did to a room's air, beside the advice before it."""
     data = Dataset(spark, folder)
-    advised = ventilation.conditions_with_advice(data.mart, data.rooms, data.responses)
-    return contacts.effects(contacts.airings(data.window_events), data.rooms, advised)
+    periods = materialize(contacts.airings(data.window_events))
+    aired, compared = contacts.aired_rooms(periods, data.rooms), contacts.compared_buckets(periods)
+    advised = ventilation.conditions_with_advice(data.mart, aired, data.responses, at=compared)
+    return contacts.effects(periods, data.rooms, advised)
 
 
 def room_discovery(spark: SparkSession, folder: str) -> DataFrame:

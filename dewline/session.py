@@ -98,6 +98,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_in_place(joined: DataFrame) -> DataFrame:
+    """:func:`materialize` a join without moving a side that is partitioned by some of its keys.
+
+    Spark would otherwise shuffle that side again by all of them. Salted joins rely on just that,
+    so ``joined`` must not hold one.
+    """
+    conf, setting = joined.sparkSession.conf, "spark.sql.requireAllClusterKeysForCoPartition"
+    before = conf.get(setting)
+    conf.set(setting, "false")
+    try:
+        return materialize(joined)
+    finally:
+        conf.set(setting, before)
+
+
 def spread(source: DataFrame) -> DataFrame:
     """Deal a scan or a stream batch out evenly to all cores, unless it has many partitions.
 
