prepare_recent_history: shuffle the mart's rows only once

Symptom: Aligning thirty days of a 0.04 GB mart wrote and read 629 MB of shuffle.
Evidence: A join that only gave each row its place in the site's timeline took 249 MB. The values then moved as structs (119 MB), and timelines took 58 MB to reach them, copied for nearly every sensor.
Fix: Places are worked out once a sensor's values have met the timeline, so that join is gone. Values move as plain arrays, and only large sites, fewer than 10,000 at any size, get several copies of their timeline.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 804 -> 758 s, shuffle 6.59 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.81 GB, longest task 9 -> 18 s, peak JVM execution memory of a task 336 -> 268 MB; at 6 GB of input CPU 3666 -> 3014 s, shuffle 41.60 -> 16.21 GB, spill 0.00 -> 0.00 GB, read 5.14 -> 4.89 GB, longest task 10 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 915 -> 687 s, shuffle 6.59 -> 2.70 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.81 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 336 -> 268 MB.

@@ -1,6 +1,6 @@
 """The inputs of the scheduled forecast. Every function takes the recent part of the mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dewline.functions.names import FORECAST_TARGET_WORD
@@ -11,51 +11,87 @@ from dewline.operators.raw import SENSOR
 from dewline.operators.skew import salted_join
 from dewline.session import materialize
 
+# A site is spread over tasks if it has more sensors than this number and than this share of all.
+LARGE_SITE_SENSORS = 32
+LARGE_SITE_SHARE = 1 / 10_000
+
 
 def aligned(recent: DataFrame) -> DataFrame:
     """A filled value for every sensor in every bucket of its site's timeline.
 
     This is each site's wide frame in long form, so that sites need not agree on their columns.
     Each value fills the stretch of the timeline up to the sensor's next value. The stretches are
-    unfolded last, so the many filled cells are never shuffled or sorted.
+    unfolded last, so the many filled cells are never shuffled or sorted. The values are shuffled
+    once as rows, and then meet their site's timeline as arrays.
 
     The arrays hold at most one entry per quarter hour of the extract, 2,880 for thirty days.
     """
-    timelines = materialize(
+    timelines = (
         site_buckets(recent)
         .groupBy("site_id")
         .agg(F.sort_array(F.collect_list("bucket_15min")).alias("timeline"))
     )
-    places = timelines.select("site_id", F.posexplode("timeline").alias("place", "bucket_15min"))
-    value = F.col("avg_value").cast("double")
-    placed = F.when(value.isNotNull(), F.struct("place", value.alias("value")))
-    values = materialize(
-        recent.join(places.hint("merge"), ["site_id", "bucket_15min"])
+    reading = F.when(F.col("value").isNotNull(), F.struct("bucket_15min", "value"))
+    readings = F.sort_array(F.collect_list(reading))
+    sensors = materialize(
+        recent.where(F.col("site_id").isNotNull() & F.col("bucket_15min").isNotNull())
+        .select(*SENSOR, "bucket_15min", F.col("avg_value").cast("double").alias("value"))
         .repartition(*SENSOR)
         .groupBy(*SENSOR)
-        .agg(F.sort_array(F.collect_list(placed)).alias("values"))
+        .agg(readings["bucket_15min"].alias("buckets"), readings["value"].alias("values"))
     )
 
     # The first value also fills backward, and a sensor without values gets one stretch of nulls.
-    start = F.when(F.col("index") > 0, F.col("own.place")).otherwise(0)
-    end = F.coalesce(F.get("values", F.col("index") + 1)["place"], F.size("timeline"))
+    place = F.get("places", F.col("index"))
+    start = F.when(F.col("index") > 0, place).otherwise(0)
+    end = F.coalesce(F.get("places", F.col("index") + 1), F.size("timeline"))
     stretch = F.slice("timeline", start + 1, end - start)
     return (
-        salted_join(values, timelines, "clean_sensor_name")
+        _with_places(_with_timelines(sensors, timelines))
         .withColumn("latest_ts", to_plain(F.element_at("timeline", -1)))
-        .select("*", F.posexplode_outer("values").alias("index", "own"))
+        .select("*", F.posexplode_outer("values").alias("index", "filled_value"))
         .select("*", F.posexplode(stretch).alias("step", "bucket_15min"))
         .select(
             "site_id",
             to_plain("bucket_15min").alias("ts"),
             "clean_sensor_name",
-            F.col("own.value").alias("filled_value"),
-            F.col("own.place").eqNullSafe(start + F.col("step")).alias("observed"),
+            "filled_value",
+            place.eqNullSafe(start + F.col("step")).alias("observed"),
             "latest_ts",
         )
     )
 
 
+def _with_timelines(sensors: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Add each site's ``timeline``, of which only large sites need more than one shuffled copy.
+
+    Each of these has over ``LARGE_SITE_SHARE`` of all sensors, so their list is short at any size.
+    """
+    most = max(LARGE_SITE_SENSORS, LARGE_SITE_SHARE * sensors.count())
+    large = sensors.groupBy("site_id").count().where(F.col("count") > most)
+    spread_by = F.when(F.col("count").isNotNull(), F.col("clean_sensor_name"))
+    marked = sensors.join(F.broadcast(large), "site_id", "left").withColumn("spread_by", spread_by)
+    return salted_join(marked, timelines, "spread_by").drop("count", "spread_by")
+
+
+def _with_places(sensors: DataFrame) -> DataFrame:
+    """Add the ``places`` that a sensor's sorted ``buckets`` have in its site's ``timeline``.
+
+    One merge replaces a search for each bucket. Merged, the sensor's entries are those that the
+    next entry repeats, and an entry's place is its rank less the sensor's entries before it.
+    """
+
+    def rank_if_own(bucket: Column, rank: Column) -> Column:
+        return F.when(bucket == F.get("merged", rank + 1), rank)
+
+    ranks = F.array_compact(F.transform("merged", rank_if_own))
+    return (
+        sensors.withColumn("merged", F.sort_array(F.concat("buckets", "timeline")))
+        .withColumn("places", F.transform(ranks, lambda rank, earlier: rank - earlier))
+        .drop("merged")
+    )
+
+
 def extents(recent: DataFrame) -> DataFrame:
     """Each site's number of buckets and its newest one, over all of its sensors."""
     return (
